@@ -135,6 +135,8 @@ class CellIndex:
         every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
         asking = lanes.join(queries).withColumn("lane", one_lane)
         offered = lanes.join(self._blocks).withColumn("lane", every_lane)
+        # Fresh column identities, as queries and items may stem from the same frame.
+        offered = offered.toDF(*offered.columns)
         pairs = asking.groupBy("block", "lane").cogroup(offered.groupBy("block", "lane"))
         return pairs.applyInArrow(compare, schema)
 
