@@ -89,13 +89,9 @@ def may_match(html: Column, selectors: Iterable[Selector]) -> Column:
 
     A required attribute value must stand in the page either as it is or spelt with an entity.
     """
-
-    def may_hold(value: str) -> Column:
-        letters = "".join(f"\\x{{{ord(letter):x}}}" for letter in sorted(set(value + "\"'")))
-        return html.contains(value) | html.rlike(rf"=\s*[{letters}]*&")
-
-    values = (max((value for _, _, value in s.steps), key=len) for s in selectors)
-    return reduce(or_, map(may_hold, values))
+    values = [max((value for _, _, value in each.steps), key=len) for each in selectors]
+    letters = "".join(f"\\x{{{ord(letter):x}}}" for letter in sorted(set("".join(values))))
+    return reduce(or_, [*map(html.contains, values), html.rlike(rf"""=\s*["'{letters}]*&""")])
 
 
 def _select(page: str, selectors: Mapping[str, Selector]) -> dict:

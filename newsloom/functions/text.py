@@ -52,8 +52,11 @@ def words(text: Column) -> Column:
 
 def without(column: str, unwanted: Iterable[str]) -> Column:
     """The entries of the named list column that are not among `unwanted`, repeats kept."""
-    # One SQL expression instead of a JVM call per word; hex literals need no escaping.
-    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in unwanted)
+    # One SQL expression, where `isin` would make a JVM call per word. Hex needs no escaping.
+    listed = ", ".join(
+        f"'{word}'" if word.isalnum() else f"CAST(X'{word.encode().hex()}' AS STRING)"
+        for word in unwanted
+    )
     if not listed:
         return F.col(column)
     return F.expr(f"filter(`{column}`, entry -> entry NOT IN ({listed}))")

@@ -1,4 +1,8 @@
-"""Arithmetic on `array<double>` columns and MLlib vectors, evaluated in the JVM."""
+"""Arithmetic on `array<double>` columns and MLlib vectors.
+
+Distances to centres are computed by numpy on Arrow batches. Spark interprets its higher-order
+functions, which is fine for one pass over a short list and far too slow for one pass per centre.
+"""
 
 from collections.abc import Sequence
 
@@ -47,43 +51,42 @@ def sum_arrays(column: str, size: int) -> Column:
     return F.expr(f"cast(array({sums}) AS array<double>)")
 
 
-def array_distances(array: Column, centres: Column) -> Column:
-    """Squared Euclidean distances from a list of numbers to each of the row's own centres."""
-    return bind(
-        array,
-        lambda point: F.transform(
-            centres, lambda centre: squared_length(F.zip_with(point, centre, lambda x, c: x - c))
-        ),
-    )
-
-
 def vector_distances(vector: Column | str, centres: Centres) -> Column:
     """Squared Euclidean distances from an MLlib vector to each of a model's centres.
 
-    Only the vector's stored entries are visited, so wide sparse vectors cost no more than narrow
-    ones: `|x - c|² = |c|² + Σ x(x - 2c)`.
+    Only the vector's stored entries are visited, so a wide sparse vector costs no more than a
+    narrow one: `|x - c|² = |c|² + Σ x(x - 2c)`. Each row is summed by itself and in order, so equal
+    vectors get exactly equal distances wherever they stand.
     """
-    listed = constant(
-        [{"at": list(centre), "squared": sum(c * c for c in centre)} for centre in centres],
-        "array<struct<at: array<double>, squared: double>>",
-    )
+    by_bucket = np.array(centres).T.copy()
+
+    @F.arrow_udf("array<double>")
+    def distances(indices: pa.Array, values: pa.Array) -> pa.Array:
+        result = np.tile((by_bucket**2).sum(axis=0), (len(values), 1))
+        lengths = values.value_lengths().to_numpy()
+        starts, xs = np.cumsum(lengths) - lengths, values.flatten().to_numpy()
+        buckets = indices.flatten().to_numpy()
+        for entry in range(lengths.max(initial=0)):
+            rows = np.flatnonzero(lengths > entry)
+            x, bucket = xs[starts[rows] + entry, None], buckets[starts[rows] + entry]
+            result[rows] += x * (x - 2 * by_bucket[bucket])
+        return as_lists(np.full(len(values), len(centres)), result.clip(0).ravel())
+
+    stored = F.unwrap_udt(vector)
+    every_bucket = F.sequence(F.lit(0), F.lit(len(by_bucket) - 1))
+    return distances(F.coalesce(stored["indices"], every_bucket), stored["values"])
+
+
+def array_distances(array: Column | str, centres: Column | str) -> Column:
+    """Squared Euclidean distances from a list of numbers to each of the row's own centres."""
 
-    def entries_of(stored: Column) -> Column:
-        buckets = F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(stored["values"]) - 1))
-        return F.arrays_zip(buckets.alias("bucket"), stored["values"].alias("x"))
+    @F.arrow_udf("array<double>")
+    def distances(points: pa.Array, own_centres: pa.Array) -> pa.Array:
+        n_centres = own_centres.value_lengths().to_numpy()
+        gaps = as_matrix(points).repeat(n_centres, axis=0) - as_matrix(own_centres.flatten())
+        return as_lists(n_centres, np.einsum("ij,ij->i", gaps, gaps))
 
-    def distance(entries: Column, centre: Column) -> Column:
-        return F.aggregate(
-            entries,
-            centre["squared"],
-            lambda total, e: total + e["x"] * (e["x"] - 2.0 * centre["at"][e["bucket"]]),
-            lambda total: F.greatest(total, F.lit(0.0)),
-        )
-
-    return bind(
-        bind(F.unwrap_udt(vector), entries_of),
-        lambda entries: F.transform(listed, lambda centre: distance(entries, centre)),
-    )
+    return distances(array, centres)
 
 
 def closest(distances: Column) -> Column:
@@ -102,3 +105,8 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(arrays, pa.ChunkedArray):
         arrays = arrays.combine_chunks()
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
+def as_lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Consecutive `values` cut into an Arrow column of lists with these lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), values)

@@ -16,10 +16,10 @@ from newsloom.operators.embeddings import WordModel
 from newsloom.operators.hashing import Hashing
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import TopicModel, TrainingSet
-from newsloom.session import materialise, spread
+from newsloom.session import literal_rows, materialise_with, spread
 from newsloom.sources.models import ModelStore
 from newsloom.sources.stores import Store
-from newsloom.sources.tables import Table, literal_rows
+from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
 
 SCORED_DOCUMENT = (
@@ -92,9 +92,10 @@ def retrain_topic_model(
     documents = source.read(spark)
     sent = messages.articles(spread(topic.read(spark)))
     arrived = versions.newest_messages(corpus.in_category(sent, category))
-    new = materialise(versions.unstored(arrived, documents).select("doc_id", "article"))
     stored = corpus.in_category(documents, category).select("doc_id", "article")
-    both = TrainingSet.of(spread(stored).union(new), hashing, stored.union(new).count())
+    unstored = versions.unstored(arrived, documents).select(*stored.columns)
+    new, n_new = materialise_with(unstored, F.count("*"))
+    both = TrainingSet.of(spread(stored).union(new), hashing, stored.count() + n_new)
     return _fit_and_save(both, models, settings)
 
 
@@ -109,10 +110,7 @@ def refine_topic_model(
     result = topic_model.refine(saved.load(spark), spread(source.read(spark)), settings)
     refined.save(spark, result.model)
     clusters = zip(result.model.centres, result.totals.counts, result.totals.costs)
-    rows = [
-        dict(cluster_no=i, centre=centre, n_docs=n_docs, cost=cost, rounds=result.n_iterations)
-        for i, (centre, n_docs, cost) in enumerate(clusters)
-    ]
+    rows = [(i, *cluster, result.n_iterations) for i, cluster in enumerate(clusters)]
     return literal_rows(spark, rows, REFINED_CLUSTER)
 
 
@@ -144,9 +142,9 @@ def cluster_by_meaning(
     documents = source.read(spark)
     embedded = words.embed_articles(spread(documents), ["doc_id"]).where(is_nonzero("embedding"))
     features = array_to_vector(unit_length(F.col("embedding"))).alias("features")
-    points = embedded.select("doc_id", features)
-    points = materialise(kmeans.stable_layout(points, documents.count(), "doc_id"))
-    centres = [] if points.isEmpty() else kmeans.fit_centres(points, settings)
+    laid_out = kmeans.stable_layout(embedded.select("doc_id", features), documents.count(), "doc_id")
+    points, n_points = materialise_with(laid_out, F.count("*"))
+    centres = kmeans.fit_centres(points, settings) if n_points else []
     return _labelled(points, centres).select("doc_id", "features", "prediction")
 
 

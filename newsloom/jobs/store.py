@@ -1,6 +1,6 @@
-"""Keeping the document store: imports, dumps, replays, compaction, merges and a category layout."""
+"""Keeping the document store: imports, dumps, replays, compaction and merges."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import schemas
@@ -72,34 +72,3 @@ def merge_topic(spark: SparkSession, topic: Topic, path: str, quarantine: Table)
     changes = versions.newest_messages(accept_messages(checked, quarantine))
     target.replace(versions.merge(target.read(spark), changes))
     return target
-
-
-class CategoryCopy:
-    """A copy of the store with one folder per category, so that one can be read by itself.
-
-    Categories come from urls and may hold anything, so folders are named by a safe abbreviation
-    and a hash. The category itself stays an ordinary column.
-    """
-
-    def __init__(self, path: str):
-        self._table = Table(path, f"{schemas.DOCUMENT}, folder string")
-
-    def replace(self, documents: DataFrame) -> None:
-        """Make these documents the copy. An empty category becomes null."""
-        filed = documents.withColumn("category", F.nullif("category", F.lit("")))
-        filed = filed.withColumn("folder", _folder_name(F.col("category")))
-        # Rebalancing gathers each small category in one file and splits a large one over tasks.
-        self._table.replace(filed.hint("rebalance", "folder"), partition_by=["folder"])
-
-    def read(self, spark: SparkSession, category: str | None = None) -> DataFrame:
-        """All documents, or those of one category from that category's folder alone."""
-        documents = self._table.read(spark)
-        if category is not None:
-            documents = documents.where(F.col("folder") == _folder_name(F.lit(category)))
-        return corpus.in_category(documents, category).drop("folder")
-
-
-def _folder_name(category: Column) -> Column:
-    abbreviation = F.regexp_extract(category, "^[A-Za-z0-9]{0,32}", 0)
-    digest = F.lower(F.hex(F.xxhash64(category)))
-    return F.coalesce(F.concat(abbreviation, F.lit("-"), digest), F.lit("none"))

@@ -9,9 +9,9 @@ from newsloom import schemas
 from newsloom.operators import corpus, similarity
 from newsloom.operators.embeddings import WordModel
 from newsloom.operators.word2vec import Word2VecSettings, train_word_vectors
-from newsloom.session import materialise, spread
+from newsloom.session import literal_rows, materialise, spread
 from newsloom.sources.stores import Store
-from newsloom.sources.tables import Table, literal_rows
+from newsloom.sources.tables import Table
 
 COUNTED_WORD_VECTOR = f"{schemas.WORD_VECTOR}, n_occurrences bigint"
 PREVIEW_ROWS = 3
@@ -67,7 +67,7 @@ def embed_phrases(
 
 def typed_phrases(spark: SparkSession, sentences: Sequence[str]) -> DataFrame:
     """Sentences given by hand as numbered phrases, split at each space."""
-    rows = [{"phrase_id": i, "tokens": text.split(" ")} for i, text in enumerate(sentences)]
+    rows = enumerate(sentence.split(" ") for sentence in sentences)
     return literal_rows(spark, rows, schemas.TOKEN_PHRASE)
 
 

@@ -21,8 +21,7 @@ from newsloom.operators.hashing import Hashing
 from newsloom.operators.joins import Lookup
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import assign_per_row, weigh_per_row
-from newsloom.session import materialise
-from newsloom.sources.tables import literal_rows
+from newsloom.session import literal_rows, materialise, materialise_with
 
 TASK_POINTS = 20_000
 # Large categories are iterated together, as many as have this many centre coordinates in all.
@@ -38,13 +37,14 @@ class CategoryCorpora:
         filed = hashing.count(documents.where(has_text("category")))
         counted = materialise(filed.select("doc_id", "category", "counts"))
         idf = F.transform("df", lambda df: inverse_document_frequency(df, F.col("n_docs")))
-        self._corpora = materialise(
+        self._corpora = Lookup.computed(
             counted.withColumn("hits", F.transform(vector_to_array("counts"), F.signum))
             .groupBy("category")
             .agg(F.count("*").alias("n_docs"), sum_arrays("hits", self._n_buckets).alias("df"))
-            .select("category", "n_docs", idf.alias("idf"))
+            .select("category", "n_docs", idf.alias("idf")),
+            "category",
         )
-        self._points = weigh_per_row(Lookup(self._corpora, "category").join(counted))
+        self._points = weigh_per_row(self._corpora.join(counted))
 
     def fit(self, settings: KMeansSettings, task_points: int = TASK_POINTS) -> DataFrame:
         """`(category, n_docs, idf, centres)`: one model per category."""
@@ -56,22 +56,26 @@ class CategoryCorpora:
         for_task = F.pmod(F.xxhash64("doc_id"), F.col("n_docs")) < task_points
         seeds = self._points.where(for_task).select("category", "doc_id", "features")
         fitted = seeds.groupBy("category").applyInArrow(fit_in_task, _CENTRES_SCHEMA)
-        models = materialise(self._corpora.join(fitted, "category"))
-
         is_large = F.col("n_docs") > task_points
+        models, n_large = materialise_with(
+            self._corpora.table.join(fitted, "category"), F.count_if(is_large)
+        )
+        if not n_large:
+            return models
+
         finished = models.where(~is_large)
         wave_size = max(1, MAX_COORDINATES_PER_WAVE // (settings.k * self._n_buckets))
         for wave in batched(models.where(is_large).toLocalIterator(), wave_size):
-            starts = {row.category: np.array(row.centres) for row in wave}
-            centres = self._iterate(starts, settings)
-            rows = [{**row.asDict(), "centres": centres[row.category].tolist()} for row in wave]
+            centres = self._iterate({row.category: np.array(row.centres) for row in wave}, settings)
+            rows = [(name, n_docs, idf, centres[name].tolist()) for name, n_docs, idf, _ in wave]
             finished = finished.union(literal_rows(models.sparkSession, rows, models.schema))
         return finished
 
     def label(self, models: DataFrame) -> DataFrame:
         """`(doc_id, category, features, prediction)` under a stored table of category models."""
-        matched = Lookup(models.select("category", "centres"), "category").join(self._points)
-        return assign_per_row(matched).select("doc_id", "category", "features", "prediction")
+        centres = Lookup.stored(models.select("category", "centres"), "category")
+        labelled = assign_per_row(centres.join(self._points))
+        return labelled.select("doc_id", "category", "features", "prediction")
 
     def _iterate(
         self, starts: dict[str, np.ndarray], settings: KMeansSettings

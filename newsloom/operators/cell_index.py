@@ -11,6 +11,7 @@ either are spread, and no pair of points is ever a row unless it is a candidate
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from newsloom.functions.blocks import RANK_SCALE, Block, best_matches
-from newsloom.functions.vectors import as_matrix
+from newsloom.functions.vectors import as_lists, as_matrix
 from newsloom.operators.joins import Lookup, hot_keys
 from newsloom.operators.ranking import latest_per
-from newsloom.session import materialise
+from newsloom.session import literal_rows, materialise, materialise_with
 
 CELL_ITEMS = 1_000
 BLOCK_ITEMS = 8_000
@@ -51,9 +52,9 @@ class CellIndex:
     """
 
     def __init__(self, items: DataFrame):
-        self._items = materialise(items)
-        pivots = _draw_pivots(self._items)
-        self._is_empty = pivots.num_rows == 0
+        self._items, n_items, size = materialise_with(items, F.count("*"), F.max(F.size("vector")))
+        self._is_empty = n_items == 0
+        pivots = _draw_pivots(self._items, n_items, size or 1)
         self._pivots = items.sparkSession.sparkContext.broadcast(pivots)
 
         placed = materialise(self._with_cell(self._items))
@@ -66,9 +67,9 @@ class CellIndex:
             F.when(F.col("hot_key").isNotNull(), F.col("group")).alias("owner"),
         )
         n_blocks = F.ceil(F.count("*") / BLOCK_ITEMS).alias("n_blocks")
-        self._parts = materialise(parted.groupBy("cell", "owner", "part").agg(n_blocks))
+        self._parts = Lookup.computed(parted.groupBy("cell", "owner", "part").agg(n_blocks), "cell")
         block = F.xxhash64("part", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
-        sized = Lookup(self._parts.select("part", "n_blocks"), "part").join(parted)
+        sized = replace(self._parts, key="part").join(parted.drop("cell", "owner"))
         self._blocks = sized.select(*items.columns, block)
 
     def best(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
@@ -114,8 +115,7 @@ class CellIndex:
 
         routed = materialise(queries.withColumn("cells", cells_in_reach("vector", "floor")))
         probes = (
-            Lookup(self._parts, "cell")
-            .join(routed.select(*queries.columns, F.explode("cells").alias("cell")))
+            self._parts.join(routed.select(*queries.columns, F.explode("cells").alias("cell")))
             .where(~F.col("owner").eqNullSafe(F.col("group")))
             .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .select(*queries.columns, F.xxhash64("part", "block_no").alias("block"))
@@ -130,7 +130,7 @@ class CellIndex:
     ) -> DataFrame:
         """Bring queries to the items of their `block`; a busy block is copied to several lanes."""
         n_lanes = F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_lanes")
-        lanes = Lookup(materialise(queries.groupBy("block").agg(n_lanes)), "block")
+        lanes = Lookup.computed(queries.groupBy("block").agg(n_lanes), "block")
         one_lane = F.pmod(F.xxhash64("id"), F.col("n_lanes"))
         every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
         asking = lanes.join(queries).withColumn("lane", one_lane)
@@ -152,13 +152,12 @@ class CellIndex:
         return points.withColumn("cell", nearest_pivot("vector"))
 
     def _no_matches(self, queries: DataFrame) -> DataFrame:
-        return queries.sparkSession.createDataFrame([], match_schema(queries, self._items))
+        return literal_rows(queries.sparkSession, [], match_schema(queries, self._items))
 
 
-def _draw_pivots(items: DataFrame) -> pa.Table:
+def _draw_pivots(items: DataFrame, n_items: int, size: int) -> pa.Table:
     """Pseudo-random items, one per group at most. Their number balances routing against search."""
-    n_items, size = items.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-    n_cells = min(n_items / CELL_ITEMS, 2 * math.sqrt(n_items), MAX_PIVOT_NUMBERS // (size or 1))
+    n_cells = min(n_items / CELL_ITEMS, 2 * math.sqrt(n_items), MAX_PIVOT_NUMBERS // size)
     one_per_group = latest_per(items, ["group"], ["id"])
     return one_per_group.orderBy("group").limit(math.ceil(n_cells)).toArrow()
 
@@ -184,6 +183,5 @@ def _cells_in_reach(
         apart = np.sqrt(np.maximum(2 - 2 * homes @ pivots.T, 0)) + 1e-7
         behind = similarities.max(axis=1, keepdims=True) - similarities
         wanted = (behind <= reach * radius[rows] * apart) | (similarities >= least_similarity[rows])
-        offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))])
-        lists.append(pa.ListArray.from_arrays(offsets, np.nonzero(wanted)[1]))
+        lists.append(as_lists(wanted.sum(axis=1), np.nonzero(wanted)[1]))
     return pa.concat_arrays(lists)

@@ -30,10 +30,10 @@ class CategoryClassifier:
     def __init__(self, documents: DataFrame, stop_words: Iterable[str]):
         self._stop_words = tuple(stop_words)
         filed = documents.where(has_text("category"))
-        sizes = materialise(filed.groupBy("category").agg(F.count("*").alias("category_size")))
-        n_docs, self._commonest = sizes.agg(
-            F.sum("category_size"), F.max_by("category", F.struct("category_size", "category"))
-        ).first()
+        per_category = filed.groupBy("category").agg(F.count("*").alias("size"))
+        sizes = Lookup.computed(per_category, "category")
+        commonest = F.max_by("category", F.struct("size", "category"))
+        n_docs, self._commonest = sizes.table.agg(F.sum("size"), commonest).first()
 
         together = materialise(
             corpus.with_terms(filed, self._stop_words)
@@ -41,14 +41,13 @@ class CategoryClassifier:
             .groupBy("term", "category")
             .agg(F.count("*").alias("n_both"))
         )
-        df = together.groupBy("term").agg(F.sum("n_both").alias("df"))
-        telling = lookup_join(together, df, "term").where(F.col("n_both") >= MIN_SHARE * F.col("df"))
-        share = F.col("n_both") / (F.col("df") + SMOOTHING)
-        evidence = share * F.log(share * F.lit(n_docs) / F.col("category_size"))
-        votes = Lookup(sizes, "category").join(telling)
-        votes = votes.select("term", "category", (evidence * VOTE_SCALE).cast("long").alias("vote"))
-        votes = votes.where(F.col("vote") > 0).withColumnRenamed("category", "suggested")
-        self._votes = Lookup(materialise(votes), "term")
+        n_both, df = F.col("n_both"), F.col("df")
+        per_term = together.groupBy("term").agg(F.sum(n_both).alias("df"))
+        telling = lookup_join(together, per_term, "term").where(n_both >= MIN_SHARE * df)
+        share = n_both / (df + SMOOTHING)
+        vote = (VOTE_SCALE * share * F.log(share * F.lit(n_docs) / F.col("size"))).cast("long")
+        votes = sizes.join(telling).where(vote > 0).select("term", "category", vote)
+        self._votes = Lookup.computed(votes.toDF("term", "suggested", "vote"), "term")
 
     def suggest(self, articles: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`keys`, which must identify a row, with the `suggested` category.

@@ -12,17 +12,31 @@ from newsloom.functions.vectors import Centres, closest, vector_distances
 from newsloom.operators import kmeans
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import TrainingSet
-from newsloom.sources.tables import literal_rows
+from newsloom.session import literal_rows
+
+CLUSTER_COUNT_RATING = (
+    "k int, n_docs bigint, centres array<array<double>>, cost double, silhouette double, "
+    "chosen boolean"
+)
 
 
 @dataclass(frozen=True)
 class _Cluster:
     """The points nearest to one centre: `variance` is their mean squared distance to `mean`."""
 
+    centre: Sequence[float]
     n_docs: int
     mean: Sequence[float]
     variance: float
 
+    @classmethod
+    def of(cls, centre: Sequence[float], summary: Row | None) -> "_Cluster":
+        if summary is None:
+            return cls(centre, 0, centre, 0.0)
+        n_docs, mean, sample_variance = summary
+        variance = float(sample_variance.toArray().sum()) * (n_docs - 1) / n_docs
+        return cls(centre, n_docs, mean.toArray().tolist(), variance)
+
 
 def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> DataFrame:
     """`(clustering_no, cluster_no, n_docs, cost, silhouette)` for every centre, unused ones too.
@@ -31,26 +45,16 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> DataFrame:
     Euclidean distances: a point's mean distance to a cluster's points is its distance to their
     mean plus their variance. It is null for an empty cluster.
     """
-    nearest = F.array(*[closest(vector_distances("features", each)) for each in clusterings])
-    assigned = points.select("features", F.posexplode(nearest).alias("clustering_no", "nearest"))
-    assigned = assigned.select("features", "clustering_no", "nearest.*")
-    keys = ["clustering_no", "prediction"]
-    moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
-    found = assigned.groupBy(*keys).agg(moments).collect()
-    found = {(clustering_no, cluster_no): summary for clustering_no, cluster_no, summary in found}
-
-    silhouettes, every_cluster = [], []
-    for i, centres in enumerate(clusterings):
-        clusters = [_describe(found.get((i, j)), centre) for j, centre in enumerate(centres)]
-        silhouettes.append(F.when(F.col("clustering_no") == i, _silhouette(clusters)))
-        every_cluster += [{"clustering_no": i, "prediction": j} for j in range(len(centres))]
-
-    rated = assigned.select(*keys, "distance", F.coalesce(*silhouettes).alias("silhouette"))
-    placeholders = literal_rows(
-        points.sparkSession, every_cluster, "clustering_no int, prediction int"
+    ratings = F.array(*map(_rate_point, _describe_clusters(points, clusterings)))
+    rated = points.select(F.posexplode(ratings).alias("clustering_no", "rating"))
+    every_cluster = literal_rows(
+        points.sparkSession,
+        [(i, j) for i, centres in enumerate(clusterings) for j in range(len(centres))],
+        "clustering_no int, prediction int",
     )
     return (
-        rated.unionByName(placeholders, allowMissingColumns=True)
+        rated.select("clustering_no", "rating.*")
+        .unionByName(every_cluster, allowMissingColumns=True)
         .groupBy("clustering_no", F.col("prediction").alias("cluster_no"))
         .agg(
             F.count("distance").alias("n_docs"),
@@ -63,42 +67,45 @@ def evaluate(points: DataFrame, clusterings: Sequence[Centres]) -> DataFrame:
 def compare_cluster_counts(
     training: TrainingSet, cluster_counts: Sequence[int], settings: KMeansSettings
 ) -> DataFrame:
-    """Fit one model per `k` and mark as `chosen` the one with the best mean silhouette."""
-    rows = []
-    if training.n_docs:
-        ks = sorted(set(cluster_counts))
-        fits = kmeans.fit_each(training.points, [replace(settings, k=k) for k in ks])
-        totals = evaluate(training.points, fits).groupBy("clustering_no")
-        totals = totals.agg(F.sum("cost"), F.sum(F.col("silhouette") * F.col("n_docs")))
-        for i, cost, silhouettes in sorted(totals.collect()):
-            scores = {"cost": cost, "silhouette": silhouettes / training.n_docs, "chosen": False}
-            rows.append({"k": ks[i], "n_docs": training.n_docs, "centres": fits[i], **scores})
-        max(rows, key=lambda row: row["silhouette"])["chosen"] = True
-    schema = (
-        "k int, n_docs bigint, centres array<array<double>>, cost double, silhouette double, "
-        "chosen boolean"
-    )
-    return literal_rows(training.points.sparkSession, rows, schema)
-
-
-def _describe(summary: Row | None, centre: Sequence[float]) -> _Cluster:
-    if summary is None:
-        return _Cluster(0, centre, 0.0)
-    n_docs, mean, sample_variance = summary
-    variance = float(sample_variance.toArray().sum()) * (n_docs - 1) / n_docs
-    return _Cluster(n_docs, mean.toArray().tolist(), variance)
+    """Fit one model per `k` and mark as `chosen` the lowest `k` with the best mean silhouette."""
+    spark, n_docs, ks = training.points.sparkSession, training.n_docs, sorted(set(cluster_counts))
+    if not n_docs:
+        return literal_rows(spark, [], CLUSTER_COUNT_RATING)
+
+    fits = kmeans.fit_each(training.points, [replace(settings, k=k) for k in ks])
+    mean_silhouette = F.sum(F.col("silhouette") * F.col("n_docs")) / n_docs
+    per_fit = evaluate(training.points, fits).groupBy("clustering_no")
+    ratings = sorted(per_fit.agg(F.sum("cost"), mean_silhouette.alias("silhouette")).collect())
+    best = max(ratings, key=lambda rating: rating.silhouette).clustering_no
+    rows = [(ks[i], n_docs, fits[i], cost, silhouette, i == best) for i, cost, silhouette in ratings]
+    return literal_rows(spark, rows, CLUSTER_COUNT_RATING)
+
+
+def _describe_clusters(points: DataFrame, clusterings: Sequence[Centres]) -> list[list[_Cluster]]:
+    labels = [closest(vector_distances("features", each))["prediction"] for each in clusterings]
+    members = points.select("features", F.posexplode(F.array(*labels)).alias("i", "j"))
+    moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
+    found = {(i, j): summary for i, j, summary in members.groupBy("i", "j").agg(moments).collect()}
+    return [
+        [_Cluster.of(centre, found.get((i, j))) for j, centre in enumerate(centres)]
+        for i, centres in enumerate(clusterings)
+    ]
 
 
-def _silhouette(clusters: Sequence[_Cluster]) -> Column:
-    """The silhouette of the row's point; 0 if it is alone or no other cluster has points."""
+def _rate_point(clusters: Sequence[_Cluster]) -> Column:
+    """`(prediction, distance, silhouette)`. A point alone, or in the only cluster, rates 0."""
     sizes = constant([cluster.n_docs for cluster in clusters], "array<bigint>")
     variances = constant([cluster.variance for cluster in clusters], "array<double>")
-    own = F.col("prediction")
+    to_means = vector_distances("features", [cluster.mean for cluster in clusters])
+    to_centres = vector_distances("features", [cluster.centre for cluster in clusters])
 
-    def rate(mean_distances: Column) -> Column:
+    def rate(nearest: Column, mean_distances: Column) -> Column:
+        own = nearest["prediction"]
         inside = F.try_divide(mean_distances[own] * sizes[own], sizes[own] - 1)
         outside = F.array_min(F.filter(mean_distances, lambda _, i: (i != own) & (sizes[i] > 0)))
-        return F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
+        silhouette = F.try_divide(outside - inside, F.greatest(inside, outside))
+        return nearest.withField("silhouette", F.coalesce(silhouette, F.lit(0.0)))
 
-    to_means = vector_distances("features", [cluster.mean for cluster in clusters])
-    return bind(F.zip_with(to_means, variances, lambda gap, variance: gap + variance), rate)
+    mean_distances = F.zip_with(to_means, variances, lambda gap, variance: gap + variance)
+    both = F.struct(closest(to_centres).alias("nearest"), mean_distances.alias("mean_distances"))
+    return bind(both, lambda point: rate(point["nearest"], point["mean_distances"]))

@@ -76,7 +76,7 @@ class Crawl:
 
     def headline_links(self) -> DataFrame:
         """`(month_url, link_no, article_url, fetched)` for every link on a month page reached."""
-        flagged = Lookup(self._page_urls(), "url").join(self._listings(), "left")
+        flagged = Lookup.stored(self._page_urls(), "url").join(self._listings(), "left")
         return flagged.select(
             "month_url",
             "link_no",
@@ -179,5 +179,6 @@ class Crawl:
         return self._listings().groupBy("url").agg(F.count("*").alias("n_listings"))
 
     def _listed_pages(self) -> DataFrame:
-        listed = pages.latest_pages(self.fetches).join(self._listing_counts(), "url")
+        # Both sides come out of an aggregation by url, so this join adds no shuffle.
+        listed = pages.latest_pages(self.fetches).join(self._listing_counts().hint("merge"), "url")
         return pages.extract_items(listed, self.settings.item_fields)

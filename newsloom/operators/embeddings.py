@@ -18,7 +18,7 @@ class WordModel:
     """
 
     def __init__(self, vectors: DataFrame, size: int | None = None):
-        self._vectors = Lookup(vectors.select("word", "embedding"), "word")
+        self._vectors = Lookup.stored(vectors.select("word", "embedding"), "word")
         if size is None:
             example = vectors.select(F.array_size("embedding")).first()
             size = example[0] if example else 0

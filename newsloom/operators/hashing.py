@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import each_entry
 from newsloom.functions.text import inverse_document_frequency
 from newsloom.operators import corpus
-from newsloom.sources.tables import literal_rows
+from newsloom.session import literal_rows
 
 # The IDF weights of all buckets are collected and sent to every task.
 MAX_BUCKETS = 2**22
@@ -98,9 +98,7 @@ def bucket_collisions(
 
     loads = hashed.select(F.inline(F.array(*placements))).groupBy("n_buckets", "bucket").count()
     every_size = literal_rows(
-        articles.sparkSession,
-        [{"n_buckets": size, "count": 0} for size in sizes],
-        "n_buckets int, count bigint",
+        articles.sparkSession, [(size, 0) for size in sizes], "n_buckets int, count bigint"
     )
     load = F.col("count")
     return (

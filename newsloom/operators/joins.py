@@ -1,9 +1,11 @@
 """Joins and collects that stay safe when a side is large or one key holds most of the rows."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.session import materialise
+from newsloom.session import materialise, materialise_with
 
 BROADCAST_LIMIT_SETTING = "spark.newsloom.broadcastLimitBytes"
 ROWS_PER_TASK_SETTING = "spark.newsloom.rowsPerTask"
@@ -20,13 +22,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "1000000"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table, rather than trust an estimate, against the broadcast limit."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(table.columns) + 1)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= broadcast_limit(table.sparkSession)
-
-
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a frame that must be small. More than `max_rows` is an error, never a cut."""
     rows = frame.take(max_rows + 1)
@@ -46,17 +41,33 @@ def hot_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
     return hot.orderBy(F.desc("hot_rows"), "hot_key").limit(MAX_HOT_KEYS)
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A stored table with few rows per key, to be joined to rows whose keys may be very skewed.
 
-    The table is measured once. A small one is broadcast. A large one is joined by a shuffle in
-    which each hot key is salted over as many tasks as its rows need.
+    Its size is measured, not estimated. A small table is broadcast. A large one is joined by a
+    shuffle in which each hot key is salted over as many tasks as its rows need.
     """
 
-    def __init__(self, table: DataFrame, key: str):
-        self.table = table
-        self.key = key
-        self.is_small = fits_broadcast(table)
+    table: DataFrame
+    key: str
+    n_bytes: int
+
+    @classmethod
+    def stored(cls, table: DataFrame, key: str) -> "Lookup":
+        """For a table that is cheap to read again."""
+        return cls(table, key, table.agg(_total_bytes(table)).first()[0])
+
+    @classmethod
+    def computed(cls, frame: DataFrame, key: str) -> "Lookup":
+        """For the result of a computation, which is materialised and measured in one pass."""
+        table, n_bytes = materialise_with(frame, _total_bytes(frame))
+        return cls(table, key, n_bytes)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table will be broadcast."""
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the table on the key; `how` is `inner`, `left`, `semi` or `anti`."""
@@ -76,7 +87,7 @@ class Lookup:
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join skewed `rows` to a computed `table` with few rows per key; see `Lookup`."""
-    return Lookup(materialise(table), key).join(rows, how)
+    return Lookup.computed(table, key).join(rows, how)
 
 
 def repeat_rows(rows: DataFrame, key: str, times: str) -> DataFrame:
@@ -90,3 +101,9 @@ def repeat_rows(rows: DataFrame, key: str, times: str) -> DataFrame:
     last = F.least(F.col("first_copy") + chunk, F.col(times)) - 1
     copies = chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", last)))
     return copies.drop("first_copy", times)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """Aggregate: the size of all rows as text, plus what a hash table adds to each."""
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + 16 * len(table.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))

@@ -13,8 +13,9 @@ from pyspark.util import inheritable_thread_target
 from newsloom.functions.expressions import unpack
 from newsloom.functions.vectors import Centres, closest, vector_distances
 
-MIN_PARTITIONS = 8
-POINTS_PER_PARTITION = 250_000
+USUAL_PARTITIONS = 8
+MIN_POINTS_PER_PARTITION = 750
+MAX_POINTS_PER_PARTITION = 250_000
 MAX_CONCURRENT_FITS = 8
 
 
@@ -35,7 +36,10 @@ def stable_layout(rows: DataFrame, n_rows: int, *identity: str) -> DataFrame:
     MLlib seeds its sampling per partition, so a fit is repeatable only if the layout depends on
     neither the input files nor the size of the cluster.
     """
-    n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / POINTS_PER_PARTITION))
+    n_partitions = max(
+        min(n_rows // MIN_POINTS_PER_PARTITION, USUAL_PARTITIONS),
+        n_rows // MAX_POINTS_PER_PARTITION + 1,
+    )
     return rows.repartition(n_partitions, *identity).sortWithinPartitions(*identity)
 
 

@@ -1,6 +1,6 @@
 """Breadth-first search over all links between fetched pages."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,36 +8,61 @@ from pyspark.sql import functions as F
 from newsloom.functions.markup import Selector
 from newsloom.functions.urls import in_domain, resolve_href, url_host
 from newsloom.operators.pages import extract, latest_pages
-from newsloom.session import work_folder
+from newsloom.session import materialise_with
 
-_LEVEL_SCHEMA = "url string, targets array<string>, parent_url string, depth int"
+LEVELS_PER_CHECKPOINT = 3
 
 
 def link_depths(fetches: DataFrame, start_urls: DataFrame, allowed_domain: str) -> DataFrame:
     """`(url, depth, parent_url)` for every page of the domain that links lead to from the start.
 
     `depth` is the least number of links needed, without limit, and `parent_url` the least url one
-    level up that links to the page. Each level is written to the shared folder together with the
-    pages not reached yet, so the next level reads only those and the lineage stays one level deep.
+    level up that links to the page. A level costs one shuffle. At each checkpoint the finished
+    pages are set aside, so the deep levels only move the few pages that are still unreached.
     """
-    spark = fetches.sparkSession
-    folder = work_folder(spark, "link-levels")
-    pages = latest_pages(fetches.where(in_domain(url_host("url"), allowed_domain)))
+    latest = latest_pages(fetches.where(in_domain(url_host("url"), allowed_domain)))
     targets = F.array_distinct(F.transform("hrefs", lambda href: resolve_href("url", href)))
-    unreached = extract(pages, {"hrefs": Selector("a", "@href")}).withColumn("targets", targets)
-    arrivals = start_urls.select("url", F.lit(None).cast("string").alias("parent_url")).distinct()
-    is_reached = F.col("depth").isNotNull()
-
-    for depth in count():
-        arrivals = arrivals.withColumn("depth", F.lit(depth))
-        marked = unreached.select("url", "targets").join(arrivals, "url", "left")
-        marked.write.parquet(f"{folder}/{depth}")
-        level = spark.read.schema(_LEVEL_SCHEMA).parquet(f"{folder}/{depth}")
-        frontier, unreached = level.where(is_reached), level.where(~is_reached)
-        if frontier.isEmpty():
-            break
-        links = frontier.select(F.col("url").alias("source"), F.explode("targets").alias("url"))
-        arrivals = links.groupBy("url").agg(F.min("source").alias("parent_url"))
-
-    levels = spark.read.schema(_LEVEL_SCHEMA).parquet(folder, recursiveFileLookup=True)
-    return levels.where(is_reached).select("url", "depth", "parent_url")
+    at_start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent_url"))
+    starts = start_urls.select("url").distinct().withColumn("arrival", at_start)
+    pages = (
+        extract(latest, {"hrefs": Selector("a", "@href")})
+        .join(starts, "url", "left")
+        .select("url", targets.alias("targets"), "arrival")
+    )
+
+    is_open, finished, n_frontier = F.col("targets").isNotNull(), [], None
+    while n_frontier != 0:
+        for _ in range(LEVELS_PER_CHECKPOINT):
+            pages = _follow_links(pages)
+        pages, n_frontier = materialise_with(pages, F.count(F.when(is_open, F.col("arrival"))))
+        finished.append(pages.where(~is_open).select("url", "arrival.*"))
+        pages = pages.where(is_open)
+    return reduce(DataFrame.union, finished)
+
+
+def _follow_links(pages: DataFrame) -> DataFrame:
+    """One level: each page that has an `arrival` and still has its `targets` gives them up.
+
+    It offers itself as their parent instead. Offers to one page are reduced before the shuffle, so
+    a page that all others link to is no hot key.
+    """
+    arrival, is_own_row = F.col("arrival"), F.col("target").isNull()
+    offer = F.struct((arrival["depth"] + 1).alias("depth"), F.col("url").alias("parent_url"))
+    outgoing = F.coalesce(F.when(arrival.isNotNull(), F.col("targets")), F.array())
+    return (
+        pages.withColumn("target", F.explode(F.array_prepend(outgoing, F.lit(None).cast("string"))))
+        .select(
+            F.coalesce("target", "url").alias("url"),
+            is_own_row.alias("is_page"),
+            F.when(arrival.isNull(), F.col("targets")).alias("targets"),
+            F.when(is_own_row, arrival).otherwise(offer).alias("arrival"),
+        )
+        .groupBy("url")
+        .agg(
+            F.max("is_page").alias("is_page"),
+            F.first("targets", ignorenulls=True).alias("targets"),
+            F.min("arrival").alias("arrival"),
+        )
+        .where("is_page")
+        .drop("is_page")
+    )

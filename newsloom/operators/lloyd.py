@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import as_matrix
 
+# Up to this many partial sums are added up without a shuffle, which halves a small iteration.
+MAX_UNSHUFFLED_SUMS = 10_000
+
 
 @dataclass(frozen=True)
 class ClusterTotals:
@@ -65,7 +68,7 @@ def cluster_totals(
 ) -> dict[str, ClusterTotals]:
     """One pass over the points: the totals of each given model. Other models' points are skipped.
 
-    What is broadcast and what is collected both have the size of `centres`.
+    Neither what is broadcast nor what is collected grows with the number of points.
     """
     shared = points.sparkSession.sparkContext.broadcast(dict(centres))
 
@@ -84,8 +87,11 @@ def cluster_totals(
         sum_partition, "model string, cell bigint, value double"
     )
     tables = {model: np.zeros((len(at), at.shape[1] + 2)) for model, at in centres.items()}
-    for model, cell, value in partial.groupBy("model", "cell").agg(F.sum("value")).collect():
-        tables[model].flat[cell] = value
+    n_cells = sum(table.size for table in tables.values())
+    if n_cells * points.rdd.getNumPartitions() > MAX_UNSHUFFLED_SUMS:
+        partial = partial.groupBy("model", "cell").agg(F.sum("value"))
+    for model, cell, value in partial.collect():
+        tables[model].flat[cell] += value
     shared.unpersist()
     return {model: ClusterTotals(table) for model, table in tables.items()}
 

@@ -19,6 +19,7 @@ from newsloom.functions.vectors import is_nonzero, unit_length
 from newsloom.operators.cell_index import CellIndex, match_schema
 from newsloom.operators.joins import broadcast_limit
 from newsloom.operators.ranking import best_first, top_per
+from newsloom.session import literal_rows
 
 MAX_BROADCAST_QUERIES = 10_000
 # The share of a query's search radius within which an approximate search looks for other cells.
@@ -61,7 +62,7 @@ def _scan(queries: DataFrame, items: DataFrame, k: int | None, floor: float) ->
     spark, schema = items.sparkSession, match_schema(queries, items)
     few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if few.num_rows == 0:
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], schema)
     if few.num_rows > MAX_BROADCAST_QUERIES or few.nbytes > broadcast_limit(spark):
         return None
     shared = spark.sparkContext.broadcast(few)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import publication_month
 from newsloom.functions.expressions import each_entry
 from newsloom.operators import corpus
-from newsloom.session import materialise
+from newsloom.session import materialise, materialise_with
 
 # 2^15 registers: a standard error of 0.6% in at most 32 KB per sketch.
 SKETCH_BITS = 15
@@ -72,8 +72,9 @@ def frequent_terms(
     Counts are exact: tasks add up their own terms first, so the shuffle is of vocabulary size.
     """
     occurrences = corpus.with_terms(articles, stop_words).select(each_entry("terms").alias("term"))
-    counts = materialise(occurrences.groupBy("term").agg(F.count("*").alias("n_occurrences")))
-    n_total = F.lit(counts.agg(F.sum("n_occurrences")).first()[0]).cast("bigint")
+    per_term = occurrences.groupBy("term").agg(F.count("*").alias("n_occurrences"))
+    counts, total = materialise_with(per_term, F.sum("n_occurrences"))
+    n_total = F.lit(total).cast("bigint")
     return counts.where(F.col("n_occurrences") * one_in >= n_total).withColumn("n_total", n_total)
 
 

@@ -26,7 +26,8 @@ def with_both_embeddings(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add `query_embedding` and `embedding` from stored `vectors` to the rows of `synonyms`."""
     own = vectors.select("word", "embedding")
     asked = pairs.join(own.toDF("query_word", "query_embedding"), "query_word")
-    return Lookup(own, "word").join(asked).select(*pairs.columns, "query_embedding", "embedding")
+    both = Lookup.stored(own, "word").join(asked)
+    return both.select(*pairs.columns, "query_embedding", "embedding")
 
 
 def answer_word_queries(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """TF-IDF on real terms, without hashing, and the keywords and search built on it."""
 
 from collections.abc import Iterable
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from newsloom.functions.text import inverse_document_frequency, tally
 from newsloom.operators import corpus
 from newsloom.operators.joins import Lookup, lookup_join
 from newsloom.operators.ranking import best_first, top_per
-from newsloom.session import materialise
+from newsloom.session import materialise_with
 
 
 def term_idf(articles: DataFrame, stop_words: Iterable[str], n_docs: int) -> DataFrame:
@@ -28,7 +27,9 @@ class TermIndex:
 
     def __init__(self, articles: DataFrame, stop_words: Iterable[str]):
         self._stop_words = tuple(stop_words)
-        self._documents = materialise(self._tallied(articles))
+        self._documents, n_docs = materialise_with(self._tallied(articles), F.count("*"))
+        idf = _idf_table(self._documents, F.col("tally.term"), n_docs)
+        self._idf = Lookup.computed(idf.select("term", "idf"), "term")
 
     def tfidf(self) -> DataFrame:
         """One row per document and distinct term, with `tf` and `tfidf`."""
@@ -75,11 +76,6 @@ class TermIndex:
         best = top_per(scores, ["search_id"], [best_first("score"), "doc_id"], k)
         return best.select("search_id", "place", "doc_id", "score")
 
-    @cached_property
-    def _idf(self) -> Lookup:
-        table = _idf_table(self._documents, F.col("tally.term"), self._documents.count())
-        return Lookup(materialise(table.select("term", "idf")), "term")
-
     def _tallied(self, articles: DataFrame) -> DataFrame:
         terms = corpus.with_terms(articles, self._stop_words)
         return terms.withColumn("tally", tally("terms")).drop("article", "terms")

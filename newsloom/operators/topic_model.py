@@ -89,6 +89,5 @@ def weigh_per_row(counted: DataFrame) -> DataFrame:
 
 
 def assign_per_row(points: DataFrame) -> DataFrame:
-    """Add `prediction` and `distance`, where each row brings its own `centres`; null without."""
-    nearest = closest(array_distances(F.col("features"), F.col("centres")))
-    return points.select("*", unpack(nearest))
+    """Add `prediction` and `distance`, where each row brings its own model's `centres`."""
+    return points.select("*", unpack(closest(array_distances("features", "centres"))))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from newsloom.operators import corpus
 from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import number_rows
-from newsloom.session import materialise
 
 
 def numbered_vocabulary(articles: DataFrame, min_count: int = 0) -> DataFrame:
@@ -63,10 +62,10 @@ def context_pmi(articles: DataFrame, window: int = 5, min_pairs: int = 5) -> Dat
     ).where(F.col("word").isNotNull())
     after = F.col("length") - F.col("before") - 1
     n_contexts = F.least("before", F.lit(window)) + F.least(after, F.lit(window))
-    totals = materialise(positions.groupBy("word").agg(F.sum(n_contexts).alias("total")))
-    all_pairs = totals.agg(F.sum("total")).first()[0] or 0
+    totals = positions.groupBy("word").agg(F.sum(n_contexts).alias("total"))
+    by_word = Lookup.computed(totals, "word")
+    all_pairs = by_word.table.agg(F.sum("total")).first()[0] or 0
 
-    by_word = Lookup(totals, "word")
     pairs = context_counts(sentences, window).where(F.col("n_pairs") >= min_pairs)
     # Counts are symmetric, so swapping the two words gives the same rows to join a second time.
     swapped = by_word.join(pairs).select(

@@ -12,26 +12,32 @@ from newsloom.functions.vectors import sum_arrays
 from newsloom.operators import corpus
 from newsloom.operators.joins import Lookup
 from newsloom.operators.vocabulary import context_counts
-from newsloom.session import materialise
+from newsloom.session import materialise, materialise_with
 
 # MLlib collects and broadcasts its whole model, so this many words and numbers bound it.
 MAX_TRAINED_WORDS = 2_000_000
 MAX_TRAINED_NUMBERS = 100_000_000
+MIN_WORDS_PER_PARTITION = 25_000
 _WHOLE_DOCUMENTS = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Word2VecSettings:
-    """Settings of one training run. Left unset, the last two follow the size of the corpus."""
+    """Settings of one training run.
+
+    MLlib trains each partition apart and averages them, which shortens the steps; `step_size` is
+    twice MLlib's default to make up for that. Left unset, `n_partitions` grows with the corpus up
+    to one per core. Only a single partition gives the same vectors on every run.
+    """
 
     size: int = 3
     min_count: int = 0
     window: int = 5
     seed: int = 0
-    step_size: float = 0.025
-    max_trained_words: int = MAX_TRAINED_WORDS
+    step_size: float = 0.05
+    n_epochs: int = 1
     n_partitions: int | None = None
-    n_epochs: int | None = None
+    max_trained_words: int = MAX_TRAINED_WORDS
 
 
 def train_word_vectors(articles: DataFrame, settings: Word2VecSettings) -> DataFrame:
@@ -41,13 +47,14 @@ def train_word_vectors(articles: DataFrame, settings: Word2VecSettings) -> DataF
     frequent ones, and each of the others gets the mean vector of the trained words around it.
     """
     sentences = materialise(corpus.with_words(articles).select("words"))
-    vocabulary = materialise(
+    vocabulary, n_words, n_occurrences = materialise_with(
         sentences.select(F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n_occurrences"))
-        .where(F.col("n_occurrences") >= settings.min_count)
+        .where(F.col("n_occurrences") >= settings.min_count),
+        F.count("*"),
+        F.sum("n_occurrences"),
     )
-    n_words, n_occurrences = vocabulary.agg(F.count("*"), F.sum("n_occurrences")).first()
     capacity = min(settings.max_trained_words, MAX_TRAINED_NUMBERS // settings.size)
     if 0 < n_words <= capacity:
         trained = _skip_gram(sentences, n_occurrences, settings.min_count, settings)
@@ -56,8 +63,9 @@ def train_word_vectors(articles: DataFrame, settings: Word2VecSettings) -> DataF
     min_trained_count = _first_count_beyond(vocabulary, capacity) + 1
     if vocabulary.where(F.col("n_occurrences") >= min_trained_count).isEmpty():
         return vocabulary.withColumn("embedding", _untrained_vector(settings))
-    trained = materialise(_skip_gram(sentences, n_occurrences, min_trained_count, settings))
-    vectors = trained.union(_from_contexts(sentences, Lookup(trained, "word"), settings))
+    frequent = _skip_gram(sentences, n_occurrences, min_trained_count, settings)
+    trained = Lookup.computed(frequent, "word")
+    vectors = trained.table.union(_from_contexts(sentences, trained, settings))
     filled = F.coalesce("embedding", _untrained_vector(settings))
     return materialise(vocabulary.join(vectors, "word", "left").withColumn("embedding", filled))
 
@@ -66,6 +74,7 @@ def _skip_gram(
     sentences: DataFrame, n_occurrences: int, min_count: int, settings: Word2VecSettings
 ) -> DataFrame:
     cores = sentences.sparkSession.sparkContext.defaultParallelism
+    n_partitions = min(cores, math.ceil(n_occurrences / MIN_WORDS_PER_PARTITION))
     model = Word2Vec(
         inputCol="words",
         vectorSize=settings.size,
@@ -73,8 +82,8 @@ def _skip_gram(
         windowSize=settings.window,
         seed=settings.seed,
         stepSize=settings.step_size,
-        numPartitions=settings.n_partitions or min(cores, math.ceil(n_occurrences / 100_000)),
-        maxIter=settings.n_epochs or 1,
+        numPartitions=settings.n_partitions or n_partitions,
+        maxIter=settings.n_epochs,
         maxSentenceLength=_WHOLE_DOCUMENTS,
     ).fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector").alias("embedding"))

@@ -7,6 +7,7 @@ from newsloom import schemas
 from newsloom.jobs import store as jobs
 from newsloom.operators import items, messages, profiles, versions
 from newsloom.plans.archive import SITE, TRAINING_CATEGORY, Archive
+from newsloom.sources.category_copy import CategoryCopy
 from newsloom.sources.topics import FolderTopic
 
 
@@ -83,7 +84,7 @@ def reconcile_store_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_store_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the store into one folder per category; return what each category of the copy holds."""
     archive = Archive(spark, data_dir)
-    copy = jobs.CategoryCopy(archive.output_path("by-category"))
+    copy = CategoryCopy(archive.output_path("by-category"))
     copy.replace(archive.read("news_docs"))
     per_category = copy.read(spark).groupBy("category")
     return per_category.agg(

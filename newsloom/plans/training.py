@@ -12,8 +12,8 @@ from newsloom.operators.cluster_quality import compare_cluster_counts
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.plans.archive import TRAINING_CATEGORY, Archive
+from newsloom.session import literal_rows
 from newsloom.sources.models import ModelStore
-from newsloom.sources.tables import literal_rows
 
 CANDIDATE_CLUSTER_COUNTS = (2, 5, 10, 20, 40)
 
@@ -62,7 +62,7 @@ def retrain_and_replace_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     if model := training.model:
         n_docs, cost = training.labelled.agg(F.count("*"), F.sum("distance")).first()
-        rows.append({"n_docs": n_docs, "idf": model.idf, "centres": model.centres, "cost": cost})
+        rows.append((n_docs, model.idf, model.centres, cost))
     schema = "n_docs bigint, idf array<double>, centres array<array<double>>, cost double"
     return literal_rows(spark, rows, schema)
 
@@ -78,7 +78,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of the training category at several cluster counts, the best marked."""
     archive = Archive(spark, data_dir)
     training = jobs.training_set(spark, archive.store, TRAINING_CATEGORY, archive.hashing)
-    return compare_cluster_counts(training, CANDIDATE_CLUSTER_COUNTS, KMeansSettings(n_starts=1))
+    return compare_cluster_counts(training, CANDIDATE_CLUSTER_COUNTS, KMeansSettings())
 
 
 def clusters_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

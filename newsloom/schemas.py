@@ -1,5 +1,7 @@
 """Declared schemas of the tables that jobs read and write. No job infers a schema."""
 
+from pyspark.sql.types import StructType
+
 # A news item: what is extracted from an article page, sent over the topic and stored.
 ITEM_FIELDS = ("link", "category", "title", "author", "date_text", "article")
 CONTENT_FIELDS = ITEM_FIELDS[1:]
@@ -45,3 +47,8 @@ PLAIN_PAGE = "page_id bigint, url string, html string"
 def wire_name(field: str) -> str:
     """The name of an item field in JSON messages, store exports and MongoDB documents."""
     return "date" if field == "date_text" else field
+
+
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema given in either form as a `StructType`."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from newsloom.schemas import as_struct
 
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -49,6 +54,22 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialise_with(frame: DataFrame, *totals: Column) -> tuple:
+    """The materialised frame, followed by the value of each aggregate, taken in the same pass."""
+    observation = Observation()
+    named = {f"total_{i}": total for i, total in enumerate(totals)}
+    stored = materialise(frame.observe(observation, *(c.alias(name) for name, c in named.items())))
+    return stored, *map(observation.get.get, named)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A frame of a few given rows, handed to the JVM as one Arrow batch."""
+    struct = as_struct(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    batch = pa.Table.from_pylist(named, to_arrow_schema(struct))
+    return spark.createDataFrame(batch, struct).coalesce(1)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core work when a scan has too few splits; a large scan is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,8 @@ from newsloom import schemas
 from newsloom.operators.hashing import Hashing
 from newsloom.operators.joins import collect_bounded
 from newsloom.operators.topic_model import TopicModel
-from newsloom.sources.tables import Table, literal_rows
+from newsloom.session import literal_rows
+from newsloom.sources.tables import Table
 
 # A model, or `None` before the first, with the first and last microsecond that it was in force.
 Span = tuple[TopicModel | None, int, int]
@@ -82,13 +83,7 @@ class ModelStore:
         """A row that sorts after every saved one, even if the clocks of their jobs disagree."""
         saved = self.table.create(spark).read(spark)
         last_id, last_saved = saved.agg(F.max("model_id"), F.unix_micros(F.max("saved_at"))).first()
-        saved_at = max(time.time_ns() // 1_000, last_saved or 0)
-        row = {
-            "model_id": (last_id or 0) + 1,
-            "saved_at": _EPOCH + timedelta(microseconds=saved_at),
-            "idf": model.idf,
-            "centres": model.centres,
-            "stop_words": model.hashing.stop_words,
-            "keep_empty_tokens": model.hashing.keep_empty_tokens,
-        }
+        saved_at = _EPOCH + timedelta(microseconds=max(time.time_ns() // 1_000, last_saved or 0))
+        tokens = model.hashing.stop_words, model.hashing.keep_empty_tokens
+        row = (last_id or 0) + 1, saved_at, model.idf, model.centres, *tokens
         return literal_rows(spark, [row], schemas.TOPIC_MODEL)

@@ -4,11 +4,10 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsloom.schemas import as_struct
 from newsloom.sources import files
 
 
@@ -63,15 +62,5 @@ class Table:
         return reader.format(self.format).schema(self.schema).options(**options).load(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        declared = rows.to(_as_struct(self.schema))
+        declared = rows.to(as_struct(self.schema))
         return declared.write.format(self.format).options(**self.options)
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str | StructType) -> DataFrame:
-    """A frame of a few given rows, handed to the JVM as one Arrow batch."""
-    struct = _as_struct(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
-
-
-def _as_struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

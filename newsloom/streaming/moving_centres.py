@@ -18,9 +18,9 @@ from newsloom.operators import lloyd, messages
 from newsloom.operators.joins import collect_bounded
 from newsloom.operators.ranking import latest_per
 from newsloom.operators.topic_model import TopicModel
-from newsloom.session import spread
+from newsloom.session import literal_rows, spread
 from newsloom.sources.models import ModelStore
-from newsloom.sources.tables import Table, literal_rows
+from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
 from newsloom.streaming.consumer import Consumer, cached
 from newsloom.streaming.running_table import RunningTable
@@ -50,12 +50,9 @@ class _Day:
         centres = totals.move(self.centres, self.weights)
         return _Day(day, counts, self.weights + totals.counts, centres)
 
-    def rows(self) -> list[dict]:
+    def rows(self) -> list[tuple]:
         clusters = zip(self.counts.tolist(), self.weights.tolist(), self.centres.tolist())
-        return [
-            dict(sent_day=self.day, cluster_no=i, n_messages=n, weight=weight, centre=centre)
-            for i, (n, weight, centre) in enumerate(clusters)
-        ]
+        return [(self.day, i, *cluster) for i, cluster in enumerate(clusters)]
 
 
 def daily_centres_table(path: str) -> RunningTable:
