@@ -23,7 +23,7 @@ class Block:
 
     @classmethod
     def of(cls, points: pa.Table) -> "Block":
-        """The block for a non-empty Arrow table with those three columns."""
+        """The block for an Arrow table with those three columns."""
         return cls(
             points["id"].combine_chunks(), as_matrix(points["vector"]), points["group"].to_numpy()
         )
@@ -55,6 +55,8 @@ def best_matches(queries: Block, items: Block, floors: np.ndarray, k: int | None
 
     A rank is a similarity times `RANK_SCALE`, rounded. Of equal ranks the earlier item wins.
     """
+    if not len(queries.ids) or not len(items.ids):
+        return Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     found = []
     step = max(1, _SIMILARITIES_PER_STEP // len(items.vectors))
     item_columns = np.ascontiguousarray(items.vectors.T)

@@ -43,22 +43,22 @@ def parse_items(rows: DataFrame, column: str, extra_fields: Mapping[str, str]) -
     the last counts, and any other value where a string is due becomes its JSON text.
     """
     text = F.col(column)
+    # Only evaluated for the rare article that is not a list of strings.
+    as_written = F.from_json(text, "article string")["article"]
 
     def paragraphs(article: Column) -> Column:
         kind = F.schema_of_variant(article)
-        # A variant normalises numbers and key order, so the rare list of such is read again.
-        as_written = F.from_json(F.from_json(text, "article string")["article"], "array<string>")
+        is_other_list = ~kind.eqNullSafe("STRING") & as_written.startswith("[")
         strings = F.when(kind == "ARRAY<STRING>", article.try_cast("array<string>"))
-        return strings.when(kind.startswith("ARRAY"), as_written)
+        return strings.when(is_other_list, F.from_json(as_written, "array<string>"))
 
     def columns(parsed: Column, article: Column) -> Column:
-        has_article = parsed["article"].isNotNull() & ~F.is_variant_null(parsed["article"])
         values = {name: parsed[wire_name(name)] for name in (*ITEM_FIELDS, *extra_fields)}
         values["article"] = article
         values["reason"] = (
             F.when(~has_text(text), "empty")
             .when(parsed.isNull(), "not_object")
-            .when(has_article & article.isNull(), "bad_article")
+            .when(article.isNull() & as_written.isNotNull(), "bad_article")
         )
         return F.struct(*[value.alias(name) for name, value in values.items()])
 

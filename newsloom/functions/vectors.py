@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import bind, constant
+from newsloom.functions.expressions import bind
 
 Centres = Sequence[Sequence[float]]
 
@@ -101,10 +101,10 @@ def closest(distances: Column) -> Column:
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix, for numpy work inside a task."""
+    """An Arrow column of equally long lists as a matrix, for numpy work inside a task."""
     if isinstance(arrays, pa.ChunkedArray):
         arrays = arrays.combine_chunks()
-    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1 if len(arrays) else 0)
 
 
 def as_lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:

@@ -1,7 +1,9 @@
 """Training, saving and applying topic models."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from newsloom.operators.embeddings import WordModel
 from newsloom.operators.hashing import Hashing
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import TopicModel, TrainingSet
-from newsloom.session import literal_rows, materialise_with, spread
-from newsloom.sources.models import ModelStore
+from newsloom.session import literal_rows, materialise, materialise_with, spread
+from newsloom.sources.models import ModelStore, PipelineStore, SavedModel
 from newsloom.sources.stores import Store
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
@@ -65,6 +67,27 @@ def train_topic_model(
     return training
 
 
+def train_pipeline(
+    spark: SparkSession,
+    source: Store,
+    category: str | None,
+    models: PipelineStore,
+    stages: Sequence[Estimator | Transformer],
+) -> PipelineModel | None:
+    """Fit MLlib stages on a category's normalised `article` texts, save them and load them back.
+
+    `ml_stages.topic_stages` gives the usual stages, and callers may add their own. An empty corpus
+    gives no pipeline and leaves the saved one alone.
+    """
+    documents = corpus.in_category(source.read(spark), category).select("doc_id", "article")
+    n_docs = documents.count()
+    if not n_docs:
+        return None
+    texts = materialise(corpus.normalised(kmeans.stable_layout(documents, n_docs, "doc_id")))
+    models.save_pipeline(spark, Pipeline(stages=list(stages)).fit(texts))
+    return models.load_pipeline(spark)
+
+
 def crawl_and_train(
     crawl: Crawl,
     store: Store,
@@ -102,7 +125,7 @@ def retrain_topic_model(
 def refine_topic_model(
     spark: SparkSession,
     source: Store,
-    saved: ModelStore,
+    saved: SavedModel,
     refined: ModelStore,
     settings: KMeansSettings = KMeansSettings(),
 ) -> DataFrame:
@@ -114,7 +137,7 @@ def refine_topic_model(
     return literal_rows(spark, rows, REFINED_CLUSTER)
 
 
-def score_store(spark: SparkSession, source: Store, models: ModelStore, path: str) -> Table:
+def score_store(spark: SparkSession, source: Store, models: SavedModel, path: str) -> Table:
     """Label every stored document with the saved model, as the table at `path`."""
     model, scores = models.load(spark), Table(path, SCORED_DOCUMENT)
     columns = {
@@ -142,8 +165,8 @@ def cluster_by_meaning(
     documents = source.read(spark)
     embedded = words.embed_articles(spread(documents), ["doc_id"]).where(is_nonzero("embedding"))
     features = array_to_vector(unit_length(F.col("embedding"))).alias("features")
-    laid_out = kmeans.stable_layout(embedded.select("doc_id", features), documents.count(), "doc_id")
-    points, n_points = materialise_with(laid_out, F.count("*"))
+    points = kmeans.stable_layout(embedded.select("doc_id", features), documents.count(), "doc_id")
+    points, n_points = materialise_with(points, F.count("*"))
     centres = kmeans.fit_centres(points, settings) if n_points else []
     return _labelled(points, centres).select("doc_id", "features", "prediction")
 

@@ -20,7 +20,8 @@ def read_corpus(
     spark: SparkSession, source: Store, category: str | None, **read_options: str
 ) -> DataFrame:
     """`(doc_id, article)`: one category's normalised texts. Options override the source's own."""
-    return corpus.normalised_pairs(corpus.in_category(source.read(spark, **read_options), category))
+    documents = corpus.in_category(source.read(spark, **read_options), category)
+    return corpus.normalised(documents).select("doc_id", "article")
 
 
 def dump_corpus(spark: SparkSession, source: Store, category: str | None, folder: str) -> None:

@@ -32,7 +32,8 @@ def train_and_save(
     spark: SparkSession, source: Store, category: str | None, path: str, settings: Word2VecSettings
 ) -> Table:
     """Train, and make the vectors the table at `path`, in the form that lookup jobs read."""
-    vectors, saved = train_words(spark, source, category, settings), Table(path, COUNTED_WORD_VECTOR)
+    vectors = train_words(spark, source, category, settings)
+    saved = Table(path, COUNTED_WORD_VECTOR)
     saved.replace(vectors.withColumn("embedding", F.col("embedding").cast("array<float>")))
     return saved
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from newsloom.functions.blocks import RANK_SCALE, Block, best_matches
 from newsloom.functions.vectors import as_lists, as_matrix
-from newsloom.operators.joins import Lookup, hot_keys
+from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import latest_per
 from newsloom.session import literal_rows, materialise, materialise_with
 
@@ -59,12 +59,13 @@ class CellIndex:
 
         placed = materialise(self._with_cell(self._items))
         placed = placed.withColumn("crowd", F.xxhash64("cell", "group"))
-        crowds = F.broadcast(materialise(hot_keys(placed, "crowd", CELL_ITEMS)))
-        parted = placed.join(crowds, F.col("crowd") == F.col("hot_key"), "left").select(
+        crowds = placed.groupBy("crowd").count().where(F.col("count") > CELL_ITEMS)
+        is_crowded = F.col("count").isNotNull()
+        parted = Lookup.computed(crowds, "crowd").join(placed, "left").select(
             *items.columns,
             "cell",
-            F.coalesce("hot_key", "cell").alias("part"),
-            F.when(F.col("hot_key").isNotNull(), F.col("group")).alias("owner"),
+            F.when(is_crowded, F.col("crowd")).otherwise(F.col("cell")).alias("part"),
+            F.when(is_crowded, F.col("group")).alias("owner"),
         )
         n_blocks = F.ceil(F.count("*") / BLOCK_ITEMS).alias("n_blocks")
         self._parts = Lookup.computed(parted.groupBy("cell", "owner", "part").agg(n_blocks), "cell")
@@ -84,7 +85,7 @@ class CellIndex:
         def find_floors(asking: pa.Table, offered: pa.Table) -> pa.Table:
             block, floors = Block.of(asking), np.full(asking.num_rows, -np.inf)
             # Pivots are items too, and give a floor where the cell has too few candidates.
-            for candidates in filter(len, (offered, pivots.value)):
+            for candidates in (offered, pivots.value):
                 matches = best_matches(block, Block.of(candidates), floors, k)
                 floors = np.maximum(floors, matches.floors(len(floors), k))
             return asking.select(["id", "vector", "group"]).append_column("floor", [floors])
@@ -146,8 +147,8 @@ class CellIndex:
         @F.arrow_udf(LongType())
         def nearest_pivot(vectors: pa.Array) -> pa.Array:
             matrix, centres = as_matrix(vectors), as_matrix(pivots.value["vector"])
-            nearest = [(matrix[rows] @ centres.T).argmax(axis=1) for rows in _steps(matrix, centres)]
-            return pa.array(np.concatenate(nearest))
+            steps = (matrix[rows] @ centres.T for rows in _steps(matrix, centres))
+            return pa.array(np.concatenate([step.argmax(axis=1) for step in steps]))
 
         return points.withColumn("cell", nearest_pivot("vector"))
 
@@ -158,8 +159,10 @@ class CellIndex:
 def _draw_pivots(items: DataFrame, n_items: int, size: int) -> pa.Table:
     """Pseudo-random items, one per group at most. Their number balances routing against search."""
     n_cells = min(n_items / CELL_ITEMS, 2 * math.sqrt(n_items), MAX_PIVOT_NUMBERS // size)
-    one_per_group = latest_per(items, ["group"], ["id"])
-    return one_per_group.orderBy("group").limit(math.ceil(n_cells)).toArrow()
+    n_cells = math.ceil(n_cells)
+    # A generous draw comes first, so that the one task which picks the pivots sees few items.
+    drawn = items.where(F.pmod(F.xxhash64("id"), F.lit(n_items)) < 4 * n_cells + 100)
+    return latest_per(drawn, ["group"], ["id"]).orderBy("group").limit(n_cells).toArrow()
 
 
 def _steps(vectors: np.ndarray, pivots: np.ndarray) -> list[slice]:

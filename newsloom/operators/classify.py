@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import has_text
 from newsloom.operators import corpus
-from newsloom.operators.joins import Lookup, lookup_join
+from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import top_per
 from newsloom.session import materialise
 
@@ -43,7 +43,7 @@ class CategoryClassifier:
         )
         n_both, df = F.col("n_both"), F.col("df")
         per_term = together.groupBy("term").agg(F.sum(n_both).alias("df"))
-        telling = lookup_join(together, per_term, "term").where(n_both >= MIN_SHARE * df)
+        telling = Lookup.computed(per_term, "term").join(together).where(n_both >= MIN_SHARE * df)
         share = n_both / (df + SMOOTHING)
         vote = (VOTE_SCALE * share * F.log(share * F.lit(n_docs) / F.col("size"))).cast("long")
         votes = sizes.join(telling).where(vote > 0).select("term", "category", vote)
@@ -54,8 +54,8 @@ class CategoryClassifier:
 
         An article for which no term votes gets the commonest category.
         """
-        terms = corpus.with_terms(articles, self._stop_words)
-        occurrences = terms.select(*keys, F.explode_outer("terms").alias("term"))
+        terms = corpus.with_terms(articles, self._stop_words).select(*keys, "terms")
+        occurrences = self._votes.rereadable(terms).withColumn("term", F.explode_outer("terms"))
         suggested = F.coalesce("suggested", F.lit(self._commonest)).alias("suggested")
         ballots = self._votes.join(occurrences, "left").groupBy(*keys, suggested)
         totals = ballots.agg(F.sum("vote").alias("votes"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import bind, constant
 from newsloom.functions.vectors import Centres, closest, vector_distances
-from newsloom.operators import kmeans
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import TrainingSet
 from newsloom.session import literal_rows
@@ -72,12 +71,12 @@ def compare_cluster_counts(
     if not n_docs:
         return literal_rows(spark, [], CLUSTER_COUNT_RATING)
 
-    fits = kmeans.fit_each(training.points, [replace(settings, k=k) for k in ks])
+    fits = [model.centres for model in training.fit_each([replace(settings, k=k) for k in ks])]
     mean_silhouette = F.sum(F.col("silhouette") * F.col("n_docs")) / n_docs
     per_fit = evaluate(training.points, fits).groupBy("clustering_no")
     ratings = sorted(per_fit.agg(F.sum("cost"), mean_silhouette.alias("silhouette")).collect())
     best = max(ratings, key=lambda rating: rating.silhouette).clustering_no
-    rows = [(ks[i], n_docs, fits[i], cost, silhouette, i == best) for i, cost, silhouette in ratings]
+    rows = [(ks[i], n_docs, fits[i], *measures, i == best) for i, *measures in ratings]
     return literal_rows(spark, rows, CLUSTER_COUNT_RATING)
 
 

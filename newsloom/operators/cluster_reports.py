@@ -80,7 +80,8 @@ def assignment_shift(articles: DataFrame, old: TopicModel, new: TopicModel) -> D
 
     An old cluster's `successor` is the new cluster that takes most of it.
     """
-    before = old.score(articles).select("article", "counts", F.col("prediction").alias("old_cluster"))
+    old_cluster = F.col("prediction").alias("old_cluster")
+    before = old.score(articles).select("article", "counts", old_cluster)
     if new.hashing != old.hashing:
         before = new.hashing.count(before.drop("counts"))
     moves = (

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,11 @@ def stop_list(stop_words: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(row.word for row in rows))
 
 
+def english_stop_list() -> tuple[str, ...]:
+    """MLlib's English stop words, for callers without a list of their own."""
+    return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
+
+
 def in_category(documents: DataFrame, category: str | None) -> DataFrame:
     """The documents of exactly this category, or all for `None`. The filter reaches the source."""
     return documents if category is None else documents.where(F.col("category") == category)
@@ -27,14 +33,13 @@ def as_articles(rows: DataFrame, text_column: str) -> DataFrame:
     return rows.withColumn("article", F.array(text_column))
 
 
-def normalised_pairs(documents: DataFrame, separator: str = "") -> DataFrame:
-    """`(doc_id, article)` with the paragraphs joined by `separator` and normalised."""
-    joined = text.article_text(separator=separator)
-    return documents.select("doc_id", text.normalise(joined).alias("article"))
+def normalised(articles: DataFrame, separator: str = "") -> DataFrame:
+    """Turn `article` into one normalised text, its paragraphs joined by `separator`."""
+    return articles.withColumn("article", text.normalise(text.article_text(separator=separator)))
 
 
 def pair_lines(pairs: DataFrame) -> DataFrame:
-    """Each normalised pair as one `line` of the form `(id,text)`."""
+    """Each `doc_id` and normalised `article` as one `line` of the form `(id,text)`."""
     one_line = F.replace("article", F.lit("\r"), F.lit(" "))
     return pairs.select(F.format_string("(%s,%s)", "doc_id", one_line).alias("line"))
 

@@ -37,7 +37,8 @@ class WordModel:
         return embedded.select(key, n_tokens, "n_known", "known_embeddings", "embedding")
 
     def _embed(self, rows: DataFrame, keys: Sequence[str], column: str, *more: Column) -> DataFrame:
-        words = rows.select(*keys, F.posexplode_outer(column).alias("position", "word"))
+        texts = self._vectors.rereadable(rows.select(*keys, column))
+        words = texts.select(*keys, F.posexplode_outer(column).alias("position", "word"))
         sums = (
             self._vectors.join(words, "left")
             .groupBy(*keys)

@@ -1,5 +1,6 @@
 """Joins and collects that stay safe when a side is large or one key holds most of the rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 from newsloom.session import materialise, materialise_with
 
 BROADCAST_LIMIT_SETTING = "spark.newsloom.broadcastLimitBytes"
-ROWS_PER_TASK_SETTING = "spark.newsloom.rowsPerTask"
-MAX_HOT_KEYS = 10_000
+COPIES_PER_TASK = 10_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -17,11 +17,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(64 * 2**20)))
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one key that a task gets before the key is split over several."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "1000000"))
-
-
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a frame that must be small. More than `max_rows` is an error, never a cut."""
     rows = frame.take(max_rows + 1)
@@ -30,23 +25,13 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def hot_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
-    """`(hot_key, hot_rows)` for the keys with the most rows, if they have `more_than` that many.
-
-    There are at most `MAX_HOT_KEYS`, so the result may be broadcast, and any key left out holds
-    less than one in `MAX_HOT_KEYS` rows.
-    """
-    counts = rows.groupBy(F.col(key).alias("hot_key")).agg(F.count("*").alias("hot_rows"))
-    hot = counts.where(F.col("hot_rows") > more_than)
-    return hot.orderBy(F.desc("hot_rows"), "hot_key").limit(MAX_HOT_KEYS)
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with few rows per key, to be joined to rows whose keys may be very skewed.
 
-    Its size is measured, not estimated. A small table is broadcast. A large one is joined by a
-    shuffle in which each hot key is salted over as many tasks as its rows need.
+    Its size is measured, not estimated, and a small table is broadcast. Of a large one only the
+    entries of the hot keys are broadcast. Rows with those keys are joined where they lie, and just
+    the rest is shuffled: for words, a few in a hundred.
     """
 
     table: DataFrame
@@ -66,44 +51,62 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table will be broadcast."""
+        """Whether the whole table will be broadcast."""
         return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, materialised if `join` will have to read them more than once."""
+        return rows if self.is_small else materialise(rows)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the table on the key; `how` is `inner`, `left`, `semi` or `anti`."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        share = rows_per_task(rows.sparkSession)
-        hot = F.broadcast(materialise(hot_keys(rows, self.key, share)))
+        hot = F.broadcast(materialise(self.hot_keys(rows)))
         is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
-        n_salts = F.coalesce(F.ceil(F.col("hot_rows") / share), F.lit(1))
-        one_salt = F.pmod(F.xxhash64(*rows.columns), n_salts).alias("salt")
-        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
-        left = rows.join(hot, is_hot, "left").select(*rows.columns, one_salt)
-        right = self.table.join(hot, is_hot, "left").select(*self.table.columns, every_salt)
-        return left.join(right.hint("merge"), [self.key, "salt"], how).drop("salt")
+        hot_entries = F.broadcast(materialise(self.table.join(hot, is_hot, "semi")))
+        in_place = rows.join(hot, is_hot, "semi").join(hot_entries, self.key, how)
+        shuffled = rows.join(hot, is_hot, "anti").join(self.table.hint("merge"), self.key, how)
+        return in_place.union(shuffled)
+
+    def hot_keys(self, rows: DataFrame) -> DataFrame:
+        """Each `hot_key`, whose share of the rows is at least its share of the broadcast limit.
+
+        Shares of the rows add up to one, so these keys and their entries fit within the limit.
+        """
+        uses, n_rows = materialise_with(rows.groupBy(self.key).count(), F.sum("count"))
+        sizes = self.table.groupBy(self.key).agg(_total_bytes(self.table).alias("n_bytes"))
+        needed = _row_bytes([self.key]) + F.coalesce("n_bytes", F.lit(0))
+        earned = F.col("count") / F.lit(n_rows) * broadcast_limit(rows.sparkSession)
+        hot = uses.join(sizes, self.key, "left").where(earned >= needed)
+        return hot.select(F.col(self.key).alias("hot_key"))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join skewed `rows` to a computed `table` with few rows per key; see `Lookup`."""
-    return Lookup.computed(table, key).join(rows, how)
+    """Join computed, skewed `rows` to a computed `table` with few rows per key; see `Lookup`."""
+    lookup = Lookup.computed(table, key)
+    return lookup.join(lookup.rereadable(rows), how)
 
 
-def repeat_rows(rows: DataFrame, key: str, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, key: str, times: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
     """Each row as often as its column `times` says (at least once), numbered by `copy_no`.
 
-    The copies of a hot row are made in chunks by many tasks.
+    The copies of a hot row are made in chunks by many tasks. Their number is given, because
+    adaptive execution would judge the chunks by their size before they are multiplied.
     """
-    chunk = min(rows_per_task(rows.sparkSession), 10_000)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk)))
-    chunks = rows.withColumn("first_copy", first).repartition(key, "first_copy")
+    chunks = rows.withColumn("first_copy", first).repartition(n_tasks, key, "first_copy")
     last = F.least(F.col("first_copy") + chunk, F.col(times)) - 1
     copies = chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", last)))
     return copies.drop("first_copy", times)
 
 
+def _row_bytes(columns: Sequence[str]) -> Column:
+    """The size of the row's values as text, plus what a hash table adds to each."""
+    return F.octet_length(F.struct(*columns).cast("string")) + 16 * len(columns)
+
+
 def _total_bytes(table: DataFrame) -> Column:
-    """Aggregate: the size of all rows as text, plus what a hash table adds to each."""
-    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + 16 * len(table.columns)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return F.coalesce(F.sum(_row_bytes(table.columns)), F.lit(0))

@@ -74,7 +74,7 @@ def fit_each(points: DataFrame, candidates: Sequence[KMeansSettings]) -> list[Ce
 
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
-    """Add the `prediction` of the centre nearest to `features`, and the squared `distance` to it."""
+    """Add the `prediction` of the centre nearest to `features`, and its squared `distance`."""
     return points.select("*", unpack(closest(vector_distances("features", centres))))
 
 

@@ -12,7 +12,7 @@ _FITTED_STAGES = [Tokenizer, StopWordsRemover, HashingTF, IDFModel, Normalizer,
 
 
 def topic_stages(hashing: Hashing, settings: KMeansSettings) -> list[Estimator | Transformer]:
-    """The stages from normalised `article` text (see `normalised_pairs`) to `prediction`."""
+    """The stages from normalised `article` text (see `corpus.normalised`) to `prediction`."""
     return [
         Tokenizer(inputCol="article", outputCol="tokens"),
         StopWordsRemover(

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.dates import utc_day
 from newsloom.functions.markup import Selector, select_fields
-from newsloom.functions.urls import url_category
+from newsloom.functions.urls import url_category, url_host
 from newsloom.operators.ranking import latest_per
 
 # Where an article page keeps its headline, byline, date and paragraphs.
@@ -50,3 +51,26 @@ def extract_items(
 def articles_only(items: DataFrame) -> DataFrame:
     """Drop the items of pages that lack a headline, byline or date."""
     return items.dropna(subset=REQUIRED_FIELDS)
+
+
+def fetch_health(fetches: DataFrame) -> DataFrame:
+    """Per host and UTC day: the attempts, the urls tried, and how the attempts ended.
+
+    Every attempt counts once, however often it was logged, and under exactly one outcome.
+    """
+    status = F.col("status")
+    outcome = (
+        F.when(is_good_fetch(), "n_good")
+        .when(status.isNull(), "n_unanswered")
+        .when(status.between(400, 499), "n_client_errors")
+        .when(status.between(500, 599), "n_server_errors")
+        .otherwise("n_other")
+    )
+    day = utc_day("fetched_at").alias("fetch_day")
+    attempts = fetches.select("fetch_id", "url", day, outcome.alias("outcome")).distinct()
+    outcomes = ("n_good", "n_unanswered", "n_client_errors", "n_server_errors", "n_other")
+    return attempts.groupBy(url_host("url").alias("host"), "fetch_day").agg(
+        F.count("*").alias("n_attempts"),
+        F.count_distinct("url").alias("n_urls"),
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes],
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import inverse_document_frequency, tally
@@ -22,7 +22,8 @@ class TermIndex:
     """The term counts of a set of articles, tokenised once and weighed by that set's own IDF.
 
     `articles` needs a unique `doc_id` and `article`. Its other columns are carried along, to group
-    by.
+    by. A document's counts stay together in one row, and are spread into a row per term only
+    between two shuffles.
     """
 
     def __init__(self, articles: DataFrame, stop_words: Iterable[str]):
@@ -31,47 +32,46 @@ class TermIndex:
         idf = _idf_table(self._documents, F.col("tally.term"), n_docs)
         self._idf = Lookup.computed(idf.select("term", "idf"), "term")
 
-    def tfidf(self) -> DataFrame:
-        """One row per document and distinct term, with `tf` and `tfidf`."""
-        return self._weighed(self._documents, "doc_id")
-
     def weights(self) -> DataFrame:
-        """The rows of `tfidf` with `weight`: each document scaled to Euclidean length 1."""
-        return _unit_length(self.tfidf(), "doc_id")
+        """Per document and distinct term: `tf`, `tfidf`, and that at unit length as `weight`."""
+        return self._unit_weights(self._documents, "doc_id")
 
     def document_keywords(self, k: int) -> DataFrame:
         """Per document its `k` terms with the highest TF-IDF."""
-        best = top_per(self.tfidf(), ["doc_id"], [best_first("tfidf"), "term"], k)
+        best = top_per(self._weighed(self._documents), ["doc_id"], [best_first("tfidf"), "term"], k)
         return best.select("doc_id", "place", "term", "tfidf")
 
     def group_keywords(self, group: str, k: int) -> DataFrame:
         """Per non-null value of the column `group`, the `k` terms with the highest mean weight.
 
-        The mean is over all the group's documents; `n_docs` counts those that hold the term.
+        The mean is over all the group's documents; `n_docs` counts those that hold the term. A
+        term's IDF is the same in all of them, so it is applied to their sum.
         """
         members = self._documents.where(F.col(group).isNotNull())
         sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))
         totals = (
-            _unit_length(self._weighed(members, "doc_id"), "doc_id")
+            _per_term(members.join(self._lengths(members, "doc_id"), "doc_id"))
             .groupBy(group, "term")
-            .agg(F.sum("weight").alias("total"), F.count("*").alias("n_docs"))
-        )
-        scores = lookup_join(totals, sizes, group).withColumn(
-            "score", F.col("total") / F.col("group_size")
+            .agg(F.sum(_scaled(F.col("tf"))).alias("total"), F.count("*").alias("n_docs"))
         )
+        weighed = self._idf.join(self._idf.rereadable(lookup_join(totals, sizes, group)))
+        scores = weighed.withColumn("score", F.col("idf") * F.col("total") / F.col("group_size"))
         best = top_per(scores, [group], [best_first("score"), "term"], k)
         return best.select(group, "place", "term", "score", "n_docs")
 
     def search(self, searches: DataFrame, k: int) -> DataFrame:
         """Per `search_id` the `k` documents with the highest positive cosine to its `phrase`."""
-        phrases = corpus.as_articles(searches, "phrase").select("search_id", "article")
-        wanted = _unit_length(self._weighed(self._tallied(phrases), "search_id"), "search_id")
-        wanted = wanted.select("term", "search_id", F.col("weight").alias("phrase_weight"))
+        phrases = self._tallied(corpus.as_articles(searches, "phrase")).select("search_id", "tally")
+        worth = (F.col("weight") * F.col("idf")).alias("worth")
+        wanted = self._unit_weights(phrases, "search_id").select("term", "search_id", worth)
         scores = (
-            lookup_join(self.weights(), wanted, "term")
+            Lookup.computed(wanted, "term")
+            .join(_per_term(self._documents))
             .groupBy("doc_id", "search_id")
-            .agg(F.sum(F.col("weight") * F.col("phrase_weight")).alias("score"))
-            .where(F.col("score") > 0)
+            .agg(F.sum(F.col("tf") * F.col("worth")).alias("product"))
+            .where(F.col("product") > 0)
+            .join(self._lengths(self._documents, "doc_id"), "doc_id")
+            .withColumn("score", _scaled(F.col("product")))
         )
         best = top_per(scores, ["search_id"], [best_first("score"), "doc_id"], k)
         return best.select("search_id", "place", "doc_id", "score")
@@ -80,12 +80,17 @@ class TermIndex:
         terms = corpus.with_terms(articles, self._stop_words)
         return terms.withColumn("tally", tally("terms")).drop("article", "terms")
 
-    def _weighed(self, tallied: DataFrame, key: str) -> DataFrame:
-        if self._idf.is_small:
-            # A broadcast join keeps this layout, so later steps per key shuffle no term rows.
-            tallied = tallied.repartition(key)
-        counts = tallied.select("*", F.inline("tally")).drop("tally")
-        return self._idf.join(counts).withColumn("tfidf", F.col("tf") * F.col("idf")).drop("idf")
+    def _weighed(self, tallied: DataFrame) -> DataFrame:
+        return self._idf.join(_per_term(tallied)).withColumn("tfidf", F.col("tf") * F.col("idf"))
+
+    def _lengths(self, tallied: DataFrame, key: str) -> DataFrame:
+        """Each text's Euclidean `length`. Its terms are summed in its task, so one row moves."""
+        squares = F.sum(F.col("tfidf") * F.col("tfidf"))
+        return self._weighed(tallied).groupBy(key).agg(F.sqrt(squares).alias("length"))
+
+    def _unit_weights(self, tallied: DataFrame, key: str) -> DataFrame:
+        measured = self._idf.rereadable(tallied.join(self._lengths(tallied, key), key))
+        return self._weighed(measured).withColumn("weight", _scaled(F.col("tfidf")))
 
 
 def _idf_table(documents: DataFrame, distinct_terms: Column, n_docs: int) -> DataFrame:
@@ -97,8 +102,10 @@ def _idf_table(documents: DataFrame, distinct_terms: Column, n_docs: int) -> Dat
     return frequencies.withColumn("idf", inverse_document_frequency(F.col("df"), F.col("n_docs")))
 
 
-def _unit_length(weighed: DataFrame, key: str) -> DataFrame:
-    """The window holds the distinct terms of one text, so it is no larger than one input row."""
-    tfidf = F.col("tfidf")
-    length = F.sqrt(F.sum(tfidf * tfidf).over(Window.partitionBy(key)))
-    return weighed.withColumn("weight", F.coalesce(F.try_divide(tfidf, length), F.lit(0.0)))
+def _per_term(tallied: DataFrame) -> DataFrame:
+    return tallied.select("*", F.inline("tally")).drop("tally")
+
+
+def _scaled(value: Column) -> Column:
+    """A value divided by the row's `length`, or 0 for a text whose terms all weigh nothing."""
+    return F.coalesce(F.try_divide(value, "length"), F.lit(0.0))

@@ -1,5 +1,6 @@
 """The topic model: tokens, hashed TF-IDF at unit length, and k-means."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -14,6 +15,9 @@ from newsloom.operators.hashing import Hashing, fit_idf, weigh
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.session import materialise
 
+# The centres go to every task, so a model holds at most this many coordinates (64 MB).
+MAX_CENTRE_COORDINATES = 2**23
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -58,9 +62,14 @@ class TrainingSet:
 
     def fit(self, settings: KMeansSettings) -> TopicModel | None:
         """The fitted model, or `None` if the corpus is empty."""
-        if not self.n_docs:
-            return None
-        return TopicModel(self.hashing, self.idf, kmeans.fit_centres(self.points, settings))
+        return self.fit_each([settings])[0] if self.n_docs else None
+
+    def fit_each(self, candidates: Sequence[KMeansSettings]) -> list[TopicModel]:
+        """A model for each of several settings. The corpus must not be empty."""
+        if sum(each.k for each in candidates) * self.hashing.n_buckets > MAX_CENTRE_COORDINATES:
+            raise ValueError(f"clusters times buckets may be at most {MAX_CENTRE_COORDINATES}")
+        fits = kmeans.fit_each(self.points, candidates)
+        return [TopicModel(self.hashing, self.idf, centres) for centres in fits]
 
 
 @dataclass(frozen=True)

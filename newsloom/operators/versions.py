@@ -7,7 +7,7 @@ very often is no hot key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import has_text
+from newsloom.functions.expressions import has_text, names_where
 from newsloom.functions.ids import link_id
 from newsloom.operators.messages import MESSAGE_ORDER
 from newsloom.operators.ranking import latest_per
@@ -83,7 +83,7 @@ def reconcile(documents: DataFrame, messages: DataFrame) -> DataFrame:
 
     Versions are compared by SHA-256, so the shuffles move digests instead of article text.
     """
-    digest = F.unhex(F.sha2(F.to_json(_content()), 256))
+    digest = _digest(*CONTENT_FIELDS)
 
     def newest(rows: DataFrame, order: tuple[str, ...], name: str) -> DataFrame:
         versions = rows.where(has_text("link")).select("link", digest.alias(name), *order)
@@ -102,5 +102,21 @@ def reconcile(documents: DataFrame, messages: DataFrame) -> DataFrame:
     return both.select("link", "n_stored", "n_sent", state.alias("state")).fillna(0)
 
 
+def revisions(documents: DataFrame) -> DataFrame:
+    """The links that are stored in more than one version, with the fields that `changed`."""
+    digests = [_digest(name).alias(name) for name in CONTENT_FIELDS]
+    versions = documents.where(has_text("link")).groupBy("link", *digests).count()
+    changed = names_where({name: F.min(name) != F.max(name) for name in CONTENT_FIELDS})
+    per_link = versions.groupBy("link").agg(
+        F.sum("count").alias("n_copies"), F.count("*").alias("n_versions"), changed.alias("changed")
+    )
+    return per_link.where(F.col("n_versions") > 1)
+
+
 def _content() -> Column:
     return F.struct(*CONTENT_FIELDS)
+
+
+def _digest(*fields: str) -> Column:
+    """The SHA-256 of the fields as JSON, in which null, empty and absent entries all differ."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256))

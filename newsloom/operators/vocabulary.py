@@ -68,7 +68,7 @@ def context_pmi(articles: DataFrame, window: int = 5, min_pairs: int = 5) -> Dat
 
     pairs = context_counts(sentences, window).where(F.col("n_pairs") >= min_pairs)
     # Counts are symmetric, so swapping the two words gives the same rows to join a second time.
-    swapped = by_word.join(pairs).select(
+    swapped = by_word.join(by_word.rereadable(pairs)).select(
         F.col("context_word").alias("word"),
         F.col("word").alias("context_word"),
         "n_pairs",

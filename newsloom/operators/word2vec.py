@@ -104,7 +104,7 @@ def _first_count_beyond(vocabulary: DataFrame, capacity: int) -> int:
 
 def _from_contexts(sentences: DataFrame, trained: Lookup, settings: Word2VecSettings) -> DataFrame:
     """For each untrained word, the mean vector of the trained words that stand near it."""
-    near = trained.join(context_counts(sentences, settings.window))
+    near = trained.join(trained.rereadable(context_counts(sentences, settings.window)))
     means = (
         near.withColumn("embedding", F.transform("embedding", lambda x: x * F.col("n_pairs")))
         .groupBy(F.col("context_word").alias("word"))

@@ -22,6 +22,8 @@ SITE = CrawlSettings(
     crawler_name="gazette",
 )
 TRAINING_CATEGORY = "asia"
+# A stream works through a long backlog in batches of this size, and saves its position after each.
+BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 TABLE_SCHEMAS = {
     "cluster_models": schemas.TOPIC_MODEL,
@@ -48,7 +50,7 @@ class Archive:
 
     def table(self, name: str) -> Table:
         """An input table with its declared schema."""
-        return Table(f"{self.data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+        return Table(f"{self.data_dir}/{name}.parquet", TABLE_SCHEMAS[name], options=BATCH_LIMIT)
 
     def read(self, name: str) -> DataFrame:
         """The rows of an input table."""
@@ -62,7 +64,7 @@ class Archive:
     @property
     def topic(self) -> FolderTopic:
         """The news topic."""
-        return FolderTopic(self.table("news_messages").path)
+        return FolderTopic(self.table("news_messages").path, options=BATCH_LIMIT)
 
     @property
     def models(self) -> ModelStore:

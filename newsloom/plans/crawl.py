@@ -33,6 +33,11 @@ def other_site_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("page_id", "link", "category", host, *OTHER_SITE_FIELDS)
 
 
+def fetch_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and day, how the fetcher's attempts ended, to see when a site refused or failed."""
+    return pages.fetch_health(Archive(spark, data_dir).read("crawl_pages"))
+
+
 def month_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month pages that the start pages point to, and whether the crawl may follow each."""
     return Archive(spark, data_dir).crawl().month_links()
@@ -96,7 +101,8 @@ def crawl_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = archive.output("store", schemas.DOCUMENT)
     topic = FolderTopic(archive.output_path("topic"))
     order = {"publish": 300, "store": 1, "pass": 200}
-    items = jobs.run_crawl(archive.crawl(), jobs.StageSettings(order, store, archive.dropped, topic))
+    stages = jobs.StageSettings(order, store, archive.dropped, topic)
+    items = jobs.run_crawl(archive.crawl(), stages)
 
     sightings = (
         items.select("link", F.lit("n_items").alias("place"))

@@ -14,7 +14,8 @@ FROM scored JOIN (SELECT id, sum(n)::INT AS n_kept FROM counts GROUP BY id) USIN
 CLUSTER_QUALITY = f"""
 WITH {STORED_ITEMS}, {SCORES},
 cells AS (
-    SELECT id, cluster_no, unnest(features) AS x, generate_subscripts(features, 1) AS i FROM scored),
+    SELECT id, cluster_no, unnest(features) AS x, generate_subscripts(features, 1) AS i
+    FROM scored),
 moments AS (
     SELECT cluster_no AS other, i, count(*) AS n, avg(x) AS mean, var_pop(x) AS variance
     FROM cells GROUP BY ALL),
@@ -69,8 +70,8 @@ shares AS (
         n_docs / count(*) AS share, (month || '-01')::DATE AS first_day
     FROM dated, clusters GROUP BY month, cluster_no)
 SELECT now.month, now.cluster_no, now.n_docs, now.share, now.share - earlier.share AS share_change
-FROM shares now LEFT JOIN shares earlier
-    ON earlier.cluster_no = now.cluster_no AND earlier.first_day + INTERVAL 1 MONTH = now.first_day"""
+FROM shares now LEFT JOIN shares earlier ON earlier.cluster_no = now.cluster_no
+    AND earlier.first_day + INTERVAL 1 MONTH = now.first_day"""
 
 MODEL_ASSIGNMENT_SHIFT = f"""
 WITH {STORED_ITEMS}, {SCORES},

@@ -81,6 +81,11 @@ def reconcile_store_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.reconcile(archive.read("news_docs"), messages.articles(archive.records()))
 
 
+def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that changed between crawls and in which fields: what compaction would lose."""
+    return versions.revisions(Archive(spark, data_dir).articles())
+
+
 def copy_store_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the store into one folder per category; return what each category of the copy holds."""
     archive = Archive(spark, data_dir)

@@ -5,8 +5,8 @@ from newsloom.plans.common_sql import LATEST_MESSAGE_FIRST, MESSAGES, PUBLICATIO
 _CONTENT = "row(category, title, author, date_text, article)"
 
 INGEST_CATEGORY_CORPUS = r"""
-SELECT doc_id,
-    regexp_replace(lower(coalesce(array_to_string(article, ''), '')), '[.,!?\n]', ' ', 'g') AS article
+SELECT doc_id, regexp_replace(
+    lower(coalesce(array_to_string(article, ''), '')), '[.,!?\n]', ' ', 'g') AS article
 FROM news_docs WHERE category = 'asia'"""
 
 CORPUS_TEXT_DUMP = f"""
@@ -71,6 +71,16 @@ SELECT link, coalesce(s.n, 0) AS n_stored, coalesce(t.n, 0) AS n_sent,
         WHEN s.content IS DISTINCT FROM t.content THEN 'different' ELSE 'same' END AS state
 FROM in_store s FULL JOIN on_topic t USING (link)"""
 
+ARTICLE_REVISIONS = f"""
+SELECT link, count(*) AS n_copies, count(DISTINCT {_CONTENT}) AS n_versions, list_filter([
+        CASE WHEN count(DISTINCT row(category)) > 1 THEN 'category' END,
+        CASE WHEN count(DISTINCT row(title)) > 1 THEN 'title' END,
+        CASE WHEN count(DISTINCT row(author)) > 1 THEN 'author' END,
+        CASE WHEN count(DISTINCT row(date_text)) > 1 THEN 'date_text' END,
+        CASE WHEN count(DISTINCT row(article)) > 1 THEN 'article' END
+    ], lambda field: field IS NOT NULL) AS changed
+FROM news_docs WHERE link <> '' GROUP BY link HAVING n_versions > 1"""
+
 COPY_STORE_BY_CATEGORY = """
 SELECT nullif(category, '') AS category, count(*) AS n_docs,
     sum(coalesce(len(article), 0))::BIGINT AS n_entries,

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import schemas
-from newsloom.jobs.clusters import train_topic_model
+from newsloom.jobs.clusters import train_pipeline, train_topic_model
 from newsloom.operators import messages
+from newsloom.operators.kmeans import KMeansSettings
+from newsloom.operators.ml_stages import topic_stages
 from newsloom.plans.archive import SITE, TRAINING_CATEGORY, Archive
-from newsloom.sources.models import ModelStore
+from newsloom.sources.models import ModelStore, PipelineStore
 from newsloom.sources.topics import FolderTopic
 from newsloom.streaming import delivery, ingest, scoring, statistics
 
@@ -81,6 +83,19 @@ def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read(spark)
 
 
+def stream_score_mllib_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save an MLlib pipeline, then let the stream load it and run its stages."""
+    archive = Archive(spark, data_dir)
+    models = PipelineStore(archive.output_path("pipeline"))
+    sink = archive.output("labels", scoring.LABELLED_MESSAGE).create(spark)
+    stages = topic_stages(archive.hashing, KMeansSettings())
+    if train_pipeline(spark, archive.store, TRAINING_CATEGORY, models, stages):
+        scoring.transform_topic(
+            spark, archive.topic, models, sink, archive.consumer
+        ).awaitTermination()
+    return sink.read(spark)
+
+
 def stream_score_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every arriving article with the model that was in force when it was sent."""
     archive = Archive(spark, data_dir)

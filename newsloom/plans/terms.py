@@ -10,7 +10,7 @@ from newsloom.operators.joins import lookup_join
 from newsloom.plans.archive import TRAINING_CATEGORY, Archive
 from newsloom.session import spread
 
-CANDIDATE_BUCKET_COUNTS = (20, 1024, 4096, 65536, 262144)
+BUCKET_COUNTS_TO_TRY = (20, 1024, 4096, 65536, 262144)
 
 
 def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many terms share a bucket at several vector sizes, to choose the bucket count."""
     archive = Archive(spark, data_dir)
-    return hashing.bucket_collisions(archive.articles(), archive.stop_words, CANDIDATE_BUCKET_COUNTS)
+    return hashing.bucket_collisions(archive.articles(), archive.stop_words, BUCKET_COUNTS_TO_TRY)
 
 
 def vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,8 @@ def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article and term: its count, its TF-IDF, and that at unit length."""
-    return _term_index(Archive(spark, data_dir)).weights().select(
-        "doc_id", "term", "tf", "tfidf", "weight"
-    )
+    weights = _term_index(Archive(spark, data_dir)).weights()
+    return weights.select("doc_id", "term", "tf", "tfidf", "weight")
 
 
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,5 +122,6 @@ FROM items LEFT JOIN terms USING (id) GROUP BY ROLLUP (category)"""
 
 SORTED_ARTICLE_LENGTHS = f"""
 WITH {STORED_ITEMS}, {TOKENS},
-lengths AS (SELECT id, category, count(word) AS n FROM items LEFT JOIN words USING (id) GROUP BY ALL)
+lengths AS (
+    SELECT id, category, count(word) AS n FROM items LEFT JOIN words USING (id) GROUP BY ALL)
 SELECT category, list(n ORDER BY n) AS lengths FROM lengths GROUP BY category"""

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from newsloom import schemas
 from newsloom.functions.expressions import has_text
 from newsloom.jobs import clusters as jobs
-from newsloom.operators import hashing, messages, versions
+from newsloom.operators import corpus, hashing, messages, versions
 from newsloom.operators.classify import CategoryClassifier
 from newsloom.operators.cluster_quality import compare_cluster_counts
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.kmeans import KMeansSettings
+from newsloom.operators.ml_stages import topic_stages
 from newsloom.plans.archive import TRAINING_CATEGORY, Archive
 from newsloom.session import literal_rows
-from newsloom.sources.models import ModelStore
+from newsloom.sources.models import ModelStore, PipelineStore
 
-CANDIDATE_CLUSTER_COUNTS = (2, 5, 10, 20, 40)
+CLUSTER_COUNTS_TO_TRY = (2, 5, 10, 20, 40)
 
 
 def train_article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,18 @@ def train_article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.labelled.select("doc_id", "features", "prediction")
 
 
+def train_mllib_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the topic model as a pipeline that any Spark program can load; label the whole store."""
+    archive = Archive(spark, data_dir)
+    models = PipelineStore(archive.output_path("pipeline"))
+    stages = topic_stages(archive.hashing, KMeansSettings())
+    fitted = jobs.train_pipeline(spark, archive.store, TRAINING_CATEGORY, models, stages)
+    if fitted is None:
+        return literal_rows(spark, [], "doc_id string, category string, prediction int")
+    labelled = fitted.transform(corpus.normalised(archive.articles()))
+    return labelled.select("doc_id", "category", "prediction")
+
+
 def crawl_to_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """From fetched pages through the store to a saved model; return the labelled articles."""
     archive = Archive(spark, data_dir)
@@ -78,7 +91,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of the training category at several cluster counts, the best marked."""
     archive = Archive(spark, data_dir)
     training = jobs.training_set(spark, archive.store, TRAINING_CATEGORY, archive.hashing)
-    return compare_cluster_counts(training, CANDIDATE_CLUSTER_COUNTS, KMeansSettings())
+    return compare_cluster_counts(training, CLUSTER_COUNTS_TO_TRY, KMeansSettings())
 
 
 def clusters_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from newsloom.schemas import as_struct
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams share Python workers and compiled code with the rest of the session.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -62,7 +64,9 @@ def materialise_with(frame: DataFrame, *totals: Column) -> tuple:
     return stored, *map(observation.get.get, named)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A frame of a few given rows, handed to the JVM as one Arrow batch."""
     struct = as_struct(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]

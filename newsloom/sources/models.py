@@ -1,18 +1,21 @@
-"""Saved topic models: a table with one row per model, of which the newest is in force."""
+"""Saved topic models: a table with one row per model, or a pipeline in MLlib's own format."""
 
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import schemas
 from newsloom.operators.hashing import Hashing
 from newsloom.operators.joins import collect_bounded
+from newsloom.operators.ml_stages import from_fitted_stages
 from newsloom.operators.topic_model import TopicModel
 from newsloom.session import literal_rows
+from newsloom.sources import files
 from newsloom.sources.tables import Table
 
 # A model, or `None` before the first, with the first and last microsecond that it was in force.
@@ -24,7 +27,10 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class ModelStore:
-    """The models at a path. `stop_words` serves for models that were saved without their own."""
+    """The table of models at a path, of which the newest is in force.
+
+    `stop_words` serves for models that were saved without their own.
+    """
 
     path: str
     stop_words: Sequence[str] = ()
@@ -87,3 +93,25 @@ class ModelStore:
         tokens = model.hashing.stop_words, model.hashing.keep_empty_tokens
         row = (last_id or 0) + 1, saved_at, model.idf, model.centres, *tokens
         return literal_rows(spark, [row], schemas.TOPIC_MODEL)
+
+
+@dataclass(frozen=True)
+class PipelineStore:
+    """The fitted MLlib pipeline at a path, saved here or by any other Spark program."""
+
+    path: str
+
+    def load(self, spark: SparkSession) -> TopicModel:
+        """A pipeline of the usual stages as a topic model, for the scoring jobs and reports."""
+        return from_fitted_stages(self.load_pipeline(spark))
+
+    def load_pipeline(self, spark: SparkSession) -> PipelineModel:
+        """The pipeline itself, whatever its stages."""
+        return PipelineModel.read().session(spark).load(files.current_version(spark, self.path))
+
+    def save_pipeline(self, spark: SparkSession, fitted: PipelineModel) -> None:
+        """Replace the pipeline. If this fails, the earlier one can still be loaded."""
+        files.publish_version(spark, self.path, fitted.write().session(spark).save)
+
+
+SavedModel = ModelStore | PipelineStore

@@ -15,6 +15,9 @@ from newsloom import schemas
 from newsloom.sources import files
 from newsloom.sources.tables import Table
 
+# A consumer of Kafka that has fallen behind catches up in batches of this size.
+MAX_RECORDS_PER_BATCH = 50_000_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -103,6 +106,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(MAX_RECORDS_PER_BATCH),
             # Lets several tasks share the offset range of one busy partition.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,

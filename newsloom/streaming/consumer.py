@@ -9,6 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.sources.topics import Topic
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -50,9 +57,28 @@ class Consumer:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, number, f"{stream_id}-{number:010d}"))
 
-        trigger = {"availableNow": True} if self.until_drained else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        if self.until_drained:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=self.interval)
+        return writer.option("checkpointLocation", self.checkpoint).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams started within keep their state in RocksDB, unless the session has chosen.
+
+    Spark's default keeps all state in the executors' memory, which a growing state would fill.
+    """
+    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @contextmanager

@@ -92,7 +92,8 @@ def _batch_progress(records: DataFrame, so_far: DataFrame, late_seconds: int) ->
         records.groupBy("msg_partition", stretch)
         .agg(F.max("sent_at").alias("peak"))
         .join(so_far.select("msg_partition", "last_sent_at"), "msg_partition", "left")
-        .select("msg_partition", "stretch", F.greatest(before_stretch, "last_sent_at").alias("peak"))
+        .withColumn("peak", F.greatest(before_stretch, "last_sent_at"))
+        .drop("last_sent_at")
     )
 
     keys = ["msg_partition", "stretch"]

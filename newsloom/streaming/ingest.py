@@ -17,7 +17,7 @@ from newsloom.session import spread
 from newsloom.sources.stores import Store
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
-from newsloom.streaming.consumer import Batch, Consumer, cached
+from newsloom.streaming.consumer import Batch, Consumer, cached, state_on_disk
 from newsloom.streaming.running_table import RunningTable
 
 LATEST_VERSION = (
@@ -44,7 +44,8 @@ def publish_fetches(
     fresh = good.mapInArrow(_first_of_each_fetch, good.schema).dropDuplicates(["fetch_id"])
     items = pages.articles_only(pages.extract_items(fresh, item_fields))
     encoded = messages.encode(items, crawler_name, origin="fetch_id")
-    return consumer.start(encoded, lambda batch: topic.publish(batch.rows, batch.name))
+    with state_on_disk(spark):
+        return consumer.start(encoded, lambda batch: topic.publish(batch.rows, batch.name))
 
 
 def store_messages(

@@ -19,7 +19,7 @@ from newsloom.operators.joins import collect_bounded
 from newsloom.operators.ranking import latest_per
 from newsloom.operators.topic_model import TopicModel
 from newsloom.session import literal_rows, spread
-from newsloom.sources.models import ModelStore
+from newsloom.sources.models import SavedModel
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
 from newsloom.streaming.consumer import Consumer, cached
@@ -65,7 +65,7 @@ def daily_centres_table(path: str) -> RunningTable:
 
 
 def follow_topic(
-    spark: SparkSession, topic: Topic, models: ModelStore, history: RunningTable, consumer: Consumer
+    spark: SparkSession, topic: Topic, models: SavedModel, history: RunningTable, consumer: Consumer
 ) -> StreamingQuery:
     """Keep a `daily_centres_table`, starting from the saved model.
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom import schemas
 from newsloom.functions.ids import link_id
-from newsloom.operators import messages, similarity
+from newsloom.operators import corpus, messages, similarity
 from newsloom.operators.embeddings import WordModel
 from newsloom.operators.topic_model import TopicModel
 from newsloom.session import materialise, spread
-from newsloom.sources.models import ModelStore
+from newsloom.sources.models import ModelStore, PipelineStore, SavedModel
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
 from newsloom.streaming.consumer import Batch, Consumer, cached
@@ -22,6 +22,7 @@ EXPLAINED_MESSAGE = (
     f"{schemas.POSITION}, link string, features array<double>, prediction int, "
     "centre array<double>"
 )
+LABELLED_MESSAGE = f"{schemas.POSITION}, link string, prediction int"
 SCORED_IN_FORCE = f"{schemas.POSITION}, model_id bigint, prediction int, distance double"
 ALERT = f"{schemas.POSITION}, search_id bigint, link string, title string, similarity double"
 
@@ -29,7 +30,7 @@ ALERT = f"{schemas.POSITION}, search_id bigint, link string, title string, simil
 def score_topic(
     spark: SparkSession,
     topic: Topic,
-    models: ModelStore,
+    models: SavedModel,
     sink: Table,
     quarantine: Table,
     consumer: Consumer,
@@ -51,6 +52,19 @@ def score_topic(
     return consumer.start(consumer.subscribe(spark, topic), handle)
 
 
+def transform_topic(
+    spark: SparkSession, topic: Topic, models: PipelineStore, sink: Table, consumer: Consumer
+) -> StreamingQuery:
+    """Run a saved MLlib pipeline of any stages on the normalised text of every arriving article.
+
+    The schema of `sink` picks from the message's fields and the columns that the stages add.
+    """
+    sink.create(spark)
+    texts = corpus.normalised(messages.articles(consumer.subscribe(spark, topic)))
+    results = models.load_pipeline(spark).transform(texts).to(schemas.as_struct(sink.schema))
+    return consumer.start(results, lambda batch: sink.append(batch.rows, batch.name))
+
+
 def score_with_model_in_force(
     spark: SparkSession, topic: Topic, models: ModelStore, sink: Table, consumer: Consumer
 ) -> StreamingQuery:
@@ -62,9 +76,8 @@ def score_with_model_in_force(
     sink.create(spark)
 
     def handle(batch: Batch) -> None:
-        sent = messages.articles(spread(batch.rows))
-        sent = sent.select(*schemas.POSITION_FIELDS, F.unix_micros("sent_at").alias("at"), "article")
-        with cached(sent) as articles:
+        sent = messages.articles(spread(batch.rows)).withColumn("at", F.unix_micros("sent_at"))
+        with cached(sent.select(*schemas.POSITION_FIELDS, "at", "article")) as articles:
             first, last = articles.agg(F.min("at"), F.max("at")).first()
             if first is not None:
                 spans = models.in_force(articles.sparkSession, first, last)
@@ -98,8 +111,9 @@ def alert_on_searches(
 
 def _label_span(articles: DataFrame, model: TopicModel | None, first: int, last: int) -> DataFrame:
     due = articles.where(F.col("at").between(first, last))
+    labels = ("model_id", "prediction", "distance")
     if model is None:
-        labelled = due.withColumns(dict.fromkeys(("model_id", "prediction", "distance"), F.lit(None)))
+        labelled = due.withColumns(dict.fromkeys(labels, F.lit(None)))
     else:
         labelled = model.score(due).withColumn("model_id", F.lit(model.model_id))
-    return labelled.select(*schemas.POSITION_FIELDS, "model_id", "prediction", "distance")
+    return labelled.select(*schemas.POSITION_FIELDS, *labels)

@@ -8,7 +8,7 @@ from newsloom.functions.text import inverse_document_frequency
 from newsloom.operators import corpus, messages
 from newsloom.operators.ranking import latest_per
 from newsloom.session import spread
-from newsloom.sources.models import ModelStore
+from newsloom.sources.models import SavedModel
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
 from newsloom.streaming.consumer import Consumer
@@ -29,7 +29,7 @@ def hourly_counts_table(path: str) -> RunningTable:
 
 
 def count_clusters(
-    spark: SparkSession, topic: Topic, models: ModelStore, counts: RunningTable, consumer: Consumer
+    spark: SparkSession, topic: Topic, models: SavedModel, counts: RunningTable, consumer: Consumer
 ) -> StreamingQuery:
     """Keep an `hourly_counts_table` under the saved model, to watch volume and drift."""
     scored = models.load(spark).score(messages.articles(consumer.subscribe(spark, topic)))
