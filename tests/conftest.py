@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from newsloom.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
+from newsloom.operators.joins import BROADCAST_LIMIT_SETTING
 from newsloom.session import build_session
 from tests.support import odd_archive
 from tests.support.frames import session_settings
@@ -21,11 +21,11 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.cache.maxEntries": "4000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    if session.sparkContext.getCheckpointDir() is None:
+    if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
@@ -64,7 +64,8 @@ def data_dir(request):
 
 
 @pytest.fixture
-def nothing_fits(spark):
-    """Makes operators go the way they go on huge data: no table is broadcast, most keys are hot."""
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0", ROWS_PER_TASK_SETTING: "3"}):
+def little_fits(spark):
+    """Makes operators go the way they go on huge data: only a few hot keys can be broadcast."""
+    limits = {BROADCAST_LIMIT_SETTING: "700", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
         yield

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass, field
+from functools import cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,7 +25,7 @@ class Element:
 
 @dataclass(eq=False)
 class Page(HTMLParser):
-    """A page as the standard library parses it: its elements, and its text runs with their parents."""
+    """A page as the standard library parses it: its elements, and text runs with their parents."""
 
     html: str
     elements: list = field(default_factory=list)
@@ -47,8 +48,8 @@ class Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        self.current = next((e.parent for e in self.current.lineage() if e.tag == tag), self.current)
-        self.in_run = False
+        outside = (e.parent for e in self.current.lineage() if e.tag == tag)
+        self.current, self.in_run = next(outside, self.current), False
 
     def handle_comment(self, data):
         self.in_run = False
@@ -139,6 +140,42 @@ def words_of(article):
     return re.findall(r"[^ \t\n\v\f\r.,!?]+", text)
 
 
+def murmur3(text):
+    """MurmurHash3 (x86, 32 bits, seed 42) of a text's UTF-8 bytes, as a signed number."""
+
+    def rotate(x, by):
+        return (x << by | x % 2**32 >> (32 - by)) % 2**32
+
+    data, h = text.encode(), 42
+    for start in range(0, len(data), 4):
+        block = data[start : start + 4]
+        h ^= rotate(int.from_bytes(block, "little") * 0xCC9E2D51, 15) * 0x1B873593 % 2**32
+        if len(block) == 4:
+            h = (rotate(h, 13) * 5 + 0xE6546B64) % 2**32
+    h ^= len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        h = (h ^ h >> shift) * factor % 2**32
+    return h - 2**32 * (h >= 2**31)
+
+
+def tokens_of(article):
+    text = re.sub(r"[\t\n\v\f\r.,!?]", " ", "".join(filter(None, article or [])).lower())
+    return text.rstrip(" ").split(" ") if text.strip(" ") or not text else []
+
+
+def hashed_counts(articles, stop_words, n_buckets=20, split=tokens_of):
+    """One row per article and one column per bucket."""
+    counts, hash_of = np.zeros((len(articles), n_buckets)), cache(murmur3)
+    for row, article in zip(counts, articles):
+        for token in split(article):
+            row[hash_of(token) % n_buckets] += token not in stop_words
+    return counts
+
+
+def idf_of(counts):
+    return np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1))
+
+
 def distances(points, centres):
     return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres]).T
 

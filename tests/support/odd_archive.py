@@ -102,11 +102,12 @@ def tables() -> dict[str, list[tuple]]:
     phrases = [None, "", "the of", "unheard", "RIVER, delta!", "goal goal actor", "delta river"]
     asked = [None, "", "river", "river", "River", " river", "river delta", "zero", "twin", "goal"]
     token_lists = [[], [None], ["", "River"], ["river", "unheard"], ["rice", "river"] * 750]
+    starts = ["index", "index", "second", "unfetched"]
     return {
         "news_docs": documents,
         "news_messages": _messages(chance, documents),
         "crawl_pages": _fetches(chance),
-        "start_urls": [(f"{ARCHIVE}/{name}",) for name in ("index", "index", "second", "unfetched")],
+        "start_urls": [(f"{ARCHIVE}/{name}",) for name in starts],
         "word_queries": [*enumerate(asked), (2, "river"), (0, None)],
         "token_phrases": list(enumerate(token_lists)),
         "saved_searches": list(enumerate(phrases)),
@@ -156,8 +157,9 @@ def _item(chance: random.Random, number: int) -> list:
 
 def _documents(chance: random.Random) -> list[tuple]:
     items = [_item(chance, number) for number in range(30)]
-    odd_values = {0: [None, None, "", "", " "], 1: ODD_CATEGORIES, 2: [None, ""], 3: [None, "", " "]}
-    for field, values in {**odd_values, 4: ODD_DATES, 5: ODD_ARTICLES}.items():
+    links, titles, authors = [None, None, "", "", " "], [None, ""], [None, "", " "]
+    odd_values = links, ODD_CATEGORIES, titles, authors, ODD_DATES, ODD_ARTICLES
+    for field, values in enumerate(odd_values):
         for value in values:
             items.append(_item(chance, len(items)))
             items[-1][1] = "asia"
@@ -165,8 +167,8 @@ def _documents(chance: random.Random) -> list[tuple]:
     items += [items[0], [items[1][0], *items[2][1:]]]
     # One link holds a third of the store: mostly exact copies, and some revisions.
     for copy in range(len(items) // 2):
-        revision = " temple" * (copy % 7 == 0) * copy
-        items.append([HOT_LINK, "asia", "Hot", "By DESK", "March 1, 2015", ["Rice river" + revision]])
+        text = "Rice river" + " temple" * (copy % 7 == 0) * copy
+        items.append([HOT_LINK, "asia", "Hot", "By DESK", "March 1, 2015", [text]])
     chance.shuffle(items)
     return [(f"{0x56860000 + i:08x}{i:016x}", *item) for i, item in enumerate(items)]
 
@@ -174,7 +176,8 @@ def _documents(chance: random.Random) -> list[tuple]:
 def _messages(chance: random.Random, documents: list[tuple]) -> list[tuple]:
     values = [message(*document[1:]) for document in documents[::2]]
     values += [message(*_item(chance, number)) for number in (*range(20, 45), 44, 44)]
-    values += [message(d[1], "asia", "Revised", "By X", "May 1, 2015", ["rice"]) for d in documents[:9]]
+    revision = "asia", "Revised", "By X", "May 1, 2015", ["rice"]
+    values += [message(document[1], *revision) for document in documents[:9]]
     values += [message("http://new/asia/x", "asia", " ", " ", " ", odd) for odd in ODD_ARTICLES]
     values += BROKEN_VALUES + SPARSE_VALUES
     chance.shuffle(values)
@@ -183,7 +186,8 @@ def _messages(chance: random.Random, documents: list[tuple]) -> list[tuple]:
         delay = timedelta(hours=chance.choice([0, 0, 0, 0, 1, 6, 100]), microseconds=i % 11 == 0)
         sent_at = START + timedelta(hours=i // 2 * 5) - delay
         offset = i * 3 + (2**33 if i > 60 else 0)
-        rows.append((offset, chance.choice([0, 0, 1, 5]), "news", sent_at, "key" * (i % 9 == 0) or None, value))
+        key = "key" if i % 9 == 0 else None
+        rows.append((offset, chance.choice([0, 0, 1, 5]), "news", sent_at, key, value))
     return rows + [(*rows[3][:2], topic, *rows[4][3:]) for topic in ("News", "news_trial")]
 
 

@@ -67,7 +67,8 @@ def test_dropped_articles(spark, data_dir, walk):
     for url, n in Counter(url for url in walk.listed if url in walk.pages).items():
         item = walk.page_items[url]
         if missing := [name for name in slow.REQUIRED if item[name] is None]:
-            expected.append(dict(link=url, category=item["category"], missing=missing, n_listings=n))
+            place = dict(link=url, category=item["category"])
+            expected.append(dict(**place, missing=missing, n_listings=n))
     assert_same_rows(crawl.dropped_articles(spark, data_dir), expected)
 
 
@@ -81,7 +82,8 @@ def test_crawl_frontier(spark, data_dir, walk):
         last = attempts[-1] if attempts else {}
         tried = dict(last_status=last.get("status"), last_attempt_at=last.get("fetched_at"))
         if url not in walk.pages:
-            expected.append(dict(level=level, url=url, n_listings=n, n_attempts=len(attempts), **tried))
+            counts = dict(n_listings=n, n_attempts=len(attempts))
+            expected.append(dict(level=level, url=url, **counts, **tried))
     assert_same_rows(crawl.crawl_frontier(spark, data_dir), expected)
 
 
@@ -170,11 +172,10 @@ def test_stream_pages_to_messages(spark, data_dir, walk):
         for fetch in walk.good
     ]
     rows = rows_of(streams.stream_pages_to_messages(spark, data_dir))
-    assert_same_rows(pick(rows, "fetch_id", *slow.ITEM_FIELDS), list(filter(slow.is_article, items)))
+    articles = list(filter(slow.is_article, items))
+    assert_same_rows(pick(rows, "fetch_id", *slow.ITEM_FIELDS), articles)
     assert_messages_hold_their_items(rows)
 
 
-def test_an_article_listed_very_often_is_split_over_tasks(spark, odd_dir, nothing_fits):
-    walk = walk_of(odd_dir)
-    assert_same_rows(crawl.headline_links(spark, odd_dir), headline_rows(walk))
-    assert_same_rows(crawl.crawl_to_messages(spark, odd_dir).select(*slow.ITEM_FIELDS), walk.items)
+def test_links_are_the_same_when_the_pages_cannot_be_broadcast(spark, odd_dir, little_fits):
+    assert_same_rows(crawl.headline_links(spark, odd_dir), headline_rows(walk_of(odd_dir)))

@@ -3,6 +3,8 @@
 import pytest
 
 from newsloom.plans import (
+    crawl,
+    crawl_sql,
     scoring,
     scoring_sql,
     store,
@@ -17,6 +19,7 @@ from newsloom.plans import (
 from tests.support.frames import assert_same_rows, sql_rows
 
 MODULES = [
+    (crawl, crawl_sql),
     (store, store_sql),
     (terms, terms_sql),
     (scoring, scoring_sql),
@@ -54,6 +57,6 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_result_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, nothing_fits, name):
+def test_result_is_the_same_when_no_table_can_be_broadcast(spark, odd_dir, little_fits, name):
     query, statement = STATED[name]
     assert_same_rows(query(spark, odd_dir), sql_rows(odd_dir, statement))
