@@ -64,6 +64,11 @@ def materialise_with(frame: DataFrame, *totals: Column) -> tuple:
     return stored, *map(observation.get.get, named)
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute rows and discard them. A stream saves its state only as its batch is read."""
+    rows.write.format("noop").mode("append").save()
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

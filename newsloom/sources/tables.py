@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from newsloom.schemas import as_struct
+from newsloom.session import drain
 from newsloom.sources import files
 
 
@@ -47,7 +48,9 @@ class Table:
         spark = rows.sparkSession
         folder = files.current_version(spark, self.path)
         name = f"batch-{batch or uuid.uuid4().hex}"
-        if not files.exists(spark, f"{folder}/{name}"):
+        if files.exists(spark, f"{folder}/{name}"):
+            drain(rows)
+        else:
             files.publish(spark, folder, name, self._writer(rows).save)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.session import drain
 from newsloom.sources import files
 from newsloom.sources.tables import Table
 from newsloom.streaming.consumer import Batch
@@ -31,6 +32,7 @@ class RunningTable:
         """Add `changes(batch.rows)`, unless this batch was added before a stop."""
         spark = batch.rows.sparkSession
         if self.table.holds(spark, batch.name):
+            drain(batch.rows)
             return
         # Folding comes first: the one batch that may be replayed must stay recognisable by name.
         if batch.number and batch.number % self.min_batches == 0 and self._is_mostly_batches(spark):

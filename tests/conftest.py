@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.debug.maxToStringFields": "100",
+            "spark.sql.maxMetadataStringLength": "1000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

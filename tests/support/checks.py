@@ -1,6 +1,8 @@
 """What is expected of results that have no single right value."""
 
 from collections import Counter, defaultdict
+from datetime import UTC
+from itertools import groupby
 
 import numpy as np
 
@@ -99,3 +101,19 @@ def topicality(vectors, articles, stop_words):
     nearest = (points @ points.T - 3 * np.eye(len(number))).argmax(axis=1)
     overall = overlap[~np.eye(len(number), dtype=bool)].mean()
     return overlap[np.arange(len(number)), nearest].mean() / overall
+
+
+def daily_centres(data_dir):
+    """The newest model's centres and weights after each day's messages, one day at a time."""
+    model, rows = models_of(data_dir)[-1], []
+    centres, weights = np.array(model["centres"]), [1] * len(model["centres"])
+    for day, sent in groupby(messages_of(data_dir), lambda m: m["sent_at"].astimezone(UTC).date()):
+        points = features_of(data_dir, list(sent), model["idf"])
+        labels = slow.distances(points, centres).argmin(axis=1)
+        for j, weight in enumerate(weights):
+            own = points[labels == j]
+            weights[j] += len(own)
+            centres[j] = (weight * centres[j] + own.sum(axis=0)) / weights[j]
+            after = dict(weight=weights[j], centre=centres[j].tolist())
+            rows.append(dict(sent_day=day, cluster_no=j, n_messages=len(own), **after))
+    return rows
