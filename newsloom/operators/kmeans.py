@@ -29,6 +29,14 @@ class KMeansSettings:
     tolerance: float = 1e-4
     n_starts: int = 1
 
+    def estimator(self, start: int = 0) -> KMeans:
+        """MLlib's estimator for one run.
+
+        Its block solver, the default for dense vectors, fails if fewer than `k` are distinct.
+        """
+        limits = {"maxIter": self.max_iterations, "tol": self.tolerance}
+        return KMeans(k=self.k, seed=self.seed + start, solver="row", **limits)
+
 
 def stable_layout(rows: DataFrame, n_rows: int, *identity: str) -> DataFrame:
     """Partition and order rows by the `identity` columns and their number alone.
@@ -54,12 +62,7 @@ def fit_each(points: DataFrame, candidates: Sequence[KMeansSettings]) -> list[Ce
 
     @inheritable_thread_target(points.sparkSession)
     def run(settings: KMeansSettings, start: int) -> tuple[float, Centres]:
-        model = KMeans(
-            k=settings.k,
-            seed=settings.seed + start,
-            maxIter=settings.max_iterations,
-            tol=settings.tolerance,
-        ).fit(cached)
+        model = settings.estimator(start).fit(cached)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     try:

@@ -1,7 +1,7 @@
 """The topic model as an MLlib `Pipeline`, for users who insert stages or exchange MLlib models."""
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, Normalizer, StopWordsRemover, Tokenizer
 
 from newsloom.operators.hashing import Hashing
@@ -24,12 +24,7 @@ def topic_stages(hashing: Hashing, settings: KMeansSettings) -> list[Estimator |
         HashingTF(inputCol="kept", outputCol="counts", numFeatures=hashing.n_buckets),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(
-            k=settings.k,
-            seed=settings.seed,
-            maxIter=settings.max_iterations,
-            tol=settings.tolerance,
-        ),
+        settings.estimator(),
     ]
 
 

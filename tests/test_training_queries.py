@@ -5,15 +5,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
 from newsloom.jobs import clusters
 from newsloom.operators.category_models import CategoryCorpora
 from newsloom.operators.hashing import Hashing
-from newsloom.operators.kmeans import KMeansSettings
+from newsloom.operators.kmeans import KMeansSettings, fit_centres
 from newsloom.operators.ml_stages import topic_stages
 from newsloom.plans import streams, training, words_sql
 from newsloom.plans.archive import Archive
+from newsloom.session import literal_rows
 from newsloom.sources.models import ModelStore, PipelineStore
 from tests.support import brute_force as slow
 from tests.support.checks import (
@@ -58,6 +60,14 @@ def test_a_fit_depends_on_neither_the_order_nor_the_files_of_its_input(spark, sa
     assert_same_rows(rescored.select(*labels), first.labelled.select(*labels))
 
 
+@pytest.mark.parametrize("n_distinct", [1, 3])
+def test_fewer_distinct_vectors_than_clusters_give_fewer_clusters(spark, n_distinct):
+    vectors = [[1.0 + i % n_distinct] * 20 for i in range(9)]
+    arrays = literal_rows(spark, zip(vectors), "features array<double>")
+    points = arrays.select(array_to_vector("features").alias("features"))
+    assert sorted(fit_centres(points, KMeansSettings())) == approx(np.array(vectors[:n_distinct]))
+
+
 def test_a_model_too_large_to_send_to_every_task_is_refused(spark, odd_dir, tmp_path):
     store, wide = Archive(spark, odd_dir).store, Hashing((), n_buckets=2**16)
     with pytest.raises(ValueError, match="clusters times buckets"):
