@@ -15,7 +15,7 @@ from newsloom.operators import corpus, kmeans, messages, topic_model, versions
 from newsloom.operators.category_models import CategoryCorpora
 from newsloom.operators.crawl import Crawl
 from newsloom.operators.embeddings import WordModel
-from newsloom.operators.hashing import Hashing
+from newsloom.operators.hashing import Hashing, n_counted
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import TopicModel, TrainingSet
 from newsloom.session import literal_rows, materialise, materialise_with, spread
@@ -148,6 +148,15 @@ def score_store(spark: SparkSession, source: Store, models: SavedModel, path: st
     return scores
 
 
+def score_texts(
+    texts: DataFrame, models: SavedModel, id_column: str, text_column: str, *carried: str
+) -> DataFrame:
+    """Label plain texts from elsewhere: the id, `carried`, `n_kept`, `prediction`, `distance`."""
+    needed = spread(texts.select(id_column, text_column, *carried))
+    scored = models.load(texts.sparkSession).score(corpus.as_articles(needed, text_column))
+    return scored.select(id_column, *carried, n_counted().alias("n_kept"), "prediction", "distance")
+
+
 def train_category_models(
     spark: SparkSession, source: Store, path: str, hashing: Hashing, settings: KMeansSettings
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.ids import timed_id
 from newsloom.operators import messages, versions
 from newsloom.operators.crawl import Crawl
-from newsloom.operators.items import check_items, is_complete
+from newsloom.operators.items import incomplete, is_complete
 from newsloom.session import materialise
 from newsloom.sources.stores import Store
 from newsloom.sources.tables import Table
@@ -36,17 +36,15 @@ class StageSettings:
     custom: Mapping[str, Stage] = field(default_factory=dict)
 
 
-def keep_complete(items: DataFrame, dropped: Table) -> DataFrame:
-    """The complete items. The others are reported to `dropped` with their missing fields."""
-    dropped.append(check_items(items).where(~F.col("complete")))
-    return items.where(is_complete())
-
-
 def store_stage(store: Store, dropped: Table) -> Stage:
-    """Append one document per complete item, under a new id, and pass on only those items."""
+    """Append one document per complete item, under a new id, and pass on only those items.
+
+    The others are reported to `dropped` with their missing fields.
+    """
 
     def run(items: DataFrame) -> DataFrame:
-        complete = keep_complete(items, dropped)
+        dropped.append(incomplete(items))
+        complete = items.where(is_complete())
         doc_id = timed_id(F.lit(datetime.now(UTC)), "link", "copy_no")
         store.append(complete.withColumn("doc_id", doc_id))
         return complete
@@ -95,8 +93,14 @@ def store_crawl(crawl: Crawl, store: Store, dropped: Table) -> None:
     run_crawl(crawl, StageSettings({"store": 1}, store, dropped))
 
 
-def store_new_articles(crawl: Crawl, store: Store, dropped: Table) -> None:
-    """Append the complete articles whose link the store lacks, so that a rerun adds nothing."""
-    spark = crawl.fetches.sparkSession
-    complete = keep_complete(materialise(crawl.distinct_items()), dropped)
-    store.append(versions.unstored(complete, store.create(spark).read(spark)))
+def store_new_articles(
+    crawl: Crawl, store: Store, dropped: Table, batch: str | None = None
+) -> None:
+    """Append the complete articles whose link the store lacks, so that a rerun adds nothing.
+
+    `batch` names the documents of this run, for reading them back by themselves.
+    """
+    spark, items = crawl.fetches.sparkSession, materialise(crawl.distinct_items())
+    dropped.append_new(incomplete(items), ["link"])
+    stored = store.create(spark).read(spark)
+    store.append(versions.unstored(items.where(is_complete()), stored), batch)

@@ -34,13 +34,18 @@ def export_store(spark: SparkSession, source: Store, folder: str) -> None:
     exports.to_lines(spread(source.read(spark))).select("line").write.text(folder)
 
 
-def import_export(lines: DataFrame, store: Store, quarantine: Table) -> None:
-    """Append the document in each `line` of an export; damaged lines go to the quarantine."""
+def import_export(
+    lines: DataFrame, store: Store, quarantine: Table, batch: str | None = None
+) -> None:
+    """Append the document in each `line` of an export; damaged lines go to the quarantine.
+
+    An import that is given a `batch` name can be run again after a stop and adds nothing twice.
+    """
     is_damaged = F.col("reason").isNotNull()
     parsed = exports.from_lines(spread(lines)).withColumn("line", F.when(is_damaged, F.col("line")))
     parsed = materialise(parsed)
-    quarantine.append(parsed.where(is_damaged))
-    store.append(parsed.where(~is_damaged))
+    quarantine.append(parsed.where(is_damaged), batch)
+    store.append(parsed.where(~is_damaged), batch)
 
 
 def republish(spark: SparkSession, source: Store, topic: Topic, crawler_name: str) -> None:
@@ -48,11 +53,16 @@ def republish(spark: SparkSession, source: Store, topic: Topic, crawler_name: st
     topic.publish(messages.encode(spread(source.read(spark)), crawler_name, origin="doc_id"))
 
 
+def set_aside(decoded: DataFrame, quarantine: Table) -> None:
+    """Add the rejected ones of decoded messages to the quarantine, unless they are there."""
+    quarantine.append_new(messages.rejected(decoded), schemas.POSITION_FIELDS)
+
+
 def accept_messages(decoded: DataFrame, quarantine: Table) -> DataFrame:
-    """The accepted ones of decoded messages. The rejected ones are appended to the quarantine."""
+    """The accepted ones of decoded messages. The rejected ones are set aside."""
     raw_value = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
     decoded = materialise(decoded.withColumn("msg_value", raw_value))
-    quarantine.append(messages.rejected(decoded))
+    set_aside(decoded, quarantine)
     return messages.accepted(decoded).drop("msg_value")
 
 

@@ -1,7 +1,8 @@
 """What the clusters of a topic model hold.
 
 `scored` is a frame of documents with their `cluster_no` and `distance`. Reports count it down to
-one row per cluster and group first; windows only ever see those counts.
+one row per cluster and group first; windows only ever see those counts, and what is broadcast has
+one row per cluster of the model.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import publication_month
 from newsloom.operators import kmeans
 from newsloom.operators.hashing import weigh
-from newsloom.operators.profiles import QUANTILE_ACCURACY
 from newsloom.operators.ranking import least_first, top_per
 from newsloom.operators.topic_model import TopicModel
 from newsloom.operators.versions import article_key
 from newsloom.session import materialise
 
+# The rank of an approximate quantile is off by at most one in this many rows.
+QUANTILE_ACCURACY = 5_000
+
 
 def exemplars(scored: DataFrame, k: int) -> DataFrame:
     """Per cluster the `k` documents nearest to its centre, each link at most once."""
@@ -29,7 +32,9 @@ def exemplars(scored: DataFrame, k: int) -> DataFrame:
 def outliers(scored: DataFrame, quantile: float) -> DataFrame:
     """The documents at or beyond their cluster's approximate `quantile` of distance."""
     distances = materialise(scored.select("doc_id", "cluster_no", "link", "distance"))
-    per_cluster = distances.groupBy("cluster_no").agg(
+    # One task merges all summaries of a cluster, so there is one per core and not one per file.
+    per_core = distances.coalesce(scored.sparkSession.sparkContext.defaultParallelism)
+    per_cluster = per_core.groupBy("cluster_no").agg(
         F.percentile_approx("distance", quantile, QUANTILE_ACCURACY).alias("threshold")
     )
     flagged = distances.join(F.broadcast(per_cluster), "cluster_no")

@@ -28,3 +28,8 @@ def check_items(items: DataFrame) -> DataFrame:
     """Add `complete` and the list of `missing` fields to every item."""
     checked = items.withColumn("missing", missing_fields())
     return checked.withColumn("complete", F.array_size("missing") == 0)
+
+
+def incomplete(items: DataFrame) -> DataFrame:
+    """`(link, missing)` for every item that lacks a field."""
+    return check_items(items).where(~F.col("complete")).select("link", "missing")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.session import materialise, materialise_with
+from newsloom.session import materialise, materialise_with, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.newsloom.broadcastLimitBytes"
 COPIES_PER_TASK = 10_000
@@ -95,7 +95,7 @@ def repeat_rows(rows: DataFrame, key: str, times: str, chunk: int = COPIES_PER_T
     The copies of a hot row are made in chunks by many tasks. Their number is given, because
     adaptive execution would judge the chunks by their size before they are multiplied.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(rows.sparkSession)
     first = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk)))
     chunks = rows.withColumn("first_copy", first).repartition(n_tasks, key, "first_copy")
     last = F.least(F.col("first_copy") + chunk, F.col(times)) - 1

@@ -57,22 +57,23 @@ def fit_centres(points: DataFrame, settings: KMeansSettings) -> Centres:
 
 
 def fit_each(points: DataFrame, candidates: Sequence[KMeansSettings]) -> list[Centres]:
-    """The centres for each of several settings, fitted side by side on one cached copy."""
-    cached = points.select("features").persist()
+    """The centres for each of several settings, fitted side by side.
+
+    `points` should be materialised and not cached: MLlib then caches the vectors as objects, and
+    need not decode them again in every iteration.
+    """
+    features = points.select("features")
 
     @inheritable_thread_target(points.sparkSession)
     def run(settings: KMeansSettings, start: int) -> tuple[float, Centres]:
-        model = settings.estimator(start).fit(cached)
+        model = settings.estimator(start).fit(features)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-    try:
-        with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
-            runs = [
-                [pool.submit(run, settings, start) for start in range(settings.n_starts)]
-                for settings in candidates
-            ]
-    finally:
-        cached.unpersist()
+    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+        runs = [
+            [pool.submit(run, settings, start) for start in range(settings.n_starts)]
+            for settings in candidates
+        ]
     return [_cheapest([start.result() for start in starts]) for starts in runs]
 
 

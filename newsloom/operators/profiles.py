@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import publication_month
@@ -12,8 +12,6 @@ from newsloom.session import materialise, materialise_with
 
 # 2^15 registers: a standard error of 0.6% in at most 32 KB per sketch.
 SKETCH_BITS = 15
-# The rank of a quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
 
 
 def category_month_counts(documents: DataFrame) -> DataFrame:
@@ -79,16 +77,20 @@ def frequent_terms(
 
 
 def length_quantiles(documents: DataFrame) -> DataFrame:
-    """Per category the approximate median, 90th and 99th percentile and the most words."""
-
-    def percentile(i: int) -> Column:
-        return F.percentile_approx("length", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)[i]
+    """Per category the median, the 90th and 99th percentile and the most words of an article.
 
+    They are read exactly off a histogram, so the window sees each length once, never an article.
+    """
+    length, n = F.col("length"), F.col("count")
     lengths = corpus.with_words(documents).withColumn("length", F.array_size("words"))
-    return lengths.groupBy("category").agg(
-        F.count("*").alias("n_docs"),
-        percentile(0).alias("p50"),
-        percentile(1).alias("p90"),
-        percentile(2).alias("p99"),
-        F.max("length").alias("max_words"),
+    category = Window.partitionBy("category")
+    histogram = lengths.groupBy("category", length).count().withColumns(
+        {"up_to": F.sum(n).over(category.orderBy(length)), "total": F.sum(n).over(category)}
+    )
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, length)).alias(f"p{p}")
+
+    return histogram.groupBy("category").agg(
+        F.sum(n).alias("n_docs"), *map(percentile, (50, 90, 99)), F.max(length).alias("max_words")
     )

@@ -18,6 +18,8 @@ from newsloom.session import materialise, materialise_with
 MAX_TRAINED_WORDS = 2_000_000
 MAX_TRAINED_NUMBERS = 100_000_000
 MIN_WORDS_PER_PARTITION = 25_000
+# Bounds the work that is lost with an executor.
+MAX_WORDS_PER_PARTITION = 100_000_000
 _WHOLE_DOCUMENTS = 2**31 - 1
 
 
@@ -26,8 +28,8 @@ class Word2VecSettings:
     """Settings of one training run.
 
     MLlib trains each partition apart and averages them, which shortens the steps; `step_size` is
-    twice MLlib's default to make up for that. Left unset, `n_partitions` grows with the corpus up
-    to one per core. Only a single partition gives the same vectors on every run.
+    twice MLlib's default to make up for that. Left unset, `n_partitions` grows with the corpus.
+    Only a single partition gives the same vectors on every run.
     """
 
     size: int = 3
@@ -74,7 +76,10 @@ def _skip_gram(
     sentences: DataFrame, n_occurrences: int, min_count: int, settings: Word2VecSettings
 ) -> DataFrame:
     cores = sentences.sparkSession.sparkContext.defaultParallelism
-    n_partitions = min(cores, math.ceil(n_occurrences / MIN_WORDS_PER_PARTITION))
+    n_partitions = max(
+        min(cores, math.ceil(n_occurrences / MIN_WORDS_PER_PARTITION)),
+        math.ceil(n_occurrences / MAX_WORDS_PER_PARTITION),
+    )
     model = Word2Vec(
         inputCol="words",
         vectorSize=settings.size,

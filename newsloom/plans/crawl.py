@@ -117,9 +117,7 @@ def crawl_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_crawl_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to a copy of the store the crawled articles that it lacks; return what was added."""
     archive = Archive(spark, data_dir)
-    before, store = archive.read("news_docs"), archive.output("store", schemas.DOCUMENT)
-    store.append(before)
-    jobs.store_new_articles(archive.crawl(), store, archive.dropped)
-    identity = ["doc_id", "link"]
-    after = store.read(spark)
-    return after.join(before, [after[name].eqNullSafe(before[name]) for name in identity], "anti")
+    store = archive.output("store", schemas.DOCUMENT)
+    store.append(archive.read("news_docs"))
+    jobs.store_new_articles(archive.crawl(), store, archive.dropped, batch="crawled")
+    return store.read_batch(spark, "crawled")

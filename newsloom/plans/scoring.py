@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs.clusters import score_store
-from newsloom.operators import cluster_reports, corpus, hashing
+from newsloom.jobs.clusters import score_store, score_texts
+from newsloom.operators import cluster_reports
 from newsloom.operators.cluster_quality import evaluate
 from newsloom.operators.tfidf import TermIndex
 from newsloom.operators.topic_model import TopicModel
 from newsloom.plans.archive import Archive
-from newsloom.session import materialise, spread
+from newsloom.session import materialise
 
 
 def score_stored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +21,7 @@ def score_stored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_plain_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label an outside collection of plain texts with the news model."""
     archive = Archive(spark, data_dir)
-    texts = corpus.as_articles(spread(archive.read("documents")), text_column="text")
-    n_kept = hashing.n_counted().alias("n_kept")
-    scored = archive.models.load(spark).score(texts)
-    return scored.select("doc_id", "lang", n_kept, "prediction", "distance")
+    return score_texts(archive.read("documents"), archive.models, "doc_id", "text", "lang")
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:

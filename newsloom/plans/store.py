@@ -41,7 +41,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every message that cannot become a stored document, with the first reason."""
     archive = Archive(spark, data_dir)
     checked = messages.require_complete(messages.decode(archive.records()))
-    archive.quarantine.append(messages.rejected(checked))
+    jobs.set_aside(checked, archive.quarantine)
     return archive.quarantine.read(spark)
 
 

@@ -1,5 +1,7 @@
 """Queries that run a streaming job until it has caught up, and return the table that it keeps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +78,13 @@ def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     models = ModelStore(archive.output_path("model"))
     sink = archive.output("scores", scoring.EXPLAINED_MESSAGE).create(spark)
-    if train_topic_model(spark, archive.store, TRAINING_CATEGORY, models, archive.hashing).model:
-        scoring.score_topic(
-            spark, archive.topic, models, sink, archive.quarantine, archive.consumer
-        ).awaitTermination()
+    train = partial(
+        train_topic_model, spark, archive.store, TRAINING_CATEGORY, hashing=archive.hashing
+    )
+    if stream := scoring.train_then_score(
+        spark, train, archive.topic, models, sink, archive.quarantine, archive.consumer
+    ):
+        stream.awaitTermination()
     return sink.read(spark)
 
 

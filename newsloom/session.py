@@ -79,6 +79,11 @@ def literal_rows(
     return spark.createDataFrame(batch, struct).coalesce(1)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core work when a scan has too few splits; a large scan is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import schemas
-from newsloom.session import materialise_with
+from newsloom.session import materialise_with, shuffle_partitions
 from newsloom.sources.tables import Table
 
 # A category with at least one in this many documents gets a folder, so there are no more of those.
@@ -30,14 +30,21 @@ class CategoryCopy:
         category = F.col("category")
         filed = documents.withColumn("category", F.nullif(category, F.lit("")))
         sizes, n_docs = materialise_with(filed.groupBy(category).count(), F.sum("count"))
-        common = sizes.where(F.col("count") * MAX_OWN_FOLDERS >= F.lit(n_docs))
-        own_folders = F.broadcast(common.select(category, _own_folder(category).alias("folder")))
-        placed = filed.join(own_folders, "category", "left").withColumn(
-            "folder", F.coalesce("folder", _shared_folder(category))
+        share = F.col("count") / F.lit(n_docs)
+        n_writers = F.ceil(share * 4 * shuffle_partitions(documents.sparkSession))
+        common = sizes.where(share >= 1 / MAX_OWN_FOLDERS).select(
+            category, _own_folder(category).alias("folder"), n_writers.alias("n_writers")
         )
-        # Rebalancing gathers a small folder in one file and splits a large one over many tasks.
-        balanced = placed.hint("rebalance", "folder").sortWithinPartitions("folder", category)
-        self._table.replace(balanced, partition_by=["folder"])
+        placed = filed.join(F.broadcast(common), "category", "left").withColumns(
+            {
+                "folder": F.coalesce("folder", _shared_folder(category)),
+                "writer": F.pmod(F.xxhash64("doc_id"), "n_writers"),
+            }
+        )
+        # A common category is salted over writers by its share. Rebalancing then gathers small
+        # pieces in one task, and splits any piece or shared folder that is still too large.
+        balanced = placed.hint("rebalance", "folder", "writer")
+        self._table.replace(balanced.sortWithinPartitions("folder", category), ["folder"])
 
     def read(self, spark: SparkSession, category: str | None = None) -> DataFrame:
         """All documents, or those of one category from the two folders that can hold it."""

@@ -37,18 +37,18 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def publish(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> None:
-    """Make the folder `parent/name` appear whole or not at all.
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Make a new folder appear whole or not at all.
 
-    `write` fills a folder whose leading underscore hides it from Spark's readers, and one rename
+    `write` fills a sibling whose leading underscore hides it from Spark's readers, and one rename
     reveals it. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
     """
-    hidden = f"{parent}/_writing-{uuid.uuid4().hex}"
+    hidden = f"{folder.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
     write(hidden)
     file_system, source = _resolve(spark, hidden)
-    _, target = _resolve(spark, f"{parent}/{name}")
+    _, target = _resolve(spark, folder)
     if file_system.exists(target) or not file_system.rename(source, target):
-        raise OSError(f"could not publish {parent}/{name}; is another job writing there?")
+        raise OSError(f"could not publish {folder}; is another job writing there?")
 
 
 def current_version(spark: SparkSession, path: str) -> str:
@@ -60,4 +60,4 @@ def current_version(spark: SparkSession, path: str) -> str:
 def publish_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Replace what a path holds by publishing its next `version-N` folder."""
     newest = last_match(spark, f"{path}/version-*") or "version-0"
-    publish(spark, path, f"version-{int(newest.removeprefix('version-')) + 1:010d}", write)
+    publish(spark, f"{path}/version-{int(newest.removeprefix('version-')) + 1:010d}", write)

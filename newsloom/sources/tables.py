@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -39,25 +39,36 @@ class Table:
         """The table's rows and all that are appended later, as a stream."""
         return self._load(spark, spark.readStream, overrides)
 
+    def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
+        """Only the rows that were appended under this batch name."""
+        return replace(self, path=self._batch_folder(spark, batch)).read(spark)
+
     def holds(self, spark: SparkSession, batch: str) -> bool:
         """Whether rows were appended under this batch name since the table was last replaced."""
-        return files.exists(spark, f"{files.current_version(spark, self.path)}/batch-{batch}")
+        return files.exists(spark, self._batch_folder(spark, batch))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A named batch is added once, however often it is replayed."""
         spark = rows.sparkSession
-        folder = files.current_version(spark, self.path)
-        name = f"batch-{batch or uuid.uuid4().hex}"
-        if files.exists(spark, f"{folder}/{name}"):
+        folder = self._batch_folder(spark, batch or uuid.uuid4().hex)
+        if files.exists(spark, folder):
             drain(rows)
         else:
-            files.publish(spark, folder, name, self._writer(rows).save)
+            files.publish(spark, folder, self._writer(rows).save)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose `key` the table does not hold yet, so that a rerun adds nothing."""
+        held = self.create(rows.sparkSession).read(rows.sparkSession).select(*key).distinct()
+        self.append(rows.join(held, list(key), "anti"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make these rows the table's only ones."""
         writer = self._writer(rows).partitionBy(list(partition_by))
         files.publish_version(rows.sparkSession, self.path, writer.save)
 
+    def _batch_folder(self, spark: SparkSession, batch: str) -> str:
+        return f"{files.current_version(spark, self.path)}/batch-{batch}"
+
     def _load(self, spark: SparkSession, reader, overrides: Mapping[str, str]) -> DataFrame:
         folder = files.current_version(spark, self.path)
         partitioned = files.last_match(spark, f"{folder}/*=*") is not None

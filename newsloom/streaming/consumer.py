@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from newsloom.sources import files
 from newsloom.sources.topics import Topic
 
 STATE_ON_DISK = {
@@ -44,6 +45,10 @@ class Consumer:
     from_latest: bool = False
     until_drained: bool = False
 
+    def has_consumed(self, spark: SparkSession) -> bool:
+        """Whether an earlier run got as far as beginning a batch."""
+        return files.last_match(spark, f"{self.checkpoint}/offsets/[0-9]*") is not None
+
     def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
         """The topic's records from this consumer's position on."""
         return topic.subscribe(spark, self.checkpoint, self.from_latest)

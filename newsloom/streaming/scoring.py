@@ -1,5 +1,6 @@
 """Streams that apply saved models to the articles arriving on the topic."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom import schemas
 from newsloom.functions.ids import link_id
+from newsloom.jobs.clusters import Training
 from newsloom.operators import corpus, messages, similarity
 from newsloom.operators.embeddings import WordModel
 from newsloom.operators.topic_model import TopicModel
@@ -52,6 +54,24 @@ def score_topic(
     return consumer.start(consumer.subscribe(spark, topic), handle)
 
 
+def train_then_score(
+    spark: SparkSession,
+    train: Callable[[ModelStore], Training],
+    topic: Topic,
+    models: ModelStore,
+    sink: Table,
+    quarantine: Table,
+    consumer: Consumer,
+) -> StreamingQuery | None:
+    """Let `train` save a model, then `score_topic` with it; `None` if it had nothing to train on.
+
+    A restart trains nothing, so that one model has labelled all the rows in `sink`.
+    """
+    if consumer.has_consumed(spark) or train(models).model:
+        return score_topic(spark, topic, models, sink, quarantine, consumer)
+    return None
+
+
 def transform_topic(
     spark: SparkSession, topic: Topic, models: PipelineStore, sink: Table, consumer: Consumer
 ) -> StreamingQuery:

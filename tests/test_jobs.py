@@ -42,10 +42,11 @@ def test_a_second_crawl_keeps_the_store_and_reports_what_it_drops(spark, archive
 def test_a_repeated_crawl_for_new_articles_adds_nothing(spark, archive):
     documents, walk = archive.output("store", schemas.DOCUMENT), archive.crawl()
     crawl.store_new_articles(walk, documents, archive.dropped)
-    once = rows_of(documents.read(spark))
+    stored, dropped = rows_of(documents.read(spark)), rows_of(archive.dropped.read(spark))
     crawl.store_new_articles(walk, documents, archive.dropped)
-    assert once
-    assert_same_rows(documents.read(spark), once)
+    assert stored and dropped
+    assert_same_rows(documents.read(spark), stored)
+    assert_same_rows(archive.dropped.read(spark), dropped)
 
 
 def test_stages_of_the_caller_run_in_the_order_of_their_numbers(spark, archive):
@@ -70,10 +71,10 @@ def test_merging_the_same_changes_again_changes_no_document(spark, archive):
     path = archive.output_path("articles")
     once = rows_of(store.merge_topic(spark, archive.topic, path, archive.quarantine).read(spark))
     assert {row["action"] for row in once} == {"inserted"}
-    failing = sql_rows(archive.data_dir, store_sql.QUARANTINE_MESSAGES)
-    assert_same_rows(archive.quarantine.read(spark), failing)
     twice = store.merge_topic(spark, archive.topic, path, archive.quarantine).read(spark)
     assert_same_rows(twice, [{**row, "action": "unchanged"} for row in once])
+    failing = sql_rows(archive.data_dir, store_sql.QUARANTINE_MESSAGES)
+    assert_same_rows(archive.quarantine.read(spark), failing)
 
 
 def test_compacting_again_removes_nothing(spark, archive):

@@ -34,6 +34,7 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
     for batch in ("first", "first", None, None):
         table.append(spark.range(1), batch)
     assert ids_in(spark, table) == [0, 0, 0]
+    assert table.read_batch(spark, "first").count() == 1
 
 
 def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, tmp_path):
@@ -101,9 +102,10 @@ def test_an_export_is_imported_whole_and_damaged_lines_are_set_aside(spark, odd_
 
     store = Table(str(tmp_path / "store"), schemas.DOCUMENT)
     quarantine = Table(str(tmp_path / "quarantine"), jobs.DAMAGED_LINE)
-    jobs.import_export(exports.read_lines(spark, str(folder)), store, quarantine)
+    for _ in range(2):
+        jobs.import_export(exports.read_lines(spark, str(folder)), store, quarantine, "january")
     assert_same_rows(store.read(spark), table_rows(odd_dir, "news_docs"))
-    assert {row.line: row.reason for row in quarantine.read(spark).collect()} == damaged
+    assert sorted(quarantine.read(spark).select("line", "reason").collect()) == [*damaged.items()]
 
 
 def test_a_dump_never_replaces_what_a_folder_holds(spark, odd_dir, tmp_path):

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from newsloom import schemas
+from newsloom.jobs.clusters import train_topic_model
 from newsloom.plans import store_sql, streams, streams_sql
 from newsloom.plans.archive import Archive
 from newsloom.session import literal_rows
@@ -175,6 +176,19 @@ def test_articles_are_scored_once_and_broken_messages_set_aside(spark, feed):
     assert_same_rows(quarantine.read(spark), broken)
 
 
+def test_a_restart_scores_on_without_training_again(spark, feed):
+    def train(models):
+        trained.append(train_topic_model(spark, feed.archive.store, "asia", models, hashing))
+        return trained[-1]
+
+    trained, hashing = [], feed.archive.hashing
+    models, sink = ModelStore(str(feed.folder / "model")), feed.table("scores", schemas.POSITION)
+    sinks = sink, feed.archive.quarantine
+    feed.run(partial(scoring.train_then_score, spark, train, feed.topic, models, *sinks))
+    assert len(trained) == 1
+    assert_same_rows(sink.read(spark), pick(messages_of(feed.archive.data_dir), *POSITION))
+
+
 def test_a_running_stream_picks_up_a_newly_saved_model(spark, feed):
     def send(offset, sent_at):
         value = message("link", "asia", "Title", "By A", "May 1, 2015", ["river"])
