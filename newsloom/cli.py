@@ -12,13 +12,13 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import schemas
+from newsloom.functions.skip_gram import Word2VecSettings
 from newsloom.jobs import clusters, crawl, words
 from newsloom.operators import corpus, similarity
 from newsloom.operators.crawl import Crawl, CrawlSettings
 from newsloom.operators.embeddings import WordModel
 from newsloom.operators.hashing import Hashing
 from newsloom.operators.kmeans import KMeansSettings
-from newsloom.operators.word2vec import Word2VecSettings
 from newsloom.plans.catalogue import named_queries
 from newsloom.session import build_session, literal_rows
 from newsloom.sources.models import ModelStore, PipelineStore, SavedModel

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import schemas
+from newsloom.functions.skip_gram import Word2VecSettings
 from newsloom.operators import corpus, similarity
 from newsloom.operators.embeddings import WordModel
-from newsloom.operators.word2vec import Word2VecSettings, train_word_vectors
+from newsloom.operators.word2vec import train_word_vectors
 from newsloom.session import literal_rows, materialise, spread
 from newsloom.sources.stores import Store
 from newsloom.sources.tables import Table
@@ -24,7 +25,7 @@ def train_words(
     settings: Word2VecSettings = Word2VecSettings(),
 ) -> DataFrame:
     """`(word, n_occurrences, embedding)` learned on one category, or on the store for `None`."""
-    articles = corpus.in_category(source.read(spark), category).select("article")
+    articles = corpus.in_category(source.read(spark), category).select("doc_id", "article")
     return train_word_vectors(spread(articles), settings)
 
 

@@ -1,128 +1,135 @@
-"""Skip-gram word vectors, trained with MLlib, for vocabularies of any size."""
+"""Skip-gram word vectors for corpora and vocabularies of any size.
+
+MLlib's `Word2Vec` keeps the vocabulary and all vectors on one machine and sends them to every
+task. Here the model is a table. Articles are dealt into shards of bounded size, a join brings each
+shard the vectors of just its own words, a task trains them, and an aggregation averages each word
+over the shards that hold it.
+
+Shards can only be averaged if they start from the same vectors. These come from a model trained in
+the same way on a small part of the corpus, and so on down to a part that is a single shard.
+"""
 
 import math
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.vectors import sum_arrays
-from newsloom.operators import corpus
-from newsloom.operators.joins import Lookup
-from newsloom.operators.vocabulary import context_counts
+from newsloom.functions import text
+from newsloom.functions.skip_gram import Word2VecSettings, descend
+from newsloom.functions.vectors import as_lists, as_matrix, sum_arrays
 from newsloom.session import materialise, materialise_with
 
-# MLlib collects and broadcasts its whole model, so this many words and numbers bound it.
-MAX_TRAINED_WORDS = 2_000_000
-MAX_TRAINED_NUMBERS = 100_000_000
-MIN_WORDS_PER_PARTITION = 25_000
-# Bounds the work that is lost with an executor.
-MAX_WORDS_PER_PARTITION = 100_000_000
-_WHOLE_DOCUMENTS = 2**31 - 1
+# A shard must be large enough to learn from and small enough for the memory of a task. Their
+# number depends on the corpus alone, so that the vectors do not depend on the cluster.
+MIN_SHARD_WORDS = 200_000
+MAX_SHARD_WORDS = 2_000_000
+USUAL_SHARDS = 8
+# Each model is trained on up to this many times the words of the one that it starts from.
+GROWTH = 64
+# A corpus that does not fill one shard is read up to this many times per epoch.
+MAX_REPEATS = 5
 
-
-@dataclass(frozen=True)
-class Word2VecSettings:
-    """Settings of one training run.
-
-    MLlib trains each partition apart and averages them, which shortens the steps; `step_size` is
-    twice MLlib's default to make up for that. Left unset, `n_partitions` grows with the corpus.
-    Only a single partition gives the same vectors on every run.
-    """
-
-    size: int = 3
-    min_count: int = 0
-    window: int = 5
-    seed: int = 0
-    step_size: float = 0.05
-    n_epochs: int = 1
-    n_partitions: int | None = None
-    max_trained_words: int = MAX_TRAINED_WORDS
+_SHARD_RESULT = "word string, n_occurrences bigint, total array<double>"
 
 
 def train_word_vectors(articles: DataFrame, settings: Word2VecSettings) -> DataFrame:
     """`(word, n_occurrences, embedding)` for every word that reaches the minimum count.
 
-    Contexts never cross articles. If there are more words than MLlib can hold, it trains the most
-    frequent ones, and each of the others gets the mean vector of the trained words around it.
+    `articles` needs a distinct `doc_id` and `article`. Contexts never cross articles. Equal texts
+    go to different shards, and a hot word is one row per shard.
     """
-    sentences = materialise(corpus.with_words(articles).select("words"))
-    vocabulary, n_words, n_occurrences = materialise_with(
-        sentences.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_occurrences"))
-        .where(F.col("n_occurrences") >= settings.min_count),
-        F.count("*"),
-        F.sum("n_occurrences"),
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(settings.seed)), 1)
+    split = articles.select(draw.alias("draw"), text.words(text.article_text()).alias("words"))
+    spaced = split.select(
+        "draw", F.array_join("words", " ").alias("text"), F.array_size("words").alias("n_words")
     )
-    capacity = min(settings.max_trained_words, MAX_TRAINED_NUMBERS // settings.size)
-    if 0 < n_words <= capacity:
-        trained = _skip_gram(sentences, n_occurrences, settings.min_count, settings)
-        return materialise(vocabulary.join(trained, "word"))
-
-    min_trained_count = _first_count_beyond(vocabulary, capacity) + 1
-    if vocabulary.where(F.col("n_occurrences") >= min_trained_count).isEmpty():
-        return vocabulary.withColumn("embedding", _untrained_vector(settings))
-    frequent = _skip_gram(sentences, n_occurrences, min_trained_count, settings)
-    trained = Lookup.computed(frequent, "word")
-    vectors = trained.table.union(_from_contexts(sentences, trained, settings))
-    filled = F.coalesce("embedding", _untrained_vector(settings))
-    return materialise(vocabulary.join(vectors, "word", "left").withColumn("embedding", filled))
-
-
-def _skip_gram(
-    sentences: DataFrame, n_occurrences: int, min_count: int, settings: Word2VecSettings
+    texts, n_words = materialise_with(spaced, F.sum("n_words"))
+    texts = texts.where(F.col("n_words") > 0)
+
+    frequent = None
+    if settings.min_count > 1:
+        counts = texts.select(_each_word()).groupBy("word").count()
+        frequent = materialise(counts.where(F.col("count") >= settings.min_count).select("word"))
+    model = _train(texts, n_words or 0, 1.0, frequent, settings)
+    return model.select("word", "n_occurrences", F.col("embedding").cast("array<double>"))
+
+
+def _train(
+    texts: DataFrame,
+    n_words: float,
+    share: float,
+    frequent: DataFrame | None,
+    settings: Word2VecSettings,
 ) -> DataFrame:
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(
-        min(cores, math.ceil(n_occurrences / MIN_WORDS_PER_PARTITION)),
-        math.ceil(n_occurrences / MAX_WORDS_PER_PARTITION),
-    )
-    model = Word2Vec(
-        inputCol="words",
-        vectorSize=settings.size,
-        minCount=min_count,
-        windowSize=settings.window,
-        seed=settings.seed,
-        stepSize=settings.step_size,
-        numPartitions=settings.n_partitions or n_partitions,
-        maxIter=settings.n_epochs,
-        maxSentenceLength=_WHOLE_DOCUMENTS,
-    ).fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector").alias("embedding"))
-
-
-def _first_count_beyond(vocabulary: DataFrame, capacity: int) -> int:
-    """The count of the most frequent word for which there is no room; 0 if all fit.
-
-    T occurrences have at most sqrt(2T) different counts, and only those are fetched.
-    """
-    histogram = vocabulary.groupBy("n_occurrences").count().orderBy(F.desc("n_occurrences"))
-    for n_occurrences, n_words in histogram.toLocalIterator():
-        capacity -= n_words
-        if capacity < 0:
-            return n_occurrences
-    return 0
-
-
-def _from_contexts(sentences: DataFrame, trained: Lookup, settings: Word2VecSettings) -> DataFrame:
-    """For each untrained word, the mean vector of the trained words that stand near it."""
-    near = trained.join(trained.rereadable(context_counts(sentences, settings.window)))
-    means = (
-        near.withColumn("embedding", F.transform("embedding", lambda x: x * F.col("n_pairs")))
-        .groupBy(F.col("context_word").alias("word"))
-        .agg(sum_arrays("embedding", settings.size).alias("sums"), F.sum("n_pairs").alias("n"))
-        .select("word", F.transform("sums", lambda total: total / F.col("n")).alias("embedding"))
-    )
-    return means.join(trained.table, "word", "anti")
-
+    """The stored model for `texts`, which are the `share` of the corpus with the lowest draws.
 
-def _untrained_vector(settings: Word2VecSettings) -> Column:
-    """A small pseudo-random vector, like those that training starts from."""
-
-    def coordinate(i: Column) -> Column:
-        return F.xxhash64("word", i, F.lit(settings.seed)) / (2.0**64 * settings.size)
-
-    return F.transform(F.sequence(F.lit(1), F.lit(settings.size)), coordinate)
+    In a model that another starts from, each embedding is followed by the word's context vector.
+    """
+    n_shards = _count_shards(n_words)
+    shard = F.pmod("draw", F.lit(n_shards)).cast("int").alias("shard")
+    dealt = texts.select(shard, "text").repartitionById(n_shards, "shard")
+    needed = dealt.select("shard", _each_word()).distinct()
+    if frequent is not None:
+        needed = needed.join(frequent, "word")
+
+    if n_shards == 1:
+        needed = needed.withColumn("embedding", F.lit(None).cast("array<float>"))
+    else:
+        part = max(1 / GROWTH, MIN_SHARD_WORDS / n_words)
+        fewer = materialise(texts.where(F.col("draw") < int(share * part * 2**63)))
+        start = _train(fewer, n_words * part, share * part, frequent, settings)
+        needed = needed.join(start.select("word", "embedding"), "word", "left")
+
+    width = settings.size if share == 1 else 2 * settings.size
+
+    def train_shard(own_texts: pa.Table, own_words: pa.Table) -> pa.Table:
+        return _train_shard(own_texts, own_words, width, settings)
+
+    # Fresh column identities, as both sides stem from the same frame.
+    needed = needed.toDF(*needed.columns).repartitionById(n_shards, "shard")
+    shards = dealt.groupBy("shard").cogroup(needed.groupBy("shard"))
+    trained = shards.applyInArrow(train_shard, _SHARD_RESULT)
+    if n_shards > 1:
+        totals = F.sum("n_occurrences"), sum_arrays("total", width)
+        trained = trained.groupBy("word").agg(*totals).toDF(*trained.columns)
+    mean = F.transform("total", lambda total: (total / F.col("n_occurrences")).cast("float"))
+    return materialise(trained.select("word", "n_occurrences", mean.alias("embedding")))
+
+
+def _count_shards(n_words: float) -> int:
+    if n_words < USUAL_SHARDS * MIN_SHARD_WORDS:
+        return max(1, int(n_words / MIN_SHARD_WORDS))
+    return USUAL_SHARDS * math.ceil(n_words / (USUAL_SHARDS * MAX_SHARD_WORDS))
+
+
+def _each_word() -> Column:
+    return F.explode(F.split("text", " ")).alias("word")
+
+
+def _train_shard(
+    texts: pa.Table, words: pa.Table, width: int, settings: Word2VecSettings
+) -> pa.Table:
+    """Each word's count in the shard, and the first `width` numbers learned for it times that."""
+    words = words.sort_by("word")
+    tokens = pc.split_pattern(texts["text"].sort(), " ")
+    numbers = pc.index_in(pc.list_flatten(tokens), words["word"])
+    documents = pc.list_parent_indices(tokens).filter(numbers.is_valid()).to_numpy()
+    numbers = numbers.drop_null().to_numpy()
+
+    chance = np.random.default_rng([settings.seed % 2**64, texts["shard"][0].as_py()])
+    vectors = chance.standard_normal((len(words), 2 * settings.size), np.float32)
+    vectors *= 0.1 / math.sqrt(settings.size)
+    if len(known := words["embedding"].drop_null()):
+        vectors[words["embedding"].is_valid().to_numpy()] = as_matrix(known)
+    if len(numbers):
+        repeats = min(MAX_REPEATS, max(1, round(MIN_SHARD_WORDS / len(numbers))))
+        longer = replace(settings, n_epochs=settings.n_epochs * repeats)
+        descend(vectors, numbers, documents, longer, chance)
+
+    counts = np.bincount(numbers, minlength=len(words))
+    totals = as_lists(np.full(len(words), width), (vectors[:, :width] * counts[:, None]).ravel())
+    return pa.table({"word": words["word"], "n_occurrences": counts, "total": totals})

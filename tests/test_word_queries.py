@@ -6,10 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from newsloom.jobs import words as jobs
-from newsloom.operators.word2vec import Word2VecSettings
 from newsloom.plans import words, words_sql
-from newsloom.plans.archive import Archive
 from tests.support import brute_force as slow
 from tests.support.checks import (
     column,
@@ -41,7 +38,7 @@ def assert_every_word_has_a_vector(rows, counts, size):
 
 @pytest.fixture(scope="module")
 def odd_vectors(spark, odd_dir):
-    """Training on so few words runs in one partition, so it gives the same vectors every time."""
+    """Training is repeatable, so these are also the vectors behind the other queries."""
     return rows_of(words.train_word_vectors(spark, odd_dir))
 
 
@@ -65,26 +62,6 @@ def test_train_archive_word_vectors(spark, data_dir, sample_dir):
         assert topicality(vectors_in(rows), articles, stop_words_of(data_dir)) >= 2
 
 
-@pytest.mark.parametrize("capacity", [0, 6])
-def test_words_beyond_what_mllib_can_hold_still_get_vectors(spark, odd_dir, capacity):
-    settings = Word2VecSettings(max_trained_words=capacity)
-    rows = rows_of(jobs.train_words(spark, Archive(spark, odd_dir).store, "asia", settings))
-    counts, vectors = word_counts(odd_dir, "asia"), vectors_in(rows)
-    assert_every_word_has_a_vector(rows, counts, 3)
-    if capacity:
-        trained = {word for word, n in counts.items() if n > counts.most_common()[capacity][1]}
-        texts = [slow.words_of(document["article"]) for document in documents_of(odd_dir, "asia")]
-        around = [
-            vectors[near]
-            for text in texts
-            for i, word in enumerate(text)
-            for near in text[max(0, i - 5) : i + 6]
-            if word == "it's" and near in trained
-        ]
-        assert "it's" not in trained
-        assert vectors["it's"] == approx(np.mean(around, axis=0))
-
-
 def test_train_and_find_synonyms(spark, odd_dir, odd_vectors, capsys):
     vectors = vectors_in(odd_vectors)
     unit = dict(zip(vectors, slow.unit_rows(list(vectors.values()))))
