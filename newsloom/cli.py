@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import schemas
 from newsloom.functions.skip_gram import Word2VecSettings
-from newsloom.jobs import clusters, crawl, words
+from newsloom.jobs import clusters, crawl, store, words
 from newsloom.operators import corpus, similarity
 from newsloom.operators.crawl import Crawl, CrawlSettings
 from newsloom.operators.embeddings import WordModel
@@ -21,6 +21,7 @@ from newsloom.operators.hashing import Hashing
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.plans.catalogue import named_queries
 from newsloom.session import build_session, literal_rows
+from newsloom.sources import exports
 from newsloom.sources.models import ModelStore, PipelineStore, SavedModel
 from newsloom.sources.stores import MongoCollection, Store
 from newsloom.sources.tables import Table
@@ -63,13 +64,47 @@ def run_crawl(spark: SparkSession, options: Options) -> None:
     crawl.run_crawl(Crawl(fetches, start_urls, site), stages)
 
 
+def run_export(spark: SparkSession, options: Options) -> None:
+    """Write the store as JSON lines into a new folder."""
+    store.export_store(spark, options.store, options.folder)
+
+
+def run_import(spark: SparkSession, options: Options) -> None:
+    """Append a folder of JSON lines to the store, setting damaged lines aside."""
+    lines = exports.read_lines(spark, options.folder)
+    quarantine = Table(options.quarantine, store.DAMAGED_LINE)
+    store.import_export(lines, options.store, quarantine, options.batch)
+
+
+def run_dump(spark: SparkSession, options: Options) -> None:
+    """Write the articles as `(id,text)` lines into a new folder."""
+    store.dump_corpus(spark, options.store, options.category, options.folder)
+
+
+def run_compact(spark: SparkSession, options: Options) -> None:
+    """Write the newest document of every link to another table."""
+    store.compact_store(spark, options.store, options.out)
+
+
+def run_merge(spark: SparkSession, options: Options) -> None:
+    """Upsert the topic's newest articles into a table with one document per link."""
+    store.merge_topic(spark, options.topic, options.out, _quarantine(options))
+
+
+def run_republish(spark: SparkSession, options: Options) -> None:
+    """Send every stored document to the topic, as the crawler would have."""
+    store.republish(spark, options.store, options.topic, options.crawler_name)
+
+
 def run_train(spark: SparkSession, options: Options) -> None:
-    """Fit a topic model on stored articles and save it in place of the earlier one."""
+    """Fit a topic model on the store, plus a topic's unstored articles, and put it in force."""
     hashing = Hashing(_stop_words(spark, options), options.buckets)
     settings, models = KMeansSettings(options.k, options.seed), ModelStore(options.model)
-    training = clusters.train_topic_model(
-        spark, options.store, options.category, models, hashing, settings
-    )
+    how = options.category, models, hashing, settings
+    if options.topic:
+        training = clusters.retrain_topic_model(spark, options.store, options.topic, *how)
+    else:
+        training = clusters.train_topic_model(spark, options.store, *how)
     training.labelled.groupBy("prediction").count().orderBy("prediction").show(options.k)
 
 
@@ -138,7 +173,9 @@ _ARGUMENTS = {
     "--dropped": dict(help="where a crawl to a store reports incomplete items"),
     "--store": dict(type=store_at, help="the document store"),
     "--topic": dict(type=topic_at, help="the news topic"),
-    "--category": dict(help="train on this category only"),
+    "--category": dict(help="take this category only"),
+    "--folder": dict(help="a folder of text files"),
+    "--batch": dict(help="a name for this import, so that repeating it adds nothing"),
     "--model": dict(help="where the topic model is saved"),
     "--mllib": dict(action="store_true", help="the model is an MLlib pipeline"),
     "--stop-words": dict(help="a table of stop words, in place of MLlib's English ones"),
@@ -167,7 +204,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
         "--pages --start-urls --base-url --domain --crawler-name",
         "--store --dropped --topic",
     ),
-    "train": (run_train, "--store --model", "--category --stop-words --buckets --k --seed"),
+    "export": (run_export, "--store --folder", ""),
+    "import": (run_import, "--folder --store --quarantine", "--batch"),
+    "dump": (run_dump, "--store --folder", "--category"),
+    "compact": (run_compact, "--store --out", ""),
+    "merge": (run_merge, "--topic --out --quarantine", ""),
+    "republish": (run_republish, "--store --topic --crawler-name", ""),
+    "train": (run_train, "--store --model", "--topic --category --stop-words --buckets --k --seed"),
     "score": (run_score, "--store --model --out", "--mllib --stop-words"),
     "watch": (run_watch, "--topic --out --checkpoint", _STREAMING),
     "store-stream": (run_store_stream, "--topic --store --quarantine --checkpoint", _STREAMING),

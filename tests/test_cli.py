@@ -4,11 +4,13 @@ import pytest
 
 from newsloom import schemas
 from newsloom.cli import main, store_at, topic_at
+from newsloom.sources.models import ModelStore
 from newsloom.sources.stores import MongoCollection
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import FolderTopic, KafkaTopic
 from newsloom.streaming import delivery, scoring
 from tests.support import brute_force as slow
+from tests.support.frames import assert_same_rows, rows_of, table_rows
 from tests.support.odd_archive import ARCHIVE
 
 
@@ -52,6 +54,27 @@ def test_from_pages_to_a_scored_stream(spark, odd_dir, tmp_path):
     assert count("scores", scoring.SCORED_MESSAGE) == len(items)
 
 
+def test_keeping_the_store(spark, odd_dir, tmp_path):
+    def stored(name):
+        return rows_of(Table(f"{tmp_path}/{name}", schemas.DOCUMENT).read(spark))
+
+    documents, out = table_rows(odd_dir, "news_docs"), tmp_path
+    run(f"export --store {odd_dir}/news_docs.parquet --folder {out}/export")
+    run(f"import --folder {out}/export --store {out}/store --quarantine {out}/damaged --batch one")
+    assert_same_rows(stored("store"), documents)
+    run(f"dump --store {out}/store --folder {out}/dump")
+    assert spark.read.text(f"{out}/dump").count() == len(documents)
+    run(f"compact --store {out}/store --out {out}/newest")
+    assert len(stored("newest")) == len({row["link"] or row["doc_id"] for row in documents})
+
+    run(f"republish --store {out}/store --topic {out}/topic --crawler-name gazette")
+    run(f"merge --topic {out}/topic --out {out}/merged --quarantine {out}/incomplete")
+    links = {row["link"] for row in documents if slow.is_complete(row)}
+    assert sorted(row["link"] for row in stored("merged")) == sorted(links)
+    run(f"train --store {out}/merged --topic {out}/topic --k 2 --model {out}/model")
+    assert len(ModelStore(f"{out}/model").load(spark).centres) == 2
+
+
 def test_word_vectors_are_trained_and_looked_up(spark, odd_dir, tmp_path, capsys):
     run(f"train-words --store {odd_dir}/news_docs.parquet --size 4 --vectors {tmp_path}")
     run(f"synonyms --vectors {tmp_path} --neighbours 2 river unheard")
