@@ -63,22 +63,21 @@ def without(column: str, unwanted: Iterable[str]) -> Column:
 
 
 def tally(terms: Column | str) -> Column:
-    """Each distinct entry of a list as `(term, tf)`, counted within the row without a shuffle."""
+    """A list's distinct `terms` in order, with the running `totals` of their counts.
+
+    They are counted within the row, without a shuffle. Two flat lists take half the space of one
+    list of pairs.
+    """
 
     def count_runs(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i))
-        )
-        return bind(ends, lambda run_ends: measure(ordered, run_ends))
-
-    def measure(ordered: Column, run_ends: Column) -> Column:
-        return F.transform(
-            run_ends,
-            lambda end, i: F.struct(
-                ordered[end].alias("term"),
-                (end - F.coalesce(F.get(run_ends, i - 1), F.lit(-1))).alias("tf"),
-            ),
-        )
+        def end_of_run(term: Column, i: Column) -> Column:
+            return F.when(term == F.get(ordered, i + 1), 0).otherwise(i + 1)
+
+        def with_terms(ends: Column) -> Column:
+            distinct = F.transform(ends, lambda end: ordered[end - 1])
+            return F.struct(distinct.alias("terms"), ends.alias("totals"))
+
+        return bind(F.array_remove(F.transform(ordered, end_of_run), 0), with_terms)
 
     return bind(F.sort_array(terms), count_runs)
 

@@ -15,6 +15,10 @@ from newsloom.functions.expressions import bind
 
 Centres = Sequence[Sequence[float]]
 
+_NEAREST = "prediction int, distance double"
+# Products are computed this many at a time, which keeps them in the processor's cache.
+_PRODUCTS_PER_STEP = 2**16
+
 
 def squared_length(array: Column | str) -> Column:
     """The sum of squares of a list of numbers."""
@@ -52,52 +56,40 @@ def sum_arrays(column: str, size: int) -> Column:
 
 
 def vector_distances(vector: Column | str, centres: Centres) -> Column:
-    """Squared Euclidean distances from an MLlib vector to each of a model's centres.
-
-    Only the vector's stored entries are visited, so a wide sparse vector costs no more than a
-    narrow one: `|x - c|² = |c|² + Σ x(x - 2c)`. Each row is summed by itself and in order, so equal
-    vectors get exactly equal distances wherever they stand.
-    """
+    """Squared Euclidean distances from an MLlib vector to each of a model's centres."""
     by_bucket = np.array(centres).T.copy()
 
     @F.arrow_udf("array<double>")
-    def distances(indices: pa.Array, values: pa.Array) -> pa.Array:
-        result = np.tile((by_bucket**2).sum(axis=0), (len(values), 1))
-        lengths = values.value_lengths().to_numpy()
-        starts, xs = np.cumsum(lengths) - lengths, values.flatten().to_numpy()
-        buckets = indices.flatten().to_numpy()
-        for entry in range(lengths.max(initial=0)):
-            rows = np.flatnonzero(lengths > entry)
-            x, bucket = xs[starts[rows] + entry, None], buckets[starts[rows] + entry]
-            result[rows] += x * (x - 2 * by_bucket[bucket])
-        return as_lists(np.full(len(values), len(centres)), result.clip(0).ravel())
+    def distances(buckets: pa.Array, values: pa.Array) -> pa.Array:
+        return as_rows(_sparse_distances(buckets, values, by_bucket))
 
-    stored = F.unwrap_udt(vector)
-    every_bucket = F.sequence(F.lit(0), F.lit(len(by_bucket) - 1))
-    return distances(F.coalesce(stored["indices"], every_bucket), stored["values"])
+    return distances(*_stored_entries(vector, len(by_bucket)))
 
 
-def array_distances(array: Column | str, centres: Column | str) -> Column:
-    """Squared Euclidean distances from a list of numbers to each of the row's own centres."""
+def nearest_centre(vector: Column | str, centres: Centres) -> Column:
+    """`(prediction, distance)`: the centre nearest to an MLlib vector, the first on ties."""
+    by_bucket = np.array(centres).T.copy()
 
-    @F.arrow_udf("array<double>")
-    def distances(points: pa.Array, own_centres: pa.Array) -> pa.Array:
-        n_centres = own_centres.value_lengths().to_numpy()
-        gaps = as_matrix(points).repeat(n_centres, axis=0) - as_matrix(own_centres.flatten())
-        return as_lists(n_centres, np.einsum("ij,ij->i", gaps, gaps))
+    @F.arrow_udf(_NEAREST)
+    def nearest(buckets: pa.Array, values: pa.Array) -> pa.Array:
+        return _least(_sparse_distances(buckets, values, by_bucket))
+
+    return nearest(*_stored_entries(vector, len(by_bucket)))
 
-    return distances(array, centres)
 
+def nearest_own_centre(array: Column | str, centres: Column | str) -> Column:
+    """`nearest_centre` for a list of numbers, where each row brings its own centres."""
 
-def closest(distances: Column) -> Column:
-    """`(prediction, distance)`: the position of the least distance, the first on ties, and it."""
-    return bind(
-        distances,
-        lambda each: F.struct(
-            (F.array_position(each, F.array_min(each)) - 1).cast("int").alias("prediction"),
-            F.array_min(each).alias("distance"),
-        ),
-    )
+    @F.arrow_udf(_NEAREST)
+    def nearest(points: pa.Array, own_centres: pa.Array) -> pa.Array:
+        n_centres = own_centres.value_lengths().to_numpy()
+        gaps = as_matrix(points).repeat(n_centres, axis=0) - as_matrix(own_centres.flatten())
+        exists = np.arange(n_centres.max()) < n_centres[:, None]
+        distances = np.full(exists.shape, np.inf)
+        distances[exists] = np.einsum("ij,ij->i", gaps, gaps)
+        return _least(distances)
+
+    return nearest(array, centres)
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -110,3 +102,40 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
     """Consecutive `values` cut into an Arrow column of lists with these lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), values)
+
+
+def as_rows(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one list per row."""
+    return as_lists(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
+
+
+def _stored_entries(vector: Column | str, size: int) -> tuple[Column, Column]:
+    stored = F.unwrap_udt(vector)
+    return F.coalesce(stored["indices"], F.sequence(F.lit(0), F.lit(size - 1))), stored["values"]
+
+
+def _sparse_distances(buckets: pa.Array, values: pa.Array, by_bucket: np.ndarray) -> np.ndarray:
+    """`|x - c|² = |x|² + |c|² - 2 x·c`, one row per vector and one column per centre.
+
+    Only stored entries are visited, so a wide sparse vector costs no more than a narrow one. Each
+    row is summed by itself and in order, so equal vectors get exactly equal distances wherever
+    they stand.
+    """
+    lengths = values.value_lengths().to_numpy()
+    starts, xs = np.cumsum(lengths) - lengths, values.flatten().to_numpy()
+    places = buckets.flatten().to_numpy()
+    result = np.tile((by_bucket**2).sum(axis=0), (len(lengths), 1))
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        alike = np.flatnonzero(lengths == length)
+        step = max(1, _PRODUCTS_PER_STEP // (length * result.shape[1]))
+        for rows in np.split(alike, range(step, len(alike), step)):
+            entries = starts[rows, None] + np.arange(length)
+            x, products = xs[entries], by_bucket.take(places[entries], axis=0)
+            products *= x[:, :, None]
+            result[rows] += (x * x).sum(axis=1, keepdims=True) - 2 * products.sum(axis=1)
+    return result.clip(0)
+
+
+def _least(distances: np.ndarray) -> pa.Array:
+    columns = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
+    return pa.StructArray.from_arrays(columns, ["prediction", "distance"])

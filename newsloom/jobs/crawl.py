@@ -78,14 +78,14 @@ def build_stages(settings: StageSettings, crawler_name: str) -> list[Stage]:
 def run_crawl(crawl: Crawl, settings: StageSettings) -> DataFrame:
     """Run the crawl's items through the stages, and return the items that entered the first."""
     stages = build_stages(settings, crawl.settings.crawler_name)
-    items = materialise(crawl.items())
+    items = crawl.items()
     reduce(DataFrame.transform, stages, items)
     return items
 
 
 def publish_crawl(crawl: Crawl, topic: Topic) -> None:
-    """Publish one message per listing, straight from the pages."""
-    publish_stage(topic, crawl.settings.crawler_name)(crawl.items())
+    """Publish one message per listing."""
+    run_crawl(crawl, StageSettings({"publish": 1}, topic=topic))
 
 
 def store_crawl(crawl: Crawl, store: Store, dropped: Table) -> None:

@@ -43,6 +43,7 @@ class CategoryCorpora:
             .agg(F.count("*").alias("n_docs"), sum_arrays("hits", self._n_buckets).alias("df"))
             .select("category", "n_docs", idf.alias("idf")),
             "category",
+            uses="n_docs",
         )
         self._points = weigh_per_row(self._corpora.join(counted))
 
@@ -68,7 +69,8 @@ class CategoryCorpora:
         for wave in batched(models.where(is_large).toLocalIterator(), wave_size):
             centres = self._iterate({row.category: np.array(row.centres) for row in wave}, settings)
             rows = [(name, n_docs, idf, centres[name].tolist()) for name, n_docs, idf, _ in wave]
-            finished = finished.union(literal_rows(models.sparkSession, rows, models.schema))
+            iterated = literal_rows(models.sparkSession, rows, models.schema)
+            finished = finished.union(materialise(iterated))
         return finished
 
     def label(self, models: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ class CategoryClassifier:
         )
         n_both, df = F.col("n_both"), F.col("df")
         per_term = together.groupBy("term").agg(F.sum(n_both).alias("df"))
-        telling = Lookup.computed(per_term, "term").join(together).where(n_both >= MIN_SHARE * df)
+        frequencies = Lookup.computed(per_term, "term", uses="df")
+        telling = frequencies.join(together).where(n_both >= MIN_SHARE * df)
         share = n_both / (df + SMOOTHING)
         vote = (VOTE_SCALE * share * F.log(share * F.lit(n_docs) / F.col("size"))).cast("long")
         votes = sizes.join(telling).where(vote > 0).select("term", "category", vote)
@@ -61,3 +62,25 @@ class CategoryClassifier:
         totals = ballots.agg(F.sum("vote").alias("votes"))
         winners = top_per(totals, keys, [F.desc_nulls_last("votes"), "suggested"], 1)
         return winners.select(*keys, "suggested")
+
+
+def accuracy_report(suggestions: DataFrame) -> DataFrame:
+    """Precision and recall per category, from rows with a filed `category` and a `suggested` one.
+
+    Rows that lack either are left out. A share without any cases is null.
+    """
+    judged = suggestions.where(has_text("category") & has_text("suggested"))
+    judged = judged.withColumnRenamed("category", "filed")
+    either = F.explode(F.array_distinct(F.array("filed", "suggested")))
+    is_filed, is_suggested = (F.col(side) == F.col("category") for side in ("filed", "suggested"))
+    counts = (
+        judged.withColumn("category", either)
+        .groupBy("category")
+        .agg(
+            F.count_if(is_filed).alias("n_filed"),
+            F.count_if(is_suggested).alias("n_suggested"),
+            F.count_if(is_filed & is_suggested).alias("n_agreed"),
+        )
+    )
+    precision, recall = (F.try_divide("n_agreed", cases) for cases in ("n_suggested", "n_filed"))
+    return counts.withColumns({"precision": precision, "recall": recall})

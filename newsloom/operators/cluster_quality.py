@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import bind, constant
-from newsloom.functions.vectors import Centres, closest, vector_distances
+from newsloom.functions.vectors import Centres, nearest_centre, vector_distances
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import TrainingSet
 from newsloom.session import literal_rows
@@ -17,6 +17,9 @@ CLUSTER_COUNT_RATING = (
     "k int, n_docs bigint, centres array<array<double>>, cost double, silhouette double, "
     "chosen boolean"
 )
+# On a small corpus one unlucky start can raise the cost by a quarter, and so decide a comparison.
+FEW_DOCUMENTS = 1_000
+STARTS_ON_FEW_DOCUMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,8 @@ def compare_cluster_counts(
     if not n_docs:
         return literal_rows(spark, [], CLUSTER_COUNT_RATING)
 
+    if n_docs < FEW_DOCUMENTS:
+        settings = replace(settings, n_starts=max(settings.n_starts, STARTS_ON_FEW_DOCUMENTS))
     fits = [model.centres for model in training.fit_each([replace(settings, k=k) for k in ks])]
     mean_silhouette = F.sum(F.col("silhouette") * F.col("n_docs")) / n_docs
     per_fit = evaluate(training.points, fits).groupBy("clustering_no")
@@ -81,7 +86,7 @@ def compare_cluster_counts(
 
 
 def _describe_clusters(points: DataFrame, clusterings: Sequence[Centres]) -> list[list[_Cluster]]:
-    labels = [closest(vector_distances("features", each))["prediction"] for each in clusterings]
+    labels = [nearest_centre("features", each)["prediction"] for each in clusterings]
     members = points.select("features", F.posexplode(F.array(*labels)).alias("i", "j"))
     moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
     found = {(i, j): summary for i, j, summary in members.groupBy("i", "j").agg(moments).collect()}
@@ -96,7 +101,7 @@ def _rate_point(clusters: Sequence[_Cluster]) -> Column:
     sizes = constant([cluster.n_docs for cluster in clusters], "array<bigint>")
     variances = constant([cluster.variance for cluster in clusters], "array<double>")
     to_means = vector_distances("features", [cluster.mean for cluster in clusters])
-    to_centres = vector_distances("features", [cluster.centre for cluster in clusters])
+    assigned = nearest_centre("features", [cluster.centre for cluster in clusters])
 
     def rate(nearest: Column, mean_distances: Column) -> Column:
         own = nearest["prediction"]
@@ -106,5 +111,5 @@ def _rate_point(clusters: Sequence[_Cluster]) -> Column:
         return nearest.withField("silhouette", F.coalesce(silhouette, F.lit(0.0)))
 
     mean_distances = F.zip_with(to_means, variances, lambda gap, variance: gap + variance)
-    both = F.struct(closest(to_centres).alias("nearest"), mean_distances.alias("mean_distances"))
+    both = F.struct(assigned.alias("nearest"), mean_distances.alias("mean_distances"))
     return bind(both, lambda point: rate(point["nearest"], point["mean_distances"]))

@@ -59,3 +59,11 @@ def with_terms(articles: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """Add `terms`: the words that are not stop words, in order and with repeats."""
     split = articles.withColumn("terms", text.words(text.article_text()))
     return split.withColumn("terms", text.without("terms", stop_words))
+
+
+def per_term(tallied: DataFrame) -> DataFrame:
+    """Replace a `tally` column (see `text.tally`) by one row per `term`, with its count `tf`."""
+    entries = tallied.select("*", F.posexplode("tally.terms").alias("term_no", "term"))
+    totals, i = F.col("tally.totals"), F.col("term_no")
+    tf = totals[i] - F.coalesce(F.get(totals, i - 1), F.lit(0))
+    return entries.withColumn("tf", tf).drop("tally", "term_no")

@@ -89,7 +89,7 @@ class Crawl:
         return pages.articles_only(self._listed_pages())
 
     def items(self) -> DataFrame:
-        """One item per listing. `link` and `copy_no` together identify a row."""
+        """One item per listing, parsed once. `link` and `copy_no` together identify a row."""
         return repeat_rows(self.distinct_items(), "link", "n_listings")
 
     def dropped_articles(self) -> DataFrame:

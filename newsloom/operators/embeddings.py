@@ -36,6 +36,21 @@ class WordModel:
         n_tokens = F.col("n_words").alias("n_tokens")
         return embedded.select(key, n_tokens, "n_known", "known_embeddings", "embedding")
 
+    def coverage(self, documents: DataFrame, group: str) -> DataFrame:
+        """Per value of the column `group`, how many of its documents' words the model knows.
+
+        `n_blind` counts the documents that have words but no known one, which no search can find.
+        """
+        n_words, n_known = F.col("n_words"), F.col("n_known")
+        per_group = self.embed_articles(documents, ["doc_id", group]).groupBy(group)
+        return per_group.agg(
+            F.count("*").alias("n_docs"),
+            F.count_if((n_words > 0) & (n_known == 0)).alias("n_blind"),
+            F.sum(n_words).alias("n_words"),
+            F.sum(n_known).alias("n_known"),
+            F.try_divide(F.sum(n_known), F.sum(n_words)).alias("known_share"),
+        )
+
     def _embed(self, rows: DataFrame, keys: Sequence[str], column: str, *more: Column) -> DataFrame:
         texts = self._vectors.rereadable(rows.select(*keys, column))
         words = texts.select(*keys, F.posexplode_outer(column).alias("position", "word"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import each_entry
 from newsloom.functions.text import inverse_document_frequency
 from newsloom.operators import corpus
-from newsloom.session import literal_rows
+from newsloom.session import literal_rows, materialise_with
 
 # The IDF weights of all buckets are collected and sent to every task.
 MAX_BUCKETS = 2**22
@@ -83,6 +83,12 @@ def weigh(counted: DataFrame, idf: Sequence[float]) -> DataFrame:
     )
 
 
+def hashed_tfidf(articles: DataFrame, hashing: Hashing) -> DataFrame:
+    """Replace `article` by the vectors of `weigh`, under the articles' own IDF. No row moves."""
+    counted, n_docs = materialise_with(hashing.count(articles).drop("article"), F.count("*"))
+    return weigh(counted, fit_idf(counted, hashing.n_buckets, n_docs))
+
+
 def bucket_collisions(
     articles: DataFrame, stop_words: Iterable[str], sizes: Sequence[int]
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,15 @@ class Lookup:
     Its size is measured, not estimated, and a small table is broadcast. Of a large one only the
     entries of the hot keys are broadcast. Rows with those keys are joined where they lie, and just
     the rest is shuffled: for words, a few in a hundred.
+
+    Hot keys are found by a pass over the rows. A table that was counted from those rows can save
+    that pass by naming its column of counts as `uses`.
     """
 
     table: DataFrame
     key: str
     n_bytes: int
+    uses: str | None = None
 
     @classmethod
     def stored(cls, table: DataFrame, key: str) -> "Lookup":
@@ -44,10 +49,10 @@ class Lookup:
         return cls(table, key, table.agg(_total_bytes(table)).first()[0])
 
     @classmethod
-    def computed(cls, frame: DataFrame, key: str) -> "Lookup":
+    def computed(cls, frame: DataFrame, key: str, uses: str | None = None) -> "Lookup":
         """For the result of a computation, which is materialised and measured in one pass."""
         table, n_bytes = materialise_with(frame, _total_bytes(frame))
-        return cls(table, key, n_bytes)
+        return cls(table, key, n_bytes, uses)
 
     @property
     def is_small(self) -> bool:
@@ -63,12 +68,12 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        hot = F.broadcast(materialise(self.hot_keys(rows)))
+        hot, hot_entries = self._most_used if self.uses else self._hot_part(self.hot_keys(rows))
         is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
-        hot_entries = F.broadcast(materialise(self.table.join(hot, is_hot, "semi")))
-        in_place = rows.join(hot, is_hot, "semi").join(hot_entries, self.key, how)
+        keeps_unmatched = how in ("left", "anti")
+        staying = rows.join(hot, is_hot, "semi") if keeps_unmatched else rows
         shuffled = rows.join(hot, is_hot, "anti").join(self.table.hint("merge"), self.key, how)
-        return in_place.union(shuffled)
+        return staying.join(hot_entries, self.key, how).union(shuffled)
 
     def hot_keys(self, rows: DataFrame) -> DataFrame:
         """Each `hot_key`, whose share of the rows is at least its share of the broadcast limit.
@@ -77,10 +82,24 @@ class Lookup:
         """
         uses, n_rows = materialise_with(rows.groupBy(self.key).count(), F.sum("count"))
         sizes = self.table.groupBy(self.key).agg(_total_bytes(self.table).alias("n_bytes"))
+        return self._worth_sending(uses.join(sizes, self.key, "left"), n_rows)
+
+    @cached_property
+    def _most_used(self) -> tuple[DataFrame, DataFrame]:
+        count, size = F.sum(self.uses).alias("count"), _total_bytes(self.table).alias("n_bytes")
+        keys = self.table.groupBy(self.key).agg(count, size)
+        return self._hot_part(self._worth_sending(keys, self.table.agg(count).first()[0]))
+
+    def _worth_sending(self, keys: DataFrame, n_rows: int) -> DataFrame:
         needed = _row_bytes([self.key]) + F.coalesce("n_bytes", F.lit(0))
-        earned = F.col("count") / F.lit(n_rows) * broadcast_limit(rows.sparkSession)
-        hot = uses.join(sizes, self.key, "left").where(earned >= needed)
-        return hot.select(F.col(self.key).alias("hot_key"))
+        earned = F.col("count") / F.lit(n_rows) * broadcast_limit(keys.sparkSession)
+        return keys.where(earned >= needed).select(F.col(self.key).alias("hot_key"))
+
+    def _hot_part(self, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The hot keys and their entries, both ready to be broadcast."""
+        hot = F.broadcast(materialise(hot_keys))
+        entries = self.table.join(hot, F.col(self.key) == F.col("hot_key"), "semi")
+        return hot, F.broadcast(materialise(entries))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -92,12 +111,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 def repeat_rows(rows: DataFrame, key: str, times: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
     """Each row as often as its column `times` says (at least once), numbered by `copy_no`.
 
-    The copies of a hot row are made in chunks by many tasks. Their number is given, because
-    adaptive execution would judge the chunks by their size before they are multiplied.
+    The rows are materialised, so the result is cheap to read again. Most are copied where they
+    lie. Only a hot row is shuffled, for many tasks to copy it in chunks; their number is given,
+    because adaptive execution would judge the chunks by their size before they are multiplied.
     """
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    first = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk)))
-    chunks = rows.withColumn("first_copy", first).repartition(n_tasks, key, "first_copy")
+    stored, most = materialise_with(rows, F.max(times))
+    chunks = stored.withColumn("first_copy", F.lit(0).cast("bigint"))
+    if most and most > chunk:
+        first = F.explode(F.sequence(F.lit(chunk), F.col(times) - 1, F.lit(chunk)))
+        further = stored.where(F.col(times) > chunk).withColumn("first_copy", first)
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        chunks = chunks.union(further.repartition(n_tasks, key, "first_copy"))
     last = F.least(F.col("first_copy") + chunk, F.col(times)) - 1
     copies = chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", last)))
     return copies.drop("first_copy", times)

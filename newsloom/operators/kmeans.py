@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from newsloom.functions.expressions import unpack
-from newsloom.functions.vectors import Centres, closest, vector_distances
+from newsloom.functions.vectors import Centres, nearest_centre
 
 USUAL_PARTITIONS = 8
 MIN_POINTS_PER_PARTITION = 750
@@ -79,7 +79,7 @@ def fit_each(points: DataFrame, candidates: Sequence[KMeansSettings]) -> list[Ce
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
     """Add the `prediction` of the centre nearest to `features`, and its squared `distance`."""
-    return points.select("*", unpack(closest(vector_distances("features", centres))))
+    return points.select("*", unpack(nearest_centre("features", centres)))
 
 
 def _cheapest(runs: list[tuple[float, Centres]]) -> Centres:

@@ -74,3 +74,24 @@ def fetch_health(fetches: DataFrame) -> DataFrame:
         F.count_distinct("url").alias("n_urls"),
         *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes],
     )
+
+
+def page_changes(fetches: DataFrame) -> DataFrame:
+    """For each url with several good fetches, how many versions they found and when.
+
+    `changed_at` is when the newest version was first seen, and null if there is only one. Only
+    digests of the pages are shuffled.
+    """
+    digest = F.unhex(F.sha2("html", 256)).alias("digest")
+    good = fetches.where(is_good_fetch()).select("url", digest, *FETCH_ORDER).distinct()
+    versions = good.groupBy("url", "digest").agg(
+        F.count("*").alias("n"), F.min("fetched_at").alias("from"), F.max("fetched_at").alias("to")
+    )
+    urls = versions.groupBy("url").agg(
+        F.sum("n").alias("n_fetches"),
+        F.count("*").alias("n_versions"),
+        F.min("from").alias("first_fetched_at"),
+        F.max("to").alias("last_fetched_at"),
+        F.when(F.count("*") > 1, F.max("from")).alias("changed_at"),
+    )
+    return urls.where(F.col("n_fetches") > 1)

@@ -1,4 +1,4 @@
-"""Profiles of the store, to choose corpora and size models before training."""
+"""Profiles of the store: to choose corpora, size models and see what each month was about."""
 
 from collections.abc import Iterable
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import publication_month
 from newsloom.functions.expressions import each_entry
 from newsloom.operators import corpus
+from newsloom.operators.joins import Lookup
+from newsloom.operators.ranking import best_first, top_per
 from newsloom.session import materialise, materialise_with
 
 # 2^15 registers: a standard error of 0.6% in at most 32 KB per sketch.
@@ -76,6 +78,33 @@ def frequent_terms(
     return counts.where(F.col("n_occurrences") * one_in >= n_total).withColumn("n_total", n_total)
 
 
+def terms_of_the_month(documents: DataFrame, stop_words: Iterable[str], k: int) -> DataFrame:
+    """Per publication month the `k` terms that most exceed their usual rate.
+
+    `n_docs` of the month's documents hold the term, and `expected` would if it were as common as
+    in all dated documents. The score `n_docs * ln(n_docs / expected)` weighs a rise by its size, so
+    a term seen once does not top the list.
+    """
+    month, n_docs = F.col("month"), F.col("n_docs")
+    dated = documents.withColumn("month", publication_month(F.col("date_text")))
+    dated = dated.where(month.isNotNull())
+    sizes = Lookup.computed(dated.groupBy(month).agg(F.count("*").alias("size")), "month")
+    n_dated = sizes.table.agg(F.sum("size")).first()[0]
+
+    held = F.explode(F.array_distinct("terms")).alias("term")
+    sightings = corpus.with_terms(dated, stop_words).select(month, held)
+    counts = materialise(sightings.groupBy(month, "term").agg(F.count("*").alias("n_docs")))
+    usual = Lookup.computed(counts.groupBy("term").agg(F.sum(n_docs).alias("df")), "term", "df")
+    rises = (
+        sizes.join(usual.join(counts))
+        .withColumn("expected", F.col("df").cast("double") * F.col("size") / F.lit(n_dated))
+        .where(n_docs > F.col("expected"))
+        .withColumn("score", n_docs * F.log(n_docs / F.col("expected")))
+    )
+    best = top_per(rises, [month], [best_first("score"), "term"], k)
+    return best.select(month, "place", "term", n_docs, "expected", "score")
+
+
 def length_quantiles(documents: DataFrame) -> DataFrame:
     """Per category the median, the 90th and 99th percentile and the most words of an article.
 

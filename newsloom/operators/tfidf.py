@@ -29,8 +29,8 @@ class TermIndex:
     def __init__(self, articles: DataFrame, stop_words: Iterable[str]):
         self._stop_words = tuple(stop_words)
         self._documents, n_docs = materialise_with(self._tallied(articles), F.count("*"))
-        idf = _idf_table(self._documents, F.col("tally.term"), n_docs)
-        self._idf = Lookup.computed(idf.select("term", "idf"), "term")
+        idf = _idf_table(self._documents, F.col("tally.terms"), n_docs)
+        self._idf = Lookup.computed(idf.drop("n_docs"), "term", uses="df")
 
     def weights(self) -> DataFrame:
         """Per document and distinct term: `tf`, `tfidf`, and that at unit length as `weight`."""
@@ -50,7 +50,7 @@ class TermIndex:
         members = self._documents.where(F.col(group).isNotNull())
         sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))
         totals = (
-            _per_term(members.join(self._lengths(members, "doc_id"), "doc_id"))
+            corpus.per_term(members.join(self._lengths(members, "doc_id"), "doc_id"))
             .groupBy(group, "term")
             .agg(F.sum(_scaled(F.col("tf"))).alias("total"), F.count("*").alias("n_docs"))
         )
@@ -66,12 +66,11 @@ class TermIndex:
         wanted = self._unit_weights(phrases, "search_id").select("term", "search_id", worth)
         scores = (
             Lookup.computed(wanted, "term")
-            .join(_per_term(self._documents))
-            .groupBy("doc_id", "search_id")
-            .agg(F.sum(F.col("tf") * F.col("worth")).alias("product"))
-            .where(F.col("product") > 0)
+            .join(corpus.per_term(self._documents))
             .join(self._lengths(self._documents, "doc_id"), "doc_id")
-            .withColumn("score", _scaled(F.col("product")))
+            .groupBy("doc_id", "search_id")
+            .agg(F.sum(_scaled(F.col("tf") * F.col("worth"))).alias("score"))
+            .where(F.col("score") > 0)
         )
         best = top_per(scores, ["search_id"], [best_first("score"), "doc_id"], k)
         return best.select("search_id", "place", "doc_id", "score")
@@ -81,7 +80,8 @@ class TermIndex:
         return terms.withColumn("tally", tally("terms")).drop("article", "terms")
 
     def _weighed(self, tallied: DataFrame) -> DataFrame:
-        return self._idf.join(_per_term(tallied)).withColumn("tfidf", F.col("tf") * F.col("idf"))
+        counts = self._idf.join(corpus.per_term(tallied)).drop("df")
+        return counts.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
     def _lengths(self, tallied: DataFrame, key: str) -> DataFrame:
         """Each text's Euclidean `length`. Its terms are summed in its task, so one row moves."""
@@ -102,10 +102,6 @@ def _idf_table(documents: DataFrame, distinct_terms: Column, n_docs: int) -> Dat
     return frequencies.withColumn("idf", inverse_document_frequency(F.col("df"), F.col("n_docs")))
 
 
-def _per_term(tallied: DataFrame) -> DataFrame:
-    return tallied.select("*", F.inline("tally")).drop("tally")
-
-
 def _scaled(value: Column) -> Column:
     """A value divided by the row's `length`, or 0 for a text whose terms all weigh nothing."""
     return F.coalesce(F.try_divide(value, "length"), F.lit(0.0))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant, unpack
-from newsloom.functions.vectors import Centres, array_distances, closest, multiply, unit_length
+from newsloom.functions.vectors import Centres, multiply, nearest_own_centre, unit_length
 from newsloom.operators import kmeans, lloyd
 from newsloom.operators.hashing import Hashing, fit_idf, weigh
 from newsloom.operators.kmeans import KMeansSettings
@@ -99,4 +99,4 @@ def weigh_per_row(counted: DataFrame) -> DataFrame:
 
 def assign_per_row(points: DataFrame) -> DataFrame:
     """Add `prediction` and `distance`, where each row brings its own model's `centres`."""
-    return points.select("*", unpack(closest(array_distances("features", "centres"))))
+    return points.select("*", unpack(nearest_own_centre("features", "centres")))

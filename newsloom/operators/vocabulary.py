@@ -3,25 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import tally
 from newsloom.operators import corpus
 from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import number_rows
 
 
+def word_counts(articles: DataFrame, min_count: int = 0) -> DataFrame:
+    """`(word, n_occurrences, n_docs)` for every word that occurs at least `min_count` times."""
+    # Counting within each document first saves shuffling a row per document and word.
+    tallied = corpus.with_words(articles).select(tally("words").alias("tally"))
+    per_word = corpus.per_term(tallied).groupBy(F.col("term").alias("word"))
+    counts = per_word.agg(F.sum("tf").alias("n_occurrences"), F.count("*").alias("n_docs"))
+    return counts.where(F.col("n_occurrences") >= min_count)
+
+
+def unknown_words(articles: DataFrame, vectors: DataFrame, min_count: int) -> DataFrame:
+    """The `word_counts` of the words that a table of word vectors lacks."""
+    return word_counts(articles, min_count).join(vectors, "word", "anti")
+
+
 def numbered_vocabulary(articles: DataFrame, min_count: int = 0) -> DataFrame:
     """`(word, word_no, n_occurrences, n_docs)`, numbered from 0 by falling count, then by word."""
-    # A document's distinct words go first, so one pass counts both documents and occurrences
-    # without shuffling a row per document and word.
-    listed = corpus.with_words(articles).withColumn("once", F.array_distinct("words"))
-    entries = listed.select(
-        F.array_size("once").alias("n_distinct"),
-        F.posexplode(F.concat("once", "words")).alias("position", "word"),
-    )
-    is_occurrence = F.col("position") >= F.col("n_distinct")
-    counts = entries.groupBy("word").agg(
-        F.count_if(is_occurrence).alias("n_occurrences"), F.count_if(~is_occurrence).alias("n_docs")
-    )
-    frequent = counts.where(F.col("n_occurrences") >= min_count)
+    frequent = word_counts(articles, min_count)
     numbered = number_rows(frequent, [F.desc("n_occurrences"), "word"], "word_no")
     return numbered.select("word", "word_no", "n_occurrences", "n_docs")
 
@@ -63,7 +67,7 @@ def context_pmi(articles: DataFrame, window: int = 5, min_pairs: int = 5) -> Dat
     after = F.col("length") - F.col("before") - 1
     n_contexts = F.least("before", F.lit(window)) + F.least(after, F.lit(window))
     totals = positions.groupBy("word").agg(F.sum(n_contexts).alias("total"))
-    by_word = Lookup.computed(totals, "word")
+    by_word = Lookup.computed(totals, "word", uses="total")
     all_pairs = by_word.table.agg(F.sum("total")).first()[0] or 0
 
     pairs = context_counts(sentences, window).where(F.col("n_pairs") >= min_pairs)

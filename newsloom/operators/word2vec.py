@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import text
 from newsloom.functions.skip_gram import Word2VecSettings, descend
-from newsloom.functions.vectors import as_lists, as_matrix, sum_arrays
+from newsloom.functions.vectors import as_matrix, as_rows, sum_arrays
 from newsloom.session import materialise, materialise_with
 
 # A shard must be large enough to learn from and small enough for the memory of a task. Their
@@ -131,5 +131,5 @@ def _train_shard(
         descend(vectors, numbers, documents, longer, chance)
 
     counts = np.bincount(numbers, minlength=len(words))
-    totals = as_lists(np.full(len(words), width), (vectors[:, :width] * counts[:, None]).ravel())
+    totals = as_rows(vectors[:, :width] * counts[:, None])
     return pa.table({"word": words["word"], "n_occurrences": counts, "total": totals})

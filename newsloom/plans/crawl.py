@@ -38,6 +38,11 @@ def fetch_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.fetch_health(Archive(spark, data_dir).read("crawl_pages"))
 
 
+def refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The urls fetched more than once and whether they changed, to plan what to fetch again."""
+    return pages.page_changes(Archive(spark, data_dir).read("crawl_pages"))
+
+
 def month_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month pages that the start pages point to, and whether the crawl may follow each."""
     return Archive(spark, data_dir).crawl().month_links()

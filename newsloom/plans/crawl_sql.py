@@ -1,4 +1,4 @@
-"""The result of the query in `crawl` that reads no markup, stated in DuckDB's SQL."""
+"""The results of the queries in `crawl` that parse no markup, stated in DuckDB's SQL."""
 
 FETCH_LOG_HEALTH = """
 SELECT lower(nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)', 1), '')) AS host,
@@ -9,3 +9,13 @@ SELECT lower(nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)',
     count(*) FILTER (status // 100 = 5) AS n_server_errors,
     n_attempts - n_good - n_unanswered - n_client_errors - n_server_errors AS n_other
 FROM (SELECT DISTINCT * FROM crawl_pages) GROUP BY 1, 2"""
+
+REFETCHED_PAGES = """
+WITH good AS (
+    SELECT DISTINCT fetch_id, url, html, fetched_at AT TIME ZONE 'UTC' AS seen_at
+    FROM crawl_pages WHERE status = 200 AND html IS NOT NULL),
+dated AS (SELECT *, min(seen_at) OVER (PARTITION BY url, html) AS new_at FROM good)
+SELECT url, count(*) AS n_fetches, count(DISTINCT html) AS n_versions,
+    min(seen_at) AS first_fetched_at, max(seen_at) AS last_fetched_at,
+    CASE WHEN n_versions > 1 THEN max(new_at) END AS changed_at
+FROM dated GROUP BY url HAVING n_fetches > 1"""

@@ -4,7 +4,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.jobs.clusters import training_set
 from newsloom.operators import corpus, hashing, profiles, tfidf, vocabulary
 from newsloom.operators.joins import lookup_join
 from newsloom.plans.archive import TRAINING_CATEGORY, Archive
@@ -41,9 +40,10 @@ def bucket_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training category's hashed TF-IDF vectors, raw and at unit length."""
     archive = Archive(spark, data_dir)
-    training = training_set(spark, archive.store, TRAINING_CATEGORY, archive.hashing)
+    documents = corpus.in_category(archive.read("news_docs"), TRAINING_CATEGORY)
+    vectors = hashing.hashed_tfidf(spread(documents.select("doc_id", "article")), archive.hashing)
     arrays = [vector_to_array(name).alias(name) for name in ("weighted", "features")]
-    return training.points.select("doc_id", *arrays)
+    return vectors.select("doc_id", *arrays)
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,12 @@ def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.TermIndex(articles, archive.stop_words).group_keywords("category", 10)
 
 
+def month_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms of each publication month that most exceed their usual rate."""
+    archive = Archive(spark, data_dir)
+    return profiles.terms_of_the_month(archive.articles(), archive.stop_words, 10)
+
+
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles that best match each saved search by TF-IDF cosine."""
     archive = Archive(spark, data_dir)

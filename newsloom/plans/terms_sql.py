@@ -2,6 +2,7 @@
 
 from newsloom.plans.common_sql import (
     BUCKET_COUNTS,
+    PUBLICATION_MONTH,
     STORED_ITEMS,
     TERM_WEIGHTS,
     TOKEN_HASHES,
@@ -90,6 +91,23 @@ SELECT category,
     term, score, n_docs
 FROM means QUALIFY place <= 10"""
 
+MONTH_KEYWORDS = f"""
+WITH items AS (
+    SELECT doc_id AS id, article, {PUBLICATION_MONTH} AS month FROM news_docs
+    WHERE month IS NOT NULL),
+{TOKENS},
+sizes AS (SELECT month, count(*) AS size FROM items GROUP BY month),
+counts AS (
+    SELECT month, term, count(DISTINCT id) AS n_docs FROM terms JOIN items USING (id) GROUP BY ALL),
+rates AS (
+    SELECT *, sum(n_docs) OVER (PARTITION BY term) * size / (SELECT count(*) FROM items) AS expected
+    FROM counts JOIN sizes USING (month)),
+rises AS (SELECT *, n_docs * ln(n_docs / expected) AS score FROM rates WHERE n_docs > expected)
+SELECT month,
+    row_number() OVER (PARTITION BY month ORDER BY round(score, 9) DESC, term)::INT AS place,
+    term, n_docs, expected, score
+FROM rises QUALIFY place <= 10"""
+
 SEARCH_ARTICLES = rf"""
 WITH {STORED_ITEMS}, {TOKENS}, {TERM_WEIGHTS},
 asked AS (

@@ -7,7 +7,7 @@ from newsloom import schemas
 from newsloom.functions.expressions import has_text
 from newsloom.jobs import clusters as jobs
 from newsloom.operators import corpus, hashing, messages, versions
-from newsloom.operators.classify import CategoryClassifier
+from newsloom.operators.classify import CategoryClassifier, accuracy_report
 from newsloom.operators.cluster_quality import compare_cluster_counts
 from newsloom.operators.joins import lookup_join
 from newsloom.operators.kmeans import KMeansSettings
@@ -115,3 +115,8 @@ def classify_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = messages.articles(archive.records()).where(has_text("link")).select(*keys, "article")
     new = lookup_join(sent, versions.stored_links(archive.read("news_docs")), "link", "anti")
     return CategoryClassifier(archive.articles(), archive.stop_words).suggest(new, keys)
+
+
+def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how far the suggestions can be trusted on articles never trained on."""
+    return accuracy_report(classify_new_articles(spark, data_dir))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.skip_gram import Word2VecSettings
 from newsloom.jobs import words as jobs
-from newsloom.operators import similarity
+from newsloom.operators import similarity, vocabulary
 from newsloom.operators.joins import lookup_join
-from newsloom.operators.word2vec import Word2VecSettings
 from newsloom.plans.archive import TRAINING_CATEGORY, Archive
 
 
@@ -54,6 +54,18 @@ def article_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.word_model().embed_articles(archive.articles(), ["doc_id"])
 
 
+def word_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category the share of words that the saved model knows, to see when to train anew."""
+    archive = Archive(spark, data_dir)
+    return archive.word_model().coverage(archive.articles(), "category")
+
+
+def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words seen five times that the saved model lacks: what training anew would add."""
+    archive = Archive(spark, data_dir)
+    return vocabulary.unknown_words(archive.articles(), archive.read("word_vectors"), min_count=5)
+
+
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five most similar other articles for every article."""
     archive = Archive(spark, data_dir)

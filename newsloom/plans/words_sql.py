@@ -1,6 +1,6 @@
 """The results of the queries in `words` that use saved vectors, stated in DuckDB's SQL."""
 
-from newsloom.plans.common_sql import EMBEDDINGS, STORED_ITEMS
+from newsloom.plans.common_sql import EMBEDDINGS, STORED_ITEMS, TOKENS
 
 NEAREST_WORDS = """
 WITH vectors AS (
@@ -20,6 +20,18 @@ ARTICLE_VECTORS = f"""
 WITH {STORED_ITEMS}, {EMBEDDINGS}
 SELECT id AS doc_id, n_words, n_known, embedding FROM embedded"""
 
+WORD_MODEL_COVERAGE = f"""
+WITH {STORED_ITEMS}, {EMBEDDINGS}
+SELECT category, count(*) AS n_docs, count(*) FILTER (e.n_words > 0 AND e.n_known = 0) AS n_blind,
+    sum(e.n_words)::BIGINT AS n_words, sum(e.n_known)::BIGINT AS n_known,
+    sum(e.n_known) / nullif(sum(e.n_words), 0) AS known_share
+FROM items JOIN embedded e USING (id) GROUP BY category"""
+
+UNKNOWN_WORDS = f"""
+WITH {STORED_ITEMS}, {TOKENS}
+SELECT word, count(*) AS n_occurrences, count(DISTINCT id) AS n_docs
+FROM words ANTI JOIN word_vectors USING (word) GROUP BY word HAVING n_occurrences >= 5"""
+
 SEMANTIC_SEARCH = f"""
 WITH items AS (
     SELECT 'doc ' || doc_id AS id, article FROM news_docs

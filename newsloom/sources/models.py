@@ -87,8 +87,10 @@ class ModelStore:
 
     def _next_row(self, spark: SparkSession, model: TopicModel) -> DataFrame:
         """A row that sorts after every saved one, even if the clocks of their jobs disagree."""
-        saved = self.table.create(spark).read(spark)
-        last_id, last_saved = saved.agg(F.max("model_id"), F.unix_micros(F.max("saved_at"))).first()
+        last_id = last_saved = None
+        if files.exists(spark, self.path):
+            lasts = F.max("model_id"), F.unix_micros(F.max("saved_at"))
+            last_id, last_saved = self.table.read(spark).agg(*lasts).first()
         saved_at = _EPOCH + timedelta(microseconds=max(time.time_ns() // 1_000, last_saved or 0))
         tokens = model.hashing.stop_words, model.hashing.keep_empty_tokens
         row = (last_id or 0) + 1, saved_at, model.idf, model.centres, *tokens

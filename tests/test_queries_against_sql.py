@@ -38,6 +38,7 @@ SIZE_DEPENDENT = [
     "article_vectors",
     "category_keywords",
     "context_word_pairs",
+    "month_keywords",
     "nearest_words",
     "search_articles",
     "semantic_search",

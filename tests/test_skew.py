@@ -35,6 +35,15 @@ def test_a_large_lookup_joins_like_a_plain_join(skewed, table, little_fits, how)
     assert_same_rows(lookup.join(skewed, how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_of_counts_knows_its_hot_keys(skewed, little_fits, monkeypatch, how):
+    monkeypatch.delattr(Lookup, "hot_keys")
+    counts = skewed.groupBy("key").count()
+    lookup = Lookup.computed(counts, "key", uses="count")
+    assert not lookup.is_small
+    assert_same_rows(lookup.join(skewed, how), skewed.join(counts, "key", how))
+
+
 def test_only_the_hot_keys_of_a_large_lookup_are_broadcast(spark, skewed, table, little_fits):
     hot = {row.hot_key for row in Lookup.stored(table, "key").hot_keys(skewed).collect()}
     assert hot == {"hot", "absent", None}
@@ -62,7 +71,8 @@ def test_copies_of_a_hot_row_are_made_by_several_tasks(spark):
     copies = repeat_rows(rows, "key", "n", chunk=50).withColumn("task", F.spark_partition_id())
     found = copies.collect()
     assert sorted(row[:2] for row in found) == [*(("hot", i) for i in range(1_001)), ("once", 0)]
-    assert len({row.task for row in found if row.key == "hot"}) == 4
+    assert len({row.task for row in found if row.copy_no >= 50}) == 4
+    assert "Exchange" not in plan_of(repeat_rows(rows, "key", "n", chunk=1_001))
 
 
 def test_latest_and_top_rows_are_reduced_before_the_shuffle(skewed):

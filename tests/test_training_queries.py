@@ -1,6 +1,6 @@
 """The queries that fit topic models, against numpy versions and the best of ten k-means runs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -197,6 +197,25 @@ def test_classify_new_articles(spark, data_dir, sample_dir):
         assert np.mean([r["suggested"] == r["category"] for r in rows if r["category"]]) >= 0.6
 
 
+def test_classifier_accuracy(spark, data_dir):
+    suggestions = rows_of(training.classify_new_articles(spark, data_dir))
+    pairs = [(row["category"], row["suggested"]) for row in suggestions if row["category"]]
+    filed, suggested = map(Counter, zip(*pairs))
+    agreed = Counter(category for category, suggestion in pairs if category == suggestion)
+    expected = [
+        dict(
+            category=name,
+            n_filed=filed[name],
+            n_suggested=suggested[name],
+            n_agreed=agreed[name],
+            precision=agreed[name] / suggested[name] if suggested[name] else None,
+            recall=agreed[name] / filed[name] if filed[name] else None,
+        )
+        for name in filed + suggested
+    ]
+    assert_same_rows(training.classifier_accuracy(spark, data_dir), expected)
+
+
 def test_train_then_score_stream(spark, data_dir):
     idf = slow.idf_of(counts_of(data_dir, documents_of(data_dir, "asia")))
     sent = by_position(messages_of(data_dir))
