@@ -1 +1 @@
-"""Column expressions. None of them shuffles, so all work on batches and streams alike."""
+"""Column expressions, and the numpy steps that run inside tasks. None of them shuffles."""

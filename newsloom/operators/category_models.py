@@ -88,6 +88,8 @@ class CategoryCorpora:
 
 
 def _best_of_starts(points: np.ndarray, settings: KMeansSettings) -> np.ndarray:
+    if len(points) <= settings.k:
+        return np.unique(points, axis=0)
     fits = []
     for start in range(settings.n_starts):
         centres = _far_apart(points, settings.k, np.random.default_rng(settings.seed + start))

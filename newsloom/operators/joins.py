@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from newsloom.session import materialise, materialise_with, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.newsloom.broadcastLimitBytes"
-COPIES_PER_TASK = 10_000
+MIN_COPIES_PER_CHUNK = 1_000
+CHUNKS_PER_TASK = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -108,23 +109,28 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return lookup.join(lookup.rereadable(rows), how)
 
 
-def repeat_rows(rows: DataFrame, key: str, times: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, key: str, times: str, chunk: int = MIN_COPIES_PER_CHUNK
+) -> DataFrame:
     """Each row as often as its column `times` says (at least once), numbered by `copy_no`.
 
-    The rows are materialised, so the result is cheap to read again. Most are copied where they
-    lie. Only a hot row is shuffled, for many tasks to copy it in chunks; their number is given,
-    because adaptive execution would judge the chunks by their size before they are multiplied.
+    The result is cheap to read again. Rows are copied where they lie, unless one is hot. Its copies
+    are then made in chunks by all tasks, mixed with the other rows: written by themselves they
+    would compress so well that a later scan would give them all to one task.
     """
-    stored, most = materialise_with(rows, F.max(times))
-    chunks = stored.withColumn("first_copy", F.lit(0).cast("bigint"))
-    if most and most > chunk:
-        first = F.explode(F.sequence(F.lit(chunk), F.col(times) - 1, F.lit(chunk)))
-        further = stored.where(F.col(times) > chunk).withColumn("first_copy", first)
-        n_tasks = shuffle_partitions(rows.sparkSession)
-        chunks = chunks.union(further.repartition(n_tasks, key, "first_copy"))
-    last = F.least(F.col("first_copy") + chunk, F.col(times)) - 1
-    copies = chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", last)))
-    return copies.drop("first_copy", times)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_chunks = CHUNKS_PER_TASK * n_tasks
+    stored, most, total = materialise_with(rows, F.max(times), F.sum(times))
+    if not total or most <= max(chunk, total / n_chunks):
+        every_copy = F.sequence(F.lit(0), F.col(times) - 1)
+        return stored.withColumn("copy_no", F.explode(every_copy)).drop(times)
+
+    first, size = F.col("first_copy"), F.greatest(F.lit(chunk), F.ceil(F.col(times) / n_chunks))
+    firsts = F.explode(F.sequence(F.lit(0), F.col(times) - 1, size))
+    # Left to itself, adaptive execution would judge the chunks by their size before they multiply.
+    chunks = materialise(stored.withColumn("first_copy", firsts).repartition(n_tasks, key, first))
+    own_copies = F.sequence(first, F.least(first + size, F.col(times)) - 1)
+    return chunks.withColumn("copy_no", F.explode(own_copies)).drop("first_copy", times)
 
 
 def _row_bytes(columns: Sequence[str]) -> Column:

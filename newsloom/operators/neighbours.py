@@ -87,5 +87,7 @@ def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     These are the `2k` lowest ids, `k` per group at most: a query rules out one group, and so `k`
     of them at most. The answers stay the same, and no heap of copies crowds a cell.
     """
-    per_group = top_per(items, ["vector", "group"], ["id"], k)
-    return top_per(per_group, ["vector"], ["id"], 2 * k).drop("place")
+    # 96 bits tell vectors apart, and sort many times faster than the vectors themselves.
+    digest = {"high": F.xxhash64("vector"), "low": F.hash("vector")}
+    per_group = top_per(items.withColumns(digest), [*digest, "group"], ["id"], k)
+    return top_per(per_group, [*digest], ["id"], 2 * k).select(*items.columns)

@@ -33,7 +33,7 @@ GROWTH = 64
 # A corpus that does not fill one shard is read up to this many times per epoch.
 MAX_REPEATS = 5
 
-_SHARD_RESULT = "word string, n_occurrences bigint, total array<double>"
+_SHARD_RESULT = "word string, n_occurrences bigint, total array<float>"
 
 
 def train_word_vectors(articles: DataFrame, settings: Word2VecSettings) -> DataFrame:
@@ -94,8 +94,9 @@ def _train(
     shards = dealt.groupBy("shard").cogroup(needed.groupBy("shard"))
     trained = shards.applyInArrow(train_shard, _SHARD_RESULT)
     if n_shards > 1:
+        # A task holds each word once, so it has nothing to add up before the shuffle.
         totals = F.sum("n_occurrences"), sum_arrays("total", width)
-        trained = trained.groupBy("word").agg(*totals).toDF(*trained.columns)
+        trained = trained.repartition("word").groupBy("word").agg(*totals).toDF(*trained.columns)
     mean = F.transform("total", lambda total: (total / F.col("n_occurrences")).cast("float"))
     return materialise(trained.select("word", "n_occurrences", mean.alias("embedding")))
 
@@ -131,5 +132,5 @@ def _train_shard(
         descend(vectors, numbers, documents, longer, chance)
 
     counts = np.bincount(numbers, minlength=len(words))
-    totals = as_rows(vectors[:, :width] * counts[:, None])
+    totals = as_rows(vectors[:, :width] * counts[:, None].astype(np.float32))
     return pa.table({"word": words["word"], "n_occurrences": counts, "total": totals})

@@ -71,8 +71,13 @@ def test_copies_of_a_hot_row_are_made_by_several_tasks(spark):
     copies = repeat_rows(rows, "key", "n", chunk=50).withColumn("task", F.spark_partition_id())
     found = copies.collect()
     assert sorted(row[:2] for row in found) == [*(("hot", i) for i in range(1_001)), ("once", 0)]
-    assert len({row.task for row in found if row.copy_no >= 50}) == 4
-    assert "Exchange" not in plan_of(repeat_rows(rows, "key", "n", chunk=1_001))
+    assert len({row.task for row in found if row.key == "hot"}) == 4
+
+
+def test_rows_are_copied_in_place_if_none_is_hot(spark):
+    rows = literal_rows(spark, [("a", 3), ("b", 1)], "key string, n bigint")
+    copies = repeat_rows(rows, "key", "n").withColumn("task", F.spark_partition_id())
+    assert copies.collect() == [("a", 0, 0), ("a", 1, 0), ("a", 2, 0), ("b", 0, 0)]
 
 
 def test_latest_and_top_rows_are_reduced_before_the_shuffle(skewed):
