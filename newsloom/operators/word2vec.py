@@ -10,7 +10,7 @@ the same way on a small part of the corpus, and so on down to a part that is a s
 """
 
 import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions import text
 from newsloom.functions.skip_gram import Word2VecSettings, descend
 from newsloom.functions.vectors import as_matrix, as_rows, sum_arrays
+from newsloom.operators import corpus
 from newsloom.session import materialise, materialise_with
 
 # A shard must be large enough to learn from and small enough for the memory of a task. Their
@@ -36,62 +36,76 @@ MAX_REPEATS = 5
 _SHARD_RESULT = "word string, n_occurrences bigint, total array<float>"
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """Stored texts, each with its words spaced out in `text` and a pseudo-random `draw`.
+
+    It is the `share` of all articles that drew the lowest numbers. `frequent` lists the words that
+    reach the minimum count in all articles, unless every word does.
+    """
+
+    texts: DataFrame
+    n_words: float
+    frequent: DataFrame | None
+    share: float = 1.0
+
+    @classmethod
+    def of(cls, articles: DataFrame, settings: Word2VecSettings) -> "_Corpus":
+        spaced = corpus.with_words(articles).select(
+            F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(settings.seed)), 1).alias("draw"),
+            F.array_join("words", " ").alias("text"),
+            F.array_size("words").alias("n_words"),
+        )
+        texts, n_words = materialise_with(spaced, F.sum("n_words"))
+        texts, frequent = texts.where(F.col("n_words") > 0), None
+        if settings.min_count > 1:
+            counts = texts.select(_each_word()).groupBy("word").count()
+            frequent = materialise(counts.where(F.col("count") >= settings.min_count).drop("count"))
+        return cls(texts, n_words or 0, frequent)
+
+    @property
+    def n_shards(self) -> int:
+        if self.n_words < USUAL_SHARDS * MIN_SHARD_WORDS:
+            return max(1, int(self.n_words / MIN_SHARD_WORDS))
+        return USUAL_SHARDS * math.ceil(self.n_words / (USUAL_SHARDS * MAX_SHARD_WORDS))
+
+    def warm_up_part(self) -> "_Corpus":
+        part = max(1 / GROWTH, MIN_SHARD_WORDS / self.n_words)
+        texts = materialise(self.texts.where(F.col("draw") < int(self.share * part * 2**63)))
+        return _Corpus(texts, self.n_words * part, self.frequent, self.share * part)
+
+
 def train_word_vectors(articles: DataFrame, settings: Word2VecSettings) -> DataFrame:
     """`(word, n_occurrences, embedding)` for every word that reaches the minimum count.
 
-    `articles` needs a distinct `doc_id` and `article`. Contexts never cross articles. Equal texts
-    go to different shards, and a hot word is one row per shard.
-    """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(settings.seed)), 1)
-    split = articles.select(draw.alias("draw"), text.words(text.article_text()).alias("words"))
-    spaced = split.select(
-        "draw", F.array_join("words", " ").alias("text"), F.array_size("words").alias("n_words")
-    )
-    texts, n_words = materialise_with(spaced, F.sum("n_words"))
-    texts = texts.where(F.col("n_words") > 0)
-
-    frequent = None
-    if settings.min_count > 1:
-        counts = texts.select(_each_word()).groupBy("word").count()
-        frequent = materialise(counts.where(F.col("count") >= settings.min_count).select("word"))
-    model = _train(texts, n_words or 0, 1.0, frequent, settings)
-    return model.select("word", "n_occurrences", F.col("embedding").cast("array<double>"))
-
-
-def _train(
-    texts: DataFrame,
-    n_words: float,
-    share: float,
-    frequent: DataFrame | None,
-    settings: Word2VecSettings,
-) -> DataFrame:
-    """The stored model for `texts`, which are the `share` of the corpus with the lowest draws.
-
-    In a model that another starts from, each embedding is followed by the word's context vector.
+    `articles` needs a distinct `doc_id` and `article`. Every article is trained on whole, and
+    contexts never cross articles. Equal texts go to different shards, and a hot word is one row
+    per shard.
     """
-    n_shards = _count_shards(n_words)
-    shard = F.pmod("draw", F.lit(n_shards)).cast("int").alias("shard")
-    dealt = texts.select(shard, "text").repartitionById(n_shards, "shard")
-    needed = dealt.select("shard", _each_word()).distinct()
-    if frequent is not None:
-        needed = needed.join(frequent, "word")
+    model = _train(_Corpus.of(articles, settings), settings.size, settings)
+    return model.withColumn("embedding", F.col("embedding").cast("array<double>"))
+
 
+def _train(part: _Corpus, width: int, settings: Word2VecSettings) -> DataFrame:
+    """The stored model. At twice the size in `width`, it also keeps the words' context vectors."""
+    n_shards = part.n_shards
+    shard = F.pmod("draw", F.lit(n_shards)).cast("int").alias("shard")
+    texts = part.texts.select(shard, "text").repartitionById(n_shards, "shard")
+    words = texts.select("shard", _each_word()).distinct()
+    if part.frequent is not None:
+        words = words.join(part.frequent.hint("merge"), "word")
     if n_shards == 1:
-        needed = needed.withColumn("embedding", F.lit(None).cast("array<float>"))
+        words = words.withColumn("embedding", F.lit(None).cast("array<float>"))
     else:
-        part = max(1 / GROWTH, MIN_SHARD_WORDS / n_words)
-        fewer = materialise(texts.where(F.col("draw") < int(share * part * 2**63)))
-        start = _train(fewer, n_words * part, share * part, frequent, settings)
-        needed = needed.join(start.select("word", "embedding"), "word", "left")
-
-    width = settings.size if share == 1 else 2 * settings.size
+        start = _train(part.warm_up_part(), 2 * settings.size, settings)
+        words = words.join(start.select("word", "embedding").hint("merge"), "word", "left")
 
     def train_shard(own_texts: pa.Table, own_words: pa.Table) -> pa.Table:
         return _train_shard(own_texts, own_words, width, settings)
 
     # Fresh column identities, as both sides stem from the same frame.
-    needed = needed.toDF(*needed.columns).repartitionById(n_shards, "shard")
-    shards = dealt.groupBy("shard").cogroup(needed.groupBy("shard"))
+    words = words.toDF(*words.columns).repartitionById(n_shards, "shard")
+    shards = texts.groupBy("shard").cogroup(words.groupBy("shard"))
     trained = shards.applyInArrow(train_shard, _SHARD_RESULT)
     if n_shards > 1:
         # A task holds each word once, so it has nothing to add up before the shuffle.
@@ -101,12 +115,6 @@ def _train(
     return materialise(trained.select("word", "n_occurrences", mean.alias("embedding")))
 
 
-def _count_shards(n_words: float) -> int:
-    if n_words < USUAL_SHARDS * MIN_SHARD_WORDS:
-        return max(1, int(n_words / MIN_SHARD_WORDS))
-    return USUAL_SHARDS * math.ceil(n_words / (USUAL_SHARDS * MAX_SHARD_WORDS))
-
-
 def _each_word() -> Column:
     return F.explode(F.split("text", " ")).alias("word")
 

@@ -16,6 +16,9 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Batch names share a folder in groups of this many, so that months of short batches do not make a
+# table's own folder slow to list for every write.
+BATCHES_PER_FOLDER = 1_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,8 @@ class Consumer:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, number, f"{stream_id}-{number:010d}"))
+            group, within = divmod(number, BATCHES_PER_FOLDER)
+            handle(Batch(rows, number, f"{stream_id}-{group:07d}/{within:03d}"))
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
         if self.until_drained:

@@ -13,15 +13,17 @@ from tests.support.frames import session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an odd time zone and locale, on neither of which any result may depend."""
+    """A session in an odd time zone and locale, on neither of which any result may depend.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.debug.maxToStringFields": "100",
             "spark.sql.maxMetadataStringLength": "1000",
         },
