@@ -2,7 +2,8 @@
 
 Spark's `xpath` functions need well-formed XML, so this is the one per-row step that runs in
 Python. Tag and attribute names ignore case, entities are decoded, and comments, scripts and styles
-hold nothing. An unclosed `p` or `li` ends at the next of its kind or with its parent.
+hold nothing. An unclosed `p` or `li` ends at the next of its kind or with its parent. An end tag
+that closes nothing is ignored, and so does not divide a run of text.
 """
 
 import re
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from html import unescape
 from html.entities import html5
+from itertools import batched
 from operator import or_
 
 import pyarrow as pa
@@ -29,7 +31,7 @@ _MARKUP = re.compile(
            | (?P<slash>/?) (?P<tag>[a-z][^\s/>]*+)
              (?P<attributes>(?: [^>=/]++ | /(?!>) | =\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+) )*+)
              (?P<ending>/?>|\Z)
-           | [!?/][^>]*+>? )""",
+           | (?: (?P<doctype>!doctype) | [!?/] ) [^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -77,7 +79,8 @@ def select_fields(html: Column, selectors: Mapping[str, Selector]) -> Column:
 
     @F.arrow_udf(result)
     def extract(pages: pa.Array) -> pa.Array:
-        found = [_select(page or "", selectors) for page in pages.to_pylist()]
+        nothing = _select("", selectors)
+        found = [_select(page, selectors) if page else nothing for page in pages.to_pylist()]
         return pa.array(found, arrow_result)
 
     # The mark keeps Catalyst from parsing each page a second time for a filter on the result.
@@ -110,25 +113,28 @@ def _select(page: str, selectors: Mapping[str, Selector]) -> dict:
             while len(stack) > depth:
                 depths[stack.pop()[0]].pop()
 
-    pieces = iter(_MARKUP.split(page)[1:])
-    for _, slash, tag, attributes, ending, text in zip(*[pieces] * (_MARKUP.groups + 1)):
+    pieces, in_run = batched(_MARKUP.split(page)[1:], _MARKUP.groups + 1), False
+    for _, slash, tag, attributes, ending, doctype, text in pieces:
+        in_run = in_run and (doctype or (slash and not depths[tag.lower()][-1]))
         if slash:
             close(tag.lower())
         elif ending:
             tag = tag.lower()
-            in_same_list = tag == "li" and depths[tag][-1] > max(depths["ul"][-1], depths["ol"][-1])
-            if tag == "p" or in_same_list:
-                close(tag)
-            depths[tag].append(len(stack))
+            if depth := depths[tag][-1]:
+                if tag == "p" or (tag == "li" and depth > max(depths["ul"][-1], depths["ol"][-1])):
+                    close(tag)
             stack.append((tag, attributes, (), stack[-1][3]))
             for selector, values in wanted.get(tag, ()):
                 if _matches(selector, stack):
                     stack[-1] = _take(selector, stack[-1], values)
             if ending == "/>" or tag in VOID_TAGS:
-                close(tag)
+                stack.pop()
+            else:
+                depths[tag].append(len(stack) - 1)
         if text:
             for values in stack[-1][2] + stack[-1][3]:
-                values.append(unescape(text))
+                values.append((values.pop() if in_run else "") + unescape(text))
+            in_run = True
 
     for name, selector in selectors.items():
         values = list(map("".join, found[name])) if selector.take == "text" else found[name]
@@ -137,8 +143,10 @@ def _select(page: str, selectors: Mapping[str, Selector]) -> dict:
 
 
 def _matches(selector: Selector, stack: list[tuple]) -> bool:
-    for (tag, name, value), element in zip(selector.steps, reversed(stack)):
-        if tag != element[0] or (name and _attribute(element[1], name) != value):
+    for up, (tag, name, value) in enumerate(selector.steps, 1):
+        own_tag, attributes, _, _ = stack[-up]
+        could_hold = value in attributes or "&" in attributes
+        if tag != own_tag or not could_hold or (name and _attribute(attributes, name) != value):
             return False
     return True
 
@@ -159,7 +167,8 @@ def _take(selector: Selector, element: tuple, values: list) -> tuple:
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _ENTITY.sub(_decode_in_attribute, double_quoted or single_quoted or bare)
+            value = double_quoted or single_quoted or bare
+            return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
     return None
 
 

@@ -1,6 +1,6 @@
 """The crawl as joins over the fetch log: start pages list month pages, which list articles."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -95,7 +95,7 @@ class Crawl:
     def dropped_articles(self) -> DataFrame:
         """The listed pages that give no item, with the required fields that they lack."""
         missing = names_where({name: F.col(name).isNull() for name in pages.REQUIRED_FIELDS})
-        listed = self._listed_pages()
+        listed = self._listed_pages(pages.REQUIRED_FIELDS)
         report = listed.select("link", "category", missing.alias("missing"), "n_listings")
         return report.where(F.array_size("missing") > 0)
 
@@ -178,7 +178,9 @@ class Crawl:
     def _listing_counts(self) -> DataFrame:
         return self._listings().groupBy("url").agg(F.count("*").alias("n_listings"))
 
-    def _listed_pages(self) -> DataFrame:
+    def _listed_pages(self, only: Sequence[str] = ()) -> DataFrame:
+        """The item fields, or `only` some of them, of every listed page, with its `n_listings`."""
+        fields = self.settings.item_fields
         # Both sides come out of an aggregation by url, so this join adds no shuffle.
         listed = pages.latest_pages(self.fetches).join(self._listing_counts().hint("merge"), "url")
-        return pages.extract_items(listed, self.settings.item_fields)
+        return pages.extract_items(listed, {name: fields[name] for name in only or fields})

@@ -112,7 +112,7 @@ def crawl_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = (
         items.select("link", F.lit("n_items").alias("place"))
         .union(store.read(spark).select("link", F.lit("n_stored")))
-        .union(messages.decode(topic.read(spark)).select("link", F.lit("n_sent")))
+        .union(topic.read(spark).select(F.get_json_object("msg_value", "$.link"), F.lit("n_sent")))
     )
     places = ("n_items", "n_stored", "n_sent")
     counts = [F.count_if(F.col("place") == place).alias(place) for place in places]

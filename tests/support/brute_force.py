@@ -48,8 +48,8 @@ class Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        outside = (e.parent for e in self.current.lineage() if e.tag == tag)
-        self.current, self.in_run = next(outside, self.current), False
+        if outside := next((e.parent for e in self.current.lineage() if e.tag == tag), None):
+            self.current, self.in_run = outside, False
 
     def handle_comment(self, data):
         self.in_run = False
