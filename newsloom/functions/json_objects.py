@@ -12,8 +12,13 @@ from newsloom.schemas import ITEM_FIELDS, wire_name
 WIRE_ITEM = (
     "link string, category string, title string, author string, date string, article variant"
 )
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_input"
+_MARKER = "_end_of_input"
+_FAILED = "_failed"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAILED,
+}
 
 
 def item_json(*extra_fields: Column) -> Column:
@@ -25,14 +30,24 @@ def item_json(*extra_fields: Column) -> Column:
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of `fields` if the text is exactly one standard JSON object, else null.
 
-    `from_json` alone ignores whatever follows the first value. So the text is parsed as the first
-    entry of a list whose second entry must be a marker, derived from the text so that the text
-    cannot hold it.
+    `from_json` alone ignores whatever follows the first value. So the text is parsed as the middle
+    entry of a list between two markers, derived from the text so that the text cannot hold them.
+
+    It also carries on after an error inside a field, whether of type or of syntax. The few texts
+    where that happened are parsed again without any fields, which only a syntax error can stop.
     """
     marker = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(listed, f"array<struct<{fields}, {_END} string>>", _STANDARD_JSON)
-    return bind(parsed, lambda both: F.when(F.get(both, 1)[_END] == marker, F.get(both, 0)))
+    mark = F.concat(F.lit(f'{{"{_MARKER}":"'), marker, F.lit('"}'))
+    listed = F.concat(F.lit('{"entries":['), F.concat_ws(",", mark, text, mark), F.lit("]}"))
+    schema = f"entries array<struct<{fields}, {_MARKER} string>>, {_FAILED} string"
+    is_well_formed = F.from_json(listed, f"{_FAILED} string", _STANDARD_JSON)[_FAILED].isNull()
+
+    def checked(parsed: Column) -> Column:
+        before, found, after = (F.get(parsed["entries"], i) for i in range(3))
+        stands_alone = (before[_MARKER] == marker) & (after[_MARKER] == marker)
+        return F.when(stands_alone & (parsed[_FAILED].isNull() | is_well_formed), found)
+
+    return bind(F.from_json(listed, schema, _STANDARD_JSON), checked)
 
 
 def parse_items(rows: DataFrame, column: str, extra_fields: Mapping[str, str]) -> DataFrame:
