@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import bind
-from newsloom.llm.documents import keyed, or_empty
+from newsloom.llm.documents import keyed, or_empty, unkeyed
 from newsloom.operators.joins import Lookup
 
 
@@ -45,12 +45,12 @@ class BoilerplateRule:
 
         The other lines keep their order and spelling, and null stays null. Needs `doc_id`.
         """
-        return _unwrapped(self._stripped(docs), docs, ["text", "n_dropped_lines"])
+        return unkeyed(self._stripped(docs), "text", "n_dropped_lines")
 
     def keep_content(self, docs: DataFrame) -> DataFrame:
         """As `strip`, but without adding a column, and without pages that were all boilerplate."""
         has_content = (F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S")
-        return _unwrapped(self._stripped(docs).where(has_content), docs, ["text"])
+        return unkeyed(self._stripped(docs).where(has_content), "text")
 
     def _stripped(self, docs: DataFrame) -> DataFrame:
         """Only digests and line numbers are shuffled to find the lines, and the texts once."""
@@ -96,9 +96,3 @@ def _line_digest() -> Column:
     parts = F.isnull("host.host"), F.col("host.host"), _trimmed(F.col("line"))
     halves = [F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")]
     return F.struct(*halves).alias("line")
-
-
-def _unwrapped(stripped: DataFrame, docs: DataFrame, results: list[str]) -> DataFrame:
-    """The columns of `docs` out of `row`, with the results added or put in their places."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
-    return stripped.select(*{**columns, **{name: F.col(name) for name in results}}.values())

@@ -50,6 +50,13 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
+def unkeyed(rows: DataFrame, *results: str) -> DataFrame:
+    """The columns inside `row`, with the named results added or put in their namesakes' place."""
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    return rows.select(*(columns | {name: F.col(name) for name in results}).values())
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random, yet is the same in a retried task."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52

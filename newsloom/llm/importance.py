@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.batches import GOLDEN, WHITE_SPACE, Words, map_texts, mix, owners, text_slices
-from newsloom.llm.documents import or_empty, uniform
-from newsloom.llm.ordering import with_rank
+from newsloom.llm.documents import keyed, or_empty, uniform, unkeyed
+from newsloom.operators.ranking import number_rows
 from newsloom.session import materialise_with
 
 # Runs of punctuation are tokens of their own, since they tell much about a text's quality.
@@ -40,14 +40,17 @@ class ImportanceModel:
         pseudo_counts = target_counts / raw_shares + n_buckets
         return cls(np.log(pseudo_counts / (target_counts.sum() + n_buckets)))
 
-    def weigh(self, docs: DataFrame) -> DataFrame:
-        """Add or replace `n_grams`, `log_weight` and `like_target`: whether the weight exceeds 1.
+    def weigh(self, docs: DataFrame, min_score: float = -0.1) -> DataFrame:
+        """Add or replace `log_weight`, its mean per n-gram as `score`, and `like_target`.
 
-        Texts are read whole. A null or empty one has no n-grams and a log weight of 0.
+        A text is like the target from `min_score` on. Where most raw text is good, good texts score
+        close to 0 on either side, so the default lies a little below. Texts are read whole. A null
+        or blank one has a log weight and score of 0, and is not like the target.
         """
         sums = map_texts("text", self._weights, "struct<n_grams: long, log_weight: double>")
-        added = {name: sums[name] for name in ("n_grams", "log_weight")}
-        return docs.withColumns({**added, "like_target": sums["log_weight"] > 0})
+        score = sums["log_weight"] / F.greatest(sums["n_grams"], F.lit(1))
+        alike = (sums["n_grams"] > 0) & (score >= min_score)
+        return docs.withColumns(dict(log_weight=sums["log_weight"], score=score, like_target=alike))
 
     def _weights(self, texts: pa.Array) -> pa.Array:
         buckets, rows = hashed_ngrams(texts, len(self.log_ratios))
@@ -59,16 +62,16 @@ class ImportanceModel:
 def resample(weighed: DataFrame, share: float, seed: int = 0) -> DataFrame:
     """Add or replace `rank` and `selected`, for a weighted sample without replacement.
 
-    Rows are ranked by `log_weight` plus Gumbel noise, and the first `share` of them, rounded up,
-    are selected. The noise depends on `doc_id` and the seed alone. Repeated rows tie, and take
+    Rows are ranked from 0 by `log_weight` plus Gumbel noise, and the first `share`, rounded up,
+    is selected. The noise depends on `doc_id` and the seed alone. Repeated rows tie, and take
     consecutive ranks; a null weight ranks last. Rows are sorted, so leave their texts behind.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
-    stored, n_rows = materialise_with(weighed, F.count("*"))
     gumbel = -F.log(-F.log(uniform(F.lit(seed), "doc_id")))
-    ranked = with_rank(stored, F.desc(F.col("log_weight") + gumbel), "doc_id")
-    return ranked.withColumn("selected", F.col("rank") <= math.ceil(Fraction(str(share)) * n_rows))
+    stored, n_rows = materialise_with(keyed(weighed, F.col("log_weight") + gumbel), F.count("*"))
+    ranked = unkeyed(number_rows(stored, [F.desc("key"), "row.doc_id"], "rank"), "rank")
+    return ranked.withColumn("selected", F.col("rank") < math.ceil(Fraction(str(share)) * n_rows))
 
 
 def rated_good(docs: DataFrame, labels: DataFrame, max_documents: int = 200_000) -> DataFrame:

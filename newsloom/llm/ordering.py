@@ -1,16 +1,11 @@
-"""Total orders over a table that no single task ever sees whole."""
+"""Ranges of ids that are fixed before a shuffle, so its costly input is computed only once."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant
-from newsloom.session import materialise, shuffle_partitions
-
-# `monotonically_increasing_id` holds the row's number in so many bits, and its partition's above.
-_ROW_BITS = 33
 
 
 def id_bounds(rows: DataFrame, n_ranges: int) -> list[int]:
@@ -31,15 +26,3 @@ def range_of(value: Column, bounds: Sequence[int]) -> Column:
         F.lit(0),
         lambda n, step: F.when(F.get(table, n + step - 1) < value, n + step).otherwise(n),
     )
-
-
-def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add `rank`, which numbers the rows from 1 in the given order. The rows are read twice."""
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    ordered = ranges.sortWithinPartitions(*order)
-    numbered = materialise(ordered.withColumn("rank", F.monotonically_increasing_id()))
-    part = F.shiftright("rank", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(part).count().collect())
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    first = F.get(constant(list(firsts), "array<long>"), part)
-    return numbered.withColumn("rank", first + F.col("rank") % 2**_ROW_BITS)

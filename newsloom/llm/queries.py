@@ -47,7 +47,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeness to those rated good, and whether it is in a resampled half."""
     docs = read_documents(spark, data_dir)
     model = ImportanceModel.fit(rated_good(docs, read_labels(spark, data_dir)), docs)
-    return resample(model.weigh(docs).select("doc_id", "n_grams", "log_weight", "like_target"), 0.5)
+    return resample(model.weigh(docs).select("doc_id", "log_weight", "score", "like_target"), 0.5)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
