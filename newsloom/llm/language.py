@@ -18,6 +18,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 # So many windows keep the network's work within the processor's cache.
 WINDOWS_PER_STEP = 32
+# With so many further places in its queue, no language goes without a sample by bad luck.
+_SPARE_TURNS = 30
 _IS_PART_OF_LETTER = np.array([s < PADDING and (s > 127 or chr(s).isalpha()) for s in range(257)])
 
 
@@ -62,8 +64,8 @@ class LanguageModel:
         The model depends on the texts, labels and seed alone, not on ids or the order of rows.
         """
         known = labelled.where(F.isnotnull("lang") & has_letter("text")).select("lang", "text")
-        counts = collect_bounded(known.groupBy("lang").count(), MAX_LANGUAGES, "languages")
-        sizes = dict(sorted(counts))
+        n_texts = known.groupBy("lang").agg(F.approx_count_distinct("text"))
+        sizes = dict(sorted(collect_bounded(n_texts, MAX_LANGUAGES, "languages")))
         shape = settings.widths, settings.filters_per_width, settings.n_dimensions, len(sizes)
         network = ByteNetwork.untrained(*shape, settings.seed)
         if sizes:
@@ -130,11 +132,11 @@ def has_letter(text: Column | str) -> Column:
 def _sample(known: DataFrame, sizes: dict[str, int], settings: LanguageSettings) -> pa.Table:
     """Distinct `(label, window)`, from places spread evenly over the texts that a hash picks."""
     label = F.array_position(constant(list(sizes), "array<string>"), F.col("lang")).cast("int") - 1
-    # About the text's place in a shuffled queue of its language's documents.
+    # About the text's place in a shuffled queue of its language's distinct texts.
     queue_length = constant(list(sizes.values()), "array<long>")[label]
     turn = uniform(F.lit(settings.seed), "text") * queue_length
     queued = known.select(label.alias("label"), turn.alias("turn"), F.col("text").cast("binary"))
-    early = queued.where(F.col("turn") <= settings.max_windows)
+    early = queued.where(F.col("turn") <= settings.max_windows / len(sizes) + _SPARE_TURNS)
 
     n_windows = F.ceil(F.length("text") / settings.stride)
     step = F.ceil(n_windows / settings.windows_per_document).cast("int") * settings.stride
