@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from newsloom.llm.batches import Words, as_lists, map_texts
 from newsloom.llm.documents import or_empty
 from newsloom.llm.ngram_counts import RARE, FrequentGrams, token_counts, with_ends
-from newsloom.operators.joins import Lookup
 from newsloom.session import materialise
 
 _PARTIAL_SCORE = (
