@@ -8,10 +8,18 @@ from newsloom.sources import files
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 # Spark does not cut a scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Python tasks get texts 8 MB at a time, unless the session has chosen a size itself."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * 2**20)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table of a folder. One too small to give every core a split is dealt out."""
+    use_small_batches(spark)
     path, cores = f"{data_dir}/documents.parquet", spark.sparkContext.defaultParallelism
     scan = spark.read.schema(DOCUMENT).parquet(path)
     is_small = files.total_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES

@@ -1,9 +1,9 @@
 """Texts as packed token ids, by a tokenizer file of the `tokenizers` library."""
 
 import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from newsloom.llm.batches import as_binaries, as_bytes, byte_classes, map_texts, owners
+from newsloom.llm.batches import as_binaries, as_bytes, byte_classes, map_texts, offsets_of, owners
 
 MAX_REMEMBERED_PARTS = 500_000
 MAX_REMEMBERED_BYTES = 64
-PARTS_PER_CALL = 1_024
+PARTS_PER_CALL = 256
 
 _LETTER, _SIGN, _SPACE, _CONTROL, _MAYBE_SPACE, _NO_SPACE = range(6)
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
@@ -54,12 +55,13 @@ class IdEncoder:
 
     def __post_init__(self):
         settings = json.loads(self.definition)
-        n_ids = Tokenizer.from_str(self.definition).get_vocab_size()
-        self.id_bytes = 2 if max(n_ids - 1, self.end_id or 0) < 2**16 else 4
+        vocabulary = Tokenizer.from_str(self.definition).get_vocab()
+        self.id_bytes = 2 if max(*vocabulary.values(), self.end_id or 0) < 2**16 else 4
         self.added_tokens = [token["content"] for token in settings["added_tokens"]]
-        usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        splits_as_usual = usual.items() <= (settings["pre_tokenizer"] or {}).items()
-        self.may_cut = splits_as_usual and not settings["normalizer"]
+        self.may_cut = _splits_like_gpt2(settings, vocabulary)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        for token, number in vocabulary.items():
+            self._token_bytes[number] = len(token.encode() if token in self.added_tokens else token)
 
     def packed_ids(self, text: Column | str) -> Column:
         """The ids as little-endian numbers of `id_bytes` bytes. Null is the empty text.
@@ -73,7 +75,7 @@ class IdEncoder:
         data, offsets = as_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         parts = as_binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_parts(parts.dictionary), pa.large_binary())
+        encoded = pa.array(self._recall_or_encode(parts.dictionary), pa.large_binary())
         packed, ends = as_bytes(encoded.take(parts.indices))
         sequences = as_binaries(packed, ends[cuts.searchsorted(offsets)]).cast(pa.binary())
         ending = b"" if self.end_id is None else self.end_id.to_bytes(self.id_bytes, "little")
@@ -84,8 +86,7 @@ class IdEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self.may_cut:
             kinds = byte_classes(data, _BYTE_CLASSES)
-            this, following = kinds[:-1], kinds[1:]
-            is_cut[:-2] = (this == _SPACE) & ((following <= _SIGN) | (following == _NO_SPACE))
+            this, following, is_cut = kinds[:-1], kinds[1:], _before_words(kinds)
             is_cut[1:-1] |= (this == _LETTER) & (following != _LETTER) & (following <= _CONTROL)
             for token in self.added_tokens:
                 has_token = pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
@@ -94,24 +95,63 @@ class IdEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_parts(self, distinct: pa.Array) -> list[bytes]:
-        parts = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._remembered.get, parts))
+    def _recall_or_encode(self, distinct: pa.Array) -> list[bytes]:
         if len(self._remembered) > MAX_REMEMBERED_PARTS:
             self._remembered.clear()
-        id_type = np.dtype(f"<u{self.id_bytes}")
-        for rows in batched((i for i, ids in enumerate(packed) if ids is None), PARTS_PER_CALL):
-            new = [parts[row].decode() for row in rows]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for row, encoding in zip(rows, encodings):
-                packed[row] = np.array(encoding.ids, id_type).tobytes()
-                if len(parts[row]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[parts[row]] = packed[row]
+        parts = distinct.to_numpy(zero_copy_only=False)
+        packed = list(map(self._remembered.get, parts))
+        new = [row for row, ids in enumerate(packed) if ids is None]
+        for row, ids in zip(new, self._encode(parts[new]), strict=True):
+            packed[row] = ids
+            if len(parts[row]) <= MAX_REMEMBERED_BYTES:
+                self._remembered[parts[row]] = ids
         return packed
 
+    def _encode(self, parts: np.ndarray) -> Iterable[bytes]:
+        """The library gets one text at a time, so that it starts no threads beside Spark's.
+
+        A part that opens with a space and a word may be joined to any other, as one may cut there.
+        The bytes that the tokens stand for then tell where each part's ids end.
+        """
+        if not self.may_cut:
+            return (self._ids(part).tobytes() for part in parts)
+        data, offsets = as_bytes(pa.array(parts, pa.large_binary()))
+        is_joined = _before_words(byte_classes(data, _BYTE_CLASSES))[offsets]
+        is_joined[:-1] &= np.diff(offsets) > 1
+        is_joined[::PARTS_PER_CALL] = False
+        texts = as_binaries(data, offsets[~is_joined]).to_pylist()
+        ids = np.concatenate([self._ids(text) for text in texts or [b""]])
+        ends = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        return as_binaries(ids, ends).to_numpy(zero_copy_only=False)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, f"<u{self.id_bytes}")
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _splits_like_gpt2(settings: dict, vocabulary: Mapping[str, int]) -> bool:
+    """And loses no byte of a text on the way."""
+    usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    extras = "continuing_subword_prefix", "end_of_word_suffix", "dropout"
+    return (
+        usual.items() <= (settings["pre_tokenizer"] or {}).items()
+        and not settings["normalizer"]
+        and not any(map(settings["model"].get, extras))
+        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+    )
+
+
+def _before_words(kinds: np.ndarray) -> np.ndarray:
+    """For every position, and the end: whether a space and then no white space follows."""
+    following = kinds[1:]
+    found = np.zeros(len(kinds) + 1, bool)
+    found[:-2] = (kinds[:-1] == _SPACE) & ((following <= _SIGN) | (following == _NO_SPACE))
+    return found
