@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.boilerplate import BoilerplateRule
 from newsloom.llm.decontamination import drop_contaminated
-from newsloom.llm.documents import read_benchmark, read_documents
+from newsloom.llm.documents import read_benchmark, read_documents, use_small_batches
 from newsloom.llm.language import LanguageModel
 from newsloom.llm.near_duplicates import NearDuplicates
 from newsloom.llm.pieces import load_codec
@@ -19,6 +19,7 @@ from newsloom.session import work_folder
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    use_small_batches(spark)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
@@ -30,6 +31,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by an overlap of 80% in five-word shingles."""
+    use_small_batches(spark)
     return NearDuplicates(docs).survivors()
 
 
@@ -40,6 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every text into SentencePiece ids, and check that they decode to it."""
+    use_small_batches(spark)
     encoded = load_codec(tokenizer_file(PIECE_MODEL)).tokenise(docs)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", "round_trip")
 
