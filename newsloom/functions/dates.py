@@ -1,5 +1,7 @@
 """Calendar values that depend on neither the session's time zone nor its parser policy."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,8 @@ def publication_month(date_text: Column) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def instant(epoch_micros: int) -> datetime:
+    """A time that was collected as a number, and so was never in this machine's own zone."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=epoch_micros)

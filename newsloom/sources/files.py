@@ -1,5 +1,9 @@
-"""The few file-system calls that sinks need, on any file system that Spark can reach."""
+"""The few file-system calls that sinks need, on any file system that Spark can reach.
 
+Like Spark's own streaming checkpoints, they count on atomic renames. None deletes anything.
+"""
+
+import time
 import uuid
 from collections.abc import Callable
 
@@ -31,33 +35,53 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files in the folders that match a glob pattern."""
+    """The size of the files that match a glob pattern, or lie in folders that do."""
     file_system, location = _resolve(spark, pattern)
     matches = file_system.globStatus(location) or []
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Make a new folder appear whole or not at all.
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}; is another job writing there?")
+
+
+def move_data_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the files that Spark's readers see to the same places below `target`, with a prefix."""
+    file_system, location = _resolve(spark, source)
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if entry.isDirectory():
+            move_data_files(spark, f"{source}/{name}", f"{target}/{name}", prefix)
+        elif not name.startswith(("_", ".")):
+            move(spark, f"{source}/{name}", f"{target}/{prefix}{name}")
 
-    `write` fills a sibling whose leading underscore hides it from Spark's readers, and one rename
-    reveals it. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
-    """
-    hidden = f"{folder.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Make a new folder appear whole or not at all: `write` fills a hidden one beside it."""
+    hidden = _beside(folder, f"writing-{uuid.uuid4().hex}")
     write(hidden)
-    file_system, source = _resolve(spark, hidden)
-    _, target = _resolve(spark, folder)
-    if file_system.exists(target) or not file_system.rename(source, target):
-        raise OSError(f"could not publish {folder}; is another job writing there?")
+    move(spark, hidden, folder)
+
+
+def replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Put what `write` makes at a path. What lay there moves into `.NAME.replaced` beside it."""
+    finish_replacement(spark, path)
+    publish(spark, _beside(path, "next"), write)
+    finish_replacement(spark, path)
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """The newest `version-N` folder under a path, or the path itself if it was never replaced."""
-    newest = last_match(spark, f"{path}/version-*")
-    return f"{path}/{newest}" if newest else path
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Swap in a replacement that is written whole, also if its job stopped before doing so."""
+    if exists(spark, _beside(path, "next")):
+        if exists(spark, path):
+            move(spark, path, f"{_beside(path, 'replaced')}/{time.time_ns()}")
+        move(spark, _beside(path, "next"), path)
 
 
-def publish_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Replace what a path holds by publishing its next `version-N` folder."""
-    newest = last_match(spark, f"{path}/version-*") or "version-0"
-    publish(spark, f"{path}/version-{int(newest.removeprefix('version-')) + 1:010d}", write)
+def _beside(path: str, suffix: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.{suffix}"

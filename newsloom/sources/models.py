@@ -1,17 +1,16 @@
 """Saved topic models: a table with one row per model, or a pipeline in MLlib's own format."""
 
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import schemas
+from newsloom.functions.dates import instant
 from newsloom.operators.hashing import Hashing
-from newsloom.operators.joins import collect_bounded
 from newsloom.operators.ml_stages import from_fitted_stages
 from newsloom.operators.topic_model import TopicModel
 from newsloom.session import literal_rows
@@ -21,19 +20,22 @@ from newsloom.sources.tables import Table
 # A model, or `None` before the first, with the first and last microsecond that it was in force.
 Span = tuple[TopicModel | None, int, int]
 
-MAX_MODELS_PER_BATCH = 1_000
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MODELS_PER_PAGE = 100
 
 
 @dataclass(frozen=True)
 class ModelStore:
     """The table of models at a path, of which the newest is in force.
 
-    `stop_words` serves for models that were saved without their own.
+    `stop_words` serves for models that were saved without their own. A model that is saved replaces
+    all earlier ones, unless `keep_earlier` keeps them for late messages. It is in force from the
+    time of saving, or from `in_force_from`, but never from before an earlier model.
     """
 
     path: str
     stop_words: Sequence[str] = ()
+    keep_earlier: bool = False
+    in_force_from: datetime | None = None
 
     @property
     def table(self) -> Table:
@@ -55,27 +57,34 @@ class ModelStore:
         """The rows of the `n` newest models."""
         return self.table.read(spark).orderBy(F.desc("saved_at"), F.desc("model_id")).limit(n)
 
-    def in_force(self, spark: SparkSession, first: int, last: int) -> list[Span]:
-        """Divide the time from `first` to `last`, in epoch microseconds, by the model in force."""
-        saved = self.table.read(spark).withColumn("at", F.unix_micros("saved_at"))
-        newest_first = saved.orderBy(F.desc("at"), F.desc("model_id"))
-        opening = newest_first.where(F.col("at") <= first).limit(1)
-        needed = opening.union(saved.where(F.col("at").between(first + 1, last)))
-        rows = collect_bounded(needed, MAX_MODELS_PER_BATCH, "models within the span of one batch")
-
-        changes = {first: None}
-        for row in sorted(rows, key=lambda row: (row.at, row.model_id)):
-            changes[max(row.at, first)] = self._model_of(row)
-        ends = [*changes, last + 1][1:]
-        return [(model, start, end - 1) for (start, model), end in zip(changes.items(), ends)]
+    def has_model_since(self, spark: SparkSession, since: datetime) -> bool:
+        """Whether some model came into force at that time or later."""
+        saved = self.table.create(spark).read(spark)
+        return not saved.where(F.col("saved_at") >= F.lit(since)).isEmpty()
 
-    def save(self, spark: SparkSession, model: TopicModel, keep_earlier: bool = False) -> None:
-        """Put a model in force. If this fails, the model that was in force still is.
+    def in_force(self, spark: SparkSession, first: int, last: int) -> Iterator[Span]:
+        """Divide the time from `first` to `last`, in epoch microseconds, by the model in force.
 
-        The model replaces all earlier ones, unless they are kept for scoring late messages.
+        Models are loaded a page at a time, so there may be any number of them.
         """
+        saved = self.table.read(spark).withColumn("at", F.unix_micros("saved_at"))
+        newest_first = saved.orderBy(F.desc("at"), F.desc("model_id"))
+        while last >= first:
+            page = newest_first.where(F.col("at").between(first + 1, last)).limit(MODELS_PER_PAGE)
+            opening = newest_first.where(F.col("at") <= first).limit(1)
+            rows = sorted(page.union(opening).collect(), key=lambda row: (-row.at, -row.model_id))
+            if not rows:
+                yield None, first, last
+                return
+            for row in rows[:MODELS_PER_PAGE]:
+                if row.at <= last:
+                    yield self._model_of(row), max(row.at, first), last
+                    last = row.at - 1
+
+    def save(self, spark: SparkSession, model: TopicModel) -> None:
+        """Put a model in force. If this fails, the model that was in force still is."""
         row = self._next_row(spark, model)
-        if keep_earlier:
+        if self.keep_earlier:
             self.table.append(row)
         else:
             self.table.replace(row)
@@ -88,10 +97,13 @@ class ModelStore:
     def _next_row(self, spark: SparkSession, model: TopicModel) -> DataFrame:
         """A row that sorts after every saved one, even if the clocks of their jobs disagree."""
         last_id = last_saved = None
+        files.finish_replacement(spark, self.path)
         if files.exists(spark, self.path):
             lasts = F.max("model_id"), F.unix_micros(F.max("saved_at"))
             last_id, last_saved = self.table.read(spark).agg(*lasts).first()
-        saved_at = _EPOCH + timedelta(microseconds=max(time.time_ns() // 1_000, last_saved or 0))
+        saved_at = self.in_force_from or datetime.now(UTC)
+        if last_saved is not None:
+            saved_at = max(saved_at, instant(last_saved))
         tokens = model.hashing.stop_words, model.hashing.keep_empty_tokens
         row = (last_id or 0) + 1, saved_at, model.idf, model.centres, *tokens
         return literal_rows(spark, [row], schemas.TOPIC_MODEL)
@@ -109,11 +121,11 @@ class PipelineStore:
 
     def load_pipeline(self, spark: SparkSession) -> PipelineModel:
         """The pipeline itself, whatever its stages."""
-        return PipelineModel.read().session(spark).load(files.current_version(spark, self.path))
+        return PipelineModel.read().session(spark).load(self.path)
 
     def save_pipeline(self, spark: SparkSession, fitted: PipelineModel) -> None:
         """Replace the pipeline. If this fails, the earlier one can still be loaded."""
-        files.publish_version(spark, self.path, fitted.write().session(spark).save)
+        files.replace(spark, self.path, fitted.write().session(spark).save)
 
 
 SavedModel = ModelStore | PipelineStore

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -17,8 +18,8 @@ _MONGO_FIELDS = ("_id", *map(schemas.wire_name, schemas.ITEM_FIELDS))
 class MongoCollection:
     """A collection of news documents, reached through the MongoDB Spark connector (10 or later).
 
-    The connector pushes filters, such as the one on the category, into the database. A read
-    preference belongs in the uri: `mongodb://host/?readPreference=secondaryPreferred`.
+    The connector pushes filters, such as the one on the category, into the database. Scans go to a
+    secondary where there is one, unless the uri has a `readPreference` of its own.
     """
 
     uri: str
@@ -36,17 +37,26 @@ class MongoCollection:
         declared = zip(_MONGO_FIELDS, StructType.fromDDL(schemas.DOCUMENT))
         schema = StructType([StructField(name, column.dataType) for name, column in declared])
         reader = spark.read.format(self.format).schema(schema)
-        return reader.options(**{**self._options(), **overrides}).load().toDF(*_STORE_FIELDS)
+        options = self._options(_preferring_secondaries(self.uri)) | overrides
+        return reader.options(**options).load().toDF(*_STORE_FIELDS)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add documents. They are upserted by id, so a replayed batch adds nothing."""
         documents = rows.select(*_STORE_FIELDS).toDF(*_MONGO_FIELDS)
-        options = {"operationType": "replace", "upsertDocument": "true", **self._options()}
+        options = {"operationType": "replace", "upsertDocument": "true", **self._options(self.uri)}
         documents.write.format(self.format).mode("append").options(**options).save()
 
-    def _options(self) -> dict[str, str]:
+    def _options(self, uri: str) -> dict[str, str]:
         place = {"database": self.database, "collection": self.collection}
-        return {"connection.uri": self.uri, **place, **self.options}
+        return {"connection.uri": uri, **place, **self.options}
+
+
+def _preferring_secondaries(uri: str) -> str:
+    parts = urlsplit(uri)
+    if "readpreference" in parse_qs(parts.query.lower()):
+        return uri
+    query = "&".join(filter(None, [parts.query, "readPreference=secondaryPreferred"]))
+    return parts._replace(path=parts.path or "/", query=query).geturl()
 
 
 Store = Table | MongoCollection

@@ -1,8 +1,9 @@
-"""Tables kept as folders of files."""
+"""Tables kept as ordinary folders of files, which any Spark program can read."""
 
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -11,23 +12,27 @@ from newsloom.schemas import as_struct
 from newsloom.session import drain
 from newsloom.sources import files
 
+APPENDED_FILE = "batch-"
 
-@dataclass(frozen=True)
+
+@dataclass
 class Table:
     """A file or folder in any of Spark's file formats, with its schema and default options.
 
-    Every write appears whole or not at all, and none deletes anything: an append adds a subfolder,
-    and a replacement adds a version that hides the earlier ones. So a failed job leaves the table
-    as it was, and a job may replace the table that it reads.
+    Rows are written to a hidden folder and moved in once all are there. So a failed job leaves the
+    table as it was, and a job may replace the table that it reads. Nothing is ever deleted.
     """
 
     path: str
     schema: str | StructType
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    # Remembered, so that a stream need not list a large folder for every batch.
+    _layout: list[str] | None = field(default=None, init=False, repr=False, compare=False)
 
     def create(self, spark: SparkSession) -> "Table":
         """Make sure that the table exists, so that it can be read before its first write."""
+        files.finish_replacement(spark, self.path)
         files.make_folder(spark, self.path)
         return self
 
@@ -41,20 +46,29 @@ class Table:
 
     def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
         """Only the rows that were appended under this batch name."""
-        return replace(self, path=self._batch_folder(spark, batch)).read(spark)
+        return self.read(spark, pathGlobFilter=f"{_file_prefix(batch)}*")
 
     def holds(self, spark: SparkSession, batch: str) -> bool:
-        """Whether rows were appended under this batch name since the table was last replaced."""
-        return files.exists(spark, self._batch_folder(spark, batch))
+        """Whether rows were appended under this batch name since the table was last replaced.
+
+        If a job stopped while it moved the batch's files in, the rest are moved now.
+        """
+        is_written = files.exists(spark, self._staging_folder(batch))
+        if is_written:
+            self._move_in(spark, batch)
+        return is_written
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. A named batch is added once, however often it is replayed."""
-        spark = rows.sparkSession
-        folder = self._batch_folder(spark, batch or uuid.uuid4().hex)
-        if files.exists(spark, folder):
+        """Add rows, partitioned as the table is. A named batch is added once, even if replayed."""
+        spark, batch = rows.sparkSession, batch or f"unnamed/{uuid.uuid4().hex}"
+        if self.create(spark).holds(spark, batch):
             drain(rows)
-        else:
-            files.publish(spark, folder, self._writer(rows).save)
+            return
+        if self._layout is None:
+            self._layout = self._partition_columns(spark)
+        writer = self._writer(rows).partitionBy(self._layout)
+        files.publish(spark, self._staging_folder(batch), writer.save)
+        self._move_in(spark, batch)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose `key` the table does not hold yet, so that a rerun adds nothing."""
@@ -64,17 +78,32 @@ class Table:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make these rows the table's only ones."""
         writer = self._writer(rows).partitionBy(list(partition_by))
-        files.publish_version(rows.sparkSession, self.path, writer.save)
+        files.replace(rows.sparkSession, self.path, writer.save)
+        self._layout = list(partition_by)
+
+    def _staging_folder(self, batch: str) -> str:
+        """It stays behind, empty, as the record that the batch was appended."""
+        return f"{self.path}/_batches/{batch}"
 
-    def _batch_folder(self, spark: SparkSession, batch: str) -> str:
-        return f"{files.current_version(spark, self.path)}/batch-{batch}"
+    def _move_in(self, spark: SparkSession, batch: str) -> None:
+        files.move_data_files(spark, self._staging_folder(batch), self.path, _file_prefix(batch))
+
+    def _partition_columns(self, spark: SparkSession) -> list[str]:
+        columns, folder = [], self.path
+        while name := files.last_match(spark, f"{folder}/*=*"):
+            columns.append(name.partition("=")[0])
+            folder = f"{folder}/{name}"
+        return columns
 
     def _load(self, spark: SparkSession, reader, overrides: Mapping[str, str]) -> DataFrame:
-        folder = files.current_version(spark, self.path)
-        partitioned = files.last_match(spark, f"{folder}/*=*") is not None
-        options = {"recursiveFileLookup": not partitioned, **self.options, **overrides}
-        return reader.format(self.format).schema(self.schema).options(**options).load(folder)
+        is_flat = not self._partition_columns(spark)
+        options = {"recursiveFileLookup": is_flat, **self.options, **overrides}
+        return reader.format(self.format).schema(self.schema).options(**options).load(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         declared = rows.to(as_struct(self.schema))
         return declared.write.format(self.format).options(**self.options)
+
+
+def _file_prefix(batch: str) -> str:
+    return f"{APPENDED_FILE}{hashlib.sha256(batch.encode()).hexdigest()[:16]}-"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.session import drain
 from newsloom.sources import files
-from newsloom.sources.tables import Table
+from newsloom.sources.tables import APPENDED_FILE, Table
 from newsloom.streaming.consumer import Batch
 
 
@@ -31,7 +31,7 @@ class RunningTable:
     def update(self, batch: Batch, changes: Callable[[DataFrame], DataFrame]) -> None:
         """Add `changes(batch.rows)`, unless this batch was added before a stop."""
         spark = batch.rows.sparkSession
-        if self.table.holds(spark, batch.name):
+        if self.table.create(spark).holds(spark, batch.name):
             drain(batch.rows)
             return
         # Folding comes first: the one batch that may be replayed must stay recognisable by name.
@@ -40,6 +40,5 @@ class RunningTable:
         self.table.append(changes(batch.rows), batch.name)
 
     def _is_mostly_batches(self, spark: SparkSession) -> bool:
-        folder = files.current_version(spark, self.table.path)
-        appended = files.total_bytes(spark, f"{folder}/batch-*")
-        return appended > files.total_bytes(spark, folder) / 2
+        appended = files.total_bytes(spark, f"{self.table.path}/{APPENDED_FILE}*")
+        return appended > files.total_bytes(spark, self.table.path) / 2

@@ -12,7 +12,7 @@ from newsloom.operators.hashing import Hashing
 from newsloom.operators.topic_model import TopicModel
 from newsloom.plans.archive import Archive
 from newsloom.session import literal_rows, materialise, shared_folder
-from newsloom.sources import category_copy, exports
+from newsloom.sources import category_copy, exports, files
 from newsloom.sources.category_copy import CategoryCopy
 from newsloom.sources.models import ModelStore
 from newsloom.sources.stores import MongoCollection
@@ -20,6 +20,7 @@ from newsloom.sources.tables import Table
 from newsloom.sources.topics import FolderTopic, KafkaTopic
 from tests.support import connectors
 from tests.support.frames import assert_same_rows, plan_of, rows_of, table_rows
+from tests.support.odd_archive import START
 
 MODEL = TopicModel(Hashing(("the",), 2, keep_empty_tokens=False), [0.5, 2.0], [[0.0, 1.0]])
 
@@ -45,6 +46,47 @@ def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, tmp_path):
     assert ids_in(spark, table) == [0, 10, 11]
 
 
+def test_other_programs_read_exactly_the_newest_rows_at_the_path(spark, tmp_path):
+    table = Table(str(tmp_path / "table"), "id bigint")
+    for first in (0, 10, 20):
+        table.replace(spark.range(first, first + 2))
+    table.append(spark.range(1), "named")
+    assert sorted(row.id for row in spark.read.parquet(table.path).collect()) == [0, 20, 21]
+
+
+def test_an_append_keeps_to_the_partitions_of_the_table(spark, tmp_path):
+    def rows(*ids):
+        values = [(i, f"a/b={i % 2}", i % 3) for i in ids]
+        return literal_rows(spark, values, table.schema)
+
+    table = Table(str(tmp_path / "table"), "id bigint, category string, part int")
+    rows(0, 1).write.partitionBy("category", "part").parquet(table.path)
+    table.append(rows(2, 3, 6), "named")
+    for found in (table.read(spark), spark.read.parquet(table.path)):
+        assert_same_rows(found, rows(0, 1, 2, 3, 6))
+    assert_same_rows(table.read_batch(spark, "named"), rows(2, 3, 6))
+
+
+@pytest.mark.parametrize("n_moves", [0, 1, 2])
+def test_a_job_that_stops_between_two_moves_can_be_run_again(spark, tmp_path, monkeypatch, n_moves):
+    def stopped(write):
+        def move(*arguments):
+            next(allowance)
+            real_move(*arguments)
+
+        allowance, real_move = iter(range(n_moves)), files.move
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(files, "move", move)
+            write()
+
+    table = Table(str(tmp_path / "table"), "id bigint")
+    stopped(lambda: table.append(spark.range(4), "named"))
+    table.append(spark.range(4), "named")
+    assert ids_in(spark, table) == [0, 1, 2, 3]
+    stopped(lambda: table.replace(spark.range(7, 8)))
+    assert ids_in(spark, table.create(spark)) == ([7] if n_moves else [0, 1, 2, 3])
+
+
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, write):
     table = Table(str(tmp_path), "id bigint")
@@ -76,13 +118,26 @@ def test_a_model_is_loaded_as_it_was_saved(spark, tmp_path):
     with pytest.raises(LookupError):
         models.load(spark)
     models.save(spark, replace(MODEL, idf=[1.0, 1.0]))
-    models.save(spark, MODEL, keep_earlier=True)
+    replace(models, keep_earlier=True).save(spark, MODEL)
     assert [model.model_id for model in models.load_newest(spark, 5)] == [2, 1]
     assert models.load(spark) == MODEL
     models.save(spark, MODEL)
     assert [model.model_id for model in models.load_newest(spark, 5)] == [3]
 
 
+def test_any_number_of_models_divides_a_span_of_time(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("newsloom.sources.models.MODELS_PER_PAGE", 1)
+    start, hour = int(START.timestamp()) * 10**6, 3_600 * 10**6
+    models = Archive(spark, odd_dir).models
+
+    def spans(first, last):
+        found = models.in_force(spark, start + first * hour, start + last * hour)
+        return [(m and m.model_id, (a - start) // hour, (b - start) // hour) for m, a, b in found]
+
+    assert spans(0, 300) == [(5, 200, 300), (9, 100, 199), (7, 20, 99), (None, 0, 19)]
+    assert spans(50, 100) == [(9, 100, 100), (7, 50, 99)]
+
+
 def test_a_failed_save_leaves_the_earlier_model_in_force(spark, tmp_path, monkeypatch):
     models, writer_of = ModelStore(str(tmp_path)), Table._writer
     models.save(spark, MODEL)
@@ -163,6 +218,7 @@ def test_mongodb_documents_and_options(spark, tmp_path):
 
     read, written = sorted(connectors.calls(tmp_path), key=len)
     assert (read["options"]["database"], read["options"]["collection"]) == ("paper", "news")
+    assert read["options"]["connection.uri"] == f"{store.uri}?readPreference=secondaryPreferred"
     assert written["options"]["collection"] == "copy"
     assert written["rows"] == [
         dict(_id="1", link="l", category="c", title="t", author="a", date="d", article=["p"])
