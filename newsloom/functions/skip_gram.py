@@ -31,7 +31,7 @@ class Word2VecSettings:
     seed: int = 0
     n_negatives: int = 5
     step_size: float = 1.2
-    n_epochs: int = 1
+    n_epochs: int = 3
 
     def __post_init__(self) -> None:
         if min(self.size, self.window, self.n_negatives, self.n_epochs) < 1:

@@ -1,16 +1,13 @@
 """Skip-gram word vectors for corpora and vocabularies of any size.
 
 MLlib's `Word2Vec` keeps the vocabulary and all vectors on one machine and sends them to every
-task. Here the model is a table. Articles are dealt into shards of bounded size, a join brings each
-shard the vectors of just its own words, a task trains them, and an aggregation averages each word
-over the shards that hold it.
-
-Shards can only be averaged if they start from the same vectors. These come from a model trained in
-the same way on a small part of the corpus, and so on down to a part that is a single shard.
+task. Here the model is a table, and articles are dealt into shards of bounded size. In every epoch
+a join brings each shard the vectors of just its own words, a task trains them in one pass over the
+shard, and an aggregation averages each word over the shards that hold it.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,124 +18,102 @@ from pyspark.sql import functions as F
 from newsloom.functions.skip_gram import Word2VecSettings, descend
 from newsloom.functions.vectors import as_matrix, as_rows, sum_arrays
 from newsloom.operators import corpus
-from newsloom.session import materialise, materialise_with
+from newsloom.operators.joins import Lookup
+from newsloom.session import materialise, materialise_with, shuffle_partitions
 
-# A shard must be large enough to learn from and small enough for the memory of a task. Their
-# number depends on the corpus alone, so that the vectors do not depend on the cluster.
-MIN_SHARD_WORDS = 200_000
+# A shard must fit into the memory of a task. Their number depends on the corpus alone, so that the
+# vectors do not depend on the cluster.
 MAX_SHARD_WORDS = 2_000_000
-USUAL_SHARDS = 8
-# Each model is trained on up to this many times the words of the one that it starts from.
-GROWTH = 64
-# A corpus that does not fill one shard is read up to this many times per epoch.
-MAX_REPEATS = 5
-
-_SHARD_RESULT = "word string, n_occurrences bigint, total array<float>"
-
-
-@dataclass(frozen=True)
-class _Corpus:
-    """Stored texts, each with its words spaced out in `text` and a pseudo-random `draw`.
-
-    It is the `share` of all articles that drew the lowest numbers. `frequent` lists the words that
-    reach the minimum count in all articles, unless every word does.
-    """
+MIN_SHARDS = 8
+# Trained numbers are rounded to multiples of this, so that their sums do not depend on their order.
+_GRAIN = 2.0**-20
 
-    texts: DataFrame
-    n_words: float
-    frequent: DataFrame | None
-    share: float = 1.0
-
-    @classmethod
-    def of(cls, articles: DataFrame, settings: Word2VecSettings) -> "_Corpus":
-        spaced = corpus.with_words(articles).select(
-            F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(settings.seed)), 1).alias("draw"),
-            F.array_join("words", " ").alias("text"),
-            F.array_size("words").alias("n_words"),
-        )
-        texts, n_words = materialise_with(spaced, F.sum("n_words"))
-        texts, frequent = texts.where(F.col("n_words") > 0), None
-        if settings.min_count > 1:
-            counts = texts.select(_each_word()).groupBy("word").count()
-            frequent = materialise(counts.where(F.col("count") >= settings.min_count).drop("count"))
-        return cls(texts, n_words or 0, frequent)
-
-    @property
-    def n_shards(self) -> int:
-        if self.n_words < USUAL_SHARDS * MIN_SHARD_WORDS:
-            return max(1, int(self.n_words / MIN_SHARD_WORDS))
-        return USUAL_SHARDS * math.ceil(self.n_words / (USUAL_SHARDS * MAX_SHARD_WORDS))
-
-    def warm_up_part(self) -> "_Corpus":
-        part = max(1 / GROWTH, MIN_SHARD_WORDS / self.n_words)
-        texts = materialise(self.texts.where(F.col("draw") < int(self.share * part * 2**63)))
-        return _Corpus(texts, self.n_words * part, self.frequent, self.share * part)
+_SHARD_RESULT = "word string, n_occurrences bigint, total array<double>"
 
 
 def train_word_vectors(articles: DataFrame, settings: Word2VecSettings) -> DataFrame:
     """`(word, n_occurrences, embedding)` for every word that reaches the minimum count.
 
-    `articles` needs a distinct `doc_id` and `article`. Every article is trained on whole, and
-    contexts never cross articles. Equal texts go to different shards, and a hot word is one row
-    per shard.
+    `articles` needs a distinct `doc_id` and `article`. Every article is trained on whole, exactly
+    `n_epochs` times, and contexts never cross articles. Equal texts go to different shards. A hot
+    word is broadcast, and leaves each task as one row.
     """
-    model = _train(_Corpus.of(articles, settings), settings.size, settings)
-    return model.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    texts, n_shards = deal_into_shards(articles, settings.seed)
+    each_word = F.explode(F.split("text", " ")).alias("word")
+    holdings = materialise(texts.select("shard", each_word).groupBy("shard", "word").count())
+    counts = holdings.groupBy("word").agg(F.sum("count").alias("n_occurrences"))
+    model = counts.where(F.col("n_occurrences") >= settings.min_count)
+    model = model.withColumn("embedding", _first_vectors(settings))
+
+    n_tasks = min(n_shards, shuffle_partitions(articles.sparkSession))
+    for epoch in range(settings.n_epochs):
+        words = _measured(model).join(holdings).select("shard", "word", "embedding")
+        model = train_epoch(texts, words, epoch, n_tasks, settings)
+    return materialise(model.withColumn("embedding", F.col("embedding").cast("array<double>")))
+
+
+def deal_into_shards(articles: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Stored `(shard, text)`, with the words spaced out, and the number of shards."""
+    spaced = corpus.with_words(articles).select(
+        F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+        F.array_join("words", " ").alias("text"),
+        F.array_size("words").alias("n_words"),
+    )
+    texts, n_words = materialise_with(spaced, F.sum("n_words"))
+    n_shards = max(MIN_SHARDS, math.ceil((n_words or 0) / MAX_SHARD_WORDS))
+    shard = F.pmod("draw", F.lit(n_shards)).cast("int").alias("shard")
+    return texts.where(F.col("n_words") > 0).select(shard, "text"), n_shards
 
 
-def _train(part: _Corpus, width: int, settings: Word2VecSettings) -> DataFrame:
-    """The stored model. At twice the size in `width`, it also keeps the words' context vectors."""
-    n_shards = part.n_shards
-    shard = F.pmod("draw", F.lit(n_shards)).cast("int").alias("shard")
-    texts = part.texts.select(shard, "text").repartitionById(n_shards, "shard")
-    words = texts.select("shard", _each_word()).distinct()
-    if part.frequent is not None:
-        words = words.join(part.frequent.hint("merge"), "word")
-    if n_shards == 1:
-        words = words.withColumn("embedding", F.lit(None).cast("array<float>"))
-    else:
-        start = _train(part.warm_up_part(), 2 * settings.size, settings)
-        words = words.join(start.select("word", "embedding").hint("merge"), "word", "left")
+def train_epoch(
+    texts: DataFrame, words: DataFrame, epoch: int, n_tasks: int, settings: Word2VecSettings
+) -> DataFrame:
+    """The model after one pass. Until the last, it also keeps the words' vectors as contexts."""
+    width = settings.size * (1 if epoch == settings.n_epochs - 1 else 2)
 
     def train_shard(own_texts: pa.Table, own_words: pa.Table) -> pa.Table:
-        return _train_shard(own_texts, own_words, width, settings)
+        return _train_shard(own_texts, own_words, epoch, width, settings)
 
     # Fresh column identities, as both sides stem from the same frame.
-    words = words.toDF(*words.columns).repartitionById(n_shards, "shard")
-    shards = texts.groupBy("shard").cogroup(words.groupBy("shard"))
-    trained = shards.applyInArrow(train_shard, _SHARD_RESULT)
-    if n_shards > 1:
-        # A task holds each word once, so it has nothing to add up before the shuffle.
-        totals = F.sum("n_occurrences"), sum_arrays("total", width)
-        trained = trained.repartition("word").groupBy("word").agg(*totals).toDF(*trained.columns)
+    sides = texts, words.toDF(*words.columns)
+    left, right = (side.repartitionById(n_tasks, "shard").groupBy("shard") for side in sides)
+    trained = left.cogroup(right).applyInArrow(train_shard, _SHARD_RESULT)
+    totals = trained.groupBy("word").agg(F.sum("n_occurrences"), sum_arrays("total", width))
     mean = F.transform("total", lambda total: (total / F.col("n_occurrences")).cast("float"))
-    return materialise(trained.select("word", "n_occurrences", mean.alias("embedding")))
+    return totals.toDF(*trained.columns).select("word", "n_occurrences", mean.alias("embedding"))
+
+
+def _first_vectors(settings: Word2VecSettings) -> Column:
+    """Small numbers that depend on the word and the seed alone."""
+    scale = 0.17 / math.sqrt(settings.size) / 2**63
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(2 * settings.size)),
+        lambda i: (F.xxhash64("word", F.lit(settings.seed), i) * scale).cast("float"),
+    )
 
 
-def _each_word() -> Column:
-    return F.explode(F.split("text", " ")).alias("word")
+def _measured(model: DataFrame) -> Lookup:
+    row_bytes = F.octet_length("word") + 4 * F.array_size("embedding") + 64
+    table, n_bytes = materialise_with(model, F.sum(row_bytes))
+    return Lookup(table, "word", n_bytes or 0, uses="n_occurrences")
 
 
 def _train_shard(
-    texts: pa.Table, words: pa.Table, width: int, settings: Word2VecSettings
+    texts: pa.Table, words: pa.Table, epoch: int, width: int, settings: Word2VecSettings
 ) -> pa.Table:
     """Each word's count in the shard, and the first `width` numbers learned for it times that."""
+    if not len(words):
+        return pa.table({})
     words = words.sort_by("word")
     tokens = pc.split_pattern(texts["text"].sort(), " ")
     numbers = pc.index_in(pc.list_flatten(tokens), words["word"])
     documents = pc.list_parent_indices(tokens).filter(numbers.is_valid()).to_numpy()
     numbers = numbers.drop_null().to_numpy()
 
-    chance = np.random.default_rng([settings.seed % 2**64, texts["shard"][0].as_py()])
-    vectors = chance.standard_normal((len(words), 2 * settings.size), np.float32)
-    vectors *= 0.1 / math.sqrt(settings.size)
-    if len(known := words["embedding"].drop_null()):
-        vectors[words["embedding"].is_valid().to_numpy()] = as_matrix(known)
-    if len(numbers):
-        repeats = min(MAX_REPEATS, max(1, round(MIN_SHARD_WORDS / len(numbers))))
-        longer = replace(settings, n_epochs=settings.n_epochs * repeats)
-        descend(vectors, numbers, documents, longer, chance)
+    chance = np.random.default_rng([settings.seed % 2**64, epoch, texts["shard"][0].as_py()])
+    vectors = as_matrix(words["embedding"]).copy()
+    descend(vectors, numbers, documents, replace(settings, n_epochs=1), chance)
 
     counts = np.bincount(numbers, minlength=len(words))
-    totals = as_rows(vectors[:, :width] * counts[:, None].astype(np.float32))
-    return pa.table({"word": words["word"], "n_occurrences": counts, "total": totals})
+    totals = np.rint(vectors[:, :width] / _GRAIN).astype(np.float64) * _GRAIN * counts[:, None]
+    return pa.table({"word": words["word"], "n_occurrences": counts, "total": as_rows(totals)})

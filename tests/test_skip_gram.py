@@ -4,13 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from newsloom.functions.skip_gram import Word2VecSettings, descend, gradient
 from newsloom.operators import word2vec
 from newsloom.operators.word2vec import train_word_vectors
+from newsloom.plans.archive import Archive
 from newsloom.session import literal_rows
 from tests.support import brute_force as slow
+from tests.support.checks import documents_of
 from tests.support.frames import assert_same_rows, rows_of
 
 ARTICLE = "doc_id int, article array<string>"
@@ -68,10 +71,8 @@ def articles():
 
 @pytest.fixture
 def small_shards(monkeypatch):
-    """Three models, of one, two and eight shards, as on a corpus of many millions of words."""
-    limits = {"MIN_SHARD_WORDS": 8_000, "MAX_SHARD_WORDS": 10_000, "GROWTH": 4}
-    for name, value in limits.items():
-        monkeypatch.setattr(word2vec, name, value)
+    """Several shards in every task, as on a corpus of many millions of words."""
+    monkeypatch.setattr(word2vec, "MAX_SHARD_WORDS", 7_000)
 
 
 @pytest.mark.parametrize("min_count", [0, 2])
@@ -89,10 +90,27 @@ def test_shards_learn_one_model_of_all_words(spark, articles, small_shards, min_
         assert {common[i]["word"][0] for i in np.argsort(-cosines)[:9]} == {row["word"][0]}
 
 
-def test_the_vectors_do_not_depend_on_the_layout_of_the_input(spark, articles, small_shards):
+def test_the_vectors_depend_on_neither_layout_nor_limits(spark, articles, small_shards, request):
     frame = literal_rows(spark, articles, ARTICLE)
-    layouts = frame, frame.repartition(5).sortWithinPartitions("article")
-    assert_same_rows(*(train_word_vectors(layout, Word2VecSettings()) for layout in layouts))
+    expected = rows_of(train_word_vectors(frame, Word2VecSettings()))
+    request.getfixturevalue("little_fits")
+    other_layout = frame.repartition(5).sortWithinPartitions("article")
+    assert_same_rows(train_word_vectors(other_layout, Word2VecSettings()), expected)
+
+
+@pytest.mark.parametrize("archive", ["sample_dir", "large_dir"])
+def test_any_corpus_is_trained_in_shards_once_per_epoch(spark, archive, request, monkeypatch):
+    def counted(texts, *arguments):
+        n_words = F.sum(F.array_size(F.split("text", " ")))
+        epochs.append(tuple(texts.agg(F.count_distinct("shard"), n_words).first()))
+        return train_epoch(texts, *arguments)
+
+    epochs, train_epoch, data_dir = [], word2vec.train_epoch, request.getfixturevalue(archive)
+    monkeypatch.setattr(word2vec, "train_epoch", counted)
+    asia = Archive(spark, data_dir).read("news_docs").where("category = 'asia'")
+    train_word_vectors(asia, Word2VecSettings(n_epochs=2))
+    n_words = sum(len(slow.words_of(row["article"])) for row in documents_of(data_dir, "asia"))
+    assert epochs == [(word2vec.MIN_SHARDS, n_words)] * 2
 
 
 def test_no_word_reaches_the_minimum_count(spark, articles):
