@@ -51,15 +51,16 @@ class Crawl:
 
     @cached_property
     def _outline(self) -> DataFrame:
-        """Every page's url with its month and headline links, without the markup.
+        """Every page's `url` and `fetch_id` with its month and headline links.
 
-        Pages that cannot hold such links are emptied before the shuffle and the parser see them.
+        Pages that cannot hold such links are emptied before the parser sees them.
         """
         selectors = {"months": self.settings.month_links, "headlines": self.settings.headline_links}
         html = F.col("html")
         lists_only = F.when(~may_match(html, selectors.values()), "").otherwise(html)
-        latest = pages.latest_pages(self.fetches, body=lists_only)
-        return materialise(pages.extract(latest, selectors))
+        good = self.fetches.where(pages.is_good_fetch())
+        lists = good.select("url", *pages.FETCH_ORDER, lists_only.alias("html"))
+        return materialise(latest_per(pages.extract(lists, selectors), ["url"], pages.FETCH_ORDER))
 
     def month_links(self) -> DataFrame:
         """`(start_url, link_no, month_url, allowed)` for every month link on a start page."""
@@ -99,19 +100,24 @@ class Crawl:
         report = listed.select("link", "category", missing.alias("missing"), "n_listings")
         return report.where(F.array_size("missing") > 0)
 
-    def frontier(self) -> DataFrame:
-        """The urls that the walk wants but has no page for, by level, with their attempts."""
+    def wanted(self) -> DataFrame:
+        """`(level, url, n_listings, fetched)` for the start, month and article urls of the walk."""
         articles = self._listings().where(F.col("url").rlike(r"(?s)\Ahttps?://."))
-        wanted = (
+        return (
             self.start_urls.select(F.lit("start").alias("level"), "url")
             .union(self._allowed_months().select(F.lit("month"), "url"))
             .union(articles.select(F.lit("article"), "url"))
             .groupBy("level", "url")
             .agg(F.count("*").alias("n_listings"))
+            .join(self._page_urls(), "url", "left")
+            .select("level", "url", "n_listings", F.isnotnull("fetched").alias("fetched"))
         )
+
+    def frontier(self) -> DataFrame:
+        """The urls that the walk wants but has no page for, by level, with their attempts."""
         attempts = self.fetches.select("url", "status", *pages.FETCH_ORDER).distinct()
         tried = latest_per(attempts, ["url"], pages.FETCH_ORDER, F.count("*").alias("n_attempts"))
-        open_urls = wanted.join(self._page_urls(), "url", "anti").join(tried, "url", "left")
+        open_urls = self.wanted().where(~F.col("fetched")).join(tried, "url", "left")
         return open_urls.select(
             "level",
             "url",
@@ -181,6 +187,6 @@ class Crawl:
     def _listed_pages(self, only: Sequence[str] = ()) -> DataFrame:
         """The item fields, or `only` some of them, of every listed page, with its `n_listings`."""
         fields = self.settings.item_fields
-        # Both sides come out of an aggregation by url, so this join adds no shuffle.
-        listed = pages.latest_pages(self.fetches).join(self._listing_counts().hint("merge"), "url")
-        return pages.extract_items(listed, {name: fields[name] for name in only or fields})
+        listed = self._outline.join(self._listing_counts(), "url").select("fetch_id", "n_listings")
+        selectors = {name: fields[name] for name in only or fields}
+        return pages.located(pages.extract_chosen(self.fetches, listed, selectors))

@@ -109,6 +109,21 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return lookup.join(lookup.rereadable(rows), how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
+    """All rows whose key is in the stored table `wanted`, and few others, without moving any row.
+
+    The keys are broadcast as a Bloom filter that never outgrows the broadcast limit. The more keys
+    have to share it, the more other rows get through.
+    """
+    n_words = max(1, min(4 * n_wanted, broadcast_limit(rows.sparkSession) // 32))
+    word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(n_words))
+    places = [f"int((xxhash64(`{key}`) >> {shift}) & 63)" for shift in (0, 6, 12)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def repeat_rows(
     rows: DataFrame, key: str, times: str, chunk: int = MIN_COPIES_PER_CHUNK
 ) -> DataFrame:

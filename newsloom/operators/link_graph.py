@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.markup import Selector
 from newsloom.functions.urls import in_domain, resolve_href, url_host
-from newsloom.operators.pages import extract, latest_pages
+from newsloom.operators.pages import extract_chosen, latest_fetches
 from newsloom.session import materialise_with
 
 LEVELS_PER_CHECKPOINT = 3
@@ -20,12 +20,12 @@ def link_depths(fetches: DataFrame, start_urls: DataFrame, allowed_domain: str)
     level up that links to the page. A level costs one shuffle. At each checkpoint the finished
     pages are set aside, so the deep levels only move the few pages that are still unreached.
     """
-    latest = latest_pages(fetches.where(in_domain(url_host("url"), allowed_domain)))
+    latest = latest_fetches(fetches.where(in_domain(url_host("url"), allowed_domain)))
     targets = F.array_distinct(F.transform("hrefs", lambda href: resolve_href("url", href)))
     at_start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent_url"))
     starts = start_urls.select("url").distinct().withColumn("arrival", at_start)
     pages = (
-        extract(latest, {"hrefs": Selector("a", "@href")})
+        extract_chosen(fetches, latest, {"hrefs": Selector("a", "@href")})
         .join(starts, "url", "left")
         .select("url", targets.alias("targets"), "arrival")
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import utc_day
 from newsloom.functions.markup import Selector, select_fields
 from newsloom.functions.urls import url_category, url_host
-from newsloom.operators.ranking import latest_per
+from newsloom.operators.joins import Lookup, sieve
+from newsloom.operators.ranking import latest_per, top_per
+from newsloom.session import materialise, materialise_with, spread_in_place
 
 # Where an article page keeps its headline, byline, date and paragraphs.
 ITEM_SELECTORS = {
@@ -27,11 +29,24 @@ def is_good_fetch() -> Column:
     return F.col("status").eqNullSafe(200) & F.col("html").isNotNull()
 
 
-def latest_pages(fetches: DataFrame, body: Column | None = None) -> DataFrame:
-    """`(url, html)`: per url its latest good fetch. `body` can trim the html before the shuffle."""
-    html = F.col("html") if body is None else body.alias("html")
-    good = fetches.where(is_good_fetch()).select("url", html, *FETCH_ORDER)
-    return latest_per(good, ["url"], FETCH_ORDER).select("url", "html")
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """The `fetch_id` of each url's page, which is its latest good fetch."""
+    good = fetches.where(is_good_fetch()).select("url", *FETCH_ORDER)
+    return latest_per(good, ["url"], FETCH_ORDER).select("fetch_id")
+
+
+def extract_chosen(
+    fetches: DataFrame, chosen: DataFrame, selectors: Mapping[str, Selector]
+) -> DataFrame:
+    """The `url` and selected fields of each distinct `fetch_id` of `chosen`, with its columns.
+
+    Pages are sieved and parsed where they are read, so only what is extracted is ever shuffled.
+    """
+    chosen, n_chosen = materialise_with(chosen, F.count("*"))
+    scan = spread_in_place(fetches.select("fetch_id", "url", "html"), "fetch_id")
+    parsed = extract(sieve(scan, chosen, "fetch_id", n_chosen), selectors)
+    distinct = parsed.dropDuplicates(["fetch_id"])
+    return distinct.join(chosen.hint("merge"), "fetch_id").drop("fetch_id")
 
 
 def extract(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
@@ -44,8 +59,12 @@ def extract_items(
     pages: DataFrame, selectors: Mapping[str, Selector] = ITEM_SELECTORS
 ) -> DataFrame:
     """One item per page: its url as `link`, the `category` in that url, and the selected fields."""
-    located = pages.withColumn("category", url_category("url")).withColumnRenamed("url", "link")
-    return extract(located, selectors)
+    return extract(located(pages), selectors)
+
+
+def located(pages: DataFrame) -> DataFrame:
+    """Turn `url` into an item's `link`, and add the `category` in it."""
+    return pages.withColumn("category", url_category("url")).withColumnRenamed("url", "link")
 
 
 def articles_only(items: DataFrame) -> DataFrame:
@@ -79,19 +98,20 @@ def fetch_health(fetches: DataFrame) -> DataFrame:
 def page_changes(fetches: DataFrame) -> DataFrame:
     """For each url with several good fetches, how many versions they found and when.
 
-    `changed_at` is when the newest version was first seen, and null if there is only one. Only
-    digests of the pages are shuffled.
+    `changed_at` is the first fetch after the last one that found another version than the newest,
+    and null if there is only one. Only digests of the pages are shuffled.
     """
-    digest = F.unhex(F.sha2("html", 256)).alias("digest")
-    good = fetches.where(is_good_fetch()).select("url", digest, *FETCH_ORDER).distinct()
-    versions = good.groupBy("url", "digest").agg(
-        F.count("*").alias("n"), F.min("fetched_at").alias("from"), F.max("fetched_at").alias("to")
-    )
-    urls = versions.groupBy("url").agg(
-        F.sum("n").alias("n_fetches"),
-        F.count("*").alias("n_versions"),
-        F.min("from").alias("first_fetched_at"),
-        F.max("to").alias("last_fetched_at"),
-        F.when(F.count("*") > 1, F.max("from")).alias("changed_at"),
+    digest, order = F.unhex(F.sha2("html", 256)).alias("digest"), F.struct(*FETCH_ORDER)
+    good = fetches.where(is_good_fetch()).select("url", digest, *FETCH_ORDER)
+    good = materialise(good.distinct())
+    versions = good.groupBy("url", "digest").agg(F.max(order).alias("last_seen"))
+    previous = top_per(versions, ["url"], [F.desc("last_seen")], 2).where(F.col("place") == 2)
+    compared = Lookup.computed(previous.select("url", "last_seen"), "url").join(good, "left")
+    urls = compared.groupBy("url").agg(
+        F.count("*").alias("n_fetches"),
+        F.count_distinct("digest").alias("n_versions"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.min(F.when(order > F.col("last_seen"), F.col("fetched_at"))).alias("changed_at"),
     )
     return urls.where(F.col("n_fetches") > 1)

@@ -14,8 +14,10 @@ REFETCHED_PAGES = """
 WITH good AS (
     SELECT DISTINCT fetch_id, url, html, fetched_at AT TIME ZONE 'UTC' AS seen_at
     FROM crawl_pages WHERE status = 200 AND html IS NOT NULL),
-dated AS (SELECT *, min(seen_at) OVER (PARTITION BY url, html) AS new_at FROM good)
+compared AS (
+    SELECT *, html <> lag(html) OVER (PARTITION BY url ORDER BY seen_at, fetch_id) AS is_new
+    FROM good)
 SELECT url, count(*) AS n_fetches, count(DISTINCT html) AS n_versions,
     min(seen_at) AS first_fetched_at, max(seen_at) AS last_fetched_at,
-    CASE WHEN n_versions > 1 THEN max(new_at) END AS changed_at
-FROM dated GROUP BY url HAVING n_fetches > 1"""
+    max(seen_at) FILTER (is_new) AS changed_at
+FROM compared GROUP BY url HAVING n_fetches > 1"""

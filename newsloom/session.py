@@ -1,11 +1,14 @@
 """The Spark session and its shared folder for intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,12 +45,19 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="newsloom-")
+        folder = _own_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _own_folder() -> str:
+    """A new local folder that lasts as long as this process."""
+    folder = tempfile.TemporaryDirectory(prefix="newsloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -91,3 +101,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core work when a scan has too few splits; a large scan is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_in_place(scan: DataFrame, key: str) -> DataFrame:
+    """As `spread`, but each core reads the small scan itself and keeps its share of the keys."""
+    n_splits = max(scan.rdd.getNumPartitions(), 1)
+    n_shares = scan.sparkSession.sparkContext.defaultParallelism // n_splits
+    if n_shares < 2:
+        return scan
+    share = F.pmod(F.xxhash64(key), F.lit(n_shares))
+    return reduce(DataFrame.union, (scan.where(share == i) for i in range(n_shares)))
