@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructType
 
 from newsloom.functions.vectors import as_matrix
 
@@ -50,6 +52,12 @@ class Matches:
         return pa.table({**ids, "similarity": self.similarities})
 
 
+def match_schema(queries: DataFrame, items: DataFrame) -> StructType:
+    """The schema of `Matches.table` for two frames of points."""
+    schema = StructType().add("query_id", queries.schema["id"].dataType)
+    return schema.add("item_id", items.schema["id"].dataType).add("similarity", DoubleType())
+
+
 def best_matches(queries: Block, items: Block, floors: np.ndarray, k: int | None) -> Matches:
     """Per query its best `k` items, or all, whose rank reaches the query's floor.
 

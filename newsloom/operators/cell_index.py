@@ -1,9 +1,9 @@
-"""A similarity join in which each query meets only the items around it.
+"""Approximate nearest neighbours within one set of points, at a fixed cost per point.
 
-Items are divided into cells, each around a pivot drawn from the items themselves, so dense regions
-get many cells. A query first looks at its own cell. Its `k`-th best match there is a *floor* that
-any better match must reach, which gives a search radius. The query then goes to every cell whose
-border with its own lies within that radius; no other cell can hold a better match.
+Points are divided into cells, each around a pivot drawn from the points themselves, so dense areas
+get many cells. A point is compared with the members of its `n_probes` nearest cells. Cells are in
+turn grouped into regions, as many as a region has cells. Only the regions' pivots are broadcast; a
+point meets the cell pivots of its `N_REGIONS_PROBED` nearest regions through a shuffle.
 
 No task gets much more than `BLOCK_ITEMS` items and `BLOCK_QUERIES` queries, however unevenly
 either are spread, and no pair of points is ever a row unless it is a candidate for the result.
@@ -15,176 +15,152 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from newsloom.functions.blocks import RANK_SCALE, Block, best_matches
-from newsloom.functions.vectors import as_lists, as_matrix
+from newsloom.functions.blocks import RANK_SCALE, Block, best_matches, match_schema
+from newsloom.functions.vectors import as_matrix, as_rows
 from newsloom.operators.joins import Lookup
-from newsloom.operators.ranking import latest_per
-from newsloom.session import literal_rows, materialise, materialise_with
+from newsloom.operators.ranking import latest_per, top_per
+from newsloom.session import materialise, materialise_with
 
-CELL_ITEMS = 1_000
+CELL_ITEMS = 250
+N_REGIONS_PROBED = 8
 BLOCK_ITEMS = 8_000
 BLOCK_QUERIES = 16_000
-# Pivots are broadcast; there are never more than have this many coordinates in all (64 MB).
-MAX_PIVOT_NUMBERS = 2**23
+# Pivots drawn beyond one per `CELL_ITEMS` points, so that even a few points are sure to get some.
+_SPARE_PIVOTS = 32
 _SIMILARITIES_PER_STEP = 2**20
-
-
-def match_schema(queries: DataFrame, items: DataFrame) -> StructType:
-    """The schema `(query_id, item_id, similarity)` for two frames of points."""
-    return StructType(
-        [
-            StructField("query_id", queries.schema["id"].dataType),
-            StructField("item_id", items.schema["id"].dataType),
-            StructField("similarity", DoubleType()),
-        ]
-    )
+_POINT = ("id", "vector", "group")
+_OFFERED_CELLS = "lags array<double>, cells array<bigint>"
 
 
 class CellIndex:
-    """Points `(id, vector, group)` of unit length, laid out in cells and blocks.
+    """Stored points `(id, vector, group)` of unit length, of which there is at least one.
 
-    A cell consists of *parts*: one for each group that crowds it, which that group's own queries
-    skip, and one for all other items. Each part is split evenly into as many blocks as it needs.
+    A cell consists of *parts*: one for each group that crowds it, which that group's own points
+    skip, and one for all other members. Each part is split evenly into as many blocks as it needs.
+    Pivots differ in their groups, so more than `k` probes always give `k` matches if there are any.
     """
 
-    def __init__(self, items: DataFrame):
-        self._items, n_items, size = materialise_with(items, F.count("*"), F.max(F.size("vector")))
-        self._is_empty = n_items == 0
-        pivots = _draw_pivots(self._items, n_items, size or 1)
-        self._pivots = items.sparkSession.sparkContext.broadcast(pivots)
-
-        placed = materialise(self._with_cell(self._items))
-        placed = placed.withColumn("crowd", F.xxhash64("cell", "group"))
-        crowds = placed.groupBy("crowd").count().where(F.col("count") > CELL_ITEMS)
+    def __init__(self, points: DataFrame, n_points: int, k: int, n_probes: int):
+        self._k = k
+        self._points = materialise(_with_cells(points, n_points, k, max(n_probes, k + 1)))
+        members = self._points.select(*_POINT, F.col("cells")[0].alias("cell"))
+        members = _without_surplus_copies(members, k)
+        members = materialise(members.withColumn("crowd", F.xxhash64("cell", "group")))
+        crowds = members.groupBy("crowd").count().where(F.col("count") > CELL_ITEMS)
         is_crowded = F.col("count").isNotNull()
-        parted = Lookup.computed(crowds, "crowd").join(placed, "left").select(
-            *items.columns,
+        parted = Lookup.computed(crowds, "crowd", uses="count").join(members, "left").select(
+            *_POINT,
             "cell",
             F.when(is_crowded, F.col("crowd")).otherwise(F.col("cell")).alias("part"),
             F.when(is_crowded, F.col("group")).alias("owner"),
         )
-        n_blocks = F.ceil(F.count("*") / BLOCK_ITEMS).alias("n_blocks")
-        self._parts = Lookup.computed(parted.groupBy("cell", "owner", "part").agg(n_blocks), "cell")
-        block = F.xxhash64("part", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
+        self._parts = Lookup.computed(parted.groupBy("cell", "owner", "part").count(), "cell")
+        block = F.xxhash64("part", F.pmod(F.xxhash64("id"), _n_blocks())).alias("block")
         sized = replace(self._parts, key="part").join(parted.drop("cell", "owner"))
-        self._blocks = sized.select(*items.columns, block)
-
-    def best(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
-        """Matches that include each query's best `k`, if cells are sought with a `reach` of 1.
-
-        A smaller reach is that share of the radius. It still finds `k` matches if there are any.
-        """
-        if self._is_empty:
-            return self._no_matches(queries)
-        pivots = self._pivots
-
-        def find_floors(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            block, floors = Block.of(asking), np.full(asking.num_rows, -np.inf)
-            # Pivots are items too, and give a floor where the cell has too few candidates.
-            for candidates in (offered, pivots.value):
-                matches = best_matches(block, Block.of(candidates), floors, k)
-                floors = np.maximum(floors, matches.floors(len(floors), k))
-            return asking.select(["id", "vector", "group"]).append_column("floor", [floors])
-
-        first_block = F.xxhash64("cell", F.lit(0).cast("long")).alias("block")
-        at_home = self._with_cell(queries).select(*queries.columns, first_block)
-        schema = StructType([*queries.schema, StructField("floor", DoubleType())])
-        floored = self._meet(materialise(at_home), find_floors, schema)
-        return self._search(floored, k, reach)
-
-    def at_least(self, queries: DataFrame, floor: float) -> DataFrame:
-        """All matches whose rank reaches `floor`."""
-        if self._is_empty:
-            return self._no_matches(queries)
-        return self._search(queries.withColumn("floor", F.lit(floor)), None, 1.0)
-
-    def _search(self, queries: DataFrame, k: int | None, reach: float) -> DataFrame:
-        pivots = self._pivots
-
-        @F.arrow_udf(ArrayType(LongType()))
-        def cells_in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            centres = as_matrix(pivots.value["vector"])
-            return _cells_in_reach(as_matrix(vectors), floors.to_numpy(), centres, reach)
+        self._blocks = sized.select(*_POINT, block)
+
+    def matches(self) -> DataFrame:
+        """`(query_id, item_id, similarity)`: each point's best `k` in every block that it meets."""
+        k = self._k
 
         def find_matches(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            left, right = Block.of(asking), Block.of(offered.sort_by("id") if k else offered)
-            return best_matches(left, right, asking["floor"].to_numpy(), k).table(left, right)
-
-        routed = materialise(queries.withColumn("cells", cells_in_reach("vector", "floor")))
-        probes = (
-            self._parts.join(routed.select(*queries.columns, F.explode("cells").alias("cell")))
-            .where(~F.col("owner").eqNullSafe(F.col("group")))
-            .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            .select(*queries.columns, F.xxhash64("part", "block_no").alias("block"))
-        )
-        return self._meet(probes, find_matches, match_schema(queries, self._items))
-
-    def _meet(
-        self,
-        queries: DataFrame,
-        compare: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-    ) -> DataFrame:
-        """Bring queries to the items of their `block`; a busy block is copied to several lanes."""
-        n_lanes = F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_lanes")
-        lanes = Lookup.computed(queries.groupBy("block").agg(n_lanes), "block")
-        one_lane = F.pmod(F.xxhash64("id"), F.col("n_lanes"))
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-        asking = lanes.join(queries).withColumn("lane", one_lane)
-        offered = lanes.join(self._blocks).withColumn("lane", every_lane)
-        # Fresh column identities, as queries and items may stem from the same frame.
-        offered = offered.toDF(*offered.columns)
-        pairs = asking.groupBy("block", "lane").cogroup(offered.groupBy("block", "lane"))
-        return pairs.applyInArrow(compare, schema)
-
-    def _with_cell(self, points: DataFrame) -> DataFrame:
-        pivots = self._pivots
-
-        @F.arrow_udf(LongType())
-        def nearest_pivot(vectors: pa.Array) -> pa.Array:
-            matrix, centres = as_matrix(vectors), as_matrix(pivots.value["vector"])
-            steps = (matrix[rows] @ centres.T for rows in _steps(matrix, centres))
-            return pa.array(np.concatenate([step.argmax(axis=1) for step in steps]))
-
-        return points.withColumn("cell", nearest_pivot("vector"))
-
-    def _no_matches(self, queries: DataFrame) -> DataFrame:
-        return literal_rows(queries.sparkSession, [], match_schema(queries, self._items))
-
-
-def _draw_pivots(items: DataFrame, n_items: int, size: int) -> pa.Table:
-    """Pseudo-random items, one per group at most. Their number balances routing against search."""
-    n_cells = min(n_items / CELL_ITEMS, 2 * math.sqrt(n_items), MAX_PIVOT_NUMBERS // size)
-    n_cells = math.ceil(n_cells)
-    # A generous draw comes first, so that the one task which picks the pivots sees few items.
-    drawn = items.where(F.pmod(F.xxhash64("id"), F.lit(n_items)) < 4 * n_cells + 100)
-    return latest_per(drawn, ["group"], ["id"]).orderBy("group").limit(n_cells).toArrow()
-
-
-def _steps(vectors: np.ndarray, pivots: np.ndarray) -> list[slice]:
-    step = max(1, _SIMILARITIES_PER_STEP // len(pivots))
-    return [slice(start, start + step) for start in range(0, len(vectors), step)]
-
-
-def _cells_in_reach(
-    vectors: np.ndarray, floors: np.ndarray, pivots: np.ndarray, reach: float
-) -> pa.Array:
-    """Per vector its own cell and those whose border with it is within `reach` times the radius.
-
-    The border between pivots `h` and `p` is `(v·h - v·p) / |h - p|` away from a vector `v`.
+            left, right = Block.of(asking), Block.of(offered.sort_by("id"))
+            return best_matches(left, right, np.full(len(asking), -np.inf), k).table(left, right)
+
+        each_block = F.explode(F.sequence(F.lit(0), _n_blocks() - 1))
+        probes = self._probed_parts().withColumn("block_no", each_block)
+        probes = probes.select(*_POINT, F.xxhash64("part", "block_no").alias("block"))
+        return _meet(probes, self._blocks, find_matches, match_schema(probes, probes))
+
+    def n_comparisons(self) -> int:
+        """How many similarities between points `matches` computes, to choose `n_probes` by."""
+        return self._probed_parts().agg(F.sum("count")).first()[0] or 0
+
+    def _probed_parts(self) -> DataFrame:
+        probes = self._points.select(*_POINT, F.explode("cells").alias("cell"))
+        return self._parts.join(probes).where(~F.col("owner").eqNullSafe(F.col("group")))
+
+
+def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
+    """Of items with one vector, only those that can be among some query's best `k`.
+
+    These are the `2k` lowest ids, `k` per group at most: a query rules out one group, and so `k`
+    of them at most. The answers stay the same, and no heap of copies crowds a cell.
     """
-    least_similarity = (np.maximum(floors, -RANK_SCALE)[:, None] - 1) / RANK_SCALE
-    radius = np.sqrt(np.maximum(2 - 2 * least_similarity, 0))
-    lists = []
-    for rows in _steps(vectors, pivots):
-        similarities = vectors[rows] @ pivots.T
-        homes = pivots[similarities.argmax(axis=1)]
-        apart = np.sqrt(np.maximum(2 - 2 * homes @ pivots.T, 0)) + 1e-7
-        behind = similarities.max(axis=1, keepdims=True) - similarities
-        wanted = (behind <= reach * radius[rows] * apart) | (similarities >= least_similarity[rows])
-        lists.append(as_lists(wanted.sum(axis=1), np.nonzero(wanted)[1]))
-    return pa.concat_arrays(lists)
+    # 96 bits tell vectors apart, and sort many times faster than the vectors themselves.
+    digest = {"high": F.xxhash64("vector"), "low": F.hash("vector")}
+    per_group = top_per(items.withColumns(digest), [*digest, "group"], ["id"], k)
+    return top_per(per_group, [*digest], ["id"], 2 * k).select(*items.columns)
+
+
+def _with_cells(points: DataFrame, n_points: int, k: int, n_probes: int) -> DataFrame:
+    """Add each point's nearest `cells`, its own first. A cell is named by its pivot's group."""
+    n_drawn = n_points // CELL_ITEMS + _SPARE_PIVOTS
+    drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(n_points)) < n_drawn)
+    distinct = latest_per(latest_per(drawn, ["vector"], ["id"]), ["group"], ["id"])
+    pivots, n_cells = materialise_with(distinct.select("vector", "group"), F.count("*"))
+    regions = pivots.orderBy("group").limit(math.isqrt(n_cells)).toArrow()["vector"]
+    regions = as_matrix(regions)
+
+    def nearest_regions(n: int) -> Column:
+        @F.arrow_udf("array<bigint>")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            return as_rows(_nearest(as_matrix(vectors), regions, n)[0])
+
+        return nearest("vector")
+
+    def nearest_cells(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(offered):
+            return pa.table({})
+        cells = offered.sort_by("group")
+        best, ranks = _nearest(as_matrix(asking["vector"]), as_matrix(cells["vector"]), n_probes)
+        found = asking.select(_POINT).append_column("lags", as_rows(-ranks))
+        return found.append_column("cells", as_rows(cells["group"].to_numpy()[best]))
+
+    routed = points.withColumn("block", nearest_regions(max(N_REGIONS_PROBED, k + 1)))
+    routed = materialise(routed).withColumn("block", F.explode("block"))
+    schema = StructType([*points.schema, *StructType.fromDDL(_OFFERED_CELLS)])
+    offers = _meet(routed, pivots.withColumn("block", nearest_regions(1)[0]), nearest_cells, schema)
+    by_nearness = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("lags", "cells"))))
+    return offers.groupBy("id").agg(
+        F.first("vector").alias("vector"),
+        F.first("group").alias("group"),
+        F.slice(by_nearness["cells"], 1, n_probes).alias("cells"),
+    )
+
+
+def _nearest(vectors: np.ndarray, pivots: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per vector its `n` most similar pivots, the earlier on ties, and their ranks."""
+    step, found = max(1, _SIMILARITIES_PER_STEP // len(pivots)), []
+    for start in range(0, len(vectors), step):
+        ranks = np.rint(vectors[start : start + step] @ pivots.T * RANK_SCALE)
+        best = np.argsort(-ranks, axis=1, kind="stable")[:, :n].copy()
+        found.append((best, np.take_along_axis(ranks, best, axis=1)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _n_blocks() -> Column:
+    return F.ceil(F.col("count") / BLOCK_ITEMS)
+
+
+def _meet(
+    queries: DataFrame,
+    items: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Bring queries to the items of their `block`; a busy block is copied to several lanes."""
+    n_lanes = F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_lanes")
+    lanes = Lookup.computed(queries.groupBy("block").agg(n_lanes), "block", uses="n_lanes")
+    one_lane = F.pmod(F.xxhash64("id"), F.col("n_lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    asking = lanes.join(queries).withColumn("lane", one_lane)
+    offered = lanes.join(items).withColumn("lane", every_lane)
+    # Fresh column identities, as queries and items stem from the same frame.
+    offered = offered.toDF(*offered.columns)
+    pairs = asking.groupBy("block", "lane").cogroup(offered.groupBy("block", "lane"))
+    return pairs.applyInArrow(compare, schema)

@@ -1,12 +1,11 @@
-"""Nearest neighbours by cosine similarity, without a join of all queries to all items.
+"""Nearest neighbours by cosine similarity. No pair of points is a row unless it may be a result.
 
 Queries and items are frames with a distinct `id` and an `embedding`. If both also have a `group`,
-a query never matches an item of its own group. All-zero embeddings take no part.
-
-A few queries are broadcast, and the items are scanned once where they lie. Many queries go through
-a `CellIndex`, which sends each only to the items around it.
+a query never matches an item of its own group. All-zero embeddings take no part. Whether a search
+is exact is the caller's choice alone, never one of the data's size.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,39 +13,96 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.blocks import RANK_SCALE, Block, best_matches
+from newsloom.functions.blocks import RANK_SCALE, Block, best_matches, match_schema
 from newsloom.functions.vectors import is_nonzero, unit_length
-from newsloom.operators.cell_index import CellIndex, match_schema
+from newsloom.operators.cell_index import CellIndex
 from newsloom.operators.joins import broadcast_limit
 from newsloom.operators.ranking import best_first, top_per
-from newsloom.session import literal_rows
+from newsloom.session import literal_rows, materialise_with, shuffle_partitions
 
-MAX_BROADCAST_QUERIES = 10_000
-# The share of a query's search radius within which an approximate search looks for other cells.
-APPROXIMATE_REACH = 0.5
+# The most queries, and the most items, that one task compares.
+TILE_POINTS = 32_000
+N_PROBES = 16
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int, exact: bool = True) -> DataFrame:
-    """`(query_id, place, item_id, similarity)`: each query's `k` most similar items.
+class ExactSearch:
+    """A set of queries, prepared once to be compared with every item of any number of frames.
 
-    Ties at nine decimals go to the lower item id. Unless `exact`, a search with many queries may
-    miss about one neighbour in a hundred and is several times cheaper.
+    If their measured size allows, they are broadcast and the items are scanned where they lie.
+    Otherwise blocks of queries meet blocks of items in tiles. The results are the same.
     """
-    queries, items = _points(queries, "query"), _points(items, "item")
-    matches = _scan(queries, items, k, -np.inf)
-    if matches is None:
-        index = CellIndex(_without_surplus_copies(items, k))
-        matches = index.best(queries, k, 1.0 if exact else APPROXIMATE_REACH)
-    best = top_per(matches, ["query_id"], [best_first("similarity"), "item_id"], k)
-    return best.select("query_id", "place", "item_id", "similarity")
-
 
-def similar(queries: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """`(query_id, item_id, similarity)` for all pairs at least this similar, at nine decimals."""
-    queries, items = _points(queries, "query"), _points(items, "item")
-    floor = np.rint(min_similarity * RANK_SCALE).item()
-    matches = _scan(queries, items, None, floor)
-    return CellIndex(items).at_least(queries, floor) if matches is None else matches
+    def __init__(self, queries: DataFrame):
+        row_bytes = 8 * F.size("vector") + F.octet_length(F.col("id").cast("string")) + 16
+        totals = F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))
+        points = _points(queries, "query")
+        self._queries, self._n_queries, n_bytes = materialise_with(points, *totals)
+        spark, self._shared = queries.sparkSession, None
+        if n_bytes <= broadcast_limit(spark):
+            self._shared = spark.sparkContext.broadcast(self._queries.toArrow())
+
+    def nearest(self, items: DataFrame, k: int) -> DataFrame:
+        """`(query_id, place, item_id, similarity)`; ties at nine decimals go to the lower id."""
+        return _best(self._matches(_points(items, "item"), k, -np.inf), k)
+
+    def similar(self, items: DataFrame, min_similarity: float) -> DataFrame:
+        """`(query_id, item_id, similarity)` for all pairs at least so similar, at nine decimals."""
+        floor = np.rint(min_similarity * RANK_SCALE).item()
+        return self._matches(_points(items, "item"), None, floor)
+
+    def _matches(self, items: DataFrame, k: int | None, floor: float) -> DataFrame:
+        if not self._n_queries:
+            return literal_rows(items.sparkSession, [], match_schema(self._queries, items))
+        return self._scan(items, k, floor) if self._shared else self._tiles(items, k, floor)
+
+    def _scan(self, items: DataFrame, k: int | None, floor: float) -> DataFrame:
+        shared = self._shared
+
+        def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asking = Block.of(shared.value)
+            floors = np.full(len(asking.ids), floor)
+            for batch in filter(len, batches):
+                offered = pa.Table.from_batches([batch])
+                offered = Block.of(offered.sort_by("id") if k else offered)
+                matches = best_matches(asking, offered, floors, k)
+                if k:
+                    floors = np.maximum(floors, matches.floors(len(floors), k))
+                yield from matches.table(asking, offered).to_batches()
+
+        return items.mapInArrow(scan_partition, match_schema(self._queries, items))
+
+    def _tiles(self, items: DataFrame, k: int | None, floor: float) -> DataFrame:
+        def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            left, right = Block.of(asking), Block.of(offered.sort_by("id") if k else offered)
+            return best_matches(left, right, np.full(len(asking), floor), k).table(left, right)
+
+        def dealt(points: DataFrame, own: str, other: str):
+            block = F.pmod(F.hash("id"), F.lit(n_blocks[own]))
+            copies = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1)))
+            # Fresh column identities, as queries and items may stem from the same frame.
+            renewed = points.toDF(*points.columns)
+            return renewed.select("*", block.alias(own), copies.alias(other)).groupBy(*n_blocks)
+
+        items, n_items = materialise_with(items, F.count("*"))
+        fewest = math.isqrt(shuffle_partitions(items.sparkSession))
+        sizes = {"query_block": self._n_queries, "item_block": n_items}
+        n_blocks = {name: max(fewest, math.ceil(n / TILE_POINTS)) for name, n in sizes.items()}
+        tiles = dealt(self._queries, *n_blocks).cogroup(dealt(items, *reversed(n_blocks)))
+        return tiles.applyInArrow(compare, match_schema(self._queries, items))
+
+
+def among(points: DataFrame, k: int, n_probes: int | None = N_PROBES) -> DataFrame:
+    """`(query_id, place, item_id, similarity)`: the `k` nearest other points of every point.
+
+    Each point looks into `n_probes` cells of a `CellIndex`, and may miss a few neighbours in a
+    hundred. With `None` the search is exact, costs the square, and reads the points twice.
+    """
+    if n_probes is None:
+        return ExactSearch(points).nearest(points, k)
+    stored, n_points = materialise_with(_points(points, "item"), F.count("*"))
+    if not n_points:
+        return _best(literal_rows(points.sparkSession, [], match_schema(stored, stored)), k)
+    return _best(CellIndex(stored, n_points, k, n_probes).matches(), k)
 
 
 def _points(rows: DataFrame, side: str) -> DataFrame:
@@ -57,37 +113,6 @@ def _points(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _scan(queries: DataFrame, items: DataFrame, k: int | None, floor: float) -> DataFrame | None:
-    """Each batch of items' best matches, or `None` if the queries are too many to broadcast."""
-    spark, schema = items.sparkSession, match_schema(queries, items)
-    few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if few.num_rows == 0:
-        return literal_rows(spark, [], schema)
-    if few.num_rows > MAX_BROADCAST_QUERIES or few.nbytes > broadcast_limit(spark):
-        return None
-    shared = spark.sparkContext.broadcast(few)
-
-    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking = Block.of(shared.value)
-        floors = np.full(len(asking.ids), floor)
-        for batch in filter(len, batches):
-            offered = pa.Table.from_batches([batch])
-            offered = Block.of(offered.sort_by("id") if k else offered)
-            matches = best_matches(asking, offered, floors, k)
-            if k:
-                floors = np.maximum(floors, matches.floors(len(floors), k))
-            yield from matches.table(asking, offered).to_batches()
-
-    return items.mapInArrow(scan_partition, schema)
-
-
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Of items with one vector, only those that can be among some query's best `k`.
-
-    These are the `2k` lowest ids, `k` per group at most: a query rules out one group, and so `k`
-    of them at most. The answers stay the same, and no heap of copies crowds a cell.
-    """
-    # 96 bits tell vectors apart, and sort many times faster than the vectors themselves.
-    digest = {"high": F.xxhash64("vector"), "low": F.hash("vector")}
-    per_group = top_per(items.withColumns(digest), [*digest, "group"], ["id"], k)
-    return top_per(per_group, [*digest], ["id"], 2 * k).select(*items.columns)
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    best = top_per(matches, ["query_id"], [best_first("similarity"), "item_id"], k)
+    return best.select("query_id", "place", "item_id", "similarity")

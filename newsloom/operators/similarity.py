@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators import corpus, neighbours
+from newsloom.operators import corpus
 from newsloom.operators.embeddings import WordModel
 from newsloom.operators.joins import Lookup, lookup_join
+from newsloom.operators.neighbours import N_PROBES, ExactSearch, among
 from newsloom.operators.versions import article_key
-from newsloom.session import materialise
+from newsloom.session import spread
 
 
 def synonyms(vectors: DataFrame, asked: DataFrame, k: int) -> DataFrame:
@@ -18,7 +19,7 @@ def synonyms(vectors: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     Each distinct `word` of `asked` is looked up as it stands; an unknown one gives no rows.
     """
     known = vectors.join(asked.select("word").distinct(), "word")
-    best = neighbours.nearest(_word_points(known), _word_points(vectors), k)
+    best = ExactSearch(_word_points(known)).nearest(_word_points(spread(vectors)), k)
     return best.toDF("query_word", "place", "word", "similarity")
 
 
@@ -37,28 +38,25 @@ def answer_word_queries(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     return answers.select("query_id", "place", "query_word", "word", "similarity")
 
 
-def thesaurus(vectors: DataFrame, k: int, exact: bool = False) -> DataFrame:
+def thesaurus(vectors: DataFrame, k: int, n_probes: int | None = N_PROBES) -> DataFrame:
     """`(word, place, neighbour, similarity)`: the `k` nearest other words of every word."""
-    words = _word_points(vectors)
-    return neighbours.nearest(words, words, k, exact).toDF(
-        "word", "place", "neighbour", "similarity"
-    )
+    best = among(_word_points(spread(vectors)), k, n_probes)
+    return best.toDF("word", "place", "neighbour", "similarity")
 
 
 def related_articles(
-    documents: DataFrame, model: WordModel, k: int, exact: bool = False
+    documents: DataFrame, model: WordModel, k: int, n_probes: int | None = N_PROBES
 ) -> DataFrame:
     """For every document the `k` most similar ones that are no version of the same article."""
     keyed = documents.select(F.col("doc_id").alias("id"), article_key().alias("group"), "article")
-    embedded = materialise(model.embed_articles(keyed, ["id", "group"]))
-    best = neighbours.nearest(embedded, embedded, k, exact)
+    best = among(model.embed_articles(keyed, ["id", "group"]), k, n_probes)
     return best.toDF("doc_id", "place", "related_doc_id", "similarity")
 
 
-def embed_searches(searches: DataFrame, model: WordModel) -> DataFrame:
-    """`(id, embedding)` for every saved search, its phrase taken as an article."""
+def embed_searches(searches: DataFrame, model: WordModel) -> ExactSearch:
+    """The saved searches as queries, each phrase taken as an article."""
     phrases = corpus.as_articles(searches, "phrase").withColumnRenamed("search_id", "id")
-    return model.embed_articles(phrases, ["id"]).select("id", "embedding")
+    return ExactSearch(model.embed_articles(phrases, ["id"]))
 
 
 def semantic_search(
@@ -66,20 +64,20 @@ def semantic_search(
 ) -> DataFrame:
     """`(search_id, place, doc_id, similarity)`: exactly the `k` documents nearest each search."""
     articles = model.embed_articles(documents.withColumnRenamed("doc_id", "id"), ["id"])
-    best = neighbours.nearest(embed_searches(searches, model), articles, k)
+    best = embed_searches(searches, model).nearest(articles, k)
     return best.toDF("search_id", "place", "doc_id", "similarity")
 
 
 def search_alerts(
     articles: DataFrame,
     keys: Sequence[str],
-    embedded_searches: DataFrame,
+    embedded_searches: ExactSearch,
     model: WordModel,
     min_similarity: float,
 ) -> DataFrame:
     """`keys`, `search_id` and `similarity` wherever an article is that similar to a search."""
     embedded = model.embed_articles(articles, keys).select(F.struct(*keys).alias("id"), "embedding")
-    matches = neighbours.similar(embedded_searches, embedded, min_similarity)
+    matches = embedded_searches.similar(embedded, min_similarity)
     return matches.select("item_id.*", F.col("query_id").alias("search_id"), "similarity")
 
 

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import cell_index, neighbours
-from newsloom.operators.joins import Lookup, broadcast_limit, collect_bounded, repeat_rows
+from newsloom.operators.joins import Lookup, broadcast_limit, collect_bounded, repeat_rows, sieve
 from newsloom.operators.ranking import latest_per, number_rows, top_per
 from newsloom.session import literal_rows
 from tests.support import brute_force as slow
-from tests.support.frames import assert_same_rows, plan_of
+from tests.support.checks import share_of_true_neighbours
+from tests.support.frames import assert_same_rows, plan_of, rows_of
 
 POINT = "id int, group string, embedding array<double>"
 
@@ -60,6 +61,12 @@ def test_a_small_lookup_needs_no_shuffle(skewed, table):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_an_overfull_sieve_still_passes_every_wanted_row(spark, little_fits):
+    rows, wanted = spark.range(3_000), spark.range(0, 3_000, 10)
+    passed = {row.id for row in sieve(rows, wanted, "id", 300).collect()}
+    assert passed > set(range(0, 3_000, 10)) and len(passed) < 1_000
+
+
 def test_collecting_too_much_fails_instead_of_cutting(skewed):
     assert len(collect_bounded(skewed, 600, "rows")) == 600
     with pytest.raises(ValueError, match="at most 599 rows"):
@@ -99,9 +106,8 @@ def test_rows_are_numbered_without_gaps_across_ranges(skewed):
 
 @pytest.fixture
 def tiny_cells(monkeypatch):
-    """No query is broadcast, and cells, blocks and lanes are as crowded as on huge data."""
-    monkeypatch.setattr(neighbours, "MAX_BROADCAST_QUERIES", 0)
-    for name, size in {"CELL_ITEMS": 20, "BLOCK_ITEMS": 15, "BLOCK_QUERIES": 40}.items():
+    """Regions are many, and cells, blocks and lanes as crowded as on huge data."""
+    for name, size in {"CELL_ITEMS": 2, "BLOCK_ITEMS": 15, "BLOCK_QUERIES": 40}.items():
         monkeypatch.setattr(cell_index, name, size)
 
 
@@ -134,28 +140,33 @@ def best_three(points):
     ]
 
 
-def test_a_scan_finds_exactly_the_nearest(spark, points):
+def test_an_exact_search_finds_the_nearest_and_the_similar(spark, points, any_limits, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_POINTS", 100)
     frame = literal_rows(spark, points, POINT).repartition(3)
-    assert_same_rows(neighbours.nearest(frame, frame, 3), best_three(points))
-
-
-def test_the_cell_index_finds_exactly_the_nearest(spark, points, tiny_cells):
-    frame = literal_rows(spark, points, POINT)
-    assert_same_rows(neighbours.nearest(frame, frame, 3), best_three(points))
-
-
-def test_the_cell_index_finds_all_that_are_similar_enough(spark, points, tiny_cells):
-    frame = literal_rows(spark, points, POINT)
+    assert_same_rows(neighbours.among(frame, 3, n_probes=None), best_three(points))
     expected = [
         dict(query_id=own, item_id=other, similarity=cosine)
         for own, others in all_pairs(points)
         for other, cosine in others
         if round(cosine, 9) >= 0.95
     ]
-    assert_same_rows(neighbours.similar(frame, frame, 0.95), expected)
+    assert_same_rows(neighbours.ExactSearch(frame).similar(frame, 0.95), expected)
+
+
+def test_the_cell_index_finds_nearly_all_whatever_its_limits(spark, points, tiny_cells, request):
+    frame = literal_rows(spark, points, POINT)
+    found = rows_of(neighbours.among(frame, 3))
+    vectors = {i: vector for i, _, vector in points if any(vector)}
+    groups = {i: group for i, group, _ in points}
+    rows = [tuple(row.values()) for row in found]
+    assert share_of_true_neighbours(rows, vectors, groups, 3) >= 0.95
+
+    request.getfixturevalue("little_fits")
+    for name in ("BLOCK_ITEMS", "BLOCK_QUERIES"):
+        request.getfixturevalue("monkeypatch").setattr(cell_index, name, 1_000)
+    assert_same_rows(neighbours.among(frame.repartition(3), 3), found)
 
 
 def test_the_cell_index_gives_fewer_neighbours_where_there_are_fewer(spark, tiny_cells):
     few = [(i, "many" if i else "alone", [1.0, i / 10]) for i in range(60)]
-    frame = literal_rows(spark, few, POINT)
-    assert_same_rows(neighbours.nearest(frame, frame, 3, exact=False), best_three(few))
+    assert_same_rows(neighbours.among(literal_rows(spark, few, POINT), 3), best_three(few))

@@ -109,5 +109,5 @@ def test_related_articles(spark, data_dir):
     assert_related_articles_are_found(spark, data_dir)
 
 
-def test_related_articles_among_too_many_to_broadcast(spark, large_dir):
+def test_related_articles_among_many(spark, large_dir):
     assert_related_articles_are_found(spark, large_dir)
