@@ -1,32 +1,31 @@
 """A topic model of its own for every category, all fitted in the same passes over the data.
 
-Categories range from one article to a large share of the store. A task never gets more than about
-`task_points` vectors of one: a category within that size is fitted whole in a task, and a larger
-one only gets its starting centres there and is then iterated over all its articles by the cluster.
+Categories range from one article to a large share of the store. All are fitted by the same steps on
+all their articles (see `many_fits`). Size decides only where the steps run: within one task for a
+category of up to `task_points` articles, and across the cluster for a larger one.
 """
 
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import has_text
 from newsloom.functions.text import inverse_document_frequency
-from newsloom.functions.vectors import as_matrix, sum_arrays
-from newsloom.operators import lloyd
+from newsloom.functions.vectors import sum_arrays
+from newsloom.operators import many_fits
 from newsloom.operators.hashing import Hashing
 from newsloom.operators.joins import Lookup
 from newsloom.operators.kmeans import KMeansSettings
 from newsloom.operators.topic_model import assign_per_row, weigh_per_row
-from newsloom.session import literal_rows, materialise, materialise_with
+from newsloom.session import literal_rows, materialise
 
 TASK_POINTS = 20_000
-# Large categories are iterated together, as many as have this many centre coordinates in all.
+# Large categories are fitted together, as many as have this many centre coordinates in all.
 MAX_COORDINATES_PER_WAVE = 500_000
-_CENTRES_SCHEMA = "category string, centres array<array<double>>"
+_CENTRES = "category string, centres array<array<double>>"
 
 
 class CategoryCorpora:
@@ -49,29 +48,23 @@ class CategoryCorpora:
 
     def fit(self, settings: KMeansSettings, task_points: int = TASK_POINTS) -> DataFrame:
         """`(category, n_docs, idf, centres)`: one model per category."""
+        size = self._n_buckets
 
         def fit_in_task(group: pa.Table) -> pa.Table:
-            centres = _best_of_starts(as_matrix(group.sort_by("doc_id")["features"]), settings)
-            return pa.table({"category": group["category"][:1], "centres": [centres.tolist()]})
+            name = group["model"][0].as_py()
+            centres = many_fits.fit(many_fits.within_task(group), [name], size, settings)[name]
+            return pa.table({"category": [name], "centres": [centres.tolist()]})
 
-        for_task = F.pmod(F.xxhash64("doc_id"), F.col("n_docs")) < task_points
-        seeds = self._points.where(for_task).select("category", "doc_id", "features")
-        fitted = seeds.groupBy("category").applyInArrow(fit_in_task, _CENTRES_SCHEMA)
         is_large = F.col("n_docs") > task_points
-        models, n_large = materialise_with(
-            self._corpora.table.join(fitted, "category"), F.count_if(is_large)
-        )
-        if not n_large:
-            return models
-
-        finished = models.where(~is_large)
-        wave_size = max(1, MAX_COORDINATES_PER_WAVE // (settings.k * self._n_buckets))
-        for wave in batched(models.where(is_large).toLocalIterator(), wave_size):
-            centres = self._iterate({row.category: np.array(row.centres) for row in wave}, settings)
-            rows = [(name, n_docs, idf, centres[name].tolist()) for name, n_docs, idf, _ in wave]
-            iterated = literal_rows(models.sparkSession, rows, models.schema)
-            finished = finished.union(materialise(iterated))
-        return finished
+        fitted = self._points_of(~is_large).groupBy("model").applyInArrow(fit_in_task, _CENTRES)
+        names = (row.category for row in self._corpora.table.where(is_large).toLocalIterator())
+        wave_size = max(1, MAX_COORDINATES_PER_WAVE // (settings.n_starts * settings.k * size))
+        for wave in batched(names, wave_size):
+            points = materialise(self._points_of(F.col("category").isin(*wave)))
+            centres = many_fits.fit(many_fits.across_tasks(points), wave, size, settings)
+            rows = [(name, centres[name].tolist()) for name in wave]
+            fitted = fitted.union(materialise(literal_rows(points.sparkSession, rows, _CENTRES)))
+        return self._corpora.table.join(fitted, "category")
 
     def label(self, models: DataFrame) -> DataFrame:
         """`(doc_id, category, features, prediction)` under a stored table of category models."""
@@ -79,35 +72,6 @@ class CategoryCorpora:
         labelled = assign_per_row(centres.join(self._points))
         return labelled.select("doc_id", "category", "features", "prediction")
 
-    def _iterate(
-        self, starts: dict[str, np.ndarray], settings: KMeansSettings
-    ) -> dict[str, np.ndarray]:
-        members = self._points.where(F.col("category").isin(list(starts)))
-        points = materialise(members.select(F.col("category").alias("model"), "features"))
-        return lloyd.iterate(points, starts, settings.max_iterations, settings.tolerance)[0]
-
-
-def _best_of_starts(points: np.ndarray, settings: KMeansSettings) -> np.ndarray:
-    if len(points) <= settings.k:
-        return np.unique(points, axis=0)
-    fits = []
-    for start in range(settings.n_starts):
-        centres = _far_apart(points, settings.k, np.random.default_rng(settings.seed + start))
-        for _ in range(settings.max_iterations):
-            before, centres = centres, lloyd.ClusterTotals.of(points, centres).move(centres)
-            if lloyd.largest_move(before, centres) <= settings.tolerance:
-                break
-        fits.append(centres)
-    return min(fits, key=lambda centres: lloyd.ClusterTotals.of(points, centres).costs.sum())
-
-
-def _far_apart(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007); at most one per distinct point."""
-    centres = points[[random.integers(len(points))]]
-    gaps = lloyd.squared_distances(points, centres)[0]
-    while len(centres) < k and gaps.any():
-        trials = points[random.choice(len(points), 2 + int(np.log(k)), p=gaps / gaps.sum())]
-        gaps_after = np.minimum(gaps, lloyd.squared_distances(points, trials))
-        best = gaps_after.sum(axis=1).argmin()
-        centres, gaps = np.vstack([centres, trials[best]]), gaps_after[best]
-    return centres
+    def _points_of(self, wanted: Column) -> DataFrame:
+        draw = F.xxhash64("doc_id").alias("draw")
+        return self._points.where(wanted).select(F.col("category").alias("model"), "features", draw)

@@ -16,8 +16,6 @@ from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import top_per
 from newsloom.session import materialise
 
-# A term votes only for categories with this share of its documents, so for ten at most.
-MIN_SHARE = 0.1
 # Imagined further documents per term, which weaken the vote of a term seen once or twice.
 SMOOTHING = 2
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
@@ -44,10 +42,10 @@ class CategoryClassifier:
         n_both, df = F.col("n_both"), F.col("df")
         per_term = together.groupBy("term").agg(F.sum(n_both).alias("df"))
         frequencies = Lookup.computed(per_term, "term", uses="df")
-        telling = frequencies.join(together).where(n_both >= MIN_SHARE * df)
         share = n_both / (df + SMOOTHING)
         vote = (VOTE_SCALE * share * F.log(share * F.lit(n_docs) / F.col("size"))).cast("long")
-        votes = sizes.join(telling).where(vote > 0).select("term", "category", vote)
+        counted = sizes.join(frequencies.join(together))
+        votes = counted.where(vote > 0).select("term", "category", vote)
         self._votes = Lookup.computed(votes.toDF("term", "suggested", "vote"), "term")
 
     def suggest(self, articles: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,9 +17,6 @@ CLUSTER_COUNT_RATING = (
     "k int, n_docs bigint, centres array<array<double>>, cost double, silhouette double, "
     "chosen boolean"
 )
-# On a small corpus one unlucky start can raise the cost by a quarter, and so decide a comparison.
-FEW_DOCUMENTS = 1_000
-STARTS_ON_FEW_DOCUMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -74,8 +71,6 @@ def compare_cluster_counts(
     if not n_docs:
         return literal_rows(spark, [], CLUSTER_COUNT_RATING)
 
-    if n_docs < FEW_DOCUMENTS:
-        settings = replace(settings, n_starts=max(settings.n_starts, STARTS_ON_FEW_DOCUMENTS))
     fits = [model.centres for model in training.fit_each([replace(settings, k=k) for k in ks])]
     mean_silhouette = F.sum(F.col("silhouette") * F.col("n_docs")) / n_docs
     per_fit = evaluate(training.points, fits).groupBy("clustering_no")

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from newsloom.functions.expressions import unpack

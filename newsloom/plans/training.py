@@ -17,6 +17,8 @@ from newsloom.session import literal_rows
 from newsloom.sources.models import ModelStore, PipelineStore
 
 CLUSTER_COUNTS_TO_TRY = (2, 5, 10, 20, 40)
+# One unlucky start can raise the cost by a quarter.
+BEST_OF_THREE = KMeansSettings(n_starts=3)
 
 
 def train_article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,21 +93,20 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of the training category at several cluster counts, the best marked."""
     archive = Archive(spark, data_dir)
     training = jobs.training_set(spark, archive.store, TRAINING_CATEGORY, archive.hashing)
-    return compare_cluster_counts(training, CLUSTER_COUNTS_TO_TRY, KMeansSettings())
+    return compare_cluster_counts(training, CLUSTER_COUNTS_TO_TRY, BEST_OF_THREE)
 
 
 def clusters_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save ten topics within every category; return the articles with their labels."""
     archive = Archive(spark, data_dir)
-    path, settings = archive.output_path("models"), KMeansSettings(n_starts=3)
-    return jobs.train_category_models(spark, archive.store, path, archive.hashing, settings)
+    path = archive.output_path("models")
+    return jobs.train_category_models(spark, archive.store, path, archive.hashing, BEST_OF_THREE)
 
 
 def cluster_article_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of articles by meaning: mean word vectors in place of hashed counts."""
     archive = Archive(spark, data_dir)
-    settings = KMeansSettings(n_starts=3)
-    return jobs.cluster_by_meaning(spark, archive.store, archive.word_model(), settings)
+    return jobs.cluster_by_meaning(spark, archive.store, archive.word_model(), BEST_OF_THREE)
 
 
 def classify_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:

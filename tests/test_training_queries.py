@@ -15,7 +15,7 @@ from newsloom.operators.kmeans import KMeansSettings, fit_centres
 from newsloom.operators.ml_stages import topic_stages
 from newsloom.plans import streams, training, words_sql
 from newsloom.plans.archive import Archive
-from newsloom.session import literal_rows
+from newsloom.session import literal_rows, materialise
 from newsloom.sources.models import ModelStore, PipelineStore
 from tests.support import brute_force as slow
 from tests.support.checks import (
@@ -160,12 +160,13 @@ def test_clusters_per_category(spark, data_dir):
     assert_good_category_models(data_dir, rows_of(training.clusters_per_category(spark, data_dir)))
 
 
-def test_a_category_too_large_for_one_task_is_fitted_on_all_its_articles(spark, sample_dir):
+def test_a_category_too_large_for_one_task_gets_the_same_model(spark, sample_dir):
     archive = Archive(spark, sample_dir)
     corpora = CategoryCorpora(archive.articles(), archive.hashing)
-    models = corpora.fit(KMeansSettings(n_starts=3), task_points=60)
+    models = materialise(corpora.fit(KMeansSettings(n_starts=3), task_points=60))
     rows = rows_of(corpora.label(models))
     assert_good_category_models(sample_dir, rows)
+    assert_same_rows(models, corpora.fit(KMeansSettings(n_starts=3)))
 
     members = [row for row in rows if row["category"] == "asia"]
     points, labels = column(members, "features"), column(members, "prediction")
