@@ -61,9 +61,13 @@ def with_terms(articles: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     return split.withColumn("terms", text.without("terms", stop_words))
 
 
-def per_term(tallied: DataFrame) -> DataFrame:
-    """Replace a `tally` column (see `text.tally`) by one row per `term`, with its count `tf`."""
+def per_term(tallied: DataFrame, *more: str) -> DataFrame:
+    """Replace a `tally` column (see `text.tally`) by one row per `term`, with its count `tf`.
+
+    `more` names further lists within the tally, of which each row gets its term's entry.
+    """
     entries = tallied.select("*", F.posexplode("tally.terms").alias("term_no", "term"))
     totals, i = F.col("tally.totals"), F.col("term_no")
     tf = totals[i] - F.coalesce(F.get(totals, i - 1), F.lit(0))
-    return entries.withColumn("tf", tf).drop("tally", "term_no")
+    own = {name: F.col("tally")[name][i] for name in more}
+    return entries.withColumns({"tf": tf, **own}).drop("tally", "term_no")

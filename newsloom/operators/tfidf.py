@@ -2,14 +2,18 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import inverse_document_frequency, tally
+from newsloom.functions.vectors import as_lists
 from newsloom.operators import corpus
 from newsloom.operators.joins import Lookup, lookup_join
 from newsloom.operators.ranking import best_first, top_per
-from newsloom.session import materialise_with
+from newsloom.session import materialise, materialise_with
 
 
 def term_idf(articles: DataFrame, stop_words: Iterable[str], n_docs: int) -> DataFrame:
@@ -44,24 +48,20 @@ class TermIndex:
     def group_keywords(self, group: str, k: int) -> DataFrame:
         """Per non-null value of the column `group`, the `k` terms with the highest mean weight.
 
-        The mean is over all the group's documents; `n_docs` counts those that hold the term. A
-        term's IDF is the same in all of them, so it is applied to their sum.
+        The mean is over all the group's documents; `n_docs` counts those that hold the term.
         """
         members = self._documents.where(F.col(group).isNotNull())
         sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))
-        totals = (
-            corpus.per_term(members.join(self._lengths(members, "doc_id"), "doc_id"))
-            .groupBy(group, "term")
-            .agg(F.sum(_scaled(F.col("tf"))).alias("total"), F.count("*").alias("n_docs"))
-        )
-        weighed = self._idf.join(self._idf.rereadable(lookup_join(totals, sizes, group)))
-        scores = weighed.withColumn("score", F.col("idf") * F.col("total") / F.col("group_size"))
+        per_term = self._unit_weights(members, "doc_id").groupBy(group, "term")
+        totals = per_term.agg(F.sum("weight").alias("total"), F.count("*").alias("n_docs"))
+        sized = lookup_join(totals, sizes, group)
+        scores = sized.withColumn("score", F.col("total") / F.col("group_size"))
         best = top_per(scores, [group], [best_first("score"), "term"], k)
         return best.select(group, "place", "term", "score", "n_docs")
 
     def search(self, searches: DataFrame, k: int) -> DataFrame:
         """Per `search_id` the `k` documents with the highest positive cosine to its `phrase`."""
-        phrases = self._tallied(corpus.as_articles(searches, "phrase")).select("search_id", "tally")
+        phrases = materialise(self._tallied(corpus.as_articles(searches, "phrase")).drop("phrase"))
         worth = (F.col("weight") * F.col("idf")).alias("worth")
         wanted = self._unit_weights(phrases, "search_id").select("term", "search_id", worth)
         scores = (
@@ -89,8 +89,37 @@ class TermIndex:
         return self._weighed(tallied).groupBy(key).agg(F.sqrt(squares).alias("length"))
 
     def _unit_weights(self, tallied: DataFrame, key: str) -> DataFrame:
-        measured = self._idf.rereadable(tallied.join(self._lengths(tallied, key), key))
-        return self._weighed(measured).withColumn("weight", _scaled(F.col("tfidf")))
+        """For stored tallies. Each IDF is looked up once: in the row if the table is broadcast.
+
+        Otherwise the terms are joined to it, and come together again in one shuffle.
+        """
+        if self._idf.is_small:
+            measured = _weighed_in_row(tallied, self._idf.table)
+        else:
+            squares = F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy(key))
+            measured = self._weighed(tallied).withColumn("length", F.sqrt(squares))
+        return measured.withColumn("weight", _scaled(F.col("tfidf")))
+
+
+def _weighed_in_row(tallied: DataFrame, small_idf: DataFrame) -> DataFrame:
+    """A row per known term, with its `idf`, its `tfidf` and the `length` of its text."""
+    shared = tallied.sparkSession.sparkContext.broadcast(small_idf.select("term", "idf").toArrow())
+
+    @F.arrow_udf("idfs array<double>, length double")
+    def weigh(terms: pa.Array, totals: pa.Array) -> pa.Array:
+        idfs = shared.value["idf"].take(pc.index_in(terms.flatten(), shared.value["term"]))
+        n_terms, running = terms.value_lengths().to_numpy(), totals.flatten().to_numpy()
+        texts = np.repeat(np.arange(len(terms)), n_terms)
+        counts = np.where(np.diff(texts, prepend=-1), running, np.diff(running, prepend=0))
+        squares = np.bincount(texts, (counts * idfs.fill_null(0).to_numpy()) ** 2, len(terms))
+        fields = as_lists(n_terms, idfs.combine_chunks()), np.sqrt(squares)
+        return pa.StructArray.from_arrays(fields, ["idfs", "length"])
+
+    weighed = weigh("tally.terms", "tally.totals")
+    tally_with_idfs = F.col("tally").withField("idf", weighed["idfs"])
+    measured = tallied.withColumns({"tally": tally_with_idfs, "length": weighed["length"]})
+    known = corpus.per_term(measured, "idf").where(F.isnotnull("idf"))
+    return known.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
 def _idf_table(documents: DataFrame, distinct_terms: Column, n_docs: int) -> DataFrame:
