@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import publication_month
 from newsloom.functions.expressions import each_entry
-from newsloom.operators import corpus
+from newsloom.operators import corpus, versions
 from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import best_first, top_per
 from newsloom.session import materialise, materialise_with
@@ -83,13 +83,13 @@ def terms_of_the_month(documents: DataFrame, stop_words: Iterable[str], k: int)
 
     `n_docs` of the month's documents hold the term, and `expected` would if it were as common as
     in all dated documents. The score `n_docs * ln(n_docs / expected)` weighs a rise by its size, so
-    a term seen once does not top the list.
+    a term seen once does not top the list. Only the newest version of each article counts.
     """
     month, n_docs = F.col("month"), F.col("n_docs")
-    dated = documents.withColumn("month", publication_month(F.col("date_text")))
-    dated = dated.where(month.isNotNull())
+    newest = versions.compact(documents.select("doc_id", "link", "date_text", "article"))
+    dated = newest.select(publication_month(F.col("date_text")).alias("month"), "article")
+    dated, n_dated = materialise_with(dated.where(month.isNotNull()), F.count("*"))
     sizes = Lookup.computed(dated.groupBy(month).agg(F.count("*").alias("size")), "month")
-    n_dated = sizes.table.agg(F.sum("size")).first()[0]
 
     held = F.explode(F.array_distinct("terms")).alias("term")
     sightings = corpus.with_terms(dated, stop_words).select(month, held)

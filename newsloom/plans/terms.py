@@ -92,7 +92,7 @@ def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms of each publication month that most exceed their usual rate."""
     archive = Archive(spark, data_dir)
-    return profiles.terms_of_the_month(archive.articles(), archive.stop_words, 10)
+    return profiles.terms_of_the_month(archive.read("news_docs"), archive.stop_words, 10)
 
 
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:

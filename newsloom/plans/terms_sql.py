@@ -9,6 +9,7 @@ from newsloom.plans.common_sql import (
     TOKENS,
     TRAINING_ITEMS,
 )
+from newsloom.plans.store_sql import COMPACT_STORE_BY_LINK
 
 _BUCKET_IDF = f"""{TRAINING_ITEMS}, {BUCKET_COUNTS},
 frequencies AS (
@@ -93,7 +94,7 @@ FROM means QUALIFY place <= 10"""
 
 MONTH_KEYWORDS = f"""
 WITH items AS (
-    SELECT doc_id AS id, article, {PUBLICATION_MONTH} AS month FROM news_docs
+    SELECT doc_id AS id, article, {PUBLICATION_MONTH} AS month FROM ({COMPACT_STORE_BY_LINK})
     WHERE month IS NOT NULL),
 {TOKENS},
 sizes AS (SELECT month, count(*) AS size FROM items GROUP BY month),
