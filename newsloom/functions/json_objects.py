@@ -19,6 +19,11 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAILED,
 }
+# A JSON number with a fraction or an exponent, and all that may stand before the next one.
+_FRACTION = r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
+_UP_TO_FRACTION = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_FRACTION})(?:[0-9]++|[^"]))*+)({_FRACTION})'
+# Every such number that Spark has spelt anew has one of these in it.
+_RESPELT = r"[0-9]\.[0-9]|Infinity"
 
 
 def item_json(*extra_fields: Column) -> Column:
@@ -55,20 +60,37 @@ def parse_items(rows: DataFrame, column: str, extra_fields: Mapping[str, str]) -
 
     The text must be one standard JSON object whose article is absent, null or a list; else the
     reason is `empty`, `not_object` or `bad_article`. Unknown fields are ignored, of a repeated key
-    the last counts, and any other value where a string is due becomes its JSON text.
+    the last counts, and any other value where a string is due becomes its JSON text, with
+    numbers spelt as they were sent.
     """
     text = F.col(column)
     # Only evaluated for the rare article that is not a list of strings.
     as_written = F.from_json(text, "article string")["article"]
+    # Spark respells fractions, so the few texts that have one are read again with them in quotes.
+    mark = F.concat(F.lit("~"), F.hex(F.xxhash64(text)))
+    quoted = F.regexp_replace(text, _UP_TO_FRACTION, F.format_string('$1"%s<$2>%s"', mark, mark))
+
+    def field_of_quoted(name: str) -> Column:
+        return F.from_json(quoted, f"{name} string")[name]
+
+    def unquoted(value: Column) -> Column:
+        return F.regexp_replace(value, F.format_string('"?%s<|>%s"?', mark, mark), "")
+
+    def as_spelt(value: Column, name: str) -> Column:
+        return F.when(value.rlike(_RESPELT), unquoted(field_of_quoted(name))).otherwise(value)
 
     def paragraphs(article: Column) -> Column:
         kind = F.schema_of_variant(article)
         is_other_list = ~kind.eqNullSafe("STRING") & as_written.startswith("[")
         strings = F.when(kind == "ARRAY<STRING>", article.try_cast("array<string>"))
-        return strings.when(is_other_list, F.from_json(as_written, "array<string>"))
+        entries = F.from_json(field_of_quoted("article"), "array<string>")
+        return strings.when(is_other_list, F.transform(entries, unquoted))
 
     def columns(parsed: Column, article: Column) -> Column:
         values = {name: parsed[wire_name(name)] for name in (*ITEM_FIELDS, *extra_fields)}
+        for name in values.keys() - {"article"}:
+            if extra_fields.get(name, "string") == "string":
+                values[name] = as_spelt(values[name], wire_name(name))
         values["article"] = article
         values["reason"] = (
             F.when(~has_text(text), "empty")

@@ -24,6 +24,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Elements that have no end tag and hold nothing.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+# Only these and the elements within them can be closed by a slash in their start tag.
+FOREIGN_TAGS = ("svg", "math")
 
 _MARKUP = re.compile(
     r"""<(?: !--(?: -?> | .*?(?:--!?>|\Z) )
@@ -36,6 +38,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
+_LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 _STEP = re.compile(r"\s*([\w-]+)(?:\[([\w:-]+)=([^\]]*)\])?\s*")
 
 
@@ -113,6 +116,9 @@ def _select(page: str, selectors: Mapping[str, Selector]) -> dict:
             while len(stack) > depth:
                 depths[stack.pop()[0]].pop()
 
+    def is_foreign(tag: str) -> bool:
+        return any(tag == root or depths[root][-1] for root in FOREIGN_TAGS)
+
     pieces, in_run = batched(_MARKUP.split(page)[1:], _MARKUP.groups + 1), False
     for _, slash, tag, attributes, ending, doctype, text in pieces:
         in_run = in_run and (doctype or (slash and not depths[tag.lower()][-1]))
@@ -127,13 +133,13 @@ def _select(page: str, selectors: Mapping[str, Selector]) -> dict:
             for selector, values in wanted.get(tag, ()):
                 if _matches(selector, stack):
                     stack[-1] = _take(selector, stack[-1], values)
-            if ending == "/>" or tag in VOID_TAGS:
+            if tag in VOID_TAGS or (ending == "/>" and is_foreign(tag)):
                 stack.pop()
             else:
                 depths[tag].append(len(stack) - 1)
         if text:
             for values in stack[-1][2] + stack[-1][3]:
-                values.append((values.pop() if in_run else "") + unescape(text))
+                values.append((values.pop() if in_run else "") + _decode(text))
             in_run = True
 
     for name, selector in selectors.items():
@@ -172,6 +178,13 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
+def _decode(text: str) -> str:
+    """Eight digits are beyond every character already, and Python refuses to read thousands."""
+    if "&#" in text:
+        text = _LONG_NUMBER.sub(lambda digits: "0" + digits[0].lstrip("0")[:8], text)
+    return unescape(text)
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entity names count in attributes, so `?a=1&copy=2` stays a query string."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
