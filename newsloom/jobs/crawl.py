@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.ids import timed_id
-from newsloom.operators import messages, versions
+from newsloom.operators import messages, robots, versions
 from newsloom.operators.crawl import Crawl
 from newsloom.operators.items import incomplete, is_complete
 from newsloom.session import materialise
@@ -104,3 +104,14 @@ def store_new_articles(
     dropped.append_new(incomplete(items), ["link"])
     stored = store.create(spark).read(spark)
     store.append(versions.unstored(items.where(is_complete()), stored), batch)
+
+
+def plan_polite_fetches(crawl: Crawl, robots_files: DataFrame, next_run: Table) -> DataFrame:
+    """`(level, url, host, allowed, pattern)`: what robots.txt says of every url the walk wants.
+
+    The allowed urls that still lack a page replace the list in `next_run`.
+    """
+    rules = robots.host_rules(robots_files, crawl.settings.crawler_name)
+    judged = materialise(robots.judge_urls(crawl.wanted(), rules))
+    next_run.replace(judged.where(F.col("allowed") & ~F.col("fetched")))
+    return judged.drop("n_listings", "fetched")

@@ -32,6 +32,7 @@ TABLE_SCHEMAS = {
     "news_docs": schemas.DOCUMENT,
     "news_messages": schemas.RECORD,
     "pages": schemas.PLAIN_PAGE,
+    "robots_files": schemas.ROBOTS_FILE,
     "saved_searches": schemas.SAVED_SEARCH,
     "start_urls": schemas.START_URL,
     "stop_words": schemas.STOP_WORD,

@@ -22,8 +22,9 @@ OTHER_SITE_FIELDS = {
 
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link, category, headline, byline, date and paragraphs of each url's latest good fetch."""
-    latest = pages.latest_pages(Archive(spark, data_dir).read("crawl_pages"))
-    return pages.extract_items(latest).select(*schemas.ITEM_FIELDS)
+    fetches = Archive(spark, data_dir).read("crawl_pages")
+    latest = pages.extract_chosen(fetches, pages.latest_fetches(fetches), pages.ITEM_SELECTORS)
+    return pages.located(latest).select(*schemas.ITEM_FIELDS)
 
 
 def other_site_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,13 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.read(spark)
 
 
+def robots_allowed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether robots.txt allows each wanted url; writes the allowed ones that lack a page."""
+    archive = Archive(spark, data_dir)
+    next_run = archive.output("next-run", schemas.URL_TO_FETCH)
+    return jobs.plan_polite_fetches(archive.crawl(), archive.read("robots_files"), next_run)
+
+
 def link_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links each page lies from a start page, to find what the two-hop walk misses."""
     archive = Archive(spark, data_dir)

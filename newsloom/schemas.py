@@ -15,6 +15,8 @@ DROPPED_ITEM = "link string, missing array<string>"
 
 FETCH = "fetch_id bigint, url string, fetched_at timestamp, status int, html string"
 START_URL = "url string"
+ROBOTS_FILE = "fetch_id bigint, host string, fetched_at timestamp, status int, body string"
+URL_TO_FETCH = "level string, url string"
 FRONTIER = (
     "level string, url string, n_listings bigint, n_attempts bigint, last_status int, "
     "last_attempt_at timestamp"

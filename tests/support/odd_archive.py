@@ -84,6 +84,7 @@ _COLUMNS = {
     "msg_key TEXT, msg_value TEXT",
     "crawl_pages": "fetch_id BIGINT, url TEXT, fetched_at TIMESTAMPTZ, status INT, html TEXT",
     "start_urls": "url TEXT",
+    "robots_files": "fetch_id BIGINT, host TEXT, fetched_at TIMESTAMPTZ, status INT, body TEXT",
     "word_queries": "query_id BIGINT, word TEXT",
     "token_phrases": "phrase_id BIGINT, tokens TEXT[]",
     "saved_searches": "search_id BIGINT, phrase TEXT",
@@ -108,6 +109,7 @@ def tables() -> dict[str, list[tuple]]:
         "news_messages": _messages(chance, documents),
         "crawl_pages": _fetches(chance),
         "start_urls": [(f"{ARCHIVE}/{name}",) for name in starts],
+        "robots_files": _robots_files(),
         "word_queries": [*enumerate(asked), (2, "river"), (0, None)],
         "token_phrases": list(enumerate(token_lists)),
         "saved_searches": list(enumerate(phrases)),
@@ -244,6 +246,20 @@ def _fetches(chance: random.Random) -> list[tuple]:
     return rows + rows[-3:] + [rows[-6]] * 20
 
 
+def _robots_files() -> list[tuple]:
+    closed, later = "User-agent: *\nDisallow: /", START + timedelta(1)
+    choosy = "\N{BOM}User-agent: Gazette\r\nDisallow: /*/film/ # cinema\r\nAllow: /*/film/*?a="
+    return [
+        (1, "www.gazette.example", START, 200, closed),
+        *[(2, "www.gazette.example", START, 200, f"{choosy}\n{closed}")] * 2,
+        (3, "www.gazette.example", later, 503, closed),
+        (5, "archive.gazette.example", START, 200, closed),
+        (4, "archive.gazette.example", later, 404, closed),
+        (6, "www.othergazette.example", START, None, None),
+        (7, "unlinked.example", START, 200, None),
+    ]
+
+
 def _models(chance: random.Random) -> list[tuple]:
     def model(model_id: int, hours: int) -> tuple:
         idf = [0.0, *(chance.random() for _ in range(19))]
