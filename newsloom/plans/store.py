@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom import schemas
 from newsloom.jobs import store as jobs
-from newsloom.operators import items, messages, profiles, versions
+from newsloom.operators import items, messages, profiles, versions, writers
 from newsloom.plans.archive import SITE, TRAINING_CATEGORY, Archive
 from newsloom.sources.category_copy import CategoryCopy
 from newsloom.sources.topics import FolderTopic
@@ -103,3 +103,8 @@ def copy_store_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store by category and publication month, to choose corpora and spot gaps."""
     return profiles.category_month_counts(Archive(spark, data_dir).read("news_docs"))
+
+
+def writer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each writer of the bylines wrote, with how many others, and in which category."""
+    return writers.writer_profiles(Archive(spark, data_dir).read("news_docs"))

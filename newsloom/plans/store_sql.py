@@ -92,3 +92,23 @@ SELECT category, {PUBLICATION_MONTH} AS month, count(*) AS n_docs,
     count(DISTINCT nullif(link, '')) AS n_links, count(DISTINCT nullif(author, '')) AS n_bylines,
     count(*) FILTER (coalesce(len(article), 0) = 0) AS n_without_text
 FROM news_docs GROUP BY 1, 2"""
+
+WRITER_PROFILES = f"""
+WITH pieces AS (
+    SELECT doc_id, category, regexp_replace(trim(upper(author), ' '), '^BY ', '') AS names,
+        unnest(regexp_split_to_array(names, ',| AND ')) AS piece
+    FROM ({COMPACT_STORE_BY_LINK})),
+signed AS (
+    SELECT DISTINCT doc_id, nullif(category, '') AS category, trim(piece, ' ') AS writer
+    FROM pieces WHERE writer <> ''),
+main AS (
+    SELECT writer, category AS main_category, count(*) AS n FROM signed WHERE category IS NOT NULL
+    GROUP BY writer, category
+    QUALIFY row_number() OVER (PARTITION BY writer ORDER BY n DESC, category) = 1)
+SELECT own.writer, count(DISTINCT own.doc_id) AS n_articles,
+    count(DISTINCT other.doc_id) AS n_shared, count(DISTINCT other.writer) AS n_cowriters,
+    count(DISTINCT own.category) AS n_categories, main_category, coalesce(n, 0) AS n_main
+FROM signed own
+LEFT JOIN signed other ON own.doc_id = other.doc_id AND own.writer <> other.writer
+LEFT JOIN main ON main.writer = own.writer
+GROUP BY own.writer, main_category, n"""
