@@ -19,6 +19,7 @@ from newsloom.operators.crawl import Crawl, CrawlSettings
 from newsloom.operators.embeddings import WordModel
 from newsloom.operators.hashing import Hashing
 from newsloom.operators.kmeans import KMeansSettings
+from newsloom.operators.ml_stages import topic_stages
 from newsloom.plans.catalogue import named_queries
 from newsloom.session import build_session, literal_rows
 from newsloom.sources import exports
@@ -99,7 +100,14 @@ def run_republish(spark: SparkSession, options: Options) -> None:
 def run_train(spark: SparkSession, options: Options) -> None:
     """Fit a topic model on the store, plus a topic's unstored articles, and put it in force."""
     hashing = Hashing(_stop_words(spark, options), options.buckets)
-    settings, models = KMeansSettings(options.k, options.seed), ModelStore(options.model)
+    settings = KMeansSettings(options.k, options.seed)
+    if options.mllib:
+        if options.topic or options.keep_earlier:
+            raise ValueError("--mllib goes with neither --topic nor --keep-earlier")
+        pipeline, stages = PipelineStore(options.model), topic_stages(hashing, settings)
+        clusters.train_pipeline(spark, options.store, options.category, pipeline, stages)
+        return
+    models = ModelStore(options.model, keep_earlier=options.keep_earlier)
     how = options.category, models, hashing, settings
     if options.topic:
         training = clusters.retrain_topic_model(spark, options.store, options.topic, *how)
@@ -108,6 +116,12 @@ def run_train(spark: SparkSession, options: Options) -> None:
     training.labelled.groupBy("prediction").count().orderBy("prediction").show(options.k)
 
 
+def run_refine(spark: SparkSession, options: Options) -> None:
+    """Fit the centres of the model in force to the whole store, keeping their numbers."""
+    models = ModelStore(options.model, _stop_words(spark, options), options.keep_earlier)
+    clusters.refine_topic_model(spark, options.store, models, models).drop("centre").show()
+
+
 def run_score(spark: SparkSession, options: Options) -> None:
     """Label every stored article with a saved topic model."""
     clusters.score_store(spark, options.store, _saved_model(spark, options), options.out)
@@ -128,15 +142,20 @@ def run_store_stream(spark: SparkSession, options: Options) -> None:
 
 def run_score_stream(spark: SparkSession, options: Options) -> None:
     """Label every article that arrives on the topic with a saved topic model."""
-    models, sink = _saved_model(spark, options), Table(options.out, scoring.SCORED_MESSAGE)
-    scoring.score_topic(
+    if options.mllib and options.in_force:
+        raise ValueError("--in-force needs a table of models, not an MLlib pipeline")
+    models = _saved_model(spark, options)
+    sink = Table(options.out, f"{scoring.SCORED_MESSAGE}, model_id bigint")
+    start = scoring.score_with_model_in_force if options.in_force else scoring.score_topic
+    start(
         spark, options.topic, models, sink, _quarantine(options), _consumer(options)
     ).awaitTermination()
 
 
 def run_train_words(spark: SparkSession, options: Options) -> None:
     """Learn word vectors on stored articles and save them in place of the earlier ones."""
-    settings = Word2VecSettings(options.size, options.min_count, seed=options.seed)
+    shape = options.size, options.min_count
+    settings = Word2VecSettings(*shape, seed=options.seed, n_epochs=options.epochs)
     words.train_and_save(spark, options.store, options.category, options.vectors, settings)
 
 
@@ -178,6 +197,8 @@ _ARGUMENTS = {
     "--batch": dict(help="a name for this import, so that repeating it adds nothing"),
     "--model": dict(help="where the topic model is saved"),
     "--mllib": dict(action="store_true", help="the model is an MLlib pipeline"),
+    "--keep-earlier": dict(action="store_true", help="keep earlier models for late messages"),
+    "--in-force": dict(action="store_true", help="use the model in force when a message was sent"),
     "--stop-words": dict(help="a table of stop words, in place of MLlib's English ones"),
     "--buckets": dict(type=int, default=Hashing.n_buckets, help="the length of the features"),
     "--k": dict(type=int, default=KMeansSettings.k, help="the number of clusters"),
@@ -191,6 +212,7 @@ _ARGUMENTS = {
     "--vectors": dict(help="where the word vectors are saved"),
     "--size": dict(type=int, default=Word2VecSettings.size, help="the length of a word vector"),
     "--min-count": dict(type=int, default=Word2VecSettings.min_count, help="skip rarer words"),
+    "--epochs": dict(type=int, default=Word2VecSettings.n_epochs, help="passes over the articles"),
     "--neighbours": dict(type=int, default=5, help="how many words to list"),
     "texts": dict(nargs="+"),
     "name": dict(choices=sorted(named_queries()), metavar="name", help="see `newsloom list`"),
@@ -210,16 +232,25 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
     "compact": (run_compact, "--store --out", ""),
     "merge": (run_merge, "--topic --out --quarantine", ""),
     "republish": (run_republish, "--store --topic --crawler-name", ""),
-    "train": (run_train, "--store --model", "--topic --category --stop-words --buckets --k --seed"),
+    "train": (
+        run_train,
+        "--store --model",
+        "--topic --category --stop-words --buckets --k --seed --keep-earlier --mllib",
+    ),
+    "refine": (run_refine, "--store --model", "--stop-words --keep-earlier"),
     "score": (run_score, "--store --model --out", "--mllib --stop-words"),
     "watch": (run_watch, "--topic --out --checkpoint", _STREAMING),
     "store-stream": (run_store_stream, "--topic --store --quarantine --checkpoint", _STREAMING),
     "score-stream": (
         run_score_stream,
         "--topic --model --out --quarantine --checkpoint",
-        f"--mllib --stop-words {_STREAMING}",
+        f"--mllib --in-force --stop-words {_STREAMING}",
+    ),
+    "train-words": (
+        run_train_words,
+        "--store --vectors",
+        "--category --size --min-count --epochs --seed",
     ),
-    "train-words": (run_train_words, "--store --vectors", "--category --size --min-count --seed"),
     "synonyms": (run_synonyms, "--vectors", "--neighbours texts"),
     "embed": (run_embed, "--vectors", "texts"),
     "query": (run_query, "", "name data_dir --out"),

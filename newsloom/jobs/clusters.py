@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -110,10 +111,13 @@ def retrain_topic_model(
     models: ModelStore,
     hashing: Hashing,
     settings: KMeansSettings = KMeansSettings(),
+    arrived_before: datetime | None = None,
 ) -> Training:
     """Train on a category of the store plus the topic's articles that are not stored yet."""
-    documents = source.read(spark)
-    sent = messages.articles(spread(topic.read(spark)))
+    documents, records = source.read(spark), spread(topic.read(spark))
+    if arrived_before:
+        records = messages.by_arrival(records, arrived_before)[0]
+    sent = messages.articles(records)
     arrived = versions.newest_messages(corpus.in_category(sent, category))
     stored = corpus.in_category(documents, category).select("doc_id", "article")
     unstored = versions.unstored(arrived, documents).select(*stored.columns)

@@ -1,10 +1,13 @@
 """Items to JSON messages and back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.json_objects import item_json, parse_items
 from newsloom.operators.items import is_missing
+from newsloom.operators.joins import lookup_join
 from newsloom.schemas import ITEM_FIELDS, POSITION_FIELDS, wire_name
 
 DECODED_FIELDS = (*ITEM_FIELDS, "spider")
@@ -44,3 +47,17 @@ def rejected(decoded: DataFrame) -> DataFrame:
     """The messages that failed a check, unchanged and with the reason, ready for a quarantine."""
     failed = decoded.where(F.col("reason").isNotNull())
     return failed.select(*POSITION_FIELDS, "reason", "msg_value")
+
+
+def by_arrival(records: DataFrame, *cuts: datetime) -> list[DataFrame]:
+    """Split a log at arrival times.
+
+    A record arrives at the greatest sent_at up to its offset, so a cut falls, per partition, at
+    the lowest offset sent at or after it. That needs an aggregate and no window over a partition.
+    """
+    offset = F.col("msg_offset")
+    first_offsets = [F.min(F.when(F.col("sent_at") >= F.lit(cut), offset)) for cut in cuts]
+    borders = records.groupBy("msg_partition").agg(F.array(*first_offsets).alias("borders"))
+    bordered = lookup_join(records, borders, "msg_partition")
+    instalment = F.array_size(F.filter("borders", lambda border: offset >= border))
+    return [bordered.where(instalment == i).drop("borders") for i in range(len(cuts) + 1)]

@@ -13,7 +13,7 @@ from newsloom.operators.ml_stages import topic_stages
 from newsloom.plans.archive import SITE, TRAINING_CATEGORY, Archive
 from newsloom.sources.models import ModelStore, PipelineStore
 from newsloom.sources.topics import FolderTopic
-from newsloom.streaming import delivery, ingest, scoring, statistics
+from newsloom.streaming import chains, delivery, ingest, scoring, statistics
 
 
 def stream_message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,17 @@ def stream_score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read(spark)
 
 
+def crawl_to_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live chain: crawled items go onto a new topic, and the stream labels them."""
+    archive = Archive(spark, data_dir)
+    topic = FolderTopic(archive.output_path("topic"))
+    sink = archive.output("scores", scoring.SCORED_ITEM)
+    chains.crawl_and_score(
+        archive.crawl(), topic, archive.models, sink, archive.quarantine, archive.consumer
+    ).awaitTermination()
+    return sink.read(spark)
+
+
 def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on the store, then let the stream load it and label the topic."""
     archive = Archive(spark, data_dir)
@@ -106,7 +117,7 @@ def stream_score_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame
     archive = Archive(spark, data_dir)
     sink = archive.output("scores", scoring.SCORED_IN_FORCE)
     scoring.score_with_model_in_force(
-        spark, archive.topic, archive.models, sink, archive.consumer
+        spark, archive.topic, archive.models, sink, archive.quarantine, archive.consumer
     ).awaitTermination()
     return sink.read(spark)
 

@@ -1,20 +1,23 @@
 """Streams that apply saved models to the articles arriving on the topic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom import schemas
+from newsloom.functions.dates import instant
 from newsloom.functions.ids import link_id
 from newsloom.jobs.clusters import Training
 from newsloom.operators import corpus, messages, similarity
 from newsloom.operators.embeddings import WordModel
 from newsloom.operators.topic_model import TopicModel
 from newsloom.session import materialise, spread
-from newsloom.sources.models import ModelStore, PipelineStore, SavedModel
+from newsloom.sources.models import ModelStore, PipelineStore, SavedModel, Span
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import Topic
 from newsloom.streaming.consumer import Batch, Consumer, cached
@@ -26,7 +29,17 @@ EXPLAINED_MESSAGE = (
 )
 LABELLED_MESSAGE = f"{schemas.POSITION}, link string, prediction int"
 SCORED_IN_FORCE = f"{schemas.POSITION}, model_id bigint, prediction int, distance double"
+EXPLAINED_IN_FORCE = (
+    f"{schemas.POSITION}, model_id bigint, features array<double>, prediction int, "
+    "centre array<double>"
+)
+SCORED_ITEM = (
+    "doc_id string, link string, category string, title string, model_id bigint, prediction int, "
+    "distance double"
+)
 ALERT = f"{schemas.POSITION}, search_id bigint, link string, title string, similarity double"
+# A batch that spans more models is labelled and stored in parts, so that no plan holds more.
+MODELS_PER_PLAN = 16
 
 
 def score_topic(
@@ -47,8 +60,8 @@ def score_topic(
 
     def handle(batch: Batch) -> None:
         with cached(messages.decode(spread(batch.rows))) as decoded:
-            labelled = model.explain(messages.accepted(decoded))
-            sink.append(labelled.withColumn("doc_id", link_id()), batch.name)
+            ids = {"doc_id": link_id(), "model_id": F.lit(model.model_id)}
+            sink.append(model.explain(messages.accepted(decoded)).withColumns(ids), batch.name)
             quarantine.append(messages.rejected(decoded), batch.name)
 
     return consumer.start(consumer.subscribe(spark, topic), handle)
@@ -86,23 +99,40 @@ def transform_topic(
 
 
 def score_with_model_in_force(
-    spark: SparkSession, topic: Topic, models: ModelStore, sink: Table, consumer: Consumer
+    spark: SparkSession,
+    topic: Topic,
+    models: ModelStore,
+    sink: Table,
+    quarantine: Table,
+    consumer: Consumer,
+    prepare: Callable[[datetime], None] | None = None,
 ) -> StreamingQuery:
-    """Label every article with the model that was in force when its message was sent.
+    """As `score_topic`, but with the model that was in force when each message was sent.
 
-    Every batch looks at the saved models afresh and loads those that its time span needs. A
-    message older than every model keeps its row, without a label.
+    Every batch looks at the saved models afresh and loads those that its time span needs, so jobs
+    that retrain should keep the earlier ones. A message older than every model gets no label.
+    `prepare` is told each batch's last time of sending first, and may save a model for it.
     """
     sink.create(spark)
+    quarantine.create(spark)
+
+    def label(articles: DataFrame, spans: Iterable[Span]) -> DataFrame:
+        parts = (_label_span(articles, *span).to(schemas.as_struct(sink.schema)) for span in spans)
+        return reduce(DataFrame.union, parts)
 
     def handle(batch: Batch) -> None:
-        sent = messages.articles(spread(batch.rows)).withColumn("at", F.unix_micros("sent_at"))
-        with cached(sent.select(*schemas.POSITION_FIELDS, "at", "article")) as articles:
+        with cached(messages.decode(spread(batch.rows))) as decoded:
+            sent = {"at": F.unix_micros("sent_at"), "doc_id": link_id()}
+            articles = messages.accepted(decoded).withColumns(sent)
             first, last = articles.agg(F.min("at"), F.max("at")).first()
             if first is not None:
+                if prepare:
+                    prepare(instant(last))
                 spans = models.in_force(articles.sparkSession, first, last)
-                labelled = (_label_span(articles, *span) for span in spans)
-                sink.append(reduce(DataFrame.union, labelled), batch.name)
+                plans = (label(articles, some) for some in batched(spans, MODELS_PER_PLAN))
+                newest = next(plans)
+                sink.append(reduce(DataFrame.union, map(materialise, plans), newest), batch.name)
+            quarantine.append(messages.rejected(decoded), batch.name)
 
     return consumer.start(consumer.subscribe(spark, topic), handle)
 
@@ -118,7 +148,7 @@ def alert_on_searches(
 ) -> StreamingQuery:
     """Append an alert whenever an arriving article is close in meaning to a saved search."""
     sink.create(spark)
-    embedded = materialise(similarity.embed_searches(searches, words))
+    embedded = similarity.embed_searches(searches, words)
     keys = [*schemas.POSITION_FIELDS, "link", "title"]
 
     def handle(batch: Batch) -> None:
@@ -131,9 +161,7 @@ def alert_on_searches(
 
 def _label_span(articles: DataFrame, model: TopicModel | None, first: int, last: int) -> DataFrame:
     due = articles.where(F.col("at").between(first, last))
-    labels = ("model_id", "prediction", "distance")
     if model is None:
-        labelled = due.withColumns(dict.fromkeys(labels, F.lit(None)))
-    else:
-        labelled = model.score(due).withColumn("model_id", F.lit(model.model_id))
-    return labelled.select(*schemas.POSITION_FIELDS, *labels)
+        labels = "model_id", "features", "prediction", "distance", "centre"
+        return due.withColumns(dict.fromkeys(labels, F.lit(None)))
+    return model.explain(due).withColumn("model_id", F.lit(model.model_id))

@@ -117,3 +117,27 @@ def daily_centres(data_dir):
             after = dict(weight=weights[j], centre=centres[j].tolist())
             rows.append(dict(sent_day=day, cluster_no=j, n_messages=len(own), **after))
     return rows
+
+
+def assert_handed_over(data_dir, rows, model_column, cut):
+    """Each message is scored by the model of its time, the second with what arrived before it."""
+    log = [row for row in table_rows(data_dir, "news_messages") if row["topic"] == "news"]
+    borders = defaultdict(lambda: np.inf)
+    for row in (record for record in log if record["sent_at"] >= cut):
+        borders[row["msg_partition"]] = min(borders[row["msg_partition"]], row["msg_offset"])
+    sent, stored = messages_of(data_dir), documents_of(data_dir, "asia")
+    known = {None, "", *(document["link"] for document in documents_of(data_dir))}
+    early = [m for m in sent if m["msg_offset"] < borders[m["msg_partition"]]]
+    new = {m["link"]: m for m in early if m["category"] == "asia" and m["link"] not in known}
+
+    by_position = {(row["msg_partition"], row["msg_offset"]): row for row in rows}
+    assert len(rows) == len(by_position) == len(sent) and new
+    for number, corpus in {1: stored, 2: [*stored, *new.values()]}.items():
+        due = [message for message in sent if 1 + (message["sent_at"] >= cut) == number]
+        scored = [by_position[message["msg_partition"], message["msg_offset"]] for message in due]
+        points, centres = column(scored, "features"), column(scored, "centre")
+        assert set(column(scored, model_column)) == {number}
+        idf = slow.idf_of(counts_of(data_dir, corpus))
+        assert np.allclose(points, features_of(data_dir, due, idf))
+        least = slow.distances(points, np.unique(centres, axis=0)).min(axis=1)
+        assert np.allclose(((points - centres) ** 2).sum(axis=1), least)

@@ -1,6 +1,7 @@
 """The command line, from fetched pages to a scored stream. The addresses are made up."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from newsloom import schemas
 from newsloom.cli import main, store_at, topic_at
@@ -73,6 +74,14 @@ def test_keeping_the_store(spark, odd_dir, tmp_path):
     assert sorted(row["link"] for row in stored("merged")) == sorted(links)
     run(f"train --store {out}/merged --topic {out}/topic --k 2 --model {out}/model")
     assert len(ModelStore(f"{out}/model").load(spark).centres) == 2
+    run(f"refine --store {out}/merged --model {out}/model --keep-earlier")
+    assert len(ModelStore(f"{out}/model").load_newest(spark, 5)) == 2
+
+
+def test_a_pipeline_trained_again_is_loaded_by_stock_mllib(spark, odd_dir, tmp_path):
+    for k in (2, 3):
+        run(f"train --store {odd_dir}/news_docs.parquet --mllib --k {k} --model {tmp_path}/model")
+    assert len(PipelineModel.load(f"{tmp_path}/model").stages[-1].clusterCenters()) == 3
 
 
 def test_word_vectors_are_trained_and_looked_up(spark, odd_dir, tmp_path, capsys):

@@ -3,24 +3,31 @@
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from hashlib import sha256
 from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from newsloom import schemas
-from newsloom.jobs.clusters import train_topic_model
+from newsloom.jobs.clusters import retrain_topic_model, train_topic_model
 from newsloom.plans import store_sql, streams, streams_sql
 from newsloom.plans.archive import Archive
 from newsloom.session import literal_rows
 from newsloom.sources.models import ModelStore
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import FolderTopic
-from newsloom.streaming import delivery, ingest, moving_centres, scoring, statistics
+from newsloom.streaming import chains, delivery, ingest, moving_centres, scoring, statistics
 from newsloom.streaming.consumer import STATE_ON_DISK, Consumer
 from tests.support import brute_force as slow
-from tests.support.checks import daily_centres, messages_of
-from tests.support.frames import assert_same_rows, pick, sql_rows, table_rows
+from tests.support.checks import (
+    assert_handed_over,
+    daily_centres,
+    features_of,
+    messages_of,
+    models_of,
+)
+from tests.support.frames import assert_same_rows, pick, rows_of, sql_rows, table_rows
 from tests.support.odd_archive import message
 
 POSITION = "msg_partition", "msg_offset"
@@ -143,7 +150,7 @@ def test_stream_messages_to_store(spark, sample_dir):
 def test_latest_versions_survive_replays_and_folding(spark, feed):
     latest = replace(ingest.latest_versions_table(str(feed.folder / "latest")), min_batches=2)
     feed.run(partial(ingest.upsert_latest, spark, feed.topic, latest), cuts=(40, 80))
-    assert list(Path(latest.table.path).glob("version-*"))
+    assert (feed.folder / ".latest.replaced").exists()
     expected = feed.expected(streams_sql.STREAM_UPSERT_LATEST)
     assert_same_rows(latest.read(spark).drop(*POSITION), expected)
 
@@ -189,23 +196,23 @@ def test_a_restart_scores_on_without_training_again(spark, feed):
     assert_same_rows(sink.read(spark), pick(messages_of(feed.archive.data_dir), *POSITION))
 
 
-def test_a_running_stream_picks_up_a_newly_saved_model(spark, feed):
+def test_a_running_stream_picks_up_a_retrained_model(spark, feed):
     def send(offset, sent_at):
         value = message("link", "asia", "Title", "By A", "May 1, 2015", ["river"])
         position = dict(topic="news", msg_partition=0, msg_offset=offset)
         feed.send([dict(position, sent_at=sent_at, msg_value=value)])
         running.processAllAvailable()
 
-    models, model = ModelStore(str(feed.folder / "models")), feed.archive.models.load(spark)
-    sink = feed.table("scores", scoring.SCORED_IN_FORCE)
+    models, store = ModelStore(str(feed.folder / "models"), keep_earlier=True), feed.archive.store
+    sink, quarantine = feed.table("scores", scoring.SCORED_IN_FORCE), feed.archive.quarantine
     live = replace(feed.consumer, until_drained=False, interval="100 milliseconds")
     before_all = datetime.now(UTC)
-    models.save(spark, model)
-    running = scoring.score_with_model_in_force(spark, feed.topic, models, sink, live)
+    train_topic_model(spark, store, "asia", models, feed.archive.hashing)
+    running = scoring.score_with_model_in_force(spark, feed.topic, models, sink, quarantine, live)
     try:
         between = datetime.now(UTC)
         send(0, between)
-        models.save(spark, model, keep_earlier=True)
+        retrain_topic_model(spark, store, feed.topic, "asia", models, feed.archive.hashing)
         for offset, sent_at in enumerate([datetime.now(UTC), between, before_all], 1):
             send(offset, sent_at)
     finally:
@@ -214,6 +221,38 @@ def test_a_running_stream_picks_up_a_newly_saved_model(spark, feed):
     assert [row.model_id for row in scored] == [1, 2, 1, None]
 
 
+def test_a_batch_may_span_more_models_than_fit_into_one_plan(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "MODELS_PER_PLAN", 1)
+    expected = sql_rows(odd_dir, streams_sql.STREAM_SCORE_MODEL_IN_FORCE)
+    assert_same_rows(streams.stream_score_model_in_force(spark, odd_dir), expected)
+
+
+def test_a_handover_fits_each_model_once_wherever_the_stops_fall(spark, feed):
+    cut, models = datetime(2016, 1, 11, tzinfo=UTC), ModelStore(str(feed.folder / "models"))
+    archive, sink = feed.archive, feed.table("scores", scoring.EXPLAINED_IN_FORCE)
+    job = chains.Handover(archive.store, feed.topic, models.path, cut, "asia", archive.hashing)
+    feed.run(partial(job.start, spark, sink, archive.quarantine), cuts=(30, 100))
+    assert len(models.load_newest(spark, 5)) == 2
+    assert_handed_over(archive.data_dir, rows_of(sink.read(spark)), "model_id", cut)
+
+
+def test_a_crawl_is_published_and_scored_once_however_often_it_starts(spark, feed):
+    archive, sink = feed.archive, feed.table("scores", scoring.SCORED_ITEM)
+    ends = feed.topic, archive.models, sink, archive.quarantine, feed.consumer
+    for _ in range(2):
+        chains.crawl_and_score(archive.crawl(), *ends).awaitTermination()
+        forget_last_commit(feed.consumer)
+
+    items, model = slow.Walk(archive.data_dir).items, models_of(archive.data_dir)[-1]
+    gaps = slow.distances(features_of(archive.data_dir, items, model["idf"]), model["centres"])
+    expected = [
+        dict(row, prediction=int(own.argmin()), distance=float(own.min()))
+        | dict(doc_id=sha256(row["link"].encode()).hexdigest(), model_id=model["model_id"])
+        for row, own in zip(pick(items, "link", "category", "title"), gaps)
+    ]
+    assert_same_rows(sink.read(spark), expected)
+
+
 def test_hourly_counts_take_late_messages_and_count_none_twice(spark, feed):
     counts = statistics.hourly_counts_table(str(feed.folder / "counts"))
     feed.run(partial(statistics.count_clusters, spark, feed.topic, feed.archive.models, counts))
