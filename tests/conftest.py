@@ -1,9 +1,12 @@
 """One Spark session for all tests, and the archives that they run on."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from newsloom.operators.joins import BROADCAST_LIMIT_SETTING
 from newsloom.session import build_session
@@ -35,16 +38,49 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def plans(monkeypatch):
+    """The physical plan of all that a test checkpoints, writes or fetches as Arrow.
+
+    None of them may pair all rows of two tables, or call Python row by row.
+    """
+    seen = []
+
+    def watch(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            result = action(self, *arguments, **options)
+            seen.append(frame_of(self)._jdf.queryExecution().executedPlan())
+            assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", seen[-1].toString())
+            return result
+
+        monkeypatch.setattr(owner, name, watched)
+
+    for name in ("checkpoint", "toArrow"):
+        watch(DataFrame, name, lambda frame: frame)
+    for name in ("save", "parquet", "text"):
+        watch(DataFrameWriter, name, lambda writer: writer._df)
+    return seen
+
+
+def sample_folder(name):
+    """One of the sample archives."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """An archive of 1,600 documents."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """An archive of 16,000 documents, for the tests of model quality that need as many."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +109,11 @@ def little_fits(spark):
     limits = {BROADCAST_LIMIT_SETTING: "700", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture(params=["much_fits", "little_fits"])
+def any_limits(request):
+    """Runs a test both with the usual broadcast limits and with those of `little_fits`."""
+    if request.param == "little_fits":
+        request.getfixturevalue("little_fits")
+    return request.param

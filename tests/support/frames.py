@@ -31,6 +31,15 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(plan) -> set[str]:
+    """The names of the columns that any exchange of a physical plan carries."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_columns(plan.initialPlan())
+    own = set(plan.schema().fieldNames()) if "Exchange" in plan.nodeName() else set()
+    children = plan.children()
+    return own.union(*(shuffled_columns(children.apply(i)) for i in range(children.size())))
+
+
 def pick(rows: list[dict], *columns: str) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
 

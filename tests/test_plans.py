@@ -4,10 +4,14 @@ import re
 
 import pytest
 
-from newsloom.plans import scoring, store, terms, words
+from newsloom import schemas
+from newsloom.operators import pages
+from newsloom.plans import crawl, scoring, store, terms, words
 from newsloom.plans.archive import Archive
 from newsloom.plans.catalogue import named_queries
-from tests.support.frames import plan_of, rows_of
+from newsloom.session import literal_rows
+from tests.support.frames import plan_of, rows_of, shuffled_columns
+from tests.support.odd_archive import START
 
 # The reports that list every bucket, size, cluster or scope even if there are no documents.
 ROWS_WITHOUT_DATA = {
@@ -22,7 +26,6 @@ ROWS_WITHOUT_DATA = {
 @pytest.mark.parametrize("name", named_queries())
 def test_query_on_an_empty_archive(spark, empty_dir, name):
     result = named_queries()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
     assert len(rows_of(result)) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
@@ -47,3 +50,30 @@ def test_scoring_is_one_pass_without_a_shuffle(spark, sample_dir):
     plan = plan_of(scored.select("doc_id", "prediction", "distance"))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     assert "ReadSchema: struct<doc_id:string,article:array<string>>" in plan
+
+
+@pytest.mark.parametrize("query", [crawl.page_items, crawl.crawl_to_store, crawl.link_depths])
+def test_no_exchange_carries_markup(spark, odd_dir, little_fits, plans, query):
+    assert rows_of(query(spark, odd_dir))
+    moved = set().union(*map(shuffled_columns, plans))
+    assert "url" in moved and "html" not in moved
+
+
+def test_a_url_fetched_very_often_is_parsed_once(spark, monkeypatch):
+    def counted(rows, selectors):
+        parsed.extend(row.html for row in rows.collect())
+        return extract(rows, selectors)
+
+    parsed, extract = [], pages.extract
+    monkeypatch.setattr(pages, "extract", counted)
+    attempts = [(i, f"page {i}" if i < 50 else "hot", START, 200, f"<p>{i}") for i in range(350)]
+    fetches = literal_rows(spark, attempts, schemas.FETCH)
+    items = pages.extract_chosen(fetches, pages.latest_fetches(fetches), pages.ITEM_SELECTORS)
+    assert len(parsed) == items.count() == 51 and "<p>349" in parsed
+
+
+def test_unit_weights_never_join_the_corpus_to_itself(spark, odd_dir, any_limits):
+    result = terms.tfidf_weights(spark, odd_dir)
+    assert "tally" not in shuffled_columns(result._jdf.queryExecution().executedPlan())
+    if any_limits == "much_fits":
+        assert "Exchange" not in plan_of(result) and plan_of(result).count("Generate") == 1
