@@ -24,20 +24,25 @@ BETWEEN_SPACES = bytes(byte not in WHITE_SPACE for byte in range(256))
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
+def map_texts(
+    text: Column | str,
+    compute: Callable[[pa.Array], pa.Array],
+    result: str,
+    slice_bytes: int | None = None,
+) -> Column:
     """The column of type `result` that `compute` makes from slices of texts. Null is empty."""
 
     @F.arrow_udf(result)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
+        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
 
     return in_slices(or_empty(text))
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts, each of at most `SLICE_BYTES` plus the length of its last text."""
+def slices(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[pa.Array]:
+    """Runs of whole texts, each of at most so many bytes plus the length of its last text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // (slice_bytes or SLICE_BYTES))) + 1
     for first, last in pairwise([0, *cuts, len(texts)]):
         yield texts[first:last]
 

@@ -16,6 +16,8 @@ from newsloom.llm.transducer import NO_PIECE, SPACE_MARK, Lexicon, MergeOrder, N
 
 # How much less likely than its rarest piece a unigram model takes an unknown character to be.
 UNKNOWN_PENALTY = 10.0
+# So much text is composed at a time. Its lattice takes some forty times the memory.
+LATTICE_TEXT_BYTES = 2**20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -41,7 +43,7 @@ class PieceCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text's pieces."""
-        return map_texts(text, self.encode_texts, "array<int>")
+        return map_texts(text, self.encode_texts, "array<int>", LATTICE_TEXT_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids. A null or out-of-range id reads as the unknown piece."""
@@ -57,7 +59,8 @@ class PieceCodec:
 
         They do not where the normaliser loses something, such as a space mark in the text itself.
         """
-        coded = map_texts(text, self._encode_and_check, "struct<ids: array<int>, same: boolean>")
+        result = "struct<ids: array<int>, same: boolean>"
+        coded = map_texts(text, self._encode_and_check, result, LATTICE_TEXT_BYTES)
         n_tokens = F.size(coded["ids"]).cast("long")
         return docs.withColumns(dict(ids=coded["ids"], n_tokens=n_tokens, round_trip=coded["same"]))
 
