@@ -2,6 +2,9 @@
 
 Each stage gets all that the one before it kept. Its result is written as Parquet and read again, so
 that a lost executor never costs more than the stage at hand.
+
+Every stage reads texts whole, however long, and gives no rows for none. All but the last pass on
+the columns that they get, further ones of any name included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +21,48 @@ from newsloom.session import work_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    Null and empty texts and those without a letter go. A row without a label is judged like any
+    other, and repeated rows stay or go together. Without any labels, all texts with a letter stay.
+    """
     use_small_batches(spark)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out each source's boilerplate lines, and drop documents that had nothing else."""
+    """Take out each source's boilerplate lines, and drop documents that had nothing else.
+
+    `n_chars` is counted anew. Null and empty texts stay, repeated rows count as so many pages, and
+    the rows without a source are a source of their own.
+    """
     content = BoilerplateRule().keep_content(docs)
     return content.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by an overlap of 80% in five-word shingles."""
+    """Keep the smallest id of each group linked by an overlap of 80% in five-word shingles.
+
+    Null texts and those without words are groups of their own. Of repeated rows one stays. A row
+    without an id yields to any with one, and between texts that share an id their hash decides.
+    """
     use_small_batches(spark)
     return NearDuplicates(docs).survivors()
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten words in a row of a benchmark item."""
+    """Drop the documents that have ten words in a row of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Rows that share an id, or have none, stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into SentencePiece ids, and check that they decode to it."""
+    """Turn every text into SentencePiece ids, and check that they decode to it.
+
+    Every row gives one row, and a null or empty text has no ids. Other columns are left behind.
+    """
     use_small_batches(spark)
     encoded = load_codec(tokenizer_file(PIECE_MODEL)).tokenise(docs)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", "round_trip")
