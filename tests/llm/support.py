@@ -34,6 +34,7 @@ ODD_ROWS = [
     (-(2**62), "12 345 +++", "fr", "b", 10),
     (None, None, None, None, None),
 ]
+ODD_ROWS_WITH_LETTERS = [row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))]
 CLASHING_COLUMNS = (
     *"key row doc term position node root bucket host line count token range_no".split(),
     "with.dot and space",

@@ -7,7 +7,7 @@ import corpus_pipeline
 from newsloom.llm.documents import DOCUMENT
 from newsloom.llm.queries import PIECE_MODEL, tokenizer_file
 from newsloom.session import literal_rows, materialise
-from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_rows_kept, prose, values_by_id
+from tests.llm.support import ODD_ROWS, ODD_ROWS_WITH_LETTERS, assert_rows_kept, prose, values_by_id
 from tests.support.frames import rows_of
 from tests.test_retries import failing_once
 
@@ -49,7 +49,7 @@ def test_planted_cases_go_at_their_stage_even_if_every_scan_fails_once(spark, fo
 def test_further_columns_pass_through_whatever_their_names(spark, folder, odd_docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         odd_docs = materialise(stage(spark, odd_docs, folder))
-    assert_rows_kept(odd_docs, {row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))})
+    assert_rows_kept(odd_docs, {(*row[:4], len(row[1])) for row in ODD_ROWS_WITH_LETTERS})
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
@@ -57,5 +57,4 @@ def test_run(spark, folder, rows):
     literal_rows(spark, rows, DOCUMENT).write.parquet(f"{folder}/documents.parquet")
     found = decoded(corpus_pipeline.run(spark, folder))
     assert len(found) == len(set(found))
-    assert set(found) == {row[:2] for row in rows if any(map(str.isalpha, row[1] or ""))}
-    assert not rows or (5, LONG_TEXT) in found
+    assert set(found) == {row[:2] for row in rows if row in ODD_ROWS_WITH_LETTERS}

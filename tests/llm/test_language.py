@@ -11,14 +11,13 @@ from newsloom.llm.byte_cnn import ByteNetwork
 from newsloom.llm.language import LanguageModel, LanguageSettings
 from newsloom.llm.queries import document_languages
 from newsloom.session import literal_rows
-from tests.llm.support import ODD_ROWS, assert_rows_kept, corpus, values_by_id
+from tests.llm.support import ODD_ROWS_WITH_LETTERS, assert_rows_kept, corpus, values_by_id
 from tests.support.checks import in_order_of
 from tests.support.frames import rows_of, table_rows
 
 BRIEF = LanguageSettings(n_steps=80, max_windows=300)
 # Three made-up languages, of which two have the same letters in another order.
 SYLLABLES = {"ka": ["ka", "ri", "mo"], "ak": ["aki", "orm", "ir"], "ж": ["жу", "да", "ли"]}
-WITH_LETTERS = [row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))]
 
 
 def speech(lang, n_words, seed=0):
@@ -79,12 +78,12 @@ def test_odd_rows(odd_docs, no_docs):
             assert row["lang_pred"] in ("en", "fr") and 0.5 <= row["score"] <= 1
         else:
             assert (row["lang_pred"], row["score"]) == ("und", 0)
-    assert_rows_kept(model.keep_identified(odd_docs), WITH_LETTERS)
+    assert_rows_kept(model.keep_identified(odd_docs), ODD_ROWS_WITH_LETTERS)
     assert model.identify(no_docs).isEmpty()
 
     untaught = LanguageModel.fit(no_docs)
     assert {row["lang_pred"] for row in rows_of(untaught.identify(odd_docs))} == {"und"}
-    assert_rows_kept(untaught.keep_identified(odd_docs), WITH_LETTERS)
+    assert_rows_kept(untaught.keep_identified(odd_docs), ODD_ROWS_WITH_LETTERS)
 
 
 def test_document_languages(spark, sample_dir):
