@@ -31,7 +31,7 @@ class Word2VecSettings:
     seed: int = 0
     n_negatives: int = 5
     step_size: float = 1.2
-    n_epochs: int = 3
+    n_epochs: int = 2
 
     def __post_init__(self) -> None:
         if min(self.size, self.window, self.n_negatives, self.n_epochs) < 1:
@@ -45,7 +45,7 @@ def descend(
     settings: Word2VecSettings,
     chance: np.random.Generator,
 ) -> None:
-    """Improve `vectors`, which holds each word's own vector and its vector as a context, in place.
+    """One pass that improves `vectors` in place: each word's own vector, and that as a context.
 
     `words` is the text as row numbers of `vectors`, and `documents` the rising document number of
     each position.
@@ -58,14 +58,13 @@ def descend(
     odds = np.cumsum(np.bincount(words) ** NOISE_POWER)
     squares = np.full(len(rows), _INITIAL_SQUARES, np.float32)
 
-    for _ in range(settings.n_epochs):
-        order = chance.permutation(len(runs))
-        for start in range(0, len(runs), RUNS_PER_STEP):
-            batch = runs[order[start : start + RUNS_PER_STEP]]
-            noise = np.searchsorted(odds, chance.random((len(batch), RUN_NOISE_WORDS)) * odds[-1])
-            touched, gradients = gradient(rows, batch, noise, settings)
-            squares[touched] += np.einsum("ij,ij->i", gradients, gradients)
-            rows[touched] += gradients * (settings.step_size / np.sqrt(squares[touched, None]))
+    order = chance.permutation(len(runs))
+    for start in range(0, len(runs), RUNS_PER_STEP):
+        batch = runs[order[start : start + RUNS_PER_STEP]]
+        noise = np.searchsorted(odds, chance.random((len(batch), RUN_NOISE_WORDS)) * odds[-1])
+        touched, gradients = gradient(rows, batch, noise, settings)
+        squares[touched] += np.einsum("ij,ij->i", gradients, gradients)
+        rows[touched] += gradients * (settings.step_size / np.sqrt(squares[touched, None]))
 
 
 def gradient(

@@ -7,7 +7,6 @@ shard, and an aggregation averages each word over the shards that hold it.
 """
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from newsloom.session import materialise, materialise_with, shuffle_partitions
 # A shard must fit into the memory of a task. Their number depends on the corpus alone, so that the
 # vectors do not depend on the cluster.
 MAX_SHARD_WORDS = 2_000_000
-MIN_SHARDS = 8
+MIN_SHARDS = 4
 # Trained numbers are rounded to multiples of this, so that their sums do not depend on their order.
 _GRAIN = 2.0**-20
 
@@ -112,7 +111,7 @@ def _train_shard(
 
     chance = np.random.default_rng([settings.seed % 2**64, epoch, texts["shard"][0].as_py()])
     vectors = as_matrix(words["embedding"]).copy()
-    descend(vectors, numbers, documents, replace(settings, n_epochs=1), chance)
+    descend(vectors, numbers, documents, settings, chance)
 
     counts = np.bincount(numbers, minlength=len(words))
     totals = np.rint(vectors[:, :width] / _GRAIN).astype(np.float64) * _GRAIN * counts[:, None]
