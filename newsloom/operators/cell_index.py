@@ -25,7 +25,7 @@ from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import latest_per, top_per
 from newsloom.session import materialise, materialise_with
 
-CELL_ITEMS = 250
+CELL_ITEMS = 1_000
 N_REGIONS_PROBED = 8
 BLOCK_ITEMS = 8_000
 BLOCK_QUERIES = 16_000
