@@ -1,13 +1,15 @@
 """Searching the buckets that hold several components for the links still missing between them."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.llm.batches import offsets_of, places
 from newsloom.llm.shingles import Similarity, folded
 from newsloom.operators.joins import Lookup
 
@@ -39,7 +41,7 @@ class TileSearch:
     block_size: int
 
     def likely_links(self, divided: DataFrame, quota: int) -> DataFrame:
-        """Pairs `(node, other)` of different components that their sketches do not rule out.
+        """`(bucket, node, other, has_more)` for pairs of two components that no sketch rules out.
 
         A node names its `quota` most promising partners per tile. `has_more` says that it held
         others back, which a search with a greater quota will find unless they are linked by then.
@@ -50,34 +52,59 @@ class TileSearch:
         n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
         partners = F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
         fields = "bucket", "node", "root", "n_shingles", "sketch"
-        dealt = divided.select(*fields, block.alias("block"), partners)
-        corner = F.least("block", "partner"), F.greatest("block", "partner")
-
-        def search(tile: pa.Table) -> pa.Table:
-            return self._search(tile.sort_by([("n_shingles", "ascending")]), quota)
-
-        found = dealt.groupBy("bucket", *corner).applyInArrow(
-            search, "node long, other long, has_more boolean"
-        )
-        return found.groupBy("node", "other").agg(F.max("has_more").alias("has_more"))
-
-    def _search(self, tile: pa.Table, quota: int) -> pa.Table:
-        """Each row meets the rows after it, whose sketches are folded to the length of its own."""
-        names = "node", "root", "n_shingles", "block", "partner"
-        nodes, roots, sizes, blocks, partners = (tile[name].to_numpy() for name in names)
-        sketches, found = tile["sketch"].to_pylist(), {"node": [], "other": [], "has_more": []}
-        ends = sizes.searchsorted(sizes / self.similarity.threshold + 1)
-        for n_bytes, same_length in groupby(range(len(nodes)), lambda row: len(sketches[row])):
-            rows = list(same_length)
-            bits = np.array([folded(each, n_bytes) for each in sketches[rows[0] : ends[rows[-1]]]])
-            for row in rows:
-                later = np.arange(row + 1, ends[row])
-                later = later[(roots[later] != roots[row]) & (blocks[later] == partners[row])]
-                flipped = np.bitwise_count(bits[later - rows[0]] ^ bits[row - rows[0]])
-                apart, total = flipped.sum(axis=1, dtype=np.int64), sizes[row] + sizes[later]
-                hopeful = np.flatnonzero(self.similarity.reached_by(total - apart, total + apart))
-                best = later[hopeful[np.argsort(apart[hopeful])[:quota]]]
-                found["node"] += [nodes[row]] * len(best)
-                found["other"] += nodes[best].tolist()
-                found["has_more"] += [len(hopeful) > quota] * len(best)
-        return pa.table(found, pa.schema(zip(found, [pa.int64(), pa.int64(), pa.bool_()])))
+        tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+        dealt = divided.select(*fields, block.alias("block"), partners).withColumn("tile", tile)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tiles in _whole_tiles(batches):
+                yield from self._most_promising(tiles, quota).to_batches()
+
+        ordered = dealt.repartition("tile").sortWithinPartitions("tile", "n_shingles")
+        return ordered.mapInArrow(search, "bucket long, node long, other long, has_more boolean")
+
+    def _most_promising(self, tiles: pa.Table, quota: int) -> pa.Table:
+        rows, partners, apart = map(np.concatenate, zip(*self._hopeful_pairs(tiles)))
+        n_hopeful = np.bincount(rows)
+        best = np.lexsort([apart, rows])[places(offsets_of(n_hopeful)) < quota]
+        named = tiles.select(["bucket", "node"]).take(rows[best])
+        named = named.append_column("other", tiles["node"].take(partners[best]))
+        return named.append_column("has_more", pa.array(n_hopeful[rows[best]] > quota))
+
+    def _hopeful_pairs(self, tiles: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Two row numbers, and in how many shingles they differ at least.
+
+        All rows meet the next row of their tile, then the one after that, until it is too large for
+        a link. The partner's sketch is folded to the length of the row's own.
+        """
+        names = "tile", "root", "n_shingles", "block", "partner"
+        tile, roots, sizes, blocks, partners = (tiles[name].to_numpy() for name in names)
+        lengths, suffices = pc.binary_length(tiles["sketch"]).to_numpy(), self.similarity.reached_by
+        for n_bytes in np.unique(lengths):
+            rows, step = np.flatnonzero(lengths == n_bytes), 0
+            in_reach = (lengths >= n_bytes) & suffices(sizes[rows].max(), sizes)
+            sketches, slots = tiles["sketch"].filter(in_reach).to_pylist(), np.cumsum(in_reach) - 1
+            bits = np.array([folded(sketch, n_bytes) for sketch in sketches])
+            while len(rows):
+                step += 1
+                rows = rows[rows + step < len(tile)]
+                rows = rows[tile[rows] == tile[rows + step]]
+                rows = rows[suffices(sizes[rows], sizes[rows + step])]
+                a = rows[partners[rows] == blocks[rows + step]]
+                a = a[roots[a] != roots[a + step]]
+                apart = np.bitwise_count(bits[slots[a]] ^ bits[slots[a + step]]).sum(1, np.int64)
+                total = sizes[a] + sizes[a + step]
+                hopeful = suffices(total - apart, total + apart)
+                yield a[hopeful], a[hopeful] + step, apart[hopeful]
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches that are sorted by tile, cut anew so that no tile is divided."""
+    begun = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*begun, batch])
+        last_start = pc.index(rows["tile"], rows["tile"][-1]).as_py()
+        begun = rows[last_start:].to_batches()
+        if last_start:
+            yield rows[:last_start]
+    if begun:
+        yield pa.Table.from_batches(begun)

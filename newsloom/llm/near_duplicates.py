@@ -18,7 +18,7 @@ from newsloom.llm.bucket_tiles import TileSearch, divided_buckets
 from newsloom.llm.components import connected_components
 from newsloom.llm.documents import keyed, row_key
 from newsloom.llm.shingles import Similarity
-from newsloom.operators.joins import Lookup
+from newsloom.operators.joins import Lookup, lookup_join
 from newsloom.session import materialise, materialise_with, shuffle_partitions
 
 FIRST_QUOTA, QUOTA_GROWTH = 4, 16
@@ -112,10 +112,13 @@ class NearDuplicates:
             likely = search.likely_links(divided.join(sketches, "node"), quota)
             pairs, n_pairs, has_more = materialise_with(likely, F.count("*"), F.max("has_more"))
             if n_pairs:
-                roots = connected_components(roots.union(self._confirmed(pairs)))
+                links = self._confirmed(pairs.select("node", "other").distinct())
+                roots = connected_components(roots.union(links))
             if not has_more:
                 return roots
-            divided, quota = self._divided(divided, roots), quota * QUOTA_GROWTH
+            unfinished = pairs.where("has_more").select("bucket").distinct()
+            divided = self._divided(lookup_join(divided, unfinished, "bucket", "semi"), roots)
+            quota *= QUOTA_GROWTH
 
     def _hub_pairs(self) -> DataFrame:
         best = F.max(F.struct("reach", "node")).alias("hub")
@@ -127,7 +130,7 @@ class NearDuplicates:
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs that are links. A hub's text goes once to each task that needs it."""
         n_salts = shuffle_partitions(pairs.sparkSession)
-        salted = pairs.select("node", "other", F.pmod(F.xxhash64("node"), n_salts).alias("salt"))
+        salted = pairs.withColumn("salt", F.pmod(F.xxhash64("node"), n_salts))
         texts = self._texts.select("node", "text")
         requests = salted.select("other", "salt").distinct()
         others = requests.join(texts.toDF("other", "its_text"), "other")
