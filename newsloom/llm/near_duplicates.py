@@ -30,8 +30,8 @@ class NearDuplicates:
 
     Texts are read whole. Null texts and those without words are linked with nothing. Of each
     component the smallest id is kept; a row without an id only if no member has one, and between
-    texts that share an id their hash decides. Other columns play no part. A task compares at most
-    about twice `block_size` members of a bucket at a time; the result does not depend on it.
+    texts that share an id their hash decides. Other columns play no part. A bucket's members meet
+    in blocks of about `block_size`, on which the result does not depend.
     """
 
     docs: DataFrame

@@ -83,7 +83,8 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert drop_contaminated(no_docs, items).isEmpty()
 
 
-def test_benchmark_overlap(spark, small_dir):
+def test_benchmark_overlap(spark, small_dir, plans):
     expected = corpus_sql(small_dir, EXACT_BENCHMARK_OVERLAP)
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(benchmark_overlap(spark, small_dir).drop("n_near_items"), expected)
+    assert not any("Python" in plan.toString() or "Arrow" in plan.toString() for plan in plans)

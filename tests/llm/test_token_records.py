@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -127,6 +128,23 @@ def test_shuffled_reads_give_every_record_once(spark, written):
     assert in_order != shuffled == read(1) != read(2)
 
 
+def test_a_writer_that_dies_half_way_leaves_the_same_files(spark, written, tmp_path, monkeypatch):
+    def frame_or_die(sequence):
+        if TaskContext.get().attemptNumber() == 0 and sequence.doc_id % 7 == 6:
+            raise RuntimeError("a failure made up for the test")
+        return frame(sequence)
+
+    def contents(name):
+        RecordFiles(str(tmp_path / name)).write(written[0].read(spark), 4, n_shards=3)
+        shards = sorted((tmp_path / name).glob("records/*.tfrecord"))
+        return b"".join(path.read_bytes() for path in shards)
+
+    calm = contents("calm")
+    monkeypatch.setattr("newsloom.llm.records.frame", frame_or_die)
+    assert contents("shaken") == calm and any(tmp_path.glob("shaken/records/_attempt-*"))
+    assert_same_rows(RecordFiles(str(tmp_path / "shaken")).read(spark), written[0].read(spark))
+
+
 def test_damage_is_noticed_and_nothing_is_overwritten(spark, written):
     records, _ = written
     with pytest.raises(FileExistsError):
