@@ -16,8 +16,8 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Batch names share a folder in groups of this many, so that months of short batches do not make a
-# table's own folder slow to list for every write.
+# A table records each batch as a folder. They are grouped by so many, as months of short batches
+# would exceed what one folder may hold.
 BATCHES_PER_FOLDER = 1_000
 
 

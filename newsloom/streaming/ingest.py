@@ -37,13 +37,13 @@ def publish_fetches(
     """Publish the item of every good fetch of an article page, with the fetch id as its origin.
 
     A fetch gives one message however often and however late its row comes. For that the state
-    keeps every id seen, and no page text.
+    keeps the id of every article fetch, and no text. Pages are parsed where they are read.
     """
     good = fetch_log.read_stream(spark).where(pages.is_good_fetch())
-    good = good.select("fetch_id", "url", "html")
-    fresh = good.mapInArrow(_first_of_each_fetch, good.schema).dropDuplicates(["fetch_id"])
-    items = pages.articles_only(pages.extract_items(fresh, item_fields))
-    encoded = messages.encode(items, crawler_name, origin="fetch_id")
+    parsed = pages.extract_items(good.select("fetch_id", "url", "html"), item_fields)
+    items = pages.articles_only(parsed)
+    fresh = items.mapInArrow(_first_of_each_fetch, items.schema).dropDuplicates(["fetch_id"])
+    encoded = messages.encode(fresh, crawler_name, origin="fetch_id")
     with state_on_disk(spark):
         return consumer.start(encoded, lambda batch: topic.publish(batch.rows, batch.name))
 
