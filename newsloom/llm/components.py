@@ -13,7 +13,7 @@ _NODE_BYTES = 96
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between two columns of numbers: `(node, root)` for all but each component's least.
 
-    It takes about the logarithm of the longest path in rounds, and the edges never grow in number.
+    It takes about the logarithm of the longest path in steps, and the edges never grow in number.
     No node's neighbours are gathered, so a hub costs no more than its edges.
     """
     edges = _downwards(edges)

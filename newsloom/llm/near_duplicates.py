@@ -135,8 +135,8 @@ class NearDuplicates:
         requests = salted.select("other", "salt").distinct()
         others = requests.join(texts.toDF("other", "its_text"), "other")
         both = salted.join(texts, "node").join(others, ["other", "salt"])
-        verdicts = both.select("node", "other", self.similarity.confirms("text", "its_text"))
-        return materialise(verdicts.toDF("node", "other", "linked")).where("linked").drop("linked")
+        outcomes = both.select("node", "other", self.similarity.confirms("text", "its_text"))
+        return materialise(outcomes.toDF("node", "other", "linked")).where("linked").drop("linked")
 
     @staticmethod
     def _divided(members: DataFrame, roots: DataFrame) -> DataFrame:

@@ -44,6 +44,17 @@ class Winnowing:
         """The kept `hashes` and their ascending `positions`, in code points from 0."""
         return map_texts(text, self._fingerprints, FINGERPRINT)
 
+    def compare(self, docs: DataFrame, *others: str) -> DataFrame:
+        """Add or replace the `fingerprint` of `text`, and compare it with other text columns.
+
+        Each of those gets `NAME_fingerprint`, and `NAME_likeness` from 0 to 1.
+        """
+        added = {"fingerprint": self.fingerprint("text")}
+        for name, fingerprint in zip(others, map(self.fingerprint, others)):
+            added[f"{name}_fingerprint"] = fingerprint
+            added[f"{name}_likeness"] = likeness(added["fingerprint"], fingerprint)
+        return docs.withColumns(added)
+
     def reused_passages(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, position, source_id, source_position)` where a text repeats an earlier one.
 
@@ -124,6 +135,6 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(share, F.lit(1.0))
 
 
-def digest(fingerprint: Column) -> Column:
+def digest(fingerprint: Column | str) -> Column:
     """A short name for a fingerprint: the SHA-256 of all its hashes and positions, in hex."""
     return F.sha2(F.to_json(fingerprint), 256)

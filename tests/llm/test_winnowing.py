@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import winnowing
 from newsloom.llm.winnowing import Winnowing, digest, likeness, window_minima
-from tests.llm.support import LONG_TEXT, assert_rows_kept, computed, corpus, prose
+from tests.llm.support import LONG_TEXT, assert_rows_kept, computed, corpus, prose, values_by_id
 from tests.support.frames import rows_of
 
 
@@ -55,8 +55,9 @@ def test_likeness_follows_the_shared_part(spark):
     method, half = Winnowing(), prose(500, 1)
     whole = f"{half} {prose(500, 2)}"
     texts = [whole, f"{half} {prose(500, 3)}", prose(1_000, 4), None]
-    own, other = method.fingerprint("text"), method.fingerprint(F.lit(whole))
-    assert computed(spark, texts, likeness(own, other)) == pytest.approx([1, 1 / 3, 0, 0], abs=0.04)
+    compared = method.compare(corpus(spark, texts).withColumn("whole", F.lit(whole)), "whole")
+    assert values_by_id(compared, "whole_likeness") == pytest.approx([1, 1 / 3, 0, 0], abs=0.04)
+    own = method.fingerprint("text")
     assert computed(spark, [None, ""], likeness(own, own)) == [1, 1]
     digests = computed(spark, [LONG_TEXT, LONG_TEXT, f"{LONG_TEXT} {half}"], digest(own))
     assert digests[0] == digests[1] != digests[2]
