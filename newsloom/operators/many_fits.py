@@ -1,6 +1,6 @@
 """Whole k-means fits of many models side by side, with the same result wherever the points lie.
 
-A fit is a series of passes, each of which surveys every point. Surveys of parts of the points can
+A fit is a series of passes, each of which sums up every point. Summaries of parts of the points can
 be merged, so a pass may run within one task or across all. Points are rows with a `model` name,
 `features` and a pseudo-random `draw`, from which all their luck in the seeding derives.
 """
@@ -21,12 +21,12 @@ from newsloom.operators.lloyd import ClusterTotals, squared_distances
 # Per model, a matrix of centres for each start.
 States = Mapping[str, np.ndarray]
 # From some points, their draws and their model's state to a matrix.
-Survey = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Summarise = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 # From two such matrices to the one for all their points, row by row.
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
-Pass = Callable[[States, Survey, Merge], dict[str, np.ndarray]]
+Pass = Callable[[States, Summarise, Merge], dict[str, np.ndarray]]
 
-_SURVEY_ROW = "model string, row bigint, values array<double>"
+_SUMMARY_ROW = "model string, row bigint, values array<double>"
 
 
 def fit(
@@ -55,25 +55,25 @@ def fit(
 def within_task(points: pa.Table) -> Pass:
     """Passes over all the points of one model."""
     arrays = as_matrix(points["features"]), points["draw"].to_numpy()
-    return lambda states, survey, merge: {m: survey(*arrays, state) for m, state in states.items()}
+    return lambda states, sum_up, merge: {m: sum_up(*arrays, state) for m, state in states.items()}
 
 
 def across_tasks(points: DataFrame) -> Pass:
-    """Passes over stored points. Only states are broadcast, and only surveys are shuffled."""
+    """Passes over stored points. Only states are broadcast, and only summaries are shuffled."""
 
-    def run_pass(states: States, survey: Survey, merge: Merge) -> dict[str, np.ndarray]:
+    def run_pass(states: States, sum_up: Summarise, merge: Merge) -> dict[str, np.ndarray]:
         shared = points.sparkSession.sparkContext.broadcast(dict(states))
 
-        def survey_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            surveys = {}
+        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = {}
             for batch in filter(len, batches):
                 vectors, draws = as_matrix(batch["features"]), batch["draw"].to_numpy()
                 names = batch["model"].to_pandas()
                 for model, rows in names.groupby(names).indices.items():
                     if model in shared.value:
-                        found = survey(vectors[rows], draws[rows], shared.value[model])
-                        surveys[model] = merge(surveys[model], found) if model in surveys else found
-            for model, table in surveys.items():
+                        found = sum_up(vectors[rows], draws[rows], shared.value[model])
+                        tables[model] = merge(tables[model], found) if model in tables else found
+            for model, table in tables.items():
                 keys = {"model": [model] * len(table), "row": np.arange(len(table))}
                 yield pa.record_batch({**keys, "values": as_rows(table)})
 
@@ -81,9 +81,9 @@ def across_tasks(points: DataFrame) -> Pass:
             values = reduce(merge, as_matrix(parts["values"])[:, None])
             return parts[:1].drop_columns("values").append_column("values", as_rows(values))
 
-        by_row = points.mapInArrow(survey_partition, _SURVEY_ROW).groupBy("model", "row")
+        by_row = points.mapInArrow(summarise_partition, _SUMMARY_ROW).groupBy("model", "row")
         tables = {model: [] for model in states}
-        for model, _, values in sorted(by_row.applyInArrow(merge_row, _SURVEY_ROW).collect()):
+        for model, _, values in sorted(by_row.applyInArrow(merge_row, _SUMMARY_ROW).collect()):
             tables[model].append(values)
         shared.unpersist()
         return {model: np.array(table) for model, table in tables.items()}

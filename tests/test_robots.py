@@ -26,7 +26,7 @@ def rules_for_gazette(body):
     return sorted(rule for agents, rules in groups if agent in agents for rule in rules if rule[2])
 
 
-def verdict(url, rules):
+def decision(url, rules):
     path = "/" + re.sub("^[^/]*//[^/?#]*/?", "", url).split("#")[0]
     for _, forbids, pattern in rules:
         pieces = map(re.escape, pattern.removesuffix("$").split("*"))
@@ -50,7 +50,7 @@ def test_every_wanted_url_is_judged_and_the_open_ones_are_listed(spark, data_dir
     for level, urls in wanted.items():
         for url in set(urls):
             host = slow.host_of(url)
-            outcome = verdict(url, rules[host]) if host in rules else unknown
+            outcome = decision(url, rules[host]) if host in rules else unknown
             expected.append(dict(level=level, url=url, host=host, **outcome))
 
     archive = Archive(spark, data_dir)
