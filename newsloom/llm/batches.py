@@ -34,7 +34,10 @@ def map_texts(
 
     @F.arrow_udf(result)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        # Spark keeps the worker for later tasks, and the JVM may need the memory meanwhile.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return in_slices(or_empty(text))
 

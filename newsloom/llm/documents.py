@@ -12,9 +12,9 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have Python tasks get texts 8 MB at a time, unless the session has chosen a size itself."""
+    """Have Python tasks get texts 4 MB at a time, unless the session has chosen a size itself."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 8 * 2**20)
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * 2**20)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
