@@ -1,13 +1,14 @@
 """Token sequences as files of length-delimited records, with an index for reading in any order."""
 
 import io
-import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -24,6 +25,10 @@ from newsloom.sources import files
 _INDEX_FIELDS = ("shard", "doc_id", "offset", "n_bytes", "ids_before", "n_tokens")
 _INDEX = ", ".join(f"{name} long" for name in _INDEX_FIELDS)
 _INDEX_ROWS_PER_BATCH = 10_000
+# Scheme, authority and path. As for Hadoop, every character of the path stands for itself.
+_SPARK_PATH = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
+# PyArrow's names for the schemes that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class RecordFiles:
 
     The index gives each record's shard, byte `offset` and `n_bytes`. Spark commits it after all
     shards are whole, so a folder with an index is complete. Tasks reach the folder through PyArrow:
-    it may be a shared mount, HDFS, S3 or GCS.
+    it may be a shared mount, HDFS, S3 or GCS. Without a scheme it lies on Spark's default one.
     """
 
     folder: str
@@ -54,11 +59,13 @@ class RecordFiles:
         sharded = rows.select(range_of(F.col("doc_id"), bounds).alias("shard"), "*")
         ordered = sharded.repartitionById(len(bounds) + 1, "shard")
         ordered = ordered.sortWithinPartitions("doc_id", "packed_ids")
+        address = self._address(spark)
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, members in groupby(_rows(batches), itemgetter(0)):
                 own = (TokenSequence(doc_id, id_bytes, packed) for _, doc_id, packed in members)
-                for entries in batched(self._write_shard(shard, own), _INDEX_ROWS_PER_BATCH):
+                written = self._write_shard(address, shard, own)
+                for entries in batched(written, _INDEX_ROWS_PER_BATCH):
                     columns = [pa.array(column, pa.int64()) for column in zip(*entries)]
                     yield pa.record_batch(columns, _INDEX_FIELDS)
 
@@ -84,15 +91,18 @@ class RecordFiles:
             order.insert(0, F.xxhash64(F.lit(shuffle_seed), "doc_id", "start"))
         entries = self.index(spark).repartitionByRange(shuffle_partitions(spark), *order)
         entries = entries.sortWithinPartitions(*order).select("shard", "offset", "n_bytes", "start")
-        return entries.mapInArrow(self._read_entries, "doc_id long, start long, packed_ids binary")
+        read_entries = partial(self._read_entries, self._address(spark))
+        return entries.mapInArrow(read_entries, "doc_id long, start long, packed_ids binary")
 
     def shard_path(self, shard: int) -> str:
         """The file of a shard, below the folder."""
         return f"records/{shard:06d}.tfrecord"
 
-    def _write_shard(self, shard: int, sequences: Iterable[TokenSequence]) -> Iterator[tuple]:
+    def _write_shard(
+        self, address: str, shard: int, sequences: Iterable[TokenSequence]
+    ) -> Iterator[tuple]:
         """Each attempt writes the same bytes under a hidden name, and renames them when done."""
-        store, root = self._store()
+        store, root = pyarrow.fs.FileSystem.from_uri(address)
         store.create_dir(f"{root}/records")
         draft, offset, n_ids = f"{root}/records/_attempt-{uuid.uuid4().hex}", 0, 0
         with store.open_output_stream(draft, buffer_size=SLICE_BYTES) as stream:
@@ -103,8 +113,10 @@ class RecordFiles:
                 offset, n_ids = offset + len(record), n_ids + n_tokens
         store.move(draft, f"{root}/{self.shard_path(shard)}")
 
-    def _read_entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = self._store()
+    def _read_entries(
+        self, address: str, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        store, root = pyarrow.fs.FileSystem.from_uri(address)
         for entries in _portions(_rows(batches)):
             sequences = []
             for shard, offset, n_bytes, n_records in _stretches(entries):
@@ -119,9 +131,15 @@ class RecordFiles:
                 }
             )
 
-    def _store(self) -> tuple[pyarrow.fs.FileSystem, str]:
-        address = self.folder if urlparse(self.folder).scheme else os.path.abspath(self.folder)
-        return pyarrow.fs.FileSystem.from_uri(address)
+    def _address(self, spark: SparkSession) -> str:
+        """Spark resolves the folder, as PyArrow would take a bare path for the task's own disk."""
+        return arrow_address(files.qualified(spark, self.folder))
+
+
+def arrow_address(path: str) -> str:
+    """The URI by which PyArrow knows a path that Spark has qualified."""
+    scheme, authority, place = _SPARK_PATH.fullmatch(path).groups("")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(place)}"
 
 
 def pack_ids(ids: Column | str, id_bytes: int) -> Column:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from newsloom.llm.framing import TokenSequence, crc32c, frame, read_record
 from newsloom.llm.queries import BYTE_TOKENIZER, token_records, tokenizer_file
-from newsloom.llm.records import RecordFiles, pack_ids, unpack_ids
+from newsloom.llm.records import RecordFiles, arrow_address, pack_ids, unpack_ids
 from newsloom.llm.token_ids import IdEncoder
 from newsloom.session import literal_rows
 from tests.llm.support import ODD_ROWS
@@ -158,6 +158,22 @@ def test_damage_is_noticed_and_nothing_is_overwritten(spark, written):
             records.read(spark).collect()
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_shards_lie_beside_their_index_however_the_folder_is_spelt(spark, tmp_path, scheme):
+    folder = tmp_path / "año #1 at 50%20"
+    rows = literal_rows(spark, [(7, bytes(4))], "doc_id long, packed_ids binary")
+    records = RecordFiles(f"{scheme}{folder}")
+    records.write(rows, 4, n_shards=1)
+    assert sorted(path.name for path in folder.iterdir()) == ["index", "records"]
+    assert records.read(spark).collect() == [(7, 0, bytes(4))]
+
+
+def test_addresses_in_remote_stores():
+    # Hosts and buckets made up for the test.
+    assert arrow_address("s3a://corpus/run 1") == "s3://corpus/run%201"
+    assert arrow_address("hdfs://names.example:8020/ids") == "hdfs://names.example:8020/ids"
+
+
 def test_odd_rows(spark, encoder, library, odd_docs, no_docs, tmp_path):
     def round_trip(docs, name, packed_ids=encoder.packed_ids("text")):
         records = RecordFiles(f"file:{tmp_path}/{name}")
