@@ -20,6 +20,8 @@ from newsloom.session import materialise_with
 WORDS_AND_SIGNS = bytes(
     0 if byte in WHITE_SPACE else 1 + (chr(byte) in string.punctuation) for byte in range(256)
 )
+# Every text is weighed as a passage of so many n-grams, which is about 256 tokens.
+PASSAGE_GRAMS = 512
 
 
 @dataclass(frozen=True)
@@ -29,34 +31,43 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, target: DataFrame, raw: DataFrame, n_buckets: int = 10_000) -> "ImportanceModel":
+    def fit(
+        cls, target: DataFrame, raw: DataFrame, n_buckets: int = 2**18, prior_count: float = 10.0
+    ) -> "ImportanceModel":
         """Count the n-grams in every `text` of both corpora; repeated rows count each time.
 
-        The target's model is smoothed towards the raw one, with one n-gram's weight per bucket. A
-        small target therefore gives mild ratios, and an empty one makes every weight 1.
+        The target's model is the raw one, tilted in each bucket by how many n-grams the target has
+        there against how many raw text would have. `prior_count` is added to both, so a bucket with
+        little evidence is hardly tilted, and an empty target makes every weight 1.
         """
+        if prior_count <= 0:
+            raise ValueError("prior_count must be positive")
         raw_counts, target_counts = (bucket_counts(docs, n_buckets) for docs in (raw, target))
-        raw_shares = (raw_counts + 1) / (raw_counts.sum() + n_buckets)
-        pseudo_counts = target_counts / raw_shares + n_buckets
-        return cls(np.log(pseudo_counts / (target_counts.sum() + n_buckets)))
+        expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
+        tilts = (target_counts + prior_count) / (expected + prior_count)
+        mean_tilt = np.average(tilts, weights=raw_counts if raw_counts.any() else None)
+        return cls(np.log(tilts / mean_tilt))
 
     def weigh(self, docs: DataFrame, min_score: float = -0.1) -> DataFrame:
-        """Add or replace `log_weight`, its mean per n-gram as `score`, and `like_target`.
+        """Add or replace `score`, the mean log ratio per n-gram, `log_weight` and `like_target`.
+
+        The weight is that of an average passage of the text. The ratio of the whole text would grow
+        with its length, and a sample drawn by it would hold the longest texts, not the best.
 
         A text is like the target from `min_score` on. Where most raw text is good, good texts score
         close to 0 on either side, so the default lies a little below. Texts are read whole. A null
         or blank one has a log weight and score of 0, and is not like the target.
         """
-        sums = map_texts("text", self._weights, "struct<n_grams: long, log_weight: double>")
-        score = sums["log_weight"] / F.greatest(sums["n_grams"], F.lit(1))
-        alike = (sums["n_grams"] > 0) & (score >= min_score)
-        return docs.withColumns(dict(log_weight=sums["log_weight"], score=score, like_target=alike))
+        sums = map_texts("text", self._sums, "struct<n_grams: long, log_ratio: double>")
+        score = sums["log_ratio"] / F.greatest(sums["n_grams"], F.lit(1))
+        log_weight, alike = score * PASSAGE_GRAMS, (sums["n_grams"] > 0) & (score >= min_score)
+        return docs.withColumns(dict(log_weight=log_weight, score=score, like_target=alike))
 
-    def _weights(self, texts: pa.Array) -> pa.Array:
+    def _sums(self, texts: pa.Array) -> pa.Array:
         buckets, rows = hashed_ngrams(texts, len(self.log_ratios))
         sums = np.bincount(rows, self.log_ratios[buckets], len(texts)).astype(np.float64)
         counts = np.bincount(rows, minlength=len(texts))
-        return pa.StructArray.from_arrays([counts, sums], ["n_grams", "log_weight"])
+        return pa.StructArray.from_arrays([counts, sums], ["n_grams", "log_ratio"])
 
 
 def resample(weighed: DataFrame, share: float, seed: int = 0) -> DataFrame:

@@ -4,12 +4,13 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from newsloom.llm.documents import read_documents, read_labels
-from newsloom.llm.importance import ImportanceModel, rated_good, resample
+from newsloom.llm.importance import PASSAGE_GRAMS, ImportanceModel, rated_good, resample
 from newsloom.llm.queries import quality_sample
 from newsloom.session import literal_rows
 from tests.llm.support import ODD_ROWS, assert_rows_kept, corpus, values_by_id
@@ -25,16 +26,27 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
     target = ["The river rose.", "The river fell, slowly."]
     raw = [*target, "BUY now!!! buy now!!!", "the rose", "", None]
     raw_counts, target_counts = (Counter(sum(map(grams_of, texts), [])) for texts in (raw, target))
-    n_buckets = 2**16
+    raw_model = {gram: count / raw_counts.total() for gram, count in raw_counts.items()}
+    tilted = {
+        gram: share * (target_counts[gram] + 2) / (share * target_counts.total() + 2)
+        for gram, share in raw_model.items()
+    }
 
-    def log_ratio(gram):
-        raw_share = (raw_counts[gram] + 1) / (raw_counts.total() + n_buckets)
-        smoothed = target_counts[gram] + n_buckets * raw_share
-        return math.log(smoothed / (target_counts.total() + n_buckets) / raw_share)
+    def score(text):
+        ratios = [tilted[gram] / sum(tilted.values()) / raw_model[gram] for gram in grams_of(text)]
+        return fmean(map(math.log, ratios or [1]))
 
-    model = ImportanceModel.fit(corpus(spark, target), corpus(spark, raw), n_buckets)
+    model = ImportanceModel.fit(corpus(spark, target), corpus(spark, raw), prior_count=2)
     weights = values_by_id(model.weigh(corpus(spark, raw)), "log_weight")
-    assert weights == pytest.approx([sum(map(log_ratio, grams_of(text))) for text in raw])
+    assert weights == pytest.approx([score(text) * PASSAGE_GRAMS for text in raw])
+
+
+def test_a_long_middling_text_does_not_outweigh_a_short_good_one(spark):
+    good, junk = "the river rose and fell. ", "BUY now!!! "
+    docs = corpus(spark, [good, (9 * good + junk) * 200, junk * 5_000])
+    model = ImportanceModel.fit(corpus(spark, [good * 50]), docs)
+    short, long, worst = values_by_id(model.weigh(docs), "log_weight")
+    assert short > long > 0 > worst
 
 
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
@@ -63,6 +75,18 @@ def test_held_out_ratings_are_predicted(spark, sample_dir):
     assert shares[1] >= 0.95 and shares[0] <= 0.1
 
 
+def test_the_sample_shuns_held_out_junk_and_toxic_texts_but_not_short_ones(spark, large_dir):
+    docs, labels = read_documents(spark, large_dir), read_labels(spark, large_dir)
+    held_out = F.col("doc_id") % 3 == 1
+    model = ImportanceModel.fit(rated_good(docs, labels.where(~held_out)), docs)
+    judged = resample(model.weigh(docs).drop("text"), 0.5).join(labels.where(held_out), "doc_id")
+    kind = F.when(F.col("quality") == 0, "junk").when(F.col("toxic") == 1, "toxic")
+    kind = kind.when(F.col("n_chars") < 1_500, "short").otherwise("long")
+    shares = dict(judged.groupBy(kind).agg(F.avg(F.col("selected").cast("int"))).collect())
+    assert shares["junk"] <= 0.05 and shares["toxic"] <= 0.2
+    assert shares["short"] == pytest.approx(shares["long"], abs=0.1)
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = ImportanceModel.fit(odd_docs.where("doc_id = 6"), odd_docs)
     result = resample(model.weigh(odd_docs), 0.1)
@@ -74,6 +98,7 @@ def test_odd_rows(odd_docs, no_docs):
     assert all(row["log_weight"] == row["score"] == 0 and not row["like_target"] for row in blank)
     untaught = ImportanceModel.fit(no_docs, no_docs)
     assert not untaught.log_ratios.any()
+    assert not ImportanceModel.fit(no_docs, odd_docs).log_ratios.any()
     assert resample(untaught.weigh(no_docs), 0.5).isEmpty()
 
 
