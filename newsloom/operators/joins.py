@@ -76,6 +76,15 @@ class Lookup:
         shuffled = rows.join(hot, is_hot, "anti").join(self.table.hint("merge"), self.key, how)
         return staying.join(hot_entries, self.key, how).union(shuffled)
 
+    def join_few(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """As `join`, for rows of which few have an entry: a `sieve` leaves the others in place."""
+        if self.is_small:
+            return self.join(rows, how)
+        joined = self.join(rows.join(*self._filter, "semi"), how)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(rows.join(*self._filter, "anti"), allowMissingColumns=True)
+
     def hot_keys(self, rows: DataFrame) -> DataFrame:
         """Each `hot_key`, whose share of the rows is at least its share of the broadcast limit.
 
@@ -85,6 +94,11 @@ class Lookup:
         sizes = self.table.groupBy(self.key).agg(_total_bytes(self.table).alias("n_bytes"))
         return self._worth_sending(uses.join(sizes, self.key, "left"), n_rows)
 
+    @cached_property
+    def _filter(self) -> tuple[DataFrame, Column]:
+        words, passes = _bloom_filter(self.table, self.key, self.table.count())
+        return F.broadcast(materialise(words)), passes
+
     @cached_property
     def _most_used(self) -> tuple[DataFrame, DataFrame]:
         count, size = F.sum(self.uses).alias("count"), _total_bytes(self.table).alias("n_bytes")
@@ -115,12 +129,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFr
     The keys are broadcast as a Bloom filter that never outgrows the broadcast limit. The more keys
     have to share it, the more other rows get through.
     """
-    n_words = max(1, min(4 * n_wanted, broadcast_limit(rows.sparkSession) // 32))
-    word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(n_words))
-    places = [f"int((xxhash64(`{key}`) >> {shift}) & 63)" for shift in (0, 6, 12)]
-    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
-    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    words, passes = _bloom_filter(wanted, key, n_wanted)
     return rows.join(F.broadcast(words), passes, "semi")
 
 
@@ -148,6 +157,16 @@ def repeat_rows(
     return chunks.withColumn("copy_no", F.explode(own_copies)).drop("first_copy", times)
 
 
+def _bloom_filter(wanted: DataFrame, key: str, n_wanted: int) -> tuple[DataFrame, Column]:
+    """A table of 64-bit words that fits the broadcast limit, and the condition to join it on."""
+    n_words = max(1, min(4 * n_wanted, broadcast_limit(wanted.sparkSession) // 32))
+    word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(n_words))
+    places = [f"int((xxhash64(`{key}`) >> {shift}) & 63)" for shift in (0, 6, 12)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    return words, (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+
+
 def _row_bytes(columns: Sequence[str]) -> Column:
     """The size of the row's values as text, plus what a hash table adds to each."""
     return F.octet_length(F.struct(*columns).cast("string")) + 16 * len(columns)

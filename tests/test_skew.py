@@ -29,11 +29,25 @@ def table(spark):
     return literal_rows(spark, entries, "key string, value int")
 
 
+@pytest.mark.parametrize("join", [Lookup.join, Lookup.join_few])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_large_lookup_joins_like_a_plain_join(skewed, table, little_fits, how):
+def test_a_large_lookup_joins_like_a_plain_join(skewed, table, little_fits, how, join):
     lookup = Lookup.stored(table, "key")
     assert not lookup.is_small
-    assert_same_rows(lookup.join(skewed, how), skewed.join(table, "key", how))
+    assert_same_rows(join(lookup, skewed, how), skewed.join(table, "key", how))
+
+
+def test_most_rows_without_an_entry_never_reach_the_shuffle(spark, little_fits, monkeypatch):
+    n_joined, real_join = [], Lookup.join
+
+    def counting_join(lookup, rows, how):
+        n_joined.append(rows.count())
+        return real_join(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "join", counting_join)
+    lookup = Lookup.stored(spark.range(0, 3_000, 30), "id")
+    assert lookup.join_few(spark.range(3_000), "anti").count() == 2_900
+    assert 100 <= sum(n_joined) < 300
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
