@@ -68,4 +68,4 @@ def drop_contaminated(
     """
     matches = benchmark_matches(PhraseIndex.build(docs), benchmark, window, slop)
     leaks = Lookup.computed(matches.select(F.col("doc").alias("key")).distinct(), "key")
-    return leaks.join(keyed(docs, doc_number()), "anti").select("row.*")
+    return leaks.join_few(keyed(docs, doc_number()), "anti").select("row.*")

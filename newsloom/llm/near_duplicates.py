@@ -50,10 +50,10 @@ class NearDuplicates:
         fates = self._rows_with_keepers().groupBy("key", F.expr("key = keeper").alias("kept"))
         surplus = Lookup.computed(fates.count().where("NOT kept OR count > 1"), "key", uses="count")
         rows = keyed(self.docs, row_key())
-        staying = surplus.join(rows, "anti").select("row")
+        staying = surplus.join_few(rows, "anti").select("row")
         if not surplus.table.where("kept").isEmpty():
             one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-            repeated = surplus.join(rows).where("kept").groupBy("key").agg(one_row)
+            repeated = surplus.join_few(rows).where("kept").groupBy("key").agg(one_row)
             staying = staying.union(repeated.select("row"))
         return staying.select("row.*")
 
@@ -99,7 +99,7 @@ class NearDuplicates:
         """`(node, n_shingles, text)` of the nodes that share a bucket: the only texts that move."""
         wanted = self._nodes.join(self._members.select("node").distinct(), "node", "semi")
         wanted = Lookup.computed(wanted.drop("buckets", "set_digest"), "key", uses="n_rows")
-        found = wanted.join(self.docs.select(row_key().alias("key"), "text"))
+        found = wanted.join_few(self.docs.select(row_key().alias("key"), "text"))
         return materialise(found.select("node", "n_shingles", "text").distinct())
 
     @cached_property

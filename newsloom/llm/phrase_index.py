@@ -83,7 +83,7 @@ class PhraseIndex:
         slots = candidates.select("*", F.size("terms").alias("length"), each_term).drop("terms")
         probes = _with_positions(slots, F.col("offset") - F.col("anchor_offset"), slop)
         still_in = Lookup.computed(candidates.groupBy("doc").count(), "doc", uses="count")
-        confirmed = _intersect(probes, still_in.join(self.postings, "semi"))
+        confirmed = _intersect(probes, still_in.join_few(self.postings, "semi"))
 
         adjusted = F.struct("offset", (F.col("position") - F.col("offset")).alias("start"))
         found = confirmed.groupBy("doc", "phrase", "length", "anchor").agg(

@@ -52,6 +52,16 @@ def test_further_columns_pass_through_whatever_their_names(spark, folder, odd_do
     assert_rows_kept(odd_docs, {(*row[:4], len(row[1])) for row in ODD_ROWS_WITH_LETTERS})
 
 
+def test_copies_and_leaks_go_also_if_they_are_too_many_to_broadcast(spark, folder, little_fits):
+    clean = [(doc_id, prose(40, doc_id)) for doc_id in range(60)]
+    copies = [*((100 + doc_id, text) for doc_id, text in clean[:20]), clean[30]]
+    leaks = [(i, f"{prose(40, i)} {ITEM.replace('w', 'q')}") for i in range(200, 240)]
+    docs = literal_rows(spark, [*clean, *copies, *leaks, (None, None)], "doc_id long, text string")
+    for stage in corpus_pipeline.remove_near_duplicates, corpus_pipeline.remove_benchmark_leaks:
+        docs = materialise(stage(spark, docs, folder))
+    assert docs.orderBy("doc_id").collect() == [(None, None), *clean]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_run(spark, folder, rows):
     literal_rows(spark, rows, DOCUMENT).write.parquet(f"{folder}/documents.parquet")
