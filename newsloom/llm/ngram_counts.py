@@ -1,22 +1,28 @@
-"""Counting the tokens of a corpus, and then its frequent n-grams, one length after another."""
+"""Counting the tokens of a corpus and its runs of tokens, exactly and into tables."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import Words, as_lists, mix, offsets_of, text_slices
-from newsloom.session import shuffle_partitions
+from newsloom.llm.batches import Words, text_slices
+from newsloom.llm.runs import (
+    END,
+    END_SYMBOL,
+    NO_SYMBOL,
+    SHARDED_RUNS,
+    Alphabet,
+    Runs,
+    in_blocks,
+    shard_count,
+)
 
-# No word is empty, so this token can end a text. It is symbol 0, and also stands before each text.
-END = b""
-RARE = -1
-GRAMS_PER_SHARD = 2**21
+# A token is heavy if its occurrences alone would fill this much of an average shard.
+_HEAVY_SHARE = 0.25
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -34,94 +40,69 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FrequentGrams:
-    """The tokens and the runs of tokens that reach some count, numbered within each length.
+class RunCounter:
+    """Counts the runs of all lengths in one shuffle, which no common word or phrase can skew.
 
-    `counts[n]` belongs to the runs of `n + 1` tokens, and so does `keys[n]`: the number of the run
-    without its last token, times the size of the alphabet, plus the number of that token.
+    A run is counted in the shard of its shortest suffix with a token that is not heavy, so one
+    window serves all such runs that end at its place. Runs of heavy tokens alone, those with
+    symbols up to `last_heavy`, are added up in each task first and then go to shards of their own.
     """
 
-    alphabet: pa.Array
-    keys: tuple[pd.Index, ...]
-    counts: tuple[np.ndarray, ...]
+    alphabet: Alphabet
+    last_heavy: int
+    n_shards: int
 
     @classmethod
-    def of_tokens(cls, tokens: DataFrame, min_count: int) -> "FrequentGrams":
-        """Single tokens only, from the result of `token_counts`."""
-        frequent = tokens.where((F.col("count") >= min_count) | (F.col("token") == END)).toArrow()
-        counts = {END: 0} | dict(sorted(zip(*frequent.to_pydict().values())))
-        alphabet = pa.array(list(counts), pa.large_binary())
-        return cls(alphabet, (pd.RangeIndex(len(counts)),), (np.array(list(counts.values())),))
-
-    def extended(self, texts: DataFrame, min_count: int) -> "FrequentGrams":
-        """With the runs that are one token longer, counted exactly in one pass over all texts.
-
-        A run can be frequent only if it is so without its first and without its last token, so no
-        other is counted. Tasks count their own runs first, and send them as lists by shard.
-        """
-        n_candidates = int(self.counts[-1].sum())
-        n_shards = max(4 * shuffle_partitions(texts.sparkSession), n_candidates // GRAMS_PER_SHARD)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pending = []
-            for part in text_slices(batches):
-                pending.append(self._longer_keys(part))
-                if sum(map(len, pending)) >= GRAMS_PER_SHARD:
-                    yield _by_shard(np.concatenate(pending), n_shards)
-                    pending = []
-            if pending:
-                yield _by_shard(np.concatenate(pending), n_shards)
+    def of_tokens(cls, tokens: DataFrame, n_tokens: int, hot_count: int) -> "RunCounter":
+        """From the result of `token_counts`. The words that reach `hot_count` are the alphabet."""
+        hot = tokens.where((F.col("count") >= hot_count) & (F.col("token") != END)).toArrow()
+        hot = hot.sort_by([("count", "descending"), ("token", "ascending")])
+        n_shards = shard_count(tokens.sparkSession, n_tokens)
+        n_heavy = int((hot["count"].to_numpy() >= _HEAVY_SHARE * n_tokens / n_shards).sum())
+        return cls(Alphabet.of(hot["token"].to_pylist()), END_SYMBOL + n_heavy, n_shards)
+
+    def count(self, texts: DataFrame, width: int, min_count: int) -> DataFrame:
+        """`(run, length, count)` for every run of 2 to `width` tokens that reaches `min_count`."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = text_slices(batches)
+            for block in in_blocks(self.alphabet.stream(p, np.ones(len(p), "i8")) for p in parts):
+                windows = block.windows(width)
+                is_heavy = self._heavy_ends(windows)
+                heavy = replace(windows, symbols=np.where(is_heavy, windows.symbols, NO_SYMBOL))
+                light = windows.take(np.flatnonzero(is_heavy.sum(0) < windows.lengths()))
+                runs = Runs.concat([light, *_suffix_counts(heavy, np.ones(len(heavy), "i1"))])
+                yield runs.by_shard(self._n_deciding(runs), self.n_shards)
 
         def add_up(shard: pa.Table) -> pa.Table:
-            which, keys = pd.factorize(pc.list_flatten(shard["keys"]).to_numpy())
-            totals = np.bincount(which, pc.list_flatten(shard["counts"]).to_numpy()).astype("i8")
-            return pa.table({"key": keys, "count": totals}).filter(totals >= min_count)
-
-        partial = texts.mapInArrow(count, "shard long, keys array<long>, counts array<int>")
-        found = partial.groupBy("shard").applyInArrow(add_up, "key long, count long").toArrow()
-        keys, counts = (column.to_numpy() for column in found.sort_by("key").columns)
-        return replace(self, keys=(*self.keys, pd.Index(keys)), counts=(*self.counts, counts))
-
-    def symbols(self, words: Words) -> np.ndarray:
-        """The number of each word in the alphabet, or `RARE`."""
-        return pc.index_in(words.vocabulary, self.alphabet).fill_null(RARE).to_numpy()[words.codes]
-
-    def walk(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 2 on, and every token: the run before it, and that run with it.
-
-        `stream` has the symbols of some texts, each followed by its end.
-        """
-        runs = stream
-        for length, keys in enumerate(self.keys[1:], 1):
-            contexts = _before(runs, stream, length)
-            known = np.flatnonzero((contexts != RARE) & (runs != RARE))
-            runs = np.full(len(stream), RARE)
-            runs[known] = keys.get_indexer(contexts[known] * len(self.alphabet) + stream[known])
-            yield contexts, runs
-
-    def _longer_keys(self, texts: pa.Array) -> np.ndarray:
-        words = Words.of(texts)
-        stream = with_ends(self.symbols(words), words.offsets)
-        longest = [stream, *(runs for _, runs in self.walk(stream))][-1]
-        contexts = _before(longest, stream, len(self.keys))
-        return (contexts * len(self.alphabet) + stream)[(contexts != RARE) & (longest != RARE)]
-
-
-def with_ends(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The symbols of some texts as one stream, with the end symbol after each text."""
-    return np.insert(symbols.astype(np.int64), offsets[1:], 0)
-
-
-def _before(runs: np.ndarray, stream: np.ndarray, length: int) -> np.ndarray:
-    """The run that ends just before each token. None reaches into the words of an earlier text."""
-    return np.roll(runs if length == 1 else np.where(stream == 0, RARE, runs), 1)
-
-
-def _by_shard(keys: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    shards = (mix(keys.view(np.uint64)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    sizes = np.bincount(shards)
-    offsets = offsets_of(sizes[sizes > 0])
-    lists = as_lists(keys[order], offsets), as_lists(counts[order].astype(np.int32), offsets)
-    return pa.record_batch([pa.array(np.flatnonzero(sizes)), *lists], ["shard", "keys", "counts"])
+            runs, found = Runs.unpack(shard["runs"]), []
+            schema = pa.schema({"run": pa.binary(), "length": pa.int32(), "count": pa.int64()})
+            for length, counted in enumerate(_suffix_counts(runs, self._n_deciding(runs)), 2):
+                kept = counted.take(np.flatnonzero(counted.values[0] >= max(min_count, 1)))
+                spellings, lengths = self.alphabet.spell(kept, length), np.full(len(kept), length)
+                found.append(pa.record_batch([spellings, lengths, kept.values[0]], schema=schema))
+            return pa.Table.from_batches(found, schema)
+
+        shards = texts.mapInArrow(send, SHARDED_RUNS).groupBy("shard")
+        return shards.applyInArrow(add_up, "run binary, length int, count long")
+
+    def _heavy_ends(self, runs: Runs) -> np.ndarray:
+        """Whether each token and all after it in its run are heavy."""
+        is_heavy = (runs.symbols > NO_SYMBOL) & (runs.symbols <= self.last_heavy)
+        for back in range(1, len(is_heavy)):
+            is_heavy[back] &= is_heavy[back - 1]
+        return is_heavy
+
+    def _n_deciding(self, runs: Runs) -> np.ndarray:
+        return np.minimum(self._heavy_ends(runs).sum(0) + 1, runs.lengths())
+
+
+def _suffix_counts(runs: Runs, shortest: np.ndarray) -> Iterator[Runs]:
+    """The distinct suffixes of each length from 2 on. A run counts from its `shortest` one on."""
+    for length, which, numbers, keys in islice(runs.suffixes(), 1, None):
+        examples = np.empty(len(keys), np.int64)
+        examples[numbers] = which
+        symbols = runs.symbols.take(examples, 1)
+        symbols[length:] = NO_SYMBOL
+        counts = np.bincount(numbers, runs.values[0, which] * (shortest[which] <= length))
+        yield Runs(symbols, runs.spelt, counts.astype(np.int64)[None])

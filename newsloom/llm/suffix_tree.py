@@ -1,21 +1,32 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996)."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import Words, as_lists, map_texts
+from newsloom.llm.batches import slices
 from newsloom.llm.documents import or_empty
-from newsloom.llm.ngram_counts import RARE, FrequentGrams, token_counts, with_ends
-from newsloom.session import materialise
-
-_PARTIAL_SCORE = (
-    "struct<n_tokens: long, n_known: long, log_counts: double, gain: double, rare: array<binary>>"
+from newsloom.llm.ngram_counts import RunCounter, token_counts
+from newsloom.llm.runs import (
+    SHARDED_RUNS,
+    Alphabet,
+    RunIndex,
+    Runs,
+    RunSieve,
+    in_blocks,
+    shard_count,
 )
+from newsloom.session import materialise, materialise_with, shuffle_partitions
+
+# What each occurrence of a run adds to its text's totals.
+_WEIGHTS = ("n_known", "log_counts", "gain")
+_WEIGHT_SUMS = ", ".join(["row long", *(f"{name} double" for name in _WEIGHTS)])
 
 
 @dataclass(frozen=True)
@@ -23,120 +34,111 @@ class TreeSettings:
     """Which contexts a tree may have, and how their distributions are smoothed.
 
     A run of tokens is a candidate, as a context or as a context with its next token, if it occurs
-    `min_count` times and at a share of `min_probability` of all positions. So a level of the tree
-    has at most `1 / min_probability` entries, whatever the corpus, and can be sent to every task.
+    `min_count` times, whatever the size of the corpus.
 
     A context is retained if its count times its Kullback-Leibler divergence from its parent, in
     nats, reaches `min_divergence` for each next token that it lists.
+
+    A candidate at `hot_share` of all positions is hot. Those are at most `1 / hot_share` of each
+    length and are sent to every task; the others are joined. No score depends on that share.
     """
 
     max_depth: int = 3
     min_count: int = 4
-    min_probability: float = 2e-6
+    hot_share: float = 2e-6
     min_divergence: float = 1.0
     discount: float = 0.75
 
 
 @dataclass(frozen=True)
-class Level:
-    """The contexts of one length, by their numbers in `FrequentGrams`.
+class HotRuns:
+    """The part of a tree that every task has. All suffixes of a hot run are hot as well.
 
-    A context gives each frequent next token its discounted share, in `log_probabilities`. The rest
-    goes to all other tokens in the proportions of its parent, the context without its first token.
+    Any other run belongs to the shard of its shortest suffix that is not hot, and so does every
+    window of a text that ends in it. So no shard is hot in text like the training corpus.
     """
 
-    retained: np.ndarray
-    log_back_off: np.ndarray
-    log_probabilities: np.ndarray
+    alphabet: Alphabet
+    index: RunIndex
+    width: int
 
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row's sums over its hot runs. The first row of a slice has all of its `tokens`."""
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                rows, batch = batch[: len(texts)], batch[len(texts) :]
+                stream = self.alphabet.stream(texts, rows["row"].to_numpy())
+                n_hot, weights = self.index.look_up(stream.windows(self.width))
+                tokens = replace(stream, values=np.vstack([stream.values, n_hot])).pack()
+                columns = {
+                    **_by_row(stream.values[0], weights),
+                    "doc_id": rows["doc_id"],
+                    "n_tokens": np.unique(stream.values[0], return_counts=True)[1],
+                    "tokens": pa.array([tokens, *[None] * len(texts)][:-1], pa.binary()),
+                }
+                yield pa.record_batch(columns)
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The levels below the root, whose probabilities are `(count + 1) / root_total`."""
+    def sharded_windows(self, tokens: DataFrame, sieve: RunSieve, n_shards: int) -> DataFrame:
+        """The windows that may end in other runs, with their rows, from `score`'s `tokens`."""
 
-    grams: FrequentGrams
-    levels: tuple[Level, ...]
-    root_total: int
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in in_blocks(Runs.unpack([pack]) for b in batches for pack in b["tokens"]):
+                rows, n_hot = block.values
+                windows = sieve.sift(replace(block, values=rows[None]).windows(self.width), n_hot)
+                rest = np.flatnonzero(n_hot < windows.lengths())
+                yield windows.take(rest).by_shard(n_hot[rest] + 1, n_shards)
 
-    @classmethod
-    def grow(cls, grams: FrequentGrams, root_total: int, settings: TreeSettings) -> "SuffixTree":
-        """Smooth and test every candidate. A retained context keeps its suffixes in the tree."""
-        levels, parents = [], [np.zeros(len(grams.alphabet), np.int64)]
-        shorter = (grams.counts[0] + 1) / root_total
-        for depth in range(1, len(grams.keys)):
-            contexts, tokens = np.divmod(grams.keys[depth].to_numpy(), len(grams.alphabet))
-            suffix_keys = parents[-1][contexts] * len(grams.alphabet) + tokens
-            parents.append(grams.keys[depth - 1].get_indexer(suffix_keys))
-            totals = grams.counts[depth - 1]
-            own = (grams.counts[depth] - settings.discount) / totals[contexts]
-            inherited = shorter[parents[-1]]
-            n_listed, own_mass, inherited_mass, listed_divergence = (
-                np.bincount(contexts, values, len(totals))
-                for values in (None, own, inherited, own * np.log(own / inherited))
-            )
-            back_off = (1 - own_mass) / (1 - inherited_mass)
-            divergence = listed_divergence + (1 - own_mass) * np.log(back_off)
-            differs = (n_listed > 0) & (totals * divergence >= settings.min_divergence * n_listed)
-            levels.append(Level(differs, np.log10(back_off), np.log10(own)))
-            shorter = own
-        for depth in range(len(levels) - 1, 0, -1):
-            levels[depth - 1].retained[parents[depth][levels[depth].retained]] = True
-        return cls(grams, tuple(levels), root_total)
-
-    def partial_scores(self, texts: pa.Array) -> pa.Array:
-        """All of each text's scores except what depends on the counts of its `rare` words.
-
-        `gain` is the log10 of how much likelier the longest retained suffix before each token finds
-        it than the root does. For a rare word that is the back-off alone, whatever its count.
-        """
-        words = Words.of(texts)
-        symbols = self.grams.symbols(words)
-        stream = with_ends(symbols, words.offsets)
-        counts = np.append(self.grams.counts[0], 0)
-        log_counts = np.log10(counts + 1)[stream]
-        logs = at_root = log_counts - math.log10(self.root_total)
-        for level, (contexts, runs) in zip(self.levels, self.grams.walk(stream)):
-            listed = np.append(level.log_probabilities, 0)[runs]
-            backed_off = logs + np.append(level.log_back_off, 0)[contexts]
-            is_state = np.append(level.retained, False)[contexts]
-            logs = np.where(is_state, np.where(runs == RARE, backed_off, listed), logs)
-
-        starts, rare = words.offsets[:-1] + np.arange(len(texts)), np.flatnonzero(symbols == RARE)
-        rare_words = words.vocabulary.take(words.codes[rare]).cast(pa.binary())
-        fields = {
-            "n_tokens": np.diff(words.offsets) + 1,
-            "n_known": np.add.reduceat(log_counts > 0, starts, dtype=np.int64),
-            "log_counts": np.add.reduceat(log_counts, starts),
-            "gain": np.add.reduceat(logs - at_root, starts),
-            "rare": as_lists(rare_words, rare.searchsorted(words.offsets)),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return tokens.mapInArrow(send, SHARDED_RUNS)
+
+    def sharded_weights(self, weights: DataFrame, n_shards: int) -> DataFrame:
+        """Runs that are not hot, with their weights."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for runs in in_blocks(_as_runs(b, self.alphabet, self.width) for b in batches):
+                n_hot, _ = self.index.look_up(runs)
+                yield runs.by_shard(n_hot + 1, n_shards)
+
+        return weights.select("run", *_WEIGHTS).mapInArrow(send, SHARDED_RUNS)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree and the counts behind its root: a table of every token, which no machine holds."""
+    """A tree as tables that no machine holds: its retained `contexts`, and the weights of runs.
 
-    tree: SuffixTree
-    tokens: DataFrame
+    The root's probabilities are `(count + 1) / root_total`. The log10 of how much likelier the tree
+    finds a text is the sum of `gain` over all runs in it, of which the `hot` ones are at hand.
+    """
+
+    contexts: DataFrame
+    hot: HotRuns
+    other_weights: DataFrame
+    sieve: RunSieve
     n_tokens: int
-    min_count: int
+    root_total: int
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTreeModel":
-        """Count every `text`, in one pass per level; repeated rows count each time.
+        """Count every `text`, first its tokens and then its runs; repeated rows count each time.
 
         Tokens are the words between ASCII white space, with A to Z lower-cased, and then an end.
         """
-        texts = docs.select(or_empty("text").alias("text"))
-        tokens = materialise(token_counts(texts))
+        texts, width = docs.select(or_empty("text").alias("text")), settings.max_depth + 1
+        tokens = _stored(token_counts(texts))
         n_tokens, n_distinct = tokens.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        min_count = max(settings.min_count, math.ceil(settings.min_probability * n_tokens))
-        grams = FrequentGrams.of_tokens(tokens, min_count)
-        while len(grams.keys) <= settings.max_depth and grams.counts[-1].any():
-            grams = grams.extended(texts, min_count)
-        tree = SuffixTree.grow(grams, n_tokens + n_distinct + 1, settings)
-        return cls(tree, tokens, n_tokens, min_count)
+        root_total = n_tokens + n_distinct + 1
+        hot_count = max(settings.min_count, math.ceil(settings.hot_share * n_tokens))
+        counter = RunCounter.of_tokens(tokens, n_tokens, hot_count)
+        runs = _stored(counter.count(texts, width, settings.min_count))
+        entries = _stored(_entries(tokens, runs, root_total, settings))
+        contexts = _stored(_retained_contexts(entries, settings))
+        weights = _stored(_weights(tokens, entries, contexts))
+
+        is_hot = F.col("count") >= hot_count
+        index = RunIndex.of(_as_runs(weights.where(is_hot).toArrow(), counter.alphabet, width))
+        hot = HotRuns(counter.alphabet, index, width)
+        others = weights.where(~is_hot).coalesce(shuffle_partitions(docs.sparkSession))
+        sieve = RunSieve.of(others, counter.alphabet, width)
+        return cls(contexts, hot, others, sieve, n_tokens, root_total)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, n_tokens, n_known, base_score, score)` for every row, whatever its id.
@@ -145,23 +147,119 @@ class SuffixTreeModel:
         alone. A null or empty text is just its end. Unknown words have a count of 0, and a model of
         no texts scores everything 0. Other columns are ignored.
 
-        Frequent words are scored where they lie. Only rare ones are joined to their counts, so no
-        key of that join is hot in text like the training corpus.
+        Hot words and runs are scored where they lie. All others are joined to their weights.
         """
-        partial = map_texts("text", self.tree.partial_scores, _PARTIAL_SCORE).alias("partial")
-        rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", partial)
-        rows = materialise(rows.select("row", "doc_id", "partial.*"))
-        rare_words = rows.select("row", F.explode("rare").alias("token"))
-        counted = rare_words.join(self.tokens.where(F.col("count") < self.min_count), "token")
-        rare = counted.groupBy("row").agg(
-            F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
+        row = F.monotonically_increasing_id().alias("row")
+        texts = docs.select(row, "doc_id", or_empty("text").alias("text"))
+        id_type = texts.schema["doc_id"].dataType.simpleString()
+        partial = texts.mapInArrow(
+            self.hot.score, f"{_WEIGHT_SUMS}, doc_id {id_type}, n_tokens long, tokens binary"
         )
-        numerators = F.col("log_counts") + F.zeroifnull("log_rare")
-        base_score = numerators - F.col("n_tokens") * math.log10(self.tree.root_total)
-        return rows.drop("rare").join(rare, "row", "left").select(
+        rows, n_windows = materialise_with(partial, F.sum("n_tokens"))
+        n_shards = shard_count(docs.sparkSession, max(n_windows or 0, self.n_tokens))
+        windows = self.hot.sharded_windows(rows.select("tokens").dropna(), self.sieve, n_shards)
+        weights = self.hot.sharded_weights(self.other_weights, n_shards)
+        shards = windows.groupBy("shard").cogroup(weights.groupBy("shard"))
+        joined = shards.applyInArrow(_score_shard, _WEIGHT_SUMS)
+        rest = joined.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in _WEIGHTS))
+
+        n_known, log_counts, gain = (F.col(n) + F.zeroifnull(f"more_{n}") for n in _WEIGHTS)
+        base_score = log_counts - F.col("n_tokens") * math.log10(self.root_total)
+        return rows.drop("tokens").join(rest, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
+            n_known.cast("long").alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + gain).alias("score"),
         )
+
+
+def _entries(
+    tokens: DataFrame, runs: DataFrame, root_total: int, settings: TreeSettings
+) -> DataFrame:
+    """Each run with its context's `total` count, and two probabilities of its last token.
+
+    `own` is its discounted share of the context, and `inherited` that of the context's parent,
+    which is the context without its first token.
+    """
+    words = tokens.where(F.col("count") >= settings.min_count)
+    is_inner = F.col("length") <= settings.max_depth
+    totals = words.union(runs.where(is_inner).select("run", "count")).toDF("context", "total")
+    own = ((F.col("count") - settings.discount) / F.col("total")).alias("own")
+    in_context = runs.join(totals, _part("run", F.col("length") - 1) == F.col("context"))
+    shares = _stored(in_context.select(*runs.columns, "total", own))
+    at_root = words.select("token", (F.col("count") + 1) / root_total)
+    parents = at_root.union(shares.where(is_inner).select("run", "own")).toDF("suffix", "inherited")
+    return shares.join(parents, _part("run", 1 - F.col("length")) == F.col("suffix")).drop("suffix")
+
+
+def _retained_contexts(entries: DataFrame, settings: TreeSettings) -> DataFrame:
+    """`(context, depth, total, log_back_off)` of those that pass the test, and of their suffixes.
+
+    What a context's entries leave over goes to all other tokens, in the proportions of its parent.
+    """
+    depth, own = F.col("length") - 1, F.col("own")
+    by_context = entries.groupBy(_part("run", depth).alias("context"), depth.alias("depth"))
+    rest = 1 - F.sum(own)
+    back_off = rest / (1 - F.sum("inherited"))
+    divergence = F.sum(own * F.log(own / F.col("inherited"))) + rest * F.log(back_off)
+    tested = by_context.agg(
+        F.max("total").alias("total"),
+        F.log10(back_off).alias("log_back_off"),
+        (F.max("total") * divergence >= settings.min_divergence * F.count("*")).alias("differs"),
+    )
+    tested = _stored(tested)
+    suffixes = F.transform(F.sequence(F.lit(1), "depth"), lambda n: _part("context", -n))
+    retained = tested.where("differs").select(F.explode(suffixes).alias("context")).distinct()
+    return tested.join(retained, "context", "semi").drop("differs")
+
+
+def _weights(tokens: DataFrame, entries: DataFrame, contexts: DataFrame) -> DataFrame:
+    """`(run, count, n_known, log_counts, gain)`, with a row for each part that a run plays.
+
+    A retained context adds its back-off, whichever token follows. Each of its entries takes that
+    back, and puts its own probability in the place of the inherited one.
+    """
+    zero, count = F.lit(0.0), F.col("count")
+    listed = entries.join(contexts, _part("run", F.col("length") - 1) == F.col("context"))
+    gain = F.log10(F.col("own") / F.col("inherited")) - F.col("log_back_off")
+    return (
+        tokens.select("token", count, (count > 0).cast("double"), F.log10(count + 1), zero)
+        .union(contexts.select("context", "total", zero, zero, "log_back_off"))
+        .union(listed.select("run", count, zero, zero, gain))
+        .toDF("run", "count", *_WEIGHTS)
+    )
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    """Materialise a frame, and let Spark free the shuffle files that were written to compute it."""
+    stored = materialise(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
+def _part(run: str, n_tokens: Column) -> Column:
+    """The first tokens of a run, or its last ones for a negative number."""
+    spelt = F.col(run).cast("string")
+    return F.call_function("substring_index", spelt, F.lit(" "), n_tokens).cast("binary")
+
+
+def _as_runs(weights: pa.Table | pa.RecordBatch, alphabet: Alphabet, width: int) -> Runs:
+    table = pa.table(weights)
+    values = np.stack([table[name].to_numpy() for name in _WEIGHTS])
+    return alphabet.parse(table["run"].combine_chunks(), values, width)
+
+
+def _score_shard(windows: pa.Table, weights: pa.Table) -> pa.Table:
+    if not (len(windows) and len(weights)):
+        return pa.table(_by_row(np.empty(0, np.int64), np.empty((len(_WEIGHTS), 0))))
+    runs = Runs.unpack(windows["runs"])
+    _, found = RunIndex.of(Runs.unpack(weights["runs"])).look_up(runs)
+    adds = found.any(axis=0)
+    return pa.table(_by_row(runs.values[0, adds], found[:, adds]))
+
+
+def _by_row(rows: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    which, distinct = pd.factorize(rows)
+    sums = (np.bincount(which, values).astype(np.float64) for values in weights)
+    return {"row": distinct, **dict(zip(_WEIGHTS, sums))}

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from newsloom.llm import batches, ngram_counts
+from newsloom.llm import batches, runs
 from newsloom.llm.queries import text_likelihoods
 from newsloom.llm.queries_sql import UNIGRAM_LIKELIHOODS
 from newsloom.llm.suffix_tree import SuffixTreeModel, TreeSettings
@@ -23,8 +23,6 @@ class PlainTree:
             for history, token in self.steps(text):
                 for start in range(len(history) + 1):
                     self.following[history[start:]][token] += 1
-        n_tokens = self.following[()].total()
-        self.min_count = max(settings.min_count, settings.min_probability * n_tokens)
         telling = [context for context in self.following if context and self.differs(context)]
         self.states = {(), *(context[i:] for context in telling for i in range(len(context)))}
 
@@ -35,7 +33,7 @@ class PlainTree:
 
     def listed(self, context):
         counts, discount = self.following[context], self.settings.discount
-        frequent = [token for token, n in counts.items() if n >= self.min_count]
+        frequent = [token for token, n in counts.items() if n >= self.settings.min_count]
         return {token: (counts[token] - discount) / counts.total() for token in frequent}
 
     def probability(self, context, token):
@@ -72,22 +70,32 @@ def sentences(n, seed):
     return [f"{' '.join(chance.choices(phrases, k=12))} {prose(1, i, 200)}" for i in range(n)]
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(2, min_probability=0.006)])
+@pytest.mark.parametrize(
+    "settings", [TreeSettings(), TreeSettings(2, hot_share=0.006), TreeSettings(4, hot_share=1)]
+)
 def test_scores_are_those_of_the_plain_tree(spark, settings, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 500)
-    monkeypatch.setattr(ngram_counts, "GRAMS_PER_SHARD", 100)
+    monkeypatch.setattr(runs, "RUNS_PER_SHARD", 100)
     training = [*sentences(150, 1), *[None] * 5]
     texts = [*sentences(20, 2), "", "NEVER seen of the"]
     plain = PlainTree(training, settings)
     assert all(sum(plain.distribution(state)) == pytest.approx(1) for state in plain.states)
 
     model = SuffixTreeModel.fit(corpus(spark, training), settings)
-    assert 1 + sum(level.retained.sum() for level in model.tree.levels) == len(plain.states)
-    assert not model.tree.levels[-1].retained.all()
+    states = [tuple(row["context"].decode().split(" ")) for row in rows_of(model.contexts)]
+    assert sorted([(), *states]) == sorted(plain.states)
+    deepest = {c for c in plain.following if len(c) == settings.max_depth and plain.listed(c)}
+    assert deepest - set(states)
     scores = values_by_id(model.score(corpus(spark, texts)), "score")
     assert scores == pytest.approx([plain.score(text) for text in texts])
 
 
+def test_a_run_seen_four_times_counts_among_millions_of_tokens(spark):
+    model = SuffixTreeModel.fit(corpus(spark, ["red fox"] * 4 + ["x " * 100_000] * 21))
+    (score,) = values_by_id(model.score(corpus(spark, ["red fox"])), "score")
+    assert score == pytest.approx(math.log10(3.25 / 25 * 3.25 / 4 * 3.25 / 4))
+
+
 def test_a_context_grows_as_long_as_it_tells_something(spark):
     model = SuffixTreeModel.fit(corpus(spark, sentences(150, 1)))
     texts = ["bank of the river end of the day", "bank of the day end of the river"]
