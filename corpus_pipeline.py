@@ -33,10 +33,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out each source's boilerplate lines, and drop documents that had nothing else.
 
-    `n_chars` is counted anew. Null and empty texts stay, repeated rows count as so many pages, and
-    the rows without a source are a source of their own.
+    `n_chars` is counted anew. Null and empty texts stay, and the rows without a source are a source
+    of their own. Copies of a text count as one page, so they reach the next stage, which keeps one.
     """
-    content = BoilerplateRule().keep_content(docs)
+    content = BoilerplateRule(count_copies=False).keep_content(docs)
     return content.withColumn("n_chars", F.length("text").cast("long"))
 
 

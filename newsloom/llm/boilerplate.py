@@ -20,19 +20,25 @@ class BoilerplateRule:
 
     Every row is a page: repeated rows count each time, and null or empty texts add to their host's
     total. A line counts once per page. Rows with a null host are a host of their own.
+
+    Without `count_copies`, the rows of a host that have the same text are one page, so that no
+    number of copies makes boilerplate of a text's own lines.
     """
 
     host: Column | str = "source"
     max_share: float = 0.02
     min_pages: int = 3
+    count_copies: bool = True
 
     def lines(self, docs: DataFrame) -> DataFrame:
         """`(host, line, n_pages, share)` for all boilerplate; `line` digests host and line."""
-        host = self._host().alias("host")
-        totals = docs.groupBy(host).agg(F.count("*").alias("host_pages"))
+        host, content = self._host().alias("host"), F.xxhash64("text").alias("content")
+        n_pages = F.count("*") if self.count_copies else F.count_distinct("content")
+        pages = docs.select(host, content, "text")
+        totals = pages.groupBy("host").agg(n_pages.alias("host_pages"))
         each_line = F.explode(F.array_distinct(F.transform(_lines(), _trimmed))).alias("line")
-        on_pages = docs.select(host, each_line).where(F.col("line") != "")
-        counts = on_pages.groupBy("host", _line_digest()).agg(F.count("*").alias("n_pages"))
+        on_pages = pages.select("host", "content", each_line).where(F.col("line") != "")
+        counts = on_pages.groupBy("host", _line_digest()).agg(n_pages.alias("n_pages"))
         hosts = Lookup.computed(totals, "host", uses="host_pages")
         repeated = hosts.join(hosts.rereadable(counts.where(F.col("n_pages") >= self.min_pages)))
         shares = repeated.withColumn("share", F.col("n_pages") / F.col("host_pages"))

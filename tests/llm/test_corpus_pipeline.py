@@ -46,6 +46,16 @@ def test_planted_cases_go_at_their_stage_even_if_every_scan_fails_once(spark, fo
     assert dict(decoded(corpus_pipeline.encode_pieces(spark, docs, folder))) == clean
 
 
+def test_one_of_many_copies_on_a_source_stays_with_its_body(spark, folder):
+    bodies = [f"{prose(40, doc_id)}\n{prose(40, 100 + doc_id)}" for doc_id in range(10)]
+    texts = [*(f"Menu\n{body}" for body in bodies + bodies[:1] * 5), "Menu"]
+    rows = [(doc_id, text, "en", "site", len(text)) for doc_id, text in enumerate(texts)]
+    docs = literal_rows(spark, rows, DOCUMENT)
+    for stage in corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates:
+        docs = materialise(stage(spark, docs, folder))
+    assert values_by_id(docs, "text") == bodies
+
+
 def test_further_columns_pass_through_whatever_their_names(spark, folder, odd_docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         odd_docs = materialise(stage(spark, odd_docs, folder))
