@@ -31,6 +31,8 @@ ALLOW_LIST = (
 )
 # Entropy is summed in whole units of this fraction of a bit, so no rounding error builds up.
 _UNITS_PER_BIT = 2**24
+_SPAN = "struct<start: int, end: int>"
+_STRETCHES = f"struct<closed: array<{_SPAN}>, open: {_SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,8 @@ class CharacterClass:
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, 20, 3.0),
     CharacterClass(string.ascii_uppercase + "234567", 20, 3.5),
+    CharacterClass(string.ascii_lowercase + string.digits, 20, 3.55),
+    CharacterClass(string.ascii_letters + string.digits + "+/_-", 20, 3.8),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", 24, 4.05),
 )
 
@@ -76,7 +80,7 @@ class SecretScanner:
         ordered = F.sort_array(F.concat(*map(_numbered, found, range(len(KINDS)))))
         names = constant(list(KINDS), "array<string>")
         return F.transform(
-            _without_repeats(ordered),
+            ordered,
             lambda s: _fields(kind=names[s["kind"]], start=s["start"], end=s["end"]),
         )
 
@@ -94,7 +98,9 @@ class SecretScanner:
                 runs, lambda r: varied_stretches(r["value"], candidate["start"] + r["start"], each)
             )
 
-        return _flat_map(candidates, lambda c: F.concat(*(in_class(c, k) for k in self.classes)))
+        return _flat_map(
+            candidates, lambda c: _joined(F.concat(*(in_class(c, k) for k in self.classes)))
+        )
 
 
 def varied_stretches(run: Column, origin: Column, characters: CharacterClass) -> Column:
@@ -125,9 +131,7 @@ def varied_stretches(run: Column, origin: Column, characters: CharacterClass) ->
             return _fields(counts=counts, total=total, stretches=stretches)
 
         empty = {"counts": [0] * len(characters.alphabet), "total": 0, "stretches": {"closed": []}}
-        span = "struct<start: int, end: int>"
-        stretches = f"struct<closed: array<{span}>, open: {span}>"
-        start = constant(empty, f"struct<counts: array<int>, total: long, stretches: {stretches}>")
+        start = constant(empty, f"struct<counts: array<int>, total: long, stretches: {_STRETCHES}>")
         positions = F.sequence(F.lit(0), F.size(codes) - 1)
         return F.aggregate(positions, start, slide, lambda state: _closed(state["stretches"]))
 
@@ -172,7 +176,7 @@ def _running_sums(numbers: Column, n_numbers: Column) -> Column:
 
 def _extended(stretches: Column, window: Column) -> Column:
     current = stretches["open"]
-    longer = _fields(start=current["start"], end=window["end"])
+    longer = _fields(start=current["start"], end=F.greatest(current["end"], window["end"]))
     return F.when(
         window["start"] <= current["end"], _fields(closed=stretches["closed"], open=longer)
     ).otherwise(_fields(closed=_closed(stretches), open=window))
@@ -183,8 +187,10 @@ def _closed(stretches: Column) -> Column:
     return F.when(current.isNull(), closed).otherwise(F.concat(closed, F.array(current)))
 
 
-def _without_repeats(ordered: Column) -> Column:
-    return bind(ordered, lambda xs: F.filter(xs, lambda x, i: ~x.eqNullSafe(F.get(xs, i - 1))))
+def _joined(spans: Column) -> Column:
+    """Spans that touch as one, so that a key is reported once however many classes find it."""
+    start = constant({"closed": []}, _STRETCHES)
+    return F.aggregate(F.sort_array(spans), start, _extended, _closed)
 
 
 def _numbered(spans: Column, kind: int) -> Column:

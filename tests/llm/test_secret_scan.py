@@ -7,6 +7,8 @@ import re
 import string
 from collections import Counter
 
+import pytest
+
 from newsloom.llm.queries import secret_spans
 from newsloom.llm.secret_scan import ASSIGNMENT, CHARACTER_CLASSES, KINDS, SecretScanner, span_list
 from tests.llm.support import LONG_TEXT, assert_rows_kept, computed
@@ -25,14 +27,14 @@ def known_forms(text):
 
 def varied(text):
     """Counts every window afresh."""
+    covered = [" "] * len(text)
     for each in CHARACTER_CLASSES:
-        covered = [" "] * len(text)
         for start in range(len(text) - each.window + 1):
             counts = Counter(text[start : start + each.window])
             bits = -sum(n / each.window * math.log2(n / each.window) for n in counts.values())
             if counts.keys() <= set(each.alphabet) and bits >= each.min_bits:
                 covered[start : start + each.window] = "x" * each.window
-        yield from (("entropy", *run.span()) for run in re.finditer("x+", "".join(covered)))
+    yield from (("entropy", *run.span()) for run in re.finditer("x+", "".join(covered)))
 
 
 def listed(spans):
@@ -79,6 +81,21 @@ def test_a_secret_is_found_within_a_long_dull_string(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "lengths"),
+    [
+        (string.ascii_letters + string.digits + "+/", (20, 21, 22, 23)),
+        (string.ascii_lowercase + string.digits, (20, 24, 32, 40)),
+    ],
+    ids=["base64", "lower_case"],
+)
+def test_short_and_lower_case_keys_are_found(spark, alphabet, lengths):
+    chance = random.Random(2)
+    # These keys are made up for the test.
+    keys = ["".join(chance.choices(alphabet, k=length)) for length in lengths * 100]
+    assert sum("entropy" in spans for spans in scanned(spark, keys)) >= 0.95 * len(keys)
+
+
 def test_the_allow_list_suppresses_entropy_spans_only(spark):
     harmless = [
         string.ascii_lowercase,
