@@ -2,24 +2,26 @@
 
 A term is evidence for a category in so far as the category is more common among the documents that
 hold the term than among all: `p * ln(p / prior)`, the category's part of the term's information
-gain. The model is a table of such votes, so neither terms nor categories have to fit in memory.
+gain. The model is a table with each term's votes, which does not have to fit in memory.
 """
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import has_text
+from newsloom.functions.expressions import has_text, unpack
+from newsloom.functions.votes import VoteTable
 from newsloom.operators import corpus
-from newsloom.operators.joins import Lookup
-from newsloom.operators.ranking import top_per
+from newsloom.operators.joins import Lookup, broadcast_limit
 from newsloom.session import materialise
 
 # Imagined further documents per term, which weaken the vote of a term seen once or twice.
 SMOOTHING = 2
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
 VOTE_SCALE = 1_000_000
+_VOTES = "array<struct<category: string, vote: int>>"
 
 
 class CategoryClassifier:
@@ -45,21 +47,38 @@ class CategoryClassifier:
         share = n_both / (df + SMOOTHING)
         vote = (VOTE_SCALE * share * F.log(share * F.lit(n_docs) / F.col("size"))).cast("long")
         counted = sizes.join(frequencies.join(together))
-        votes = counted.where(vote > 0).select("term", "category", vote)
-        self._votes = Lookup.computed(votes.toDF("term", "suggested", "vote"), "term")
+        ballot = F.struct("category", vote.cast("int").alias("vote"))
+        voters = counted.where(vote > 0).groupBy("term", "df")
+        common, rare = _by_frequency(materialise(voters.agg(F.collect_list(ballot).alias("votes"))))
+        self._common = documents.sparkSession.sparkContext.broadcast(VoteTable.of(common.toArrow()))
+        self._rare = Lookup.stored(rare, "term")
 
     def suggest(self, articles: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`keys`, which must identify a row, with the `suggested` category.
 
-        An article for which no term votes gets the commonest category.
+        An article for which no term votes gets the commonest category. Votes are added up within
+        the article's row. Every task has those of the common terms, so only rare terms' votes move.
         """
-        terms = corpus.with_terms(articles, self._stop_words).select(*keys, "terms")
-        occurrences = self._votes.rereadable(terms).withColumn("term", F.explode_outer("terms"))
-        suggested = F.coalesce("suggested", F.lit(self._commonest)).alias("suggested")
-        ballots = self._votes.join(occurrences, "left").groupBy(*keys, suggested)
-        totals = ballots.agg(F.sum("vote").alias("votes"))
-        winners = top_per(totals, keys, [F.desc_nulls_last("votes"), "suggested"], 1)
-        return winners.select(*keys, "suggested")
+        common = self._common
+
+        @F.arrow_udf("numbers array<int>, others array<string>")
+        def divide(terms: pa.Array) -> pa.Array:
+            return common.value.divide(terms)
+
+        @F.arrow_udf("string")
+        def winner(numbers: pa.Array, votes: pa.Array) -> pa.Array:
+            return common.value.winners(numbers, votes)
+
+        terms = corpus.with_terms(articles, self._stop_words).select(*keys, unpack(divide("terms")))
+        if self._rare.n_bytes:
+            terms = materialise(terms)
+            joined = self._rare.join(terms.select(*keys, F.explode("others").alias("term")))
+            evidence = terms.unionByName(joined, allowMissingColumns=True)
+        else:
+            evidence = terms.withColumn("votes", F.lit(None).cast(_VOTES))
+        lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("numbers", "votes"))
+        suggested = F.coalesce(winner("numbers", "votes"), F.lit(self._commonest))
+        return evidence.groupBy(*keys).agg(*lists).select(*keys, suggested.alias("suggested"))
 
 
 def accuracy_report(suggestions: DataFrame) -> DataFrame:
@@ -82,3 +101,19 @@ def accuracy_report(suggestions: DataFrame) -> DataFrame:
     )
     precision, recall = (F.try_divide("n_agreed", cases) for cases in ("n_suggested", "n_filed"))
     return counts.withColumns({"precision": precision, "recall": recall})
+
+
+def _by_frequency(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`(term, votes)` of as many of the commonest terms as can be broadcast, and of the rest."""
+    level = F.floor(4 * F.log2("df"))
+    n_bytes = F.aggregate(
+        "votes",
+        F.octet_length("term").cast("long") + 12,
+        lambda total, vote: total + F.octet_length(vote["category"]) + 8,
+    )
+    levels = sorted(votes.groupBy(level).agg(F.sum(n_bytes)).collect())
+    room = broadcast_limit(votes.sparkSession)
+    while levels and levels[-1][1] <= room:
+        room -= levels.pop()[1]
+    is_common = level > (levels[-1][0] if levels else -1)
+    return votes.where(is_common).drop("df"), votes.where(~is_common).drop("df")

@@ -40,6 +40,18 @@ def shuffled_columns(plan) -> set[str]:
     return own.union(*(shuffled_columns(children.apply(i)) for i in range(children.size())))
 
 
+def rows_through(plan, node: str, metric: str) -> list[int]:
+    """A row count of each node of that name, in a physical plan that has been run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_through(plan.executedPlan(), node, metric)
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_through(plan.plan(), node, metric)
+    counts = [plan.metrics().apply(metric).value()] if plan.nodeName() == node else []
+    for i in range(plan.children().size()):
+        counts += rows_through(plan.children().apply(i), node, metric)
+    return counts
+
+
 def pick(rows: list[dict], *columns: str) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
 

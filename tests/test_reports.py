@@ -10,7 +10,7 @@ from newsloom.plans import crawl, store, terms, words
 from newsloom.plans.archive import Archive
 from newsloom.session import literal_rows
 from tests.support import odd_archive
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, rows_through
 from tests.support.odd_archive import START
 
 DAYS = [START + timedelta(days=n) for n in range(4)]
@@ -123,3 +123,14 @@ def test_a_rare_category_gets_the_vote_of_a_term_that_is_mostly_elsewhere(spark,
     classifier = CategoryClassifier(Archive(spark, archive_of(news_docs=stored)).articles(), [])
     article = literal_rows(spark, [(1, ["gambit"])], "id int, article array<string>")
     assert classifier.suggest(article, ["id"]).collect() == [(1, "chess")]
+
+
+def test_no_row_per_article_and_category_is_shuffled(spark, any_limits, plans):
+    filed = [(f"c{i:02}", [f"shared own{i}"]) for i in range(30)] + [("world", ["news"])] * 60
+    filed = literal_rows(spark, filed, "category string, article array<string>")
+    cases = {"shared": "c00", "shared own7": "c07", "own2 own9 shared own9": "c09", "x": "world"}
+    texts = list(zip([None, *range(39)], [*cases] * 10))
+    articles = literal_rows(spark, [(i, [t]) for i, t in texts], "id int, article array<string>")
+    suggestions = CategoryClassifier(filed, []).suggest(articles.repartition(2), ["id"])
+    assert_same_rows(suggestions, [dict(id=i, suggested=cases[text]) for i, text in texts])
+    assert 0 < sum(rows_through(plans[-1], "Exchange", "shuffleRecordsWritten")) <= 5 * len(texts)
