@@ -2,8 +2,8 @@
 
 Points are divided into cells, each around a pivot drawn from the points themselves, so dense areas
 get many cells. A point is compared with the members of its `n_probes` nearest cells. Cells are in
-turn grouped into regions, as many as a region has cells. Only the regions' pivots are broadcast; a
-point meets the cell pivots of its `N_REGIONS_PROBED` nearest regions through a shuffle.
+turn grouped into regions, as many as a region has cells. A point meets the cell pivots of its
+`N_REGIONS_PROBED` nearest regions: where it lies if they can be broadcast, else through a shuffle.
 
 No task gets much more than `BLOCK_ITEMS` items and `BLOCK_QUERIES` queries, however unevenly
 either are spread, and no pair of points is ever a row unless it is a candidate for the result.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.functions.blocks import RANK_SCALE, Block, best_matches, match_schema
-from newsloom.functions.vectors import as_matrix, as_rows
-from newsloom.operators.joins import Lookup
+from newsloom.functions.vectors import as_lists, as_matrix, as_rows
+from newsloom.operators.joins import Lookup, broadcast_limit
 from newsloom.operators.ranking import latest_per, top_per
 from newsloom.session import materialise, materialise_with
 
@@ -64,24 +64,41 @@ class CellIndex:
         self._blocks = sized.select(*_POINT, block)
 
     def matches(self) -> DataFrame:
-        """`(query_id, item_id, similarity)`: each point's best `k` in every block that it meets."""
+        """`(query_id, item_id, similarity)`: each point's best `k` in every block that it meets.
+
+        Those below the point's floor are left out, as it is known to have `k` better ones.
+        """
         k = self._k
 
         def find_matches(asking: pa.Table, offered: pa.Table) -> pa.Table:
             left, right = Block.of(asking), Block.of(offered.sort_by("id"))
-            return best_matches(left, right, np.full(len(asking), -np.inf), k).table(left, right)
+            return best_matches(left, right, asking["floor"].to_numpy(), k).table(left, right)
 
         each_block = F.explode(F.sequence(F.lit(0), _n_blocks() - 1))
-        probes = self._probed_parts().withColumn("block_no", each_block)
-        probes = probes.select(*_POINT, F.xxhash64("part", "block_no").alias("block"))
+        probes = self._probed_parts(self._with_floors()).withColumn("block_no", each_block)
+        probes = probes.select(*_POINT, "floor", F.xxhash64("part", "block_no").alias("block"))
         return _meet(probes, self._blocks, find_matches, match_schema(probes, probes))
 
     def n_comparisons(self) -> int:
-        """How many similarities between points `matches` computes, to choose `n_probes` by."""
-        return self._probed_parts().agg(F.sum("count")).first()[0] or 0
+        """How many points are met in all probed cells, to choose `n_probes` by."""
+        return self._probed_parts(self._points).agg(F.sum("count")).first()[0] or 0
+
+    def _with_floors(self) -> DataFrame:
+        """Add each point's `floor`: the rank of its `k`-th match in the first block of its cell."""
+        k, columns = self._k, self._points.columns
+
+        def find_floors(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            lowest = np.full(len(asking), -np.inf)
+            found = best_matches(Block.of(asking), Block.of(offered), lowest, k)
+            return asking.select(columns).append_column("floor", [found.floors(len(asking), k)])
 
-    def _probed_parts(self) -> DataFrame:
-        probes = self._points.select(*_POINT, F.explode("cells").alias("cell"))
+        first_block = F.xxhash64(F.col("cells")[0], F.lit(0).cast("bigint"))
+        at_home = self._points.withColumn("block", first_block)
+        schema = StructType([*self._points.schema, *StructType.fromDDL("floor double")])
+        return materialise(_meet(at_home, self._blocks, find_floors, schema))
+
+    def _probed_parts(self, points: DataFrame) -> DataFrame:
+        probes = points.withColumn("cell", F.explode("cells")).drop("cells")
         return self._parts.join(probes).where(~F.col("owner").eqNullSafe(F.col("group")))
 
 
@@ -102,9 +119,12 @@ def _with_cells(points: DataFrame, n_points: int, k: int, n_probes: int) -> Data
     n_drawn = n_points // CELL_ITEMS + _SPARE_PIVOTS
     drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(n_points)) < n_drawn)
     distinct = latest_per(latest_per(drawn, ["vector"], ["id"]), ["group"], ["id"])
-    pivots, n_cells = materialise_with(distinct.select("vector", "group"), F.count("*"))
+    totals = F.count("*"), F.sum(8 * F.size("vector") + 16)
+    pivots, n_cells, n_bytes = materialise_with(distinct.select("vector", "group"), *totals)
     regions = pivots.orderBy("group").limit(math.isqrt(n_cells)).toArrow()["vector"]
-    regions = as_matrix(regions)
+    regions, n_regions = as_matrix(regions), max(N_REGIONS_PROBED, k + 1)
+    if n_bytes <= broadcast_limit(points.sparkSession):
+        return points.withColumn("cells", _cells_in_place(pivots, regions, n_regions, n_probes))
 
     def nearest_regions(n: int) -> Column:
         @F.arrow_udf("array<bigint>")
@@ -121,7 +141,7 @@ def _with_cells(points: DataFrame, n_points: int, k: int, n_probes: int) -> Data
         found = asking.select(_POINT).append_column("lags", as_rows(-ranks))
         return found.append_column("cells", as_rows(cells["group"].to_numpy()[best]))
 
-    routed = points.withColumn("block", nearest_regions(max(N_REGIONS_PROBED, k + 1)))
+    routed = points.withColumn("block", nearest_regions(n_regions))
     routed = materialise(routed).withColumn("block", F.explode("block"))
     schema = StructType([*points.schema, *StructType.fromDDL(_OFFERED_CELLS)])
     offers = _meet(routed, pivots.withColumn("block", nearest_regions(1)[0]), nearest_cells, schema)
@@ -133,6 +153,36 @@ def _with_cells(points: DataFrame, n_points: int, k: int, n_probes: int) -> Data
     )
 
 
+def _cells_in_place(
+    pivots: DataFrame, regions: np.ndarray, n_regions: int, n_probes: int
+) -> Column:
+    """The cells nearest to `vector` within its `n_regions` nearest regions, by a broadcast."""
+    table = pivots.toArrow().sort_by("group")
+    centres, names = as_matrix(table["vector"]), table["group"].to_numpy()
+    homes = _nearest(centres, regions, 1)[0][:, 0]
+    by_region = {home: (centres[homes == home], names[homes == home]) for home in np.unique(homes)}
+    shared = pivots.sparkSession.sparkContext.broadcast(by_region)
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(arrays: pa.Array) -> pa.Array:
+        vectors = as_matrix(arrays)
+        probed = _nearest(vectors, regions, n_regions)[0]
+        lags = np.full((*probed.shape, n_probes), np.inf)
+        cells = np.zeros(lags.shape, np.int64)
+        for region, (own_centres, own_names) in shared.value.items():
+            rows, turns = np.nonzero(probed == region)
+            if len(rows):
+                best, ranks = _nearest(vectors[rows], own_centres, n_probes)
+                lags[rows, turns, : best.shape[1]] = -ranks
+                cells[rows, turns, : best.shape[1]] = own_names[best]
+        lags, cells = lags.reshape(len(vectors), -1), cells.reshape(len(vectors), -1)
+        order = np.lexsort((cells, lags))[:, :n_probes]
+        exists = np.isfinite(np.take_along_axis(lags, order, axis=1))
+        return as_lists(exists.sum(axis=1), np.take_along_axis(cells, order, axis=1)[exists])
+
+    return nearest("vector")
+
+
 def _nearest(vectors: np.ndarray, pivots: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Per vector its `n` most similar pivots, the earlier on ties, and their ranks."""
     step, found = max(1, _SIMILARITIES_PER_STEP // len(pivots)), []

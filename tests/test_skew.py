@@ -10,7 +10,7 @@ from newsloom.operators.ranking import latest_per, number_rows, top_per
 from newsloom.session import literal_rows
 from tests.support import brute_force as slow
 from tests.support.checks import share_of_true_neighbours
-from tests.support.frames import assert_same_rows, plan_of, rows_of
+from tests.support.frames import assert_same_rows, plan_of, rows_of, rows_through, shuffled_columns
 
 POINT = "id int, group string, embedding array<double>"
 
@@ -184,3 +184,13 @@ def test_the_cell_index_finds_nearly_all_whatever_its_limits(spark, points, tiny
 def test_the_cell_index_gives_fewer_neighbours_where_there_are_fewer(spark, tiny_cells):
     few = [(i, "many" if i else "alone", [1.0, i / 10]) for i in range(60)]
     assert_same_rows(neighbours.among(literal_rows(spark, few, POINT), 3), best_three(few))
+
+
+def test_the_cell_index_moves_neither_cell_offers_nor_hopeless_matches(spark, plans):
+    vectors = np.random.default_rng(5).normal(size=(800, 3)).tolist()
+    scattered = [(i, str(i), vector) for i, vector in enumerate(vectors)]
+    found = neighbours.among(literal_rows(spark, scattered, POINT).repartition(2), 3)
+    assert_same_rows(found, best_three(scattered))
+    n_matches = sum(rows_through(plans[-1], "FlatMapCoGroupsInArrow", "pythonNumRowsReceived"))
+    assert 3 * 800 <= n_matches <= 6 * 800
+    assert "lags" not in set().union(*map(shuffled_columns, plans))
