@@ -60,6 +60,11 @@ class Lookup:
         """Whether the whole table will be broadcast."""
         return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
+    @property
+    def at_hand(self) -> DataFrame:
+        """The entries that fit the broadcast limit: all, or those with the most `uses`."""
+        return self.table if self.is_small else self._most_used[1]
+
     def rereadable(self, rows: DataFrame) -> DataFrame:
         """Costly rows, materialised if `join` will have to read them more than once."""
         return rows if self.is_small else materialise(rows)

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.blocks import RANK_SCALE
+from newsloom.functions.expressions import unpack
 from newsloom.functions.text import inverse_document_frequency, tally
 from newsloom.functions.vectors import as_lists
 from newsloom.operators import corpus
@@ -41,8 +43,12 @@ class TermIndex:
         return self._unit_weights(self._documents, "doc_id")
 
     def document_keywords(self, k: int) -> DataFrame:
-        """Per document its `k` terms with the highest TF-IDF."""
-        best = top_per(self._weighed(self._documents), ["doc_id"], [best_first("tfidf"), "term"], k)
+        """Per document its `k` terms with the highest TF-IDF.
+
+        Terms that cannot be among them are ruled out within the document's row, and never sorted.
+        """
+        contenders = self._idf.rereadable(_contenders(self._documents, self._idf.at_hand, k))
+        best = top_per(self._weighed(contenders), ["doc_id"], [best_first("tfidf"), "term"], k)
         return best.select("doc_id", "place", "term", "tfidf")
 
     def group_keywords(self, group: str, k: int) -> DataFrame:
@@ -108,9 +114,7 @@ def _weighed_in_row(tallied: DataFrame, small_idf: DataFrame) -> DataFrame:
     @F.arrow_udf("idfs array<double>, length double")
     def weigh(terms: pa.Array, totals: pa.Array) -> pa.Array:
         idfs = shared.value["idf"].take(pc.index_in(terms.flatten(), shared.value["term"]))
-        n_terms, running = terms.value_lengths().to_numpy(), totals.flatten().to_numpy()
-        texts = np.repeat(np.arange(len(terms)), n_terms)
-        counts = np.where(np.diff(texts, prepend=-1), running, np.diff(running, prepend=0))
+        n_terms, texts, counts = _flat_counts(totals)
         squares = np.bincount(texts, (counts * idfs.fill_null(0).to_numpy()) ** 2, len(terms))
         fields = as_lists(n_terms, idfs.combine_chunks()), np.sqrt(squares)
         return pa.StructArray.from_arrays(fields, ["idfs", "length"])
@@ -122,6 +126,37 @@ def _weighed_in_row(tallied: DataFrame, small_idf: DataFrame) -> DataFrame:
     return known.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
+def _contenders(tallied: DataFrame, small_idf: DataFrame, k: int) -> DataFrame:
+    """`(doc_id, tally)` with the best `k` terms that the table has, and all those that it lacks."""
+    shared = tallied.sparkSession.sparkContext.broadcast(small_idf.select("term", "idf").toArrow())
+
+    @F.arrow_udf("terms array<string>, totals array<int>")
+    def shorten(terms: pa.Array, totals: pa.Array) -> pa.Array:
+        idfs = shared.value["idf"].take(pc.index_in(terms.flatten(), shared.value["term"]))
+        n_terms, texts, counts = _flat_counts(totals)
+        ranks = np.rint(counts * idfs.to_numpy() * RANK_SCALE)
+        # Unknown ranks come last, and equal ones stay in the tally's order, which is the terms'.
+        order = np.lexsort((-ranks, texts))
+        kept = np.isnan(ranks)
+        kept[order[np.arange(len(texts)) - (n_terms.cumsum() - n_terms)[texts] < k]] = True
+        n_kept = np.bincount(texts[kept], minlength=len(terms))
+        running = np.append(0, counts[kept].cumsum())
+        own = (running[1:] - running[n_kept.cumsum() - n_kept].repeat(n_kept)).astype(np.int32)
+        fields = as_lists(n_kept, terms.flatten().filter(kept)), as_lists(n_kept, own)
+        return pa.StructArray.from_arrays(fields, ["terms", "totals"])
+
+    shortened = F.struct(shorten("tally.terms", "tally.totals").alias("tally"))
+    return tallied.select("doc_id", unpack(shortened))
+
+
+def _flat_counts(totals: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From tallies' `totals`: each text's number of terms, and each term's text and count."""
+    n_terms, running = totals.value_lengths().to_numpy(), totals.flatten().to_numpy()
+    texts = np.repeat(np.arange(len(totals)), n_terms)
+    counts = np.where(np.diff(texts, prepend=-1), running, np.diff(running, prepend=0))
+    return n_terms, texts, counts
+
+
 def _idf_table(documents: DataFrame, distinct_terms: Column, n_docs: int) -> DataFrame:
     frequencies = (
         documents.select(F.explode(distinct_terms).alias("term"))

@@ -6,11 +6,12 @@ import pytest
 
 from newsloom import schemas
 from newsloom.operators import pages
+from newsloom.operators.tfidf import TermIndex
 from newsloom.plans import crawl, scoring, store, terms, words
 from newsloom.plans.archive import Archive
 from newsloom.plans.catalogue import named_queries
 from newsloom.session import literal_rows
-from tests.support.frames import plan_of, rows_of, shuffled_columns
+from tests.support.frames import plan_of, rows_of, rows_through, shuffled_columns
 from tests.support.odd_archive import START
 
 # The reports that list every bucket, size, cluster or scope even if there are no documents.
@@ -77,3 +78,11 @@ def test_unit_weights_never_join_the_corpus_to_itself(spark, odd_dir, any_limits
     assert "tally" not in shuffled_columns(result._jdf.queryExecution().executedPlan())
     if any_limits == "much_fits":
         assert "Exchange" not in plan_of(result) and plan_of(result).count("Generate") == 1
+
+
+def test_only_a_documents_best_terms_become_rows(spark, plans):
+    texts = [(1, [" ".join(f"w{i:03}" for i in [*range(300), 200])]), (2, ["w000"]), (3, None)]
+    index = TermIndex(literal_rows(spark, texts, "doc_id int, article array<string>"), [])
+    found = sorted(tuple(row.values())[:3] for row in rows_of(index.document_keywords(2)))
+    assert found == [(1, 1, "w200"), (1, 2, "w001"), (2, 1, "w000")]
+    assert max(rows_through(plans[-1], "Generate", "numOutputRows")) == 3
