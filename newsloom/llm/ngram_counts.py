@@ -1,7 +1,7 @@
 """Counting the tokens of a corpus and its runs of tokens, exactly and into tables."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -17,6 +17,7 @@ from newsloom.llm.runs import (
     SHARDED_RUNS,
     Alphabet,
     Runs,
+    RunSieve,
     in_blocks,
     shard_count,
 )
@@ -61,21 +62,28 @@ class RunCounter:
         n_heavy = int((hot["count"].to_numpy() >= _HEAVY_SHARE * n_tokens / n_shards).sum())
         return cls(Alphabet.of(hot["token"].to_pylist()), END_SYMBOL + n_heavy, n_shards)
 
-    def count(self, texts: DataFrame, width: int, min_count: int) -> DataFrame:
-        """`(run, length, count)` for every run of 2 to `width` tokens that reaches `min_count`."""
+    def count(self, texts: DataFrame, tokens: DataFrame, width: int, min_count: int) -> DataFrame:
+        """`(run, length, count)` for every run of 2 to `width` tokens that reaches `min_count`.
+
+        No such run has a word that is rarer than that among `tokens`, so windows stop short of it.
+        """
+        frequent = tokens.where(F.col("count") >= min_count).select(F.col("token").alias("run"))
+        sieve = RunSieve.of(frequent, self.alphabet, 1)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = text_slices(batches)
             for block in in_blocks(self.alphabet.stream(p, np.ones(len(p), "i8")) for p in parts):
-                windows = block.windows(width)
+                windows = sieve.sift(block, block.symbols[0] > NO_SYMBOL).windows(width)
+                windows = windows.take(np.flatnonzero(windows.symbols[:2].all(0)))
                 is_heavy = self._heavy_ends(windows)
-                heavy = replace(windows, symbols=np.where(is_heavy, windows.symbols, NO_SYMBOL))
+                heavy = Runs(windows.symbols * is_heavy, windows.spelt[:0], windows.values)
+                heavy = heavy.take(np.flatnonzero(is_heavy[:2].all(0)))
                 light = windows.take(np.flatnonzero(is_heavy.sum(0) < windows.lengths()))
                 runs = Runs.concat([light, *_suffix_counts(heavy, np.ones(len(heavy), "i1"))])
                 yield runs.by_shard(self._n_deciding(runs), self.n_shards)
 
         def add_up(shard: pa.Table) -> pa.Table:
-            runs, found = Runs.unpack(shard["runs"]), []
+            runs, found = Runs.unpack(shard["runs"]).unified(), []
             schema = pa.schema({"run": pa.binary(), "length": pa.int32(), "count": pa.int64()})
             for length, counted in enumerate(_suffix_counts(runs, self._n_deciding(runs)), 2):
                 kept = counted.take(np.flatnonzero(counted.values[0] >= max(min_count, 1)))

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.llm.batches import (
@@ -55,31 +56,37 @@ class Runs:
 
     @classmethod
     def concat(cls, parts: Sequence["Runs"]) -> "Runs":
-        """The runs of all parts, with one symbol for each spelt word."""
-        spelt = pa.concat_arrays([part.spelt for part in parts]).dictionary_encode()
-        starts = offsets_of([len(part.spelt) for part in parts]).tolist()
-        symbols = np.hstack(
-            [np.where(p.symbols < 0, p.symbols - at, p.symbols) for p, at in zip(parts, starts)]
-        )
-        symbols[symbols < 0] = ~spelt.indices.to_numpy()[~symbols[symbols < 0]]
-        return cls(symbols, spelt.dictionary, np.hstack([part.values for part in parts]))
+        """The runs of all parts. A word may then be spelt more than once; see `unified`."""
+        starts = offsets_of([len(part.spelt) for part in parts]).astype(np.int32)
+        symbols = np.hstack([p.symbols - (p.symbols < 0) * at for p, at in zip(parts, starts)])
+        spelt = pa.concat_arrays([part.spelt for part in parts])
+        return cls(symbols, spelt, np.hstack([part.values for part in parts]))
 
     @classmethod
     def unpack(cls, packs: Iterable[pa.Scalar]) -> "Runs":
-        """The runs of one or more results of `pack`."""
-        parts = []
+        """The runs of one or more results of `pack`, which spell a word wherever it stands."""
+        parts, n_spelt = [], 0
         for pack in packs:
-            symbols, letters, sizes, values = (_inflate(*a) for a in pickle.loads(pack.as_py()))
+            symbols, letters, sizes, values = unpack_arrays(pack)
             symbols -= 1
-            symbols[symbols < 0] = ~np.arange(len(sizes))
-            parts.append(cls(symbols, as_binaries(letters, offsets_of(sizes)), values))
-        return cls.concat(parts)
+            symbols.put(np.flatnonzero(symbols < 0), ~np.arange(n_spelt, n_spelt + len(sizes)))
+            n_spelt += len(sizes)
+            parts.append((symbols, letters, sizes, values))
+        symbols, letters, sizes, values = map(np.hstack, zip(*parts))
+        return cls(symbols, as_binaries(letters, offsets_of(sizes)), values)
 
     def pack(self) -> bytes:
         """The runs in compressed form, with just those spelt words that they use."""
-        letters, offsets = as_bytes(self.spelt.take(~self.symbols[self.symbols < 0]))
-        arrays = np.maximum(self.symbols, -1) + 1, letters, np.diff(offsets), self.values
-        return pickle.dumps([_deflate(array) for array in arrays])
+        used = ~self.symbols.take(np.flatnonzero(self.symbols < 0))
+        letters, offsets = as_bytes(self.spelt.take(used))
+        return pack_arrays(np.maximum(self.symbols, -1) + 1, letters, np.diff(offsets), self.values)
+
+    def unified(self) -> "Runs":
+        """With one symbol for each spelt word, as runs need to be compared with one another."""
+        spelt, at = self.spelt.dictionary_encode(), np.flatnonzero(self.symbols < 0)
+        symbols = self.symbols.copy()
+        symbols.put(at, ~spelt.indices.to_numpy()[~symbols.take(at)])
+        return Runs(symbols, spelt.dictionary, self.values)
 
     def __len__(self) -> int:
         return self.symbols.shape[1]
@@ -112,10 +119,11 @@ class Runs:
     def suffix_hashes(self) -> Iterator[np.ndarray]:
         """For each length, a hash of every run's suffix that is the same in all tasks."""
         hashes = np.zeros(len(self), np.uint64)
-        spelt = Words(self.spelt, np.arange(len(self.spelt)), offsets_of([])).hashes()
+        spelt = _word_hashes(self.spelt)
         by_symbol = np.append(np.arange(self.symbols.max(initial=0) + 1, dtype="u8"), spelt[::-1])
         for symbols in self.symbols:
-            hashes = mix(hashes + by_symbol[symbols])
+            hashes = (hashes + by_symbol.take(symbols)) * GOLDEN
+            hashes ^= hashes >> np.uint64(32)
             yield hashes
 
     def by_shard(self, n_deciding: np.ndarray, n_shards: int) -> pa.RecordBatch:
@@ -196,6 +204,7 @@ class RunIndex:
     def of(cls, runs: Runs) -> "RunIndex":
         """A suffix that is not itself among the runs has sums of 0."""
         indexes, sums, lengths = [], [], runs.lengths()
+        runs = runs.unified()
         for length, which, numbers, keys in runs.suffixes():
             values = runs.values[:, which] * (lengths[which] == length)
             indexes.append(pd.Index(keys))
@@ -253,30 +262,67 @@ class RunSieve:
         bits = b"".join(filled.sort_by("start")["bits"].to_pylist())[:n_bytes]
         return cls(np.frombuffer(bits or bytes(1), np.uint8))
 
-    def sift(self, runs: Runs, n_settled: np.ndarray) -> Runs:
+    def sift(self, runs: Runs, n_settled: np.ndarray | int) -> Runs:
         """Each run up to its first suffix of more than `n_settled` tokens that the table lacks."""
         symbols, passes = runs.symbols.copy(), np.ones(len(runs), bool)
         for back, hashes in enumerate(runs.suffix_hashes()):
-            bit = (hashes % np.uint64(8 * len(self.bits))).view(np.int64)
-            passes &= (back < n_settled) | (self.bits[bit >> 3] >> (bit & 7) & 1 == 1)
-            symbols[back] = np.where(passes, symbols[back], NO_SYMBOL)
+            tested = np.flatnonzero(passes & (back >= n_settled))
+            bit = (hashes[tested] % np.uint64(8 * len(self.bits))).view(np.int64)
+            passes[tested] = self.bits[bit >> 3] >> (bit & 7) & 1
+            symbols[back] *= passes
         return Runs(symbols, runs.spelt, runs.values)
 
 
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays of numbers as one compressed value."""
+    return pickle.dumps([_deflate(array) for array in arrays])
+
+
+def unpack_arrays(pack: pa.Scalar) -> list[np.ndarray]:
+    """The reverse of `pack_arrays`."""
+    return [_inflate(*array) for array in pickle.loads(pack.as_py())]
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each word. Those of up to 16 bytes are read as two numbers."""
+    letters, offsets = as_bytes(words)
+    padded, sizes = np.append(letters, np.zeros(16, np.uint8)), np.diff(offsets)
+    eight_at = np.ndarray(len(letters) + 9, "<u8", padded, strides=(1,))
+    masks = np.array([256**n - 1 for n in range(9)], np.uint64)
+    hashes = sizes.astype(np.uint64) * GOLDEN
+    for start in (0, 8):
+        hashes = mix(hashes + (eight_at[offsets[:-1] + start] & masks[(sizes - start).clip(0, 8)]))
+    long = np.flatnonzero(sizes > 16)
+    spellings = words.take(long).to_numpy(zero_copy_only=False)
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(long))
+    return hashes
+
+
 def _keys(numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """A different key for each pair. The odd factor scatters them over a hash table, one to one."""
     return ((numbers << 32) + symbols).view(np.uint64) * GOLDEN
 
 
-def _deflate(array: np.ndarray) -> tuple[bytes, str, tuple[int, ...]]:
-    """Bytes of equal significance are put together first, as they compress better so."""
-    planes = array.ravel().view(np.uint8).reshape(-1, array.itemsize).T
-    return pa.compress(planes.copy().ravel(), "zstd", asbytes=True), array.dtype.str, array.shape
+def _deflate(array: np.ndarray) -> tuple[bytes, str, int | None, str, tuple]:
+    """Bytes of equal significance are put together first, as they compress better so.
 
-
-def _inflate(data: bytes, dtype: str, shape: tuple[int, ...]) -> np.ndarray:
-    array = np.empty(shape, dtype)
-    planes = array.ravel().view(np.uint8).reshape(-1, array.itemsize).T
-    inflated = pa.decompress(data, array.nbytes, "zstd", asbytes=True)
-    planes[:] = np.frombuffer(inflated, np.uint8).reshape(planes.shape)
-    return array
+    Long integers that never fall are stored as their steps, and all in as few bytes as they need.
+    """
+    flat, first = array.ravel(), None
+    if array.dtype == np.int64 and len(flat) and flat.min() >= 0:
+        steps = np.diff(flat, prepend=flat[0])
+        if steps.min() >= 0:
+            flat, first = steps, int(flat[0])
+        flat = flat.astype(np.min_scalar_type(flat.max()))
+    planes = flat.view(np.uint8).reshape(-1, flat.itemsize).T
+    data = pa.compress(planes.copy().ravel(), "zstd", asbytes=True)
+    return data, flat.dtype.str, first, array.dtype.str, array.shape
+
+
+def _inflate(data: bytes, stored: str, first: int | None, dtype: str, shape: tuple) -> np.ndarray:
+    flat = np.empty(shape, stored).ravel()
+    inflated = np.frombuffer(pa.decompress(data, flat.nbytes, "zstd", asbytes=True), np.uint8)
+    for byte, plane in enumerate(inflated.reshape(flat.itemsize, len(flat))):
+        flat.view(np.uint8)[byte :: flat.itemsize] = plane
+    flat = flat.astype(dtype, copy=False)
+    return (flat if first is None else flat.cumsum() + first).reshape(shape)

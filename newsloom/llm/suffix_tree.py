@@ -1,7 +1,7 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996)."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,17 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import slices
+from newsloom.functions.vectors import as_rows
+from newsloom.llm.batches import mix, offsets_of, slices
 from newsloom.llm.documents import or_empty
 from newsloom.llm.ngram_counts import RunCounter, token_counts
 from newsloom.llm.runs import (
+    RUNS_PER_SHARD,
     SHARDED_RUNS,
     Alphabet,
     RunIndex,
     Runs,
     RunSieve,
     in_blocks,
+    pack_arrays,
     shard_count,
+    unpack_arrays,
 )
 from newsloom.session import materialise, materialise_with, shuffle_partitions
 
@@ -128,10 +132,10 @@ class SuffixTreeModel:
         root_total = n_tokens + n_distinct + 1
         hot_count = max(settings.min_count, math.ceil(settings.hot_share * n_tokens))
         counter = RunCounter.of_tokens(tokens, n_tokens, hot_count)
-        runs = _stored(counter.count(texts, width, settings.min_count))
+        runs = _stored(counter.count(texts, tokens, width, settings.min_count))
         entries = _stored(_entries(tokens, runs, root_total, settings))
         contexts = _stored(_retained_contexts(entries, settings))
-        weights = _stored(_weights(tokens, entries, contexts))
+        weights = _weights(tokens, entries, contexts)
 
         is_hot = F.col("count") >= hot_count
         index = RunIndex.of(_as_runs(weights.where(is_hot).toArrow(), counter.alphabet, width))
@@ -160,8 +164,8 @@ class SuffixTreeModel:
         windows = self.hot.sharded_windows(rows.select("tokens").dropna(), self.sieve, n_shards)
         weights = self.hot.sharded_weights(self.other_weights, n_shards)
         shards = windows.groupBy("shard").cogroup(weights.groupBy("shard"))
-        joined = shards.applyInArrow(_score_shard, _WEIGHT_SUMS)
-        rest = joined.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in _WEIGHTS))
+        joined = shards.applyInArrow(_score_shard, "rows array<long>, sums array<double>")
+        rest = _row_totals(joined, n_shards // 4).toDF("row", *(f"more_{n}" for n in _WEIGHTS))
 
         n_known, log_counts, gain = (F.col(n) + F.zeroifnull(f"more_{n}") for n in _WEIGHTS)
         base_score = log_counts - F.col("n_tokens") * math.log10(self.root_total)
@@ -223,10 +227,11 @@ def _weights(tokens: DataFrame, entries: DataFrame, contexts: DataFrame) -> Data
     zero, count = F.lit(0.0), F.col("count")
     listed = entries.join(contexts, _part("run", F.col("length") - 1) == F.col("context"))
     gain = F.log10(F.col("own") / F.col("inherited")) - F.col("log_back_off")
+    gains = _stored(listed.select("run", count, gain.alias("gain")))
     return (
         tokens.select("token", count, (count > 0).cast("double"), F.log10(count + 1), zero)
         .union(contexts.select("context", "total", zero, zero, "log_back_off"))
-        .union(listed.select("run", count, zero, zero, gain))
+        .union(gains.select("run", count, zero, zero, "gain"))
         .toDF("run", "count", *_WEIGHTS)
     )
 
@@ -251,12 +256,51 @@ def _as_runs(weights: pa.Table | pa.RecordBatch, alphabet: Alphabet, width: int)
 
 
 def _score_shard(windows: pa.Table, weights: pa.Table) -> pa.Table:
+    """One record: the `rows` to which the shard adds something, and their `sums` by weight."""
     if not (len(windows) and len(weights)):
-        return pa.table(_by_row(np.empty(0, np.int64), np.empty((len(_WEIGHTS), 0))))
+        return pa.table({})
     runs = Runs.unpack(windows["runs"])
     _, found = RunIndex.of(Runs.unpack(weights["runs"])).look_up(runs)
-    adds = found.any(axis=0)
-    return pa.table(_by_row(runs.values[0, adds], found[:, adds]))
+    adds = np.flatnonzero(found.any(axis=0))
+    rows, sums = _merged([(runs.values[0, adds], found.take(adds, 1))])
+    return pa.table({"rows": as_rows(rows[None]), "sums": as_rows(sums.reshape(1, -1))})
+
+
+def _row_totals(shard_sums: DataFrame, n_buckets: int) -> DataFrame:
+    """Add up the results of `_score_shard`: first in each task, then packed by bucket of rows."""
+
+    def deal(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows, sums = _merged(parts)
+        buckets = (mix(rows.view(np.uint64)) % np.uint64(n_buckets)).astype(np.int64)
+        order, offsets = np.lexsort((rows, buckets)), offsets_of(np.bincount(buckets))
+        used = np.flatnonzero(np.diff(offsets))
+        shares = (order[offsets[bucket] : offsets[bucket + 1]] for bucket in used)
+        packs = [pack_arrays(rows[share], sums.take(share, 1)) for share in shares]
+        return pa.record_batch({"bucket": used, "sums": pa.array(packs, pa.binary())})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            for record in zip(*batch.columns):
+                rows, sums = (column.values.to_numpy() for column in record)
+                pending.append((rows, sums.reshape(len(_WEIGHTS), len(rows))))
+                if sum(len(rows) for rows, _ in pending) >= RUNS_PER_SHARD:
+                    yield deal(pending)
+                    pending = []
+        if pending:
+            yield deal(pending)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        rows, sums = _merged(map(unpack_arrays, bucket["sums"]))
+        return pa.table([rows, *sums], ["row", *_WEIGHTS])
+
+    dealt = shard_sums.mapInArrow(send, "bucket long, sums binary")
+    return dealt.groupBy("bucket").applyInArrow(add_up, _WEIGHT_SUMS)
+
+
+def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    rows, *sums = _by_row(*map(np.hstack, zip(*parts))).values()
+    return rows, np.stack(sums)
 
 
 def _by_row(rows: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:

@@ -11,7 +11,7 @@ from newsloom.llm.queries import text_likelihoods
 from newsloom.llm.queries_sql import UNIGRAM_LIKELIHOODS
 from newsloom.llm.suffix_tree import SuffixTreeModel, TreeSettings
 from tests.llm.support import ODD_ROWS, corpus, corpus_sql, prose, values_by_id
-from tests.support.frames import assert_same_rows, pick, rows_of
+from tests.support.frames import assert_same_rows, pick, rows_of, rows_through
 
 
 class PlainTree:
@@ -104,6 +104,13 @@ def test_a_context_grows_as_long_as_it_tells_something(spark):
     assert right.score > swapped.score + 3
 
 
+def test_the_join_gives_a_row_per_shard_however_many_texts_it_serves(spark, plans):
+    texts = corpus(spark, sentences(150, 1))
+    assert len(rows_of(SuffixTreeModel.fit(texts, TreeSettings(hot_share=1)).score(texts))) == 150
+    (n_rows,) = rows_through(plans[-1], "FlatMapCoGroupsInArrow", "pythonNumRowsReceived")
+    assert 0 < n_rows <= runs.shard_count(spark, 0)
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = SuffixTreeModel.fit(odd_docs)
     rows = rows_of(model.score(odd_docs))
