@@ -2,24 +2,28 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import Words, text_slices
+from newsloom.llm.batches import text_slices
 from newsloom.llm.runs import (
     END,
     END_SYMBOL,
     NO_SYMBOL,
+    RUNS_PER_PARSE,
     SHARDED_RUNS,
     Alphabet,
     Runs,
     RunSieve,
+    by_shard,
     in_blocks,
+    pair_keys,
     shard_count,
+    split_tokens,
 )
 
 # A token is heavy if its occurrences alone would fill this much of an average shard.
@@ -31,10 +35,8 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            words = Words.of(part)
-            tokens = pa.concat_arrays([words.vocabulary.cast(pa.binary()), pa.array([END])])
-            counts = np.append(np.bincount(words.codes, minlength=len(tokens) - 1), len(part))
-            yield pa.record_batch({"token": tokens, "count": counts})
+            tokens, _ = split_tokens(part)
+            yield pa.record_batch(tokens.value_counts().flatten(), ["token", "count"])
 
     partial = texts.mapInArrow(count, "token binary, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
@@ -67,26 +69,25 @@ class RunCounter:
 
         No such run has a word that is rarer than that among `tokens`, so windows stop short of it.
         """
-        frequent = tokens.where(F.col("count") >= min_count).select(F.col("token").alias("run"))
-        sieve = RunSieve.of(frequent, self.alphabet, 1)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
+            for block in in_blocks((batch["token"] for batch in batches), RUNS_PER_PARSE):
+                words = pa.concat_arrays(block)
+                yield self.alphabet.parse(words, np.empty((0, len(words))), 1)
+
+        frequent = tokens.where(F.col("count") >= min_count).select("token")
+        sieve = RunSieve.of(frequent, frequent.count(), read)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = text_slices(batches)
-            for block in in_blocks(self.alphabet.stream(p, np.ones(len(p), "i8")) for p in parts):
-                windows = sieve.sift(block, block.symbols[0] > NO_SYMBOL).windows(width)
-                windows = windows.take(np.flatnonzero(windows.symbols[:2].all(0)))
-                is_heavy = self._heavy_ends(windows)
-                heavy = Runs(windows.symbols * is_heavy, windows.spelt[:0], windows.values)
-                heavy = heavy.take(np.flatnonzero(is_heavy[:2].all(0)))
-                light = windows.take(np.flatnonzero(is_heavy.sum(0) < windows.lengths()))
-                runs = Runs.concat([light, *_suffix_counts(heavy, np.ones(len(heavy), "i1"))])
-                yield runs.by_shard(self._n_deciding(runs), self.n_shards)
+            streams = (self.alphabet.stream(part)[0] for part in text_slices(batches))
+            sifted = (sieve.sift(stream, stream.symbols[0] > NO_SYMBOL) for stream in streams)
+            yield from by_shard(self._to_count(sifted, width), self.n_shards)
 
         def add_up(shard: pa.Table) -> pa.Table:
-            runs, found = Runs.unpack(shard["runs"]).unified(), []
+            runs, found = Runs.unpack(shard["runs"]), []
             schema = pa.schema({"run": pa.binary(), "length": pa.int32(), "count": pa.int64()})
-            for length, counted in enumerate(_suffix_counts(runs, self._n_deciding(runs)), 2):
-                kept = counted.take(np.flatnonzero(counted.values[0] >= max(min_count, 1)))
+            counted = _suffix_counts(runs, self._n_deciding(runs), max(min_count, 1))
+            for length, kept in enumerate(counted, 2):
                 spellings, lengths = self.alphabet.spell(kept, length), np.full(len(kept), length)
                 found.append(pa.record_batch([spellings, lengths, kept.values[0]], schema=schema))
             return pa.Table.from_batches(found, schema)
@@ -94,6 +95,22 @@ class RunCounter:
         shards = texts.mapInArrow(send, SHARDED_RUNS).groupBy("shard")
         return shards.applyInArrow(add_up, "run binary, length int, count long")
 
+    def _to_count(self, streams: Iterator[Runs], width: int) -> Iterator[tuple[Runs, np.ndarray]]:
+        """Windows with a light token, and the sums of heavy runs, each with its `_n_deciding`."""
+        for block in in_blocks(streams):
+            heavy = []
+            for stream in block:
+                windows = stream.windows(width)
+                is_heavy, has_last = self._heavy_ends(windows), windows.symbols[0] != NO_SYMBOL
+                n_heavy = is_heavy.sum(0, dtype=np.int16)
+                ends = Runs(windows.symbols * is_heavy, windows.spelt[:0], windows.values)
+                heavy.append(ends.take(np.flatnonzero(n_heavy >= 2)))
+                light = np.flatnonzero(has_last & (windows.lengths() > np.maximum(n_heavy, 1)))
+                yield windows.take(light), n_heavy[light] + 1
+            ends = Runs.concat(heavy)
+            for counted in _suffix_counts(ends, np.ones(len(ends), "i1"), 1):
+                yield counted, counted.lengths()
+
     def _heavy_ends(self, runs: Runs) -> np.ndarray:
         """Whether each token and all after it in its run are heavy."""
         is_heavy = (runs.symbols > NO_SYMBOL) & (runs.symbols <= self.last_heavy)
@@ -102,15 +119,26 @@ class RunCounter:
         return is_heavy
 
     def _n_deciding(self, runs: Runs) -> np.ndarray:
-        return np.minimum(self._heavy_ends(runs).sum(0) + 1, runs.lengths())
+        return np.minimum(self._heavy_ends(runs).sum(0, dtype=np.int16) + 1, runs.lengths())
 
 
-def _suffix_counts(runs: Runs, shortest: np.ndarray) -> Iterator[Runs]:
-    """The distinct suffixes of each length from 2 on. A run counts from its `shortest` one on."""
-    for length, which, numbers, keys in islice(runs.suffixes(), 1, None):
-        examples = np.empty(len(keys), np.int64)
+def _suffix_counts(runs: Runs, shortest: np.ndarray, min_count: int) -> Iterator[Runs]:
+    """The distinct suffixes that reach `min_count`, for each length from 2 on.
+
+    A run counts from its `shortest` suffix on. It is followed no further than to a suffix that is
+    too rare even among all runs, as no longer one can be more frequent.
+    """
+    which = np.arange(len(runs))
+    numbers, may_reach = runs.comparable(0, which).astype(np.int64), True
+    for back in range(1, len(runs.symbols)):
+        goes_on = np.flatnonzero(may_reach & (runs.symbols[back].take(which) != NO_SYMBOL))
+        which = which.take(goes_on)
+        numbers, keys = pd.factorize(pair_keys(numbers.take(goes_on), runs.comparable(back, which)))
+        times = runs.values[0].take(which).astype(np.float64)
+        may_reach = (np.bincount(numbers, times) >= min_count).take(numbers)
+        counts = np.bincount(numbers, times * (shortest.take(which) <= back + 1))
+        examples, kept = np.empty(len(keys), np.int64), np.flatnonzero(counts >= min_count)
         examples[numbers] = which
-        symbols = runs.symbols.take(examples, 1)
-        symbols[length:] = NO_SYMBOL
-        counts = np.bincount(numbers, runs.values[0, which] * (shortest[which] <= length))
-        yield Runs(symbols, runs.spelt, counts.astype(np.int64)[None])
+        symbols = runs.symbols.take(examples[kept], 1)
+        symbols[back + 1 :] = NO_SYMBOL
+        yield Runs(symbols, runs.spelt, counts[kept].astype(np.int64)[None])

@@ -5,27 +5,16 @@ runs that a table cannot have.
 """
 
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.llm.batches import (
-    GOLDEN,
-    Words,
-    as_binaries,
-    as_bytes,
-    as_lists,
-    mix,
-    offsets_of,
-    owners,
-    places,
-)
+from newsloom.llm.batches import GOLDEN, as_binaries, as_bytes, as_lists, offsets_of, word_hashes
 from newsloom.operators.joins import broadcast_limit
 from newsloom.session import shuffle_partitions
 
@@ -34,6 +23,8 @@ END = b""
 NO_SYMBOL, END_SYMBOL = 0, 1
 RUNS_PER_SHARD = 2**20
 SHARDED_RUNS = "shard long, runs binary"
+# Spellings are parsed so many at a time, as each call hashes the whole alphabet.
+RUNS_PER_PARSE = 2**17
 _SEGMENT_BITS = 2**22
 
 
@@ -42,6 +33,15 @@ def shard_count(spark: SparkSession, n_runs: int) -> int:
     return max(4 * shuffle_partitions(spark), n_runs // RUNS_PER_SHARD)
 
 
+def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of each text, with A to Z lower-cased, and then its end; and how many that is."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    # A closing space splits off the end. An empty text is the end already.
+    closing = pc.if_else(pc.equal(trimmed, ""), "", " ")
+    lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, closing, ""))
+    return lists.flatten().cast(pa.binary()), lists.value_lengths().to_numpy().astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Runs:
     """Each column of `symbols` is a run, last token first, with its numbers in that of `values`.
@@ -65,21 +65,14 @@ class Runs:
     @classmethod
     def unpack(cls, packs: Iterable[pa.Scalar]) -> "Runs":
         """The runs of one or more results of `pack`, which spell a word wherever it stands."""
-        parts, n_spelt = [], 0
-        for pack in packs:
-            symbols, letters, sizes, values = unpack_arrays(pack)
-            symbols -= 1
-            symbols.put(np.flatnonzero(symbols < 0), ~np.arange(n_spelt, n_spelt + len(sizes)))
-            n_spelt += len(sizes)
-            parts.append((symbols, letters, sizes, values))
-        symbols, letters, sizes, values = map(np.hstack, zip(*parts))
+        symbols, letters, sizes, values = _joined(map(unpack_arrays, packs))
+        symbols -= 1
+        symbols[_spelt_places(symbols)] = ~np.arange(len(sizes), dtype=np.int32)
         return cls(symbols, as_binaries(letters, offsets_of(sizes)), values)
 
     def pack(self) -> bytes:
         """The runs in compressed form, with just those spelt words that they use."""
-        used = ~self.symbols.take(np.flatnonzero(self.symbols < 0))
-        letters, offsets = as_bytes(self.spelt.take(used))
-        return pack_arrays(np.maximum(self.symbols, -1) + 1, letters, np.diff(offsets), self.values)
+        return pack_arrays(*_Stretches(self, np.array([0, len(self)])).arrays(0))
 
     def unified(self) -> "Runs":
         """With one symbol for each spelt word, as runs need to be compared with one another."""
@@ -93,7 +86,7 @@ class Runs:
 
     def lengths(self) -> np.ndarray:
         """The number of tokens in each run."""
-        return np.count_nonzero(self.symbols, axis=0)
+        return (self.symbols != NO_SYMBOL).sum(0, dtype=np.int16)
 
     def take(self, which: np.ndarray) -> "Runs":
         """The runs at these positions."""
@@ -101,53 +94,99 @@ class Runs:
 
     def windows(self, width: int) -> "Runs":
         """For the tokens of whole texts: each with those before it, back to its text's start."""
-        rows = [self.symbols[0], np.roll(self.symbols[0], 1)]
+        rows = np.stack([np.roll(self.symbols[0], back) for back in range(width)])
         for back in range(2, width):
-            is_whole = (rows[-1] == END_SYMBOL) | (rows[-1] == NO_SYMBOL)
-            rows.append(np.where(is_whole, NO_SYMBOL, np.roll(rows[0], back)))
-        return Runs(np.stack(rows[:width]), self.spelt, self.values)
+            rows[back] *= (rows[back - 1] != END_SYMBOL) & (rows[back - 1] != NO_SYMBOL)
+        return Runs(rows, self.spelt, self.values)
+
+    def comparable(self, back: int, which: np.ndarray) -> np.ndarray:
+        """One token of each of these runs, `back` from its end, as equal numbers for equal ones."""
+        symbols = self.symbols[back].take(which)
+        at = np.flatnonzero(symbols < 0)
+        symbols[at] = ~self.spelt.take(~symbols[at]).dictionary_encode().indices.to_numpy()
+        return symbols
 
     def suffixes(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Each length, the runs that reach it, their suffixes' numbers, and a key per number."""
         which, numbers = np.arange(len(self)), np.zeros(len(self), np.int64)
         for length, symbols in enumerate(self.symbols, 1):
-            goes_on = symbols[which] != NO_SYMBOL
+            goes_on = np.flatnonzero(symbols[which] != NO_SYMBOL)
             which = which[goes_on]
-            numbers, keys = pd.factorize(_keys(numbers[goes_on], symbols[which]))
+            numbers, keys = pd.factorize(pair_keys(numbers[goes_on], symbols[which]))
             yield length, which, numbers, keys
 
     def suffix_hashes(self) -> Iterator[np.ndarray]:
         """For each length, a hash of every run's suffix that is the same in all tasks."""
-        hashes = np.zeros(len(self), np.uint64)
-        spelt = _word_hashes(self.spelt)
-        by_symbol = np.append(np.arange(self.symbols.max(initial=0) + 1, dtype="u8"), spelt[::-1])
+        hashes, hash_of = np.uint64(0), self.renaming(word_hashes(self.spelt))
         for symbols in self.symbols:
-            hashes = (hashes + by_symbol.take(symbols)) * GOLDEN
-            hashes ^= hashes >> np.uint64(32)
+            hashes = _scrambled(hashes + hash_of(symbols))
             yield hashes
 
-    def by_shard(self, n_deciding: np.ndarray, n_shards: int) -> pa.RecordBatch:
-        """Rows of `SHARDED_RUNS`. The last `n_deciding` tokens of a run choose its shard."""
-        hashes = np.zeros(len(self), np.uint64)
-        for length, longer in enumerate(self.suffix_hashes(), 1):
-            np.copyto(hashes, longer, where=n_deciding == length)
-        shards = (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-        order, offsets = np.argsort(shards, kind="stable"), offsets_of(np.bincount(shards))
-        used = np.flatnonzero(np.diff(offsets))
-        packs = [self.take(order[offsets[shard] : offsets[shard + 1]]).pack() for shard in used]
-        return pa.record_batch({"shard": used, "runs": pa.array(packs, pa.binary())})
+    def hashes(self, n_last: np.ndarray) -> np.ndarray:
+        """Of the `suffix_hashes` of each run, only that of its `n_last` tokens."""
+        hash_of = self.renaming(word_hashes(self.spelt))
+        hashes = _scrambled(hash_of(self.symbols[0]))
+        for back, symbols in enumerate(self.symbols[1:], 1):
+            which = np.flatnonzero(n_last > back)
+            hashes[which] = _scrambled(hashes[which] + hash_of(symbols[which]))
+        return hashes
+
+    def renaming(self, numbers: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function on symbols that gives the spelt words these numbers, and keeps the others."""
+        kept = np.arange(self.symbols.max(initial=0) + 1, dtype=numbers.dtype)
+        table = np.append(numbers[::-1], kept)
+        return lambda symbols: table.take(np.add(symbols, len(numbers), dtype=np.intp))
+
+
+class _Stretches:
+    """Runs laid out so that those from one of the `starts` to the next can be packed by slicing."""
+
+    def __init__(self, runs: Runs, starts: np.ndarray):
+        backs, owners = _spelt_places(runs.symbols)
+        self._letters, offsets = as_bytes(runs.spelt.take(~runs.symbols[backs, owners]))
+        self._symbols, self._values = np.maximum(runs.symbols, -1) + 1, runs.values
+        self._sizes, first_words = np.diff(offsets).astype(np.int32), owners.searchsorted(starts)
+        self._bounds = np.stack([starts, first_words, offsets[first_words]], 1).tolist()
+        self.n_runs = np.diff(starts)
+
+    def __len__(self) -> int:
+        return self._symbols.shape[1]
+
+    def arrays(self, stretch: int) -> tuple[np.ndarray, ...]:
+        """What `Runs.unpack` expects in a pack."""
+        runs, words, letters = map(slice, *self._bounds[stretch : stretch + 2])
+        spelt = self._letters[letters], self._sizes[words]
+        return self._symbols[:, runs], *spelt, self._values[:, runs]
+
+
+def by_shard(parts: Iterable[tuple[Runs, np.ndarray]], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Rows of `SHARDED_RUNS`, from runs and how many of their last tokens choose their shard.
+
+    Each part is sorted while it is in the processor's cache. Several then share a shard's pack.
+    """
+
+    def ordered(runs: Runs, n_deciding: np.ndarray) -> _Stretches:
+        shards = _below(runs.hashes(n_deciding), n_shards)
+        order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+        return _Stretches(runs.take(order), offsets_of(np.bincount(shards, minlength=n_shards)))
 
+    for block in in_blocks(ordered(*part) for part in parts):
+        used = np.flatnonzero(sum(part.n_runs for part in block))
+        packs = [pack_arrays(*_joined(part.arrays(shard) for part in block)) for shard in used]
+        block.clear()
+        yield pa.record_batch({"shard": used, "runs": pa.array(packs, pa.binary())})
 
-def in_blocks(parts: Iterable[Runs]) -> Iterator[Runs]:
-    """The parts joined into blocks that are large enough to be split by shard."""
+
+def in_blocks[T: Sized](parts: Iterable[T], size: int | None = None) -> Iterator[list[T]]:
+    """The parts in lists of about `size` entries, by default enough to be split by shard."""
     pending = []
     for part in parts:
         pending.append(part)
-        if sum(map(len, pending)) >= RUNS_PER_SHARD:
-            yield Runs.concat(pending)
+        if sum(map(len, pending)) >= (size or RUNS_PER_SHARD):
+            yield pending
             pending = []
     if pending:
-        yield Runs.concat(pending)
+        yield pending
 
 
 @dataclass(frozen=True)
@@ -161,12 +200,11 @@ class Alphabet:
         """The end, and then these words."""
         return cls(pa.array([END, *words], pa.large_binary()))
 
-    def stream(self, texts: pa.Array, values: np.ndarray) -> Runs:
-        """The words of each text and then its end, as runs of one token with their text's value."""
-        words = Words.of(texts)
-        symbols, spelt = self._symbols(words.vocabulary)
-        stream = np.insert(symbols[words.codes], words.offsets[1:], END_SYMBOL)
-        return Runs(stream[None], spelt, np.repeat(values, np.diff(words.offsets) + 1)[None])
+    def stream(self, texts: pa.Array) -> tuple[Runs, np.ndarray]:
+        """The result of `split_tokens`, as runs of one token with the value 1."""
+        tokens, n_tokens = split_tokens(texts)
+        symbols, spelt = self._symbols(tokens)
+        return Runs(symbols[None], spelt, np.ones((1, len(symbols)), np.uint8)), n_tokens
 
     def spell(self, runs: Runs, length: int) -> pa.Array:
         """Runs of one length as binaries, with a space between their tokens."""
@@ -178,53 +216,58 @@ class Alphabet:
     def parse(self, spellings: pa.Array, values: np.ndarray, width: int) -> Runs:
         """The reverse of `spell`, for runs of any lengths up to `width`."""
         lists = pc.split_pattern(spellings.cast(pa.large_binary()), b" ")
-        tokens, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
-        known, spelt = self._symbols(tokens.dictionary)
-        offsets, symbols = offsets_of(lengths), np.full((width, len(lists)), NO_SYMBOL, np.int32)
-        run = owners(offsets)
-        symbols[lengths[run] - 1 - places(offsets), run] = known[tokens.indices.to_numpy()]
-        return Runs(symbols, spelt, values)
-
-    def _symbols(self, vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        symbols = pc.index_in(vocabulary, self.tokens).fill_null(-1).to_numpy() + 1
+        known, spelt = self._symbols(lists.flatten())
+        lengths = lists.value_lengths().to_numpy()
+        lasts = offsets_of(lengths)[1:] - 1
+        rows = [known.take(lasts - back, mode="clip") * (lengths > back) for back in range(width)]
+        return Runs(np.stack(rows), spelt, values)
+
+    def _symbols(self, tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        tokens = tokens.cast(self.tokens.type)
+        symbols = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy() + 1
         unknown = np.flatnonzero(symbols == NO_SYMBOL)
         symbols[unknown] = ~np.arange(len(unknown))
-        return symbols, vocabulary.take(unknown)
+        return symbols, tokens.take(unknown)
 
 
 @dataclass(frozen=True)
 class RunIndex:
-    """Some runs and all their suffixes, by length, with the sum of the values given for each."""
+    """Some runs and all their suffixes, numbered by rising length from the empty run on.
+
+    Each has its place in `lengths`, and in `sums` the values given for it and for its suffixes.
+    """
 
     spelt: pa.Array
     keys: tuple[pd.Index, ...]
-    sums: tuple[np.ndarray, ...]
+    lengths: np.ndarray
+    sums: np.ndarray
 
     @classmethod
     def of(cls, runs: Runs) -> "RunIndex":
-        """A suffix that is not itself among the runs has sums of 0."""
-        indexes, sums, lengths = [], [], runs.lengths()
-        runs = runs.unified()
+        """A suffix that is not itself among the runs adds nothing."""
+        indexes, sums, lengths = [], [np.zeros((len(runs.values), 1))], runs.lengths()
+        runs, shorter = runs.unified(), np.zeros(len(runs), np.int64)
         for length, which, numbers, keys in runs.suffixes():
-            values = runs.values[:, which] * (lengths[which] == length)
+            parents, whole = np.empty(len(keys), np.int64), np.flatnonzero(lengths[which] == length)
+            parents[numbers], shorter[which] = shorter[which], numbers
+            own = [np.bincount(numbers[whole], row[which[whole]], len(keys)) for row in runs.values]
             indexes.append(pd.Index(keys))
-            sums.append(np.stack([np.bincount(numbers, row, len(keys)) for row in values]))
-        return cls(runs.spelt, tuple(indexes), tuple(sums))
+            sums.append(sums[-1].take(parents, 1) + own)
+        depths = np.arange(len(sums), dtype=np.int16).repeat([level.shape[1] for level in sums])
+        return cls(runs.spelt, tuple(indexes), depths, np.hstack(sums))
 
-    def look_up(self, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
-        """For each run, the length of its longest suffix in here, and the sums over all such."""
+    def look_up(self, runs: Runs) -> np.ndarray:
+        """For each run, the number of its longest suffix in here."""
         own = pc.index_in(runs.spelt, self.spelt).fill_null(len(self.spelt)).to_numpy()
-        n_found, totals = np.zeros(len(runs), np.int64), np.zeros((len(self.sums[0]), len(runs)))
+        as_own, found, first = runs.renaming(~own), np.zeros(len(runs), np.int64), 1
         which, numbers = np.arange(len(runs)), np.zeros(len(runs), np.int64)
-        for row, keys, sums in zip(runs.symbols, self.keys, self.sums):
-            symbols = row[which]
-            symbols[symbols < 0] = ~own[~symbols[symbols < 0]]
-            numbers = keys.get_indexer(_keys(numbers, symbols))
-            which, numbers = which[numbers >= 0], numbers[numbers >= 0]
-            n_found[which] += 1
-            for total, values in zip(totals, sums):
-                total[which] += values[numbers]
-        return n_found, totals
+        for row, keys in zip(runs.symbols, self.keys):
+            numbers = keys.get_indexer(pair_keys(numbers, as_own(row.take(which))))
+            hits = np.flatnonzero(numbers >= 0)
+            which, numbers = which.take(hits), numbers.take(hits)
+            found[which] = first + numbers
+            first += len(keys)
+        return found
 
 
 @dataclass(frozen=True)
@@ -237,16 +280,19 @@ class RunSieve:
     bits: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame, alphabet: Alphabet, width: int) -> "RunSieve":
-        """For the spellings in the column `run` of a stored table."""
-        n_bytes = max(1, min(table.count(), broadcast_limit(table.sparkSession)))
+    def of(
+        cls,
+        table: DataFrame,
+        n_runs: int,
+        read: Callable[[Iterator[pa.RecordBatch]], Iterator[Runs]],
+    ) -> "RunSieve":
+        """For the `n_runs` runs that `read` finds in the batches of a table."""
+        n_bytes = max(1, min(n_runs, broadcast_limit(table.sparkSession)))
         starts = np.arange(0, 8 * n_bytes, _SEGMENT_BITS)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (alphabet.parse(b["run"], np.empty((0, len(b))), width) for b in batches)
-            for runs in in_blocks(parts):
-                hashes = np.stack([*runs.suffix_hashes()])[runs.lengths() - 1, np.arange(len(runs))]
-                bits = np.sort(hashes % np.uint64(8 * n_bytes)).astype(np.int64)
+            for hashes in in_blocks(runs.hashes(runs.lengths()) for runs in read(batches)):
+                bits = np.sort(_below(np.concatenate(hashes), 8 * n_bytes))
                 offsets = np.append(bits.searchsorted(starts), len(bits))
                 lists = as_lists((bits % _SEGMENT_BITS).astype(np.int32), offsets)
                 yield pa.record_batch({"start": starts, "bits": lists})
@@ -257,7 +303,7 @@ class RunSieve:
             packed = np.packbits(is_set, bitorder="little").tobytes()
             return pa.table({"start": segment["start"][:1], "bits": [packed]})
 
-        segments = table.select("run").mapInArrow(send, "start long, bits array<int>")
+        segments = table.mapInArrow(send, "start long, bits array<int>")
         filled = segments.groupBy("start").applyInArrow(fill, "start long, bits binary").toArrow()
         bits = b"".join(filled.sort_by("start")["bits"].to_pylist())[:n_bytes]
         return cls(np.frombuffer(bits or bytes(1), np.uint8))
@@ -267,8 +313,8 @@ class RunSieve:
         symbols, passes = runs.symbols.copy(), np.ones(len(runs), bool)
         for back, hashes in enumerate(runs.suffix_hashes()):
             tested = np.flatnonzero(passes & (back >= n_settled))
-            bit = (hashes[tested] % np.uint64(8 * len(self.bits))).view(np.int64)
-            passes[tested] = self.bits[bit >> 3] >> (bit & 7) & 1
+            bit = _below(hashes.take(tested), 8 * len(self.bits))
+            passes[tested] = (self.bits.take(bit >> 3) >> (bit.astype(np.uint8) & 7) & 1).view(bool)
             symbols[back] *= passes
         return Runs(symbols, runs.spelt, runs.values)
 
@@ -283,24 +329,36 @@ def unpack_arrays(pack: pa.Scalar) -> list[np.ndarray]:
     return [_inflate(*array) for array in pickle.loads(pack.as_py())]
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    """A hash of all bytes of each word. Those of up to 16 bytes are read as two numbers."""
-    letters, offsets = as_bytes(words)
-    padded, sizes = np.append(letters, np.zeros(16, np.uint8)), np.diff(offsets)
-    eight_at = np.ndarray(len(letters) + 9, "<u8", padded, strides=(1,))
-    masks = np.array([256**n - 1 for n in range(9)], np.uint64)
-    hashes = sizes.astype(np.uint64) * GOLDEN
-    for start in (0, 8):
-        hashes = mix(hashes + (eight_at[offsets[:-1] + start] & masks[(sizes - start).clip(0, 8)]))
-    long = np.flatnonzero(sizes > 16)
-    spellings = words.take(long).to_numpy(zero_copy_only=False)
-    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(long))
+def pair_keys(numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """A different key for each pair. The odd factor scatters them over a hash table, one to one."""
+    keys = ((numbers << 32) + symbols).view(np.uint64)
+    keys *= GOLDEN
+    return keys
+
+
+def _scrambled(hashes: np.ndarray) -> np.ndarray:
+    hashes *= GOLDEN
+    hashes ^= hashes >> np.uint64(32)
     return hashes
 
 
-def _keys(numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """A different key for each pair. The odd factor scatters them over a hash table, one to one."""
-    return ((numbers << 32) + symbols).view(np.uint64) * GOLDEN
+def _below(hashes: np.ndarray, limit: int) -> np.ndarray:
+    """Hashes scaled down to numbers below the limit, which is cheaper than a remainder."""
+    scaled = hashes >> np.uint64(32)
+    scaled *= np.uint64(limit)
+    scaled >>= np.uint64(32)
+    return scaled.view(np.int64)
+
+
+def _spelt_places(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of all spelt words, run by run."""
+    places = np.flatnonzero(np.stack(list(symbols < 0), 1))
+    columns = places // len(symbols)
+    return places - columns * len(symbols), columns
+
+
+def _joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    return [np.concatenate(arrays, -1) for arrays in zip(*parts)]
 
 
 def _deflate(array: np.ndarray) -> tuple[bytes, str, int | None, str, tuple]:
@@ -309,10 +367,9 @@ def _deflate(array: np.ndarray) -> tuple[bytes, str, int | None, str, tuple]:
     Long integers that never fall are stored as their steps, and all in as few bytes as they need.
     """
     flat, first = array.ravel(), None
-    if array.dtype == np.int64 and len(flat) and flat.min() >= 0:
-        steps = np.diff(flat, prepend=flat[0])
-        if steps.min() >= 0:
-            flat, first = steps, int(flat[0])
+    if array.dtype.kind == "i" and len(flat) and flat.min() >= 0:
+        if array.dtype == np.int64 and (flat[1:] >= flat[:-1]).all():
+            flat, first = flat - np.concatenate([flat[:1], flat[:-1]]), int(flat[0])
         flat = flat.astype(np.min_scalar_type(flat.max()))
     planes = flat.view(np.uint8).reshape(-1, flat.itemsize).T
     data = pa.compress(planes.copy().ravel(), "zstd", asbytes=True)

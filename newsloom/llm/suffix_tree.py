@@ -7,20 +7,20 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from newsloom.functions.vectors import as_rows
 from newsloom.llm.batches import mix, offsets_of, slices
 from newsloom.llm.documents import or_empty
 from newsloom.llm.ngram_counts import RunCounter, token_counts
 from newsloom.llm.runs import (
-    RUNS_PER_SHARD,
+    RUNS_PER_PARSE,
     SHARDED_RUNS,
     Alphabet,
     RunIndex,
     Runs,
     RunSieve,
+    by_shard,
     in_blocks,
     pack_arrays,
     shard_count,
@@ -67,42 +67,55 @@ class HotRuns:
     width: int
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each row's sums over its hot runs. The first row of a slice has all of its `tokens`."""
+        """Each row's sums over its hot runs.
+
+        The first row of a slice has all of its `tokens`, and the `sizes` of its rows.
+        """
         for batch in batches:
             for texts in slices(batch["text"]):
                 rows, batch = batch[: len(texts)], batch[len(texts) :]
-                stream = self.alphabet.stream(texts, rows["row"].to_numpy())
-                n_hot, weights = self.index.look_up(stream.windows(self.width))
-                tokens = replace(stream, values=np.vstack([stream.values, n_hot])).pack()
+                stream, n_tokens = self.alphabet.stream(texts)
+                found = self.index.look_up(stream.windows(self.width))
+                starts, nulls = offsets_of(n_tokens)[:-1], [None] * len(texts)
+                sums = (np.add.reduceat(values.take(found), starts) for values in self.index.sums)
+                tokens = replace(stream, values=self.index.lengths.take(found)[None]).pack()
+                sizes = pack_arrays(rows["row"].to_numpy(), n_tokens)
                 columns = {
-                    **_by_row(stream.values[0], weights),
+                    "row": rows["row"],
+                    **dict(zip(_WEIGHTS, sums)),
                     "doc_id": rows["doc_id"],
-                    "n_tokens": np.unique(stream.values[0], return_counts=True)[1],
-                    "tokens": pa.array([tokens, *[None] * len(texts)][:-1], pa.binary()),
+                    "n_tokens": n_tokens,
+                    "tokens": pa.array([tokens, *nulls][:-1], pa.binary()),
+                    "sizes": pa.array([sizes, *nulls][:-1], pa.binary()),
                 }
                 yield pa.record_batch(columns)
 
-    def sharded_windows(self, tokens: DataFrame, sieve: RunSieve, n_shards: int) -> DataFrame:
-        """The windows that may end in other runs, with their rows, from `score`'s `tokens`."""
+    def sharded_windows(self, scored: DataFrame, sieve: RunSieve, n_shards: int) -> DataFrame:
+        """The windows that may end in other runs, with their rows, from the result of `score`."""
+        width = self.width
+
+        def unsettled(tokens: pa.Scalar, sizes: pa.Scalar) -> tuple[Runs, np.ndarray]:
+            stream, rows = Runs.unpack([tokens]), np.repeat(*unpack_arrays(sizes))
+            (n_hot,) = stream.values
+            windows = sieve.sift(replace(stream, values=rows[None]).windows(width), n_hot)
+            rest = np.flatnonzero(n_hot < windows.lengths())
+            return windows.take(rest), n_hot[rest] + 1
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(Runs.unpack([pack]) for b in batches for pack in b["tokens"]):
-                rows, n_hot = block.values
-                windows = sieve.sift(replace(block, values=rows[None]).windows(self.width), n_hot)
-                rest = np.flatnonzero(n_hot < windows.lengths())
-                yield windows.take(rest).by_shard(n_hot[rest] + 1, n_shards)
+            parts = (unsettled(*packs) for batch in batches for packs in zip(*batch.columns))
+            yield from by_shard(parts, n_shards)
 
-        return tokens.mapInArrow(send, SHARDED_RUNS)
+        return scored.select("tokens", "sizes").dropna().mapInArrow(send, SHARDED_RUNS)
 
     def sharded_weights(self, weights: DataFrame, n_shards: int) -> DataFrame:
-        """Runs that are not hot, with their weights."""
+        """Packed `runs` that are not hot, with their weights."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for runs in in_blocks(_as_runs(b, self.alphabet, self.width) for b in batches):
-                n_hot, _ = self.index.look_up(runs)
-                yield runs.by_shard(n_hot + 1, n_shards)
+            index = self.index
+            parts = ((runs, index.lengths[index.look_up(runs)] + 1) for runs in _unpacked(batches))
+            yield from by_shard(parts, n_shards)
 
-        return weights.select("run", *_WEIGHTS).mapInArrow(send, SHARDED_RUNS)
+        return weights.mapInArrow(send, SHARDED_RUNS)
 
 
 @dataclass(frozen=True)
@@ -135,13 +148,15 @@ class SuffixTreeModel:
         runs = _stored(counter.count(texts, tokens, width, settings.min_count))
         entries = _stored(_entries(tokens, runs, root_total, settings))
         contexts = _stored(_retained_contexts(entries, settings))
-        weights = _weights(tokens, entries, contexts)
-
-        is_hot = F.col("count") >= hot_count
-        index = RunIndex.of(_as_runs(weights.where(is_hot).toArrow(), counter.alphabet, width))
-        hot = HotRuns(counter.alphabet, index, width)
-        others = weights.where(~is_hot).coalesce(shuffle_partitions(docs.sparkSession))
-        sieve = RunSieve.of(others, counter.alphabet, width)
+        alphabet, n_tasks = counter.alphabet, shuffle_partitions(docs.sparkSession)
+        weights = _weights(tokens, entries, contexts).coalesce(n_tasks)
+        packs = _stored(_packed(weights, alphabet, width, hot_count))
+
+        at_hand = packs.where("is_hot").toArrow()["runs"]
+        none = alphabet.parse(pa.array([], pa.binary()), np.zeros((len(_WEIGHTS), 0)), width)
+        index = RunIndex.of(Runs.unpack(at_hand) if len(at_hand) else none)
+        hot, others = HotRuns(alphabet, index, width), packs.where("NOT is_hot")
+        sieve = RunSieve.of(others, others.agg(F.zeroifnull(F.sum("n_runs"))).first()[0], _unpacked)
         return cls(contexts, hot, others, sieve, n_tokens, root_total)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -156,20 +171,18 @@ class SuffixTreeModel:
         row = F.monotonically_increasing_id().alias("row")
         texts = docs.select(row, "doc_id", or_empty("text").alias("text"))
         id_type = texts.schema["doc_id"].dataType.simpleString()
-        partial = texts.mapInArrow(
-            self.hot.score, f"{_WEIGHT_SUMS}, doc_id {id_type}, n_tokens long, tokens binary"
-        )
+        more = f"doc_id {id_type}, n_tokens long, tokens binary, sizes binary"
+        partial = texts.mapInArrow(self.hot.score, f"{_WEIGHT_SUMS}, {more}")
         rows, n_windows = materialise_with(partial, F.sum("n_tokens"))
         n_shards = shard_count(docs.sparkSession, max(n_windows or 0, self.n_tokens))
-        windows = self.hot.sharded_windows(rows.select("tokens").dropna(), self.sieve, n_shards)
+        windows = self.hot.sharded_windows(rows, self.sieve, n_shards)
         weights = self.hot.sharded_weights(self.other_weights, n_shards)
-        shards = windows.groupBy("shard").cogroup(weights.groupBy("shard"))
-        joined = shards.applyInArrow(_score_shard, "rows array<long>, sums array<double>")
-        rest = _row_totals(joined, n_shards // 4).toDF("row", *(f"more_{n}" for n in _WEIGHTS))
+        rest = _row_totals(windows, weights, n_shards // 4)
+        rest = rest.toDF("row", *(f"more_{name}" for name in _WEIGHTS))
 
         n_known, log_counts, gain = (F.col(n) + F.zeroifnull(f"more_{n}") for n in _WEIGHTS)
         base_score = log_counts - F.col("n_tokens") * math.log10(self.root_total)
-        return rows.drop("tokens").join(rest, "row", "left").select(
+        return rows.drop("tokens", "sizes").join(rest, "row", "left").select(
             "doc_id",
             "n_tokens",
             n_known.cast("long").alias("n_known"),
@@ -190,11 +203,11 @@ def _entries(
     is_inner = F.col("length") <= settings.max_depth
     totals = words.union(runs.where(is_inner).select("run", "count")).toDF("context", "total")
     own = ((F.col("count") - settings.discount) / F.col("total")).alias("own")
-    in_context = runs.join(totals, _part("run", F.col("length") - 1) == F.col("context"))
+    in_context = _join_part(runs, F.col("length") - 1, totals, "context")
     shares = _stored(in_context.select(*runs.columns, "total", own))
     at_root = words.select("token", (F.col("count") + 1) / root_total)
     parents = at_root.union(shares.where(is_inner).select("run", "own")).toDF("suffix", "inherited")
-    return shares.join(parents, _part("run", 1 - F.col("length")) == F.col("suffix")).drop("suffix")
+    return _join_part(shares, 1 - F.col("length"), parents, "suffix")
 
 
 def _retained_contexts(entries: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -212,10 +225,12 @@ def _retained_contexts(entries: DataFrame, settings: TreeSettings) -> DataFrame:
         F.log10(back_off).alias("log_back_off"),
         (F.max("total") * divergence >= settings.min_divergence * F.count("*")).alias("differs"),
     )
-    tested = _stored(tested)
-    suffixes = F.transform(F.sequence(F.lit(1), "depth"), lambda n: _part("context", -n))
-    retained = tested.where("differs").select(F.explode(suffixes).alias("context")).distinct()
-    return tested.join(retained, "context", "semi").drop("differs")
+    kept_depths = F.sequence(F.when(F.col("differs"), 1).otherwise(F.col("depth")), "depth")
+    suffixes, is_whole = tested.withColumn("n", F.explode(kept_depths)), F.expr("n = depth")
+    by_suffix = suffixes.groupBy(_part("context", -F.col("n")), "n")
+    own_figures = (F.max(F.when(is_whole, F.col(name))) for name in ("total", "log_back_off"))
+    retained = by_suffix.agg(*own_figures, F.bool_or("differs").alias("differs")).where("differs")
+    return retained.drop("differs").toDF("context", "depth", "total", "log_back_off")
 
 
 def _weights(tokens: DataFrame, entries: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -225,17 +240,35 @@ def _weights(tokens: DataFrame, entries: DataFrame, contexts: DataFrame) -> Data
     back, and puts its own probability in the place of the inherited one.
     """
     zero, count = F.lit(0.0), F.col("count")
-    listed = entries.join(contexts, _part("run", F.col("length") - 1) == F.col("context"))
+    listed = _join_part(entries, F.col("length") - 1, contexts, "context")
     gain = F.log10(F.col("own") / F.col("inherited")) - F.col("log_back_off")
-    gains = _stored(listed.select("run", count, gain.alias("gain")))
     return (
         tokens.select("token", count, (count > 0).cast("double"), F.log10(count + 1), zero)
         .union(contexts.select("context", "total", zero, zero, "log_back_off"))
-        .union(gains.select("run", count, zero, zero, "gain"))
+        .union(listed.select("run", count, zero, zero, gain))
         .toDF("run", "count", *_WEIGHTS)
     )
 
 
+def _packed(weights: DataFrame, alphabet: Alphabet, width: int, hot_count: int) -> DataFrame:
+    """`(is_hot, n_runs, runs)`: many weights to a row, parsed once for all who read them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.Table.from_batches, in_blocks(batches, RUNS_PER_PARSE)):
+            values = np.stack([block[name].to_numpy() for name in _WEIGHTS])
+            runs = alphabet.parse(block["run"].combine_chunks(), values, width)
+            is_hot = block["count"].to_numpy() >= hot_count
+            for kind in np.unique(is_hot).tolist():
+                own = runs.take(np.flatnonzero(is_hot == kind))
+                yield pa.record_batch(dict(is_hot=[kind], n_runs=[len(own)], runs=[own.pack()]))
+
+    return weights.mapInArrow(pack, "is_hot boolean, n_runs long, runs binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
+    return (Runs.unpack([pack]) for batch in batches for pack in batch["runs"])
+
+
 def _stored(frame: DataFrame) -> DataFrame:
     """Materialise a frame, and let Spark free the shuffle files that were written to compute it."""
     stored = materialise(frame)
@@ -249,61 +282,55 @@ def _part(run: str, n_tokens: Column) -> Column:
     return F.call_function("substring_index", spelt, F.lit(" "), n_tokens).cast("binary")
 
 
-def _as_runs(weights: pa.Table | pa.RecordBatch, alphabet: Alphabet, width: int) -> Runs:
-    table = pa.table(weights)
-    values = np.stack([table[name].to_numpy() for name in _WEIGHTS])
-    return alphabet.parse(table["run"].combine_chunks(), values, width)
-
+def _join_part(runs: DataFrame, n_tokens: Column, table: DataFrame, key: str) -> DataFrame:
+    """Each run with the row whose distinct `key` is that `_part` of it. Neither side is sorted."""
+    return runs.join(table.hint("shuffle_hash"), _part("run", n_tokens) == F.col(key)).drop(key)
 
-def _score_shard(windows: pa.Table, weights: pa.Table) -> pa.Table:
-    """One record: the `rows` to which the shard adds something, and their `sums` by weight."""
-    if not (len(windows) and len(weights)):
-        return pa.table({})
-    runs = Runs.unpack(windows["runs"])
-    _, found = RunIndex.of(Runs.unpack(weights["runs"])).look_up(runs)
-    adds = np.flatnonzero(found.any(axis=0))
-    rows, sums = _merged([(runs.values[0, adds], found.take(adds, 1))])
-    return pa.table({"rows": as_rows(rows[None]), "sums": as_rows(sums.reshape(1, -1))})
 
+def _row_totals(windows: DataFrame, weights: DataFrame, n_tasks: int) -> DataFrame:
+    """Per row, the sums of its windows' weights: first in each task, then by bucket of rows.
 
-def _row_totals(shard_sums: DataFrame, n_buckets: int) -> DataFrame:
-    """Add up the results of `_score_shard`: first in each task, then packed by bucket of rows."""
+    One function joins a task's shards and deals out their sums. A second one in the same stage
+    would double the Python processes of every executor, which Spark keeps for later tasks.
+    """
 
-    def deal(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        rows, sums = _merged(parts)
-        buckets = (mix(rows.view(np.uint64)) % np.uint64(n_buckets)).astype(np.int64)
-        order, offsets = np.lexsort((rows, buckets)), offsets_of(np.bincount(buckets))
-        used = np.flatnonzero(np.diff(offsets))
-        shares = (order[offsets[bucket] : offsets[bucket + 1]] for bucket in used)
-        packs = [pack_arrays(rows[share], sums.take(share, 1)) for share in shares]
-        return pa.record_batch({"bucket": used, "sums": pa.array(packs, pa.binary())})
+    def by_task(frame: DataFrame, key: str) -> GroupedData:
+        dealt = frame.withColumn("task", (F.col(key) % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task")
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for record in zip(*batch.columns):
-                rows, sums = (column.values.to_numpy() for column in record)
-                pending.append((rows, sums.reshape(len(_WEIGHTS), len(rows))))
-                if sum(len(rows) for rows, _ in pending) >= RUNS_PER_SHARD:
-                    yield deal(pending)
-                    pending = []
-        if pending:
-            yield deal(pending)
+    def join(windows: pa.Table, weights: pa.Table) -> pa.Table:
+        shards = np.intersect1d(windows["shard"].to_numpy(), weights["shard"].to_numpy())
+        if not len(shards):
+            return pa.table({})
+        rows, sums = _merged(_score_shard(windows, weights, shard) for shard in shards)
+        buckets = (mix(rows.view(np.uint64)) % np.uint64(n_tasks)).astype(np.int64)
+        shares = np.split(np.lexsort((rows, buckets)), np.bincount(buckets).cumsum()[:-1])
+        packs = [pack_arrays(rows[own], sums.take(own, 1)) if len(own) else None for own in shares]
+        return pa.table({"sums": pa.array([packs], pa.list_(pa.binary()))})
 
     def add_up(bucket: pa.Table) -> pa.Table:
         rows, sums = _merged(map(unpack_arrays, bucket["sums"]))
         return pa.table([rows, *sums], ["row", *_WEIGHTS])
 
-    dealt = shard_sums.mapInArrow(send, "bucket long, sums binary")
-    return dealt.groupBy("bucket").applyInArrow(add_up, _WEIGHT_SUMS)
+    sides = by_task(windows, "shard").cogroup(by_task(weights, "shard"))
+    joined = sides.applyInArrow(join, "sums array<binary>")
+    buckets = joined.select(F.posexplode("sums").alias("bucket", "sums")).dropna()
+    return by_task(buckets, "bucket").applyInArrow(add_up, _WEIGHT_SUMS)
 
 
-def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    rows, *sums = _by_row(*map(np.hstack, zip(*parts))).values()
-    return rows, np.stack(sums)
+def _score_shard(windows: pa.Table, weights: pa.Table, shard: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to which the shard adds something, and their sums by weight."""
+
+    def own(table: pa.Table) -> Runs:
+        return Runs.unpack(table["runs"].filter(table["shard"].to_numpy() == shard))
 
+    index, runs = RunIndex.of(own(weights)), own(windows)
+    found = index.look_up(runs)
+    adds = np.flatnonzero(index.sums.any(axis=0).take(found))
+    return _merged([(runs.values[0, adds], index.sums.take(found[adds], 1))])
 
-def _by_row(rows: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+
+def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    rows, weights = map(np.hstack, zip(*parts))
     which, distinct = pd.factorize(rows)
-    sums = (np.bincount(which, values).astype(np.float64) for values in weights)
-    return {"row": distinct, **dict(zip(_WEIGHTS, sums))}
+    return distinct, np.stack([np.bincount(which, values) for values in weights], dtype=np.float64)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from newsloom.llm import batches, runs
@@ -111,6 +112,23 @@ def test_the_join_gives_a_row_per_shard_however_many_texts_it_serves(spark, plan
     assert 0 < n_rows <= runs.shard_count(spark, 0)
 
 
+def test_a_task_needs_one_python_process_and_no_join_of_the_fit_sorts(spark, little_fits, plans):
+    texts = corpus(spark, sentences(30, 1))
+    model = SuffixTreeModel.fit(texts, TreeSettings(hot_share=0.05))
+    assert len(rows_of(model.score(texts))) == 30
+    *fitting, scoring = (plan.toString() for plan in plans)
+    assert max(stage.count("InArrow") for stage in scoring.split("Exchange")) == 1
+    assert not any("SortMergeJoin" in plan for plan in fitting)
+
+
+def test_only_ascii_white_space_divides_tokens():
+    texts = ["", " \t\n", "  Two\v\f\rWORDS ", "É\x1c\x85\xa0\u2003\0B", "last"]
+    expected = [[*text.encode().lower().split(), runs.END] for text in texts]
+    tokens, n_tokens = runs.split_tokens(pa.array(["before", *texts])[1:])
+    assert tokens.to_pylist() == [token for own in expected for token in own]
+    assert n_tokens.tolist() == list(map(len, expected))
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = SuffixTreeModel.fit(odd_docs)
     rows = rows_of(model.score(odd_docs))
