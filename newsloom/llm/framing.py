@@ -7,6 +7,8 @@ All numbers are little-endian. The checksum is CRC-32C.
 """
 
 import struct
+from collections.abc import Callable
+from functools import lru_cache
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ import numpy as np
 POLYNOMIAL, MASK_DELTA = 0x82F63B78, 0xA282EAD8
 _LENGTH_BYTES, _CHECKSUM_BYTES, _PAYLOAD_HEAD = 8, 4, "<q?B"
 _ALL_BITS = 2**32 - 1
-_BLOCK_BYTES = 512
+_BLOCK_BYTES = 1024
 
 
 class DamagedRecord(ValueError):
@@ -39,13 +41,13 @@ def frame(sequence: TokenSequence) -> bytes:
     doc_id, id_bytes, packed = sequence
     payload = struct.pack(_PAYLOAD_HEAD, doc_id or 0, doc_id is not None, id_bytes) + packed
     length = len(payload).to_bytes(_LENGTH_BYTES, "little")
-    return length + masked_checksum(length) + payload + masked_checksum(payload)
+    return length + _length_checksum(length) + payload + masked_checksum(payload)
 
 
 def read_record(stream: BinaryIO) -> TokenSequence:
     """The record at the stream's position. Its length is checked before it is trusted."""
-    length = int.from_bytes(_read_checked(stream, _LENGTH_BYTES), "little")
-    payload = _read_checked(stream, length)
+    length = int.from_bytes(_read_checked(stream, _LENGTH_BYTES, _length_checksum), "little")
+    payload = _read_checked(stream, length, masked_checksum)
     doc_id, has_id, id_bytes = struct.unpack_from(_PAYLOAD_HEAD, payload)
     packed = payload[struct.calcsize(_PAYLOAD_HEAD) :]
     return TokenSequence(doc_id if has_id else None, id_bytes, packed)
@@ -69,9 +71,14 @@ def crc32c(data: bytes) -> int:
     return state ^ _ALL_BITS
 
 
-def _read_checked(stream: BinaryIO, n_bytes: int) -> bytes:
+@lru_cache(maxsize=2**14)
+def _length_checksum(length: bytes) -> bytes:
+    return masked_checksum(length)
+
+
+def _read_checked(stream: BinaryIO, n_bytes: int, checksum: Callable[[bytes], bytes]) -> bytes:
     framed = stream.read(n_bytes + _CHECKSUM_BYTES)
-    if framed[n_bytes:] != masked_checksum(framed[:n_bytes]):
+    if framed[n_bytes:] != checksum(framed[:n_bytes]):
         raise DamagedRecord("a record is cut short or fails its checksum")
     return framed[:n_bytes]
 

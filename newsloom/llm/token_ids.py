@@ -1,9 +1,10 @@
 """Texts as packed token ids, by a tokenizer file of the `tokenizers` library."""
 
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
-from functools import cached_property
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +14,18 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from newsloom.llm.batches import as_binaries, as_bytes, byte_classes, map_texts, offsets_of, owners
-
-MAX_REMEMBERED_PARTS = 500_000
+from newsloom.llm.batches import (
+    WHITE_SPACE,
+    as_binaries,
+    as_bytes,
+    byte_classes,
+    map_texts,
+    offsets_of,
+    owners,
+    word_hashes,
+)
+
+MEMORY_BYTES = 32 * 2**20
 MAX_REMEMBERED_BYTES = 64
 PARTS_PER_CALL = 256
 
@@ -28,25 +38,73 @@ def _class_of(byte: int) -> int:
     if byte > 127:
         return _MAYBE_SPACE if byte in _SPACE_LEADS else _NO_SPACE
     if byte <= 32:
-        return _SPACE if byte == 32 else _CONTROL
+        return _SPACE if byte in WHITE_SPACE else _CONTROL
     return _LETTER if chr(byte).isalpha() else _SIGN
 
 
 _BYTE_CLASSES = bytes(map(_class_of, range(256)))
 
 
+class _Memory:
+    """Short parts, each followed by its ids, in a buffer that starts anew when it is full.
+
+    A part's hash picks the slot that points to it. The bytes are compared, so a part whose slot
+    has gone to another is just encoded again.
+    """
+
+    def __init__(self):
+        self._data = np.empty(MEMORY_BYTES, np.uint8)
+        self._slots = np.zeros(MEMORY_BYTES // 8, np.int32)
+        self._offsets = np.zeros(len(self._slots) + 1, np.int64)
+        # Free slots point to the first two entries: the empty part, and its ids.
+        self._n_entries = 2
+
+    def recall_or(self, encode: Callable[[pa.Array], pa.Array], parts: pa.Array) -> pa.Array:
+        """The packed ids of distinct parts."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        entries = pa.Array.from_buffers(pa.large_binary(), self._n_entries, buffers)
+        slots = (word_hashes(parts) % np.uint64(len(self._slots))).view(np.int64)
+        places = self._slots[slots]
+        is_known = pc.equal(entries.take(places), parts).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(~is_known)
+        new_parts = parts.take(new)
+        new_ids, order = encode(new_parts), np.arange(len(parts))
+        order[new] = len(parts) + np.arange(len(new))
+        packed = pa.concat_arrays([entries.take(places + 1), new_ids]).take(order)
+        self._remember(slots[new], new_parts, new_ids)
+        return packed
+
+    def _remember(self, slots: np.ndarray, parts: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(parts).to_numpy() <= MAX_REMEMBERED_BYTES)
+        in_turn = np.stack([short, len(parts) + short], 1).ravel()
+        data, offsets = as_bytes(pa.concat_arrays([parts, ids]).take(in_turn))
+        first, start = self._n_entries, self._offsets[self._n_entries]
+        if first + len(offsets) > len(self._offsets) or start + len(data) > len(self._data):
+            self._slots[:], self._n_entries = 0, 2
+            return
+        self._data[start : start + len(data)] = data
+        self._offsets[first : first + len(offsets)] = start + offsets
+        self._slots[slots[short]] = first + 2 * np.arange(len(short))
+        self._n_entries += len(in_turn)
+
+
+@lru_cache(maxsize=2)
+def _memory_of(encoder_key: str) -> _Memory:
+    """Every task gets its own copy of an encoder, but those in one process share this."""
+    return _Memory()
+
+
 @dataclass
 class IdEncoder:
     """Gives the ids that the library gives for the whole text, without special tokens added.
 
     The library spends most of its time on words that it has seen before. So where the tokenizer
-    splits like GPT-2, texts are cut at places that no token spans, and a task asks the library for
-    each distinct part once. Other tokenizers get each text whole.
+    splits like GPT-2, texts are cut at places that no token spans, and a Python worker asks the
+    library only for parts that it does not remember. Other tokenizers get each text whole.
     """
 
     definition: str
     end_id: int | None
-    _remembered: dict[bytes, bytes] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, tokenizer_file: str, end_id: int | None = None) -> "IdEncoder":
@@ -54,6 +112,7 @@ class IdEncoder:
         return cls(Path(tokenizer_file).read_text("utf-8"), end_id)
 
     def __post_init__(self):
+        self._key = uuid.uuid4().hex
         settings = json.loads(self.definition)
         vocabulary = Tokenizer.from_str(self.definition).get_vocab()
         self.id_bytes = 2 if max(*vocabulary.values(), self.end_id or 0) < 2**16 else 4
@@ -75,18 +134,20 @@ class IdEncoder:
         data, offsets = as_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         parts = as_binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._recall_or_encode(parts.dictionary), pa.large_binary())
+        encoded = _memory_of(self._key).recall_or(self._encode, parts.dictionary)
         packed, ends = as_bytes(encoded.take(parts.indices))
         sequences = as_binaries(packed, ends[cuts.searchsorted(offsets)]).cast(pa.binary())
         ending = b"" if self.end_id is None else self.end_id.to_bytes(self.id_bytes, "little")
         return pc.binary_join_element_wise(sequences, ending, b"")
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Before a space that leads a word, and between a letter and other ASCII."""
+        """Before the white space that leads a word, and between a letter and other ASCII."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self.may_cut:
             kinds = byte_classes(data, _BYTE_CLASSES)
             this, following, is_cut = kinds[:-1], kinds[1:], _before_words(kinds)
+            # White space that ends a text does not lead the next text's word.
+            is_cut[offsets[1:] - 1] = False
             is_cut[1:-1] |= (this == _LETTER) & (following != _LETTER) & (following <= _CONTROL)
             for token in self.added_tokens:
                 has_token = pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
@@ -95,34 +156,22 @@ class IdEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _recall_or_encode(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_PARTS:
-            self._remembered.clear()
-        parts = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._remembered.get, parts))
-        new = [row for row, ids in enumerate(packed) if ids is None]
-        for row, ids in zip(new, self._encode(parts[new]), strict=True):
-            packed[row] = ids
-            if len(parts[row]) <= MAX_REMEMBERED_BYTES:
-                self._remembered[parts[row]] = ids
-        return packed
-
-    def _encode(self, parts: np.ndarray) -> Iterable[bytes]:
+    def _encode(self, parts: pa.Array) -> pa.Array:
         """The library gets one text at a time, so that it starts no threads beside Spark's.
 
-        A part that opens with a space and a word may be joined to any other, as one may cut there.
-        The bytes that the tokens stand for then tell where each part's ids end.
+        A part that opens with white space and a word may be joined to any other, as one may cut
+        there. The bytes that the tokens stand for then tell where each part's ids end.
         """
         if not self.may_cut:
-            return (self._ids(part).tobytes() for part in parts)
-        data, offsets = as_bytes(pa.array(parts, pa.large_binary()))
+            return pa.array([self._ids(part).tobytes() for part in parts.to_pylist()], parts.type)
+        data, offsets = as_bytes(parts)
         is_joined = _before_words(byte_classes(data, _BYTE_CLASSES))[offsets]
         is_joined[:-1] &= np.diff(offsets) > 1
         is_joined[::PARTS_PER_CALL] = False
         texts = as_binaries(data, offsets[~is_joined]).to_pylist()
         ids = np.concatenate([self._ids(text) for text in texts or [b""]])
         ends = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
-        return as_binaries(ids, ends).to_numpy(zero_copy_only=False)
+        return as_binaries(ids, ends)
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
@@ -150,7 +199,7 @@ def _splits_like_gpt2(settings: dict, vocabulary: Mapping[str, int]) -> bool:
 
 
 def _before_words(kinds: np.ndarray) -> np.ndarray:
-    """For every position, and the end: whether a space and then no white space follows."""
+    """For every position, and the end: whether ASCII white space and then none follows."""
     following = kinds[1:]
     found = np.zeros(len(kinds) + 1, bool)
     found[:-2] = (kinds[:-1] == _SPACE) & ((following <= _SIGN) | (following == _NO_SPACE))

@@ -1,6 +1,7 @@
 """Token ids against the library, and records through an exact round trip."""
 
 import json
+import pickle
 import random
 import struct
 import zlib
@@ -16,6 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from newsloom.llm import token_ids
 from newsloom.llm.framing import TokenSequence, crc32c, frame, read_record
 from newsloom.llm.queries import BYTE_TOKENIZER, token_records, tokenizer_file
 from newsloom.llm.records import RecordFiles, arrow_address, pack_ids, unpack_ids
@@ -64,6 +66,31 @@ def test_cutting_texts_changes_no_id(encoder, library, texts):
     assert ids_by(encoder, texts) == [[*whole(library, text), 0] for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(" \t\n\v\f\r\x1f\xa0's.1é", max_size=12), min_size=1))
+def test_cutting_at_any_white_space_changes_no_id(encoder, library, texts):
+    assert ids_by(encoder, texts) == [[*whole(library, text), 0] for text in texts]
+
+
+def test_lines_share_a_call_of_the_library_and_a_later_task_needs_none(library, monkeypatch):
+    sent = pickle.dumps(IdEncoder.load(tokenizer_file(BYTE_TOKENIZER)))
+    asked, ask = [], IdEncoder._ids
+    monkeypatch.setattr(IdEncoder, "_ids", lambda self, text: asked.append(text) or ask(self, text))
+    text = "Rain\nthen hail\nand\tsnow"
+    for _ in range(2):
+        assert ids_by(pickle.loads(sent), [text]) == [whole(library, text)]
+    assert list(filter(None, asked)) == [text.encode()]
+
+
+def test_a_full_memory_and_shared_slots_change_no_id(library, monkeypatch):
+    monkeypatch.setattr(token_ids, "MEMORY_BYTES", 256)
+    encoder, chance = IdEncoder.load(tokenizer_file(BYTE_TOKENIZER)), random.Random(0)
+    words = ["".join(chance.choices("abcé", k=chance.choice([1, 3, 20, 70]))) for _ in range(60)]
+    for n_words in [1, 3, 5, 2, 40] * 40:
+        text = " ".join(chance.choices(words, k=n_words))
+        assert ids_by(encoder, [text]) == [whole(library, text)]
+
+
 def test_other_tokenizers_get_whole_texts_and_never_truncate():
     definition = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
@@ -80,6 +107,12 @@ def test_the_checksum_is_crc32c():
         assert crc32c(data) == crc_by_bits(data)
 
 
+def test_the_checksum_carries_over_from_block_to_block():
+    for n_bytes in (1_023, 1_024, 1_025, 1_027, 1_028, 2_048, 3_300):
+        data = random.Random(n_bytes).randbytes(n_bytes)
+        assert crc32c(data) == crc_by_bits(data)
+
+
 def test_the_layout_of_a_record():
     def masked(data):
         crc = crc_by_bits(data)
