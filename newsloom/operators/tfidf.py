cluster_top_terms: move an article's common terms as one row

Symptom: Once the IDF table outgrew the broadcast limit, cluster_top_terms shuffled about five times what it read.
Evidence: On 160,000 articles (0.06 GB) with the limit set to 3 MB, 234 of 300 MB were 7.8 million article-term rows, regrouped only to get each article's length.
Fix: Only rare terms leave an article's row to be joined; its common terms cross the shuffle together, as numbers and counts. All unit weights of TermIndex go this way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 706 s, shuffle 2.81 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 306 -> 68 MB; at 6 GB of input CPU 3194 -> 2611 s, shuffle 16.73 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 340 -> 186 MB; with hot keys, at 1 GB of input CPU 823 -> 681 s, shuffle 2.81 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 306 -> 68 MB.

@@ -14,7 +14,7 @@ from newsloom.functions.text import inverse_document_frequency, tally
 from newsloom.functions.vectors import as_lists
 from newsloom.operators import corpus
 from newsloom.operators.joins import Lookup, lookup_join
-from newsloom.operators.ranking import best_first, top_per
+from newsloom.operators.ranking import best_first, number_rows, top_per
 from newsloom.session import materialise, materialise_with
 
 
@@ -48,7 +48,8 @@ class TermIndex:
         Terms that cannot be among them are ruled out within the document's row, and never sorted.
         """
         contenders = self._idf.rereadable(_contenders(self._documents, self._idf.at_hand, k))
-        best = top_per(self._weighed(contenders), ["doc_id"], [best_first("tfidf"), "term"], k)
+        weighed = self._weighed(corpus.per_term(contenders))
+        best = top_per(weighed, ["doc_id"], [best_first("tfidf"), "term"], k)
         return best.select("doc_id", "place", "term", "tfidf")
 
     def group_keywords(self, group: str, k: int) -> DataFrame:
@@ -85,25 +86,32 @@ class TermIndex:
         terms = corpus.with_terms(articles, self._stop_words)
         return terms.withColumn("tally", tally("terms")).drop("article", "terms")
 
-    def _weighed(self, tallied: DataFrame) -> DataFrame:
-        counts = self._idf.join(corpus.per_term(tallied)).drop("df")
-        return counts.withColumn("tfidf", F.col("tf") * F.col("idf"))
+    def _weighed(self, counts: DataFrame) -> DataFrame:
+        return self._idf.join(counts).drop("df").withColumn("tfidf", F.col("tf") * F.col("idf"))
 
     def _lengths(self, tallied: DataFrame, key: str) -> DataFrame:
         """Each text's Euclidean `length`. Its terms are summed in its task, so one row moves."""
         squares = F.sum(F.col("tfidf") * F.col("tfidf"))
-        return self._weighed(tallied).groupBy(key).agg(F.sqrt(squares).alias("length"))
+        weighed = self._weighed(corpus.per_term(tallied))
+        return weighed.groupBy(key).agg(F.sqrt(squares).alias("length"))
 
     def _unit_weights(self, tallied: DataFrame, key: str) -> DataFrame:
         """For stored tallies. Each IDF is looked up once: in the row if the table is broadcast.
 
-        Otherwise the terms are joined to it, and come together again in one shuffle.
+        Otherwise only the rare terms leave the row, to be joined. They meet the rest of their text
+        again in one shuffle, through which all its common terms go as one row of numbers.
         """
         if self._idf.is_small:
             measured = _weighed_in_row(tallied, self._idf.table)
         else:
-            squares = F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy(key))
-            measured = self._weighed(tallied).withColumn("length", F.sqrt(squares))
+            common = number_rows(self._idf.at_hand, [F.desc("df"), "term"], "term_id")
+            rare = corpus.per_term(tallied).join(self._idf.at_hand, "term", "anti")
+            parts = _common_part(tallied, common).unionByName(
+                self._weighed(self._idf.rereadable(rare)), allowMissingColumns=True
+            )
+            squares = F.coalesce("common_part.squares", F.col("tfidf") * F.col("tfidf"))
+            length = F.sqrt(F.sum(squares).over(Window.partitionBy(key)))
+            measured = _spelled_out(parts.withColumn("length", length), common)
         return measured.withColumn("weight", _scaled(F.col("tfidf")))
 
 
@@ -126,6 +134,41 @@ def _weighed_in_row(tallied: DataFrame, small_idf: DataFrame) -> DataFrame:
     return known.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
+def _common_part(tallied: DataFrame, common: DataFrame) -> DataFrame:
+    """Replace each tally by the `ids`, `counts` and summed `squares` of its terms in `common`."""
+    by_id = common.select("term_id", "term", "idf").toArrow().sort_by("term_id")
+    shared = tallied.sparkSession.sparkContext.broadcast(by_id.drop_columns("term_id"))
+
+    @F.arrow_udf("ids array<int>, counts array<int>, squares double")
+    def number(terms: pa.Array, totals: pa.Array) -> pa.Array:
+        ids = pc.index_in(terms.flatten(), shared.value["term"]).fill_null(-1).to_numpy()
+        _, texts, counts = _flat_counts(totals)
+        found = ids >= 0
+        ids, texts, counts = ids[found], texts[found], counts[found].astype(np.int32)
+        tfidfs = counts * shared.value["idf"].to_numpy()[ids]
+        squares = np.bincount(texts, tfidfs**2, len(terms)).astype(float)
+        n_found = np.bincount(texts, minlength=len(terms))
+        fields = as_lists(n_found, ids), as_lists(n_found, counts), squares
+        return pa.StructArray.from_arrays(fields, ["ids", "counts", "squares"])
+
+    return tallied.withColumn("common_part", number("tally.terms", "tally.totals")).drop("tally")
+
+
+def _spelled_out(parts: DataFrame, common: DataFrame) -> DataFrame:
+    """Turn each `common_part` into a row per term, like the rows of rare terms beside it."""
+    entries = parts.select("*", F.posexplode_outer("common_part.ids").alias("term_no", "term_id"))
+    names = common.select("term_id", F.struct("term", "idf").alias("common_term"))
+    named = entries.join(F.broadcast(names), "term_id", "left").withColumns(
+        {
+            "term": F.coalesce("term", "common_term.term"),
+            "idf": F.coalesce("idf", "common_term.idf"),
+            "tf": F.coalesce("tf", F.col("common_part.counts")[F.col("term_no")]),
+        }
+    )
+    terms = named.where(F.isnotnull("term")).withColumn("tfidf", F.col("tf") * F.col("idf"))
+    return terms.drop("common_part", "common_term", "term_no", "term_id")
+
+
 def _contenders(tallied: DataFrame, small_idf: DataFrame, k: int) -> DataFrame:
     """`(doc_id, tally)` with the best `k` terms that the table has, and all those that it lacks."""
     shared = tallied.sparkSession.sparkContext.broadcast(small_idf.select("term", "idf").toArrow())

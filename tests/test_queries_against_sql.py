@@ -37,6 +37,7 @@ SIZE_DEPENDENT = [
     "article_keywords",
     "article_vectors",
     "category_keywords",
+    "cluster_top_terms",
     "context_word_pairs",
     "month_keywords",
     "nearest_words",
