category_keywords: rule out losing terms before the shuffle

Symptom: category_keywords shuffled more than it read, to return ten terms per category.
Evidence: On 160,000 articles (0.06 GB), 61 of 67 MB were 1.97 million partial sums per category and term, for 2,160 result rows.
Fix: Each batch of articles reports a group's best terms and a bound on all others, and only terms that can still win are summed. Shortlists are broadcast within the broadcast limit; a group without one has all its terms summed, so results stay exact. cluster_top_terms shares the code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 630 -> 649 s, shuffle 3.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 319 -> 102 MB; at 6 GB of input CPU 2811 -> 2267 s, shuffle 18.71 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 352 -> 253 MB; with hot keys, at 1 GB of input CPU 694 -> 594 s, shuffle 3.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 319 -> 102 MB.

@@ -1,12 +1,15 @@
 """TF-IDF on real terms, without hashing, and the keywords and search built on it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from newsloom.functions.blocks import RANK_SCALE
 from newsloom.functions.expressions import unpack
@@ -17,6 +20,10 @@ from newsloom.operators.joins import Lookup, lookup_join
 from newsloom.operators.ranking import best_first, number_rows, top_per
 from newsloom.session import materialise, materialise_with
 
+# Per keyword wanted, a batch of documents reports this many of a group's best terms. More give
+# tighter bounds on the other terms; no result depends on it.
+LEADERS_PER_KEYWORD = 10
+
 
 def term_idf(articles: DataFrame, stop_words: Iterable[str], n_docs: int) -> DataFrame:
     """`(term, df, n_docs, idf)` for every term of `n_docs` articles."""
@@ -34,8 +41,8 @@ class TermIndex:
 
     def __init__(self, articles: DataFrame, stop_words: Iterable[str]):
         self._stop_words = tuple(stop_words)
-        self._documents, n_docs = materialise_with(self._tallied(articles), F.count("*"))
-        idf = _idf_table(self._documents, F.col("tally.terms"), n_docs)
+        self._documents, self._n_docs = materialise_with(self._tallied(articles), F.count("*"))
+        idf = _idf_table(self._documents, F.col("tally.terms"), self._n_docs)
         self._idf = Lookup.computed(idf.drop("n_docs"), "term", uses="df")
 
     def weights(self) -> DataFrame:
@@ -56,10 +63,18 @@ class TermIndex:
         """Per non-null value of the column `group`, the `k` terms with the highest mean weight.
 
         The mean is over all the group's documents; `n_docs` counts those that hold the term.
+        Terms that provably cannot be among the `k` are dropped before their sums are shuffled.
         """
         members = self._documents.where(F.col(group).isNotNull())
         sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))
-        per_term = self._unit_weights(members, "doc_id").groupBy(group, "term")
+        weights = self._unit_weights(members, "doc_id")
+        # Arrow cannot group by lists or structs.
+        is_atomic = isinstance(members.select(group).schema[0].dataType, AtomicType)
+        if is_atomic and not self._rows_share_lengths:
+            shortlists = F.broadcast(self._shortlists(members, group, k).at_hand)
+            may_win = F.isnull("shortlist") | F.array_contains("shortlist", F.col("term"))
+            weights = weights.join(shortlists, group, "left").where(may_win)
+        per_term = weights.groupBy(group, "term")
         totals = per_term.agg(F.sum("weight").alias("total"), F.count("*").alias("n_docs"))
         sized = lookup_join(totals, sizes, group)
         scores = sized.withColumn("score", F.col("total") / F.col("group_size"))
@@ -82,6 +97,12 @@ class TermIndex:
         best = top_per(scores, ["search_id"], [best_first("score"), "doc_id"], k)
         return best.select("search_id", "place", "doc_id", "score")
 
+    @cached_property
+    def _rows_share_lengths(self) -> bool:
+        """With a large vocabulary, rows that have the same `doc_id` are measured as one text."""
+        ids = self._documents.select("doc_id").distinct()
+        return not self._idf.is_small and ids.count() < self._n_docs
+
     def _tallied(self, articles: DataFrame) -> DataFrame:
         terms = corpus.with_terms(articles, self._stop_words)
         return terms.withColumn("tally", tally("terms")).drop("article", "terms")
@@ -95,6 +116,30 @@ class TermIndex:
         weighed = self._weighed(corpus.per_term(tallied))
         return weighed.groupBy(key).agg(F.sqrt(squares).alias("length"))
 
+    def _shortlists(self, members: DataFrame, group: str, k: int) -> Lookup:
+        """Per group a `shortlist` that is sure to hold its best `k` terms, if the bounds give one.
+
+        A term is out if its greatest possible sum of weights is below the least possible sums of
+        `k` others, by more than scores are rounded.
+        """
+        n_leaders = LEADERS_PER_KEYWORD * k
+        highest_idf = self._idf.table.agg(F.max("idf")).first()[0] or 0.0
+        reports = _batch_leaders(members, group, self._idf.at_hand, highest_idf, n_leaders)
+        sums = [F.sum(name).alias(name) for name in ("least", "lead", "cutoff", "n_members")]
+        bounds = reports.groupBy("group", "term").agg(*sums)
+        best = top_per(bounds, ["group"], [F.isnotnull("term"), F.desc("lead")], n_leaders + 1)
+        floor = F.get(F.sort_array(F.collect_list("least"), asc=False), k - 1)
+        groups = best.groupBy("group").agg(
+            (floor - F.sum("cutoff") - F.sum("n_members") * 2 / RANK_SCALE).alias("needed"),
+            F.collect_list(F.struct("term", "lead")).alias("leaders"),
+            F.sum("n_members").alias("n_members"),
+        )
+        shortlist = F.filter("leaders", lambda leader: leader["lead"] >= F.col("needed"))["term"]
+        # Neither a term that no batch reported nor one behind these leaders may be able to win.
+        sure = groups.where((F.col("needed") > 0) & (F.size(shortlist) < n_leaders))
+        lists = sure.select(F.col("group").alias(group), shortlist.alias("shortlist"), "n_members")
+        return Lookup.computed(lists, group, uses="n_members")
+
     def _unit_weights(self, tallied: DataFrame, key: str) -> DataFrame:
         """For stored tallies. Each IDF is looked up once: in the row if the table is broadcast.
 
@@ -192,6 +237,69 @@ def _contenders(tallied: DataFrame, small_idf: DataFrame, k: int) -> DataFrame:
     return tallied.select("doc_id", unpack(shortened))
 
 
+def _batch_leaders(
+    members: DataFrame, group: str, small_idf: DataFrame, highest_idf: float, n_leaders: int
+) -> DataFrame:
+    """Bounds on the summed weights of each `group`'s terms, for each batch of texts by itself.
+
+    A row without a term has the group's `n_members`, and a `cutoff` that only its `n_leaders` best
+    terms can exceed. Each such `term` has a row: its sum is from `least` to `cutoff` plus `lead`.
+    """
+    shared = members.sparkSession.sparkContext.broadcast(small_idf.select("term", "idf").toArrow())
+    tallies = members.select(F.col(group).alias("group"), "tally.terms", "tally.totals")
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch["group"].dictionary_encode()
+            terms = batch["terms"].flatten().dictionary_encode()
+            places = pc.index_in(terms.dictionary, shared.value["term"]).take(terms.indices)
+            idfs = shared.value["idf"].take(places).to_numpy()
+            _, texts, counts = _flat_counts(batch["totals"])
+            least, most = _weight_bounds(texts, counts, idfs, highest_idf)
+            keys = {"group": groups.indices.take(texts), "term": terms.indices}
+            entries = pa.table({**keys, "least": least, "most": most})
+            sums = entries.group_by([*keys], use_threads=False).aggregate(
+                [("least", "sum"), ("most", "sum")]
+            )
+            rows = _leaders_and_cutoffs(sums.to_pandas(), np.bincount(groups.indices), n_leaders)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "group": groups.dictionary.take(pa.array(rows["group"])),
+                    "term": terms.dictionary.take(pa.array(rows["term"], pa.int32())),
+                    "n_members": pa.array(rows["n_members"], pa.int64()),
+                    **{name: pa.array(rows[name]) for name in ("cutoff", "least", "lead")},
+                }
+            )
+
+    schema = tallies.select("group").schema.add("term", "string").add("n_members", "long")
+    for name in ("cutoff", "least", "lead"):
+        schema.add(name, "double")
+    return tallies.mapInArrow(report, schema)
+
+
+def _leaders_and_cutoffs(sums: pd.DataFrame, n_members: np.ndarray, n_leaders: int) -> pd.DataFrame:
+    """One batch's rows for `_batch_leaders`, with groups and terms as numbers from 0."""
+    ranked = sums.sort_values("most_sum", ascending=False).groupby("group")
+    groups = pd.DataFrame({"n_members": n_members}).rename_axis("group")
+    runners_up = ranked.nth(n_leaders).set_index("group")
+    groups["cutoff"] = runners_up["most_sum"].reindex(groups.index, fill_value=0)
+    leaders = ranked.head(n_leaders)
+    lead = leaders["most_sum"] - leaders["group"].map(groups["cutoff"])
+    return pd.concat([groups.reset_index(), leaders.assign(least=leaders["least_sum"], lead=lead)])
+
+
+def _weight_bounds(
+    texts: np.ndarray, counts: np.ndarray, idfs: np.ndarray, highest_idf: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that each term can weigh in its text, where unknown IDFs are NaN."""
+    low, high = counts * np.nan_to_num(idfs), counts * np.nan_to_num(idfs, nan=highest_idf)
+    longest = np.sqrt(np.bincount(texts, high**2))[texts]
+    shortest = np.sqrt(np.bincount(texts, low**2)[texts] + (high - low) ** 2)
+    least = np.divide(low, longest, out=low, where=longest > 0)
+    most = np.divide(high, shortest, out=high, where=shortest > 0)
+    return least, most
+
+
 def _flat_counts(totals: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From tallies' `totals`: each text's number of terms, and each term's text and count."""
     n_terms, running = totals.value_lengths().to_numpy(), totals.flatten().to_numpy()

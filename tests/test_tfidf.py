@@ -1,13 +1,19 @@
 """Term weights and keywords stay exact on awkward texts, and move few rows."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from math import hypot, log
 
+import pytest
+from pyspark.sql import functions as F
+
 from newsloom.operators.tfidf import TermIndex
 from newsloom.session import literal_rows
 from tests.support import brute_force as slow
-from tests.support.frames import assert_same_rows, pick, rows_of, rows_through
+from tests.support.frames import assert_same_rows, pick, rows_of, rows_through, session_settings
 
+DOCUMENT = "doc_id int, section string, article array<string>"
+BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 WEIGHT_COLUMNS = ("doc_id", "section", "term", "tf", "tfidf", "weight")
 # All articles in this file are made up for the tests.
 AWKWARD = [
@@ -23,7 +29,7 @@ AWKWARD = [
 
 
 def index_of(spark, documents, n_tasks=1):
-    rows = literal_rows(spark, documents, "doc_id int, section string, article array<string>")
+    rows = literal_rows(spark, documents, DOCUMENT)
     return TermIndex(rows.repartitionByRange(n_tasks, "doc_id"), [])
 
 
@@ -37,6 +43,34 @@ def slow_weights(documents):
     return [dict(zip(WEIGHT_COLUMNS, row)) for row in rows]
 
 
+def slow_keywords(documents, k):
+    sizes, weights, rows = Counter(section for _, section, _ in documents), defaultdict(list), []
+    for row in slow_weights(documents):
+        weights[row["section"], row["term"]].append(row["weight"])
+    for section in sizes.keys() - {None}:
+        scores = [
+            dict(section=section, term=term, score=sum(own) / sizes[section], n_docs=len(own))
+            for (name, term), own in weights.items()
+            if name == section
+        ]
+        scores.sort(key=lambda row: (-round(row["score"], 9), row["term"]))
+        rows += [{**row, "place": place} for place, row in enumerate(scores[:k], 1)]
+    return rows
+
+
+def random_documents(n_documents, n_sections):
+    """Words and sections are drawn with a long tail, and each section prefers other words."""
+    draw = random.Random(0)
+
+    def ranks(n_ranks, n_draws):
+        return draw.choices(range(n_ranks), [1 / (1 + i) for i in range(n_ranks)], k=n_draws)
+
+    return [
+        (i, f"s{section}", [" ".join(f"w{(rank + 37 * section) % 500}" for rank in ranks(500, 30))])
+        for i, section in enumerate(ranks(n_sections, n_documents))
+    ]
+
+
 def test_weights_of_awkward_texts(spark, any_limits):
     weights = index_of(spark, AWKWARD, n_tasks=9).weights()
     assert set(weights.columns) == {*WEIGHT_COLUMNS, "idf", "length"}
@@ -58,3 +92,66 @@ def test_a_texts_common_terms_move_as_one_row(spark, little_fits, plans):
     found = rows_of(index_of(spark, documents).weights())
     assert_same_rows(pick(found, *WEIGHT_COLUMNS), slow_weights(documents))
     assert max(rows_through(plans[-1], "Exchange", "shuffleRecordsWritten")) == 2 * len(documents)
+
+
+def test_losing_terms_of_a_group_are_not_shuffled(spark, plans):
+    documents = random_documents(800, n_sections=3)
+    index = index_of(spark, documents, n_tasks=2)
+    plans.clear()
+    assert_same_rows(index.group_keywords("section", 2), slow_keywords(documents, 2))
+    moved = sum(sum(rows_through(plan, "Exchange", "shuffleRecordsWritten")) for plan in plans)
+    assert moved < len({(row["section"], row["term"]) for row in slow_weights(documents)}) / 4
+
+
+@pytest.mark.parametrize("batch_size", ["7", "10000"])
+def test_keywords_of_large_and_tiny_groups(spark, any_limits, batch_size):
+    documents = random_documents(300, n_sections=40)
+    with session_settings(spark, {BATCH_SIZE: batch_size}):
+        found = index_of(spark, documents, n_tasks=2).group_keywords("section", 2)
+        assert_same_rows(found, slow_keywords(documents, 2))
+
+
+def test_a_keyword_that_leads_in_no_batch_is_found(spark):
+    own_words = [" ".join(f"b{batch}w{j}" for j in range(12)) for batch in range(20)]
+    documents = [(i, "a", [f"steady {words}"]) for i, words in enumerate(own_words)]
+    documents += [(100 + i, "b", ["other"]) for i in range(20)]
+    with session_settings(spark, {BATCH_SIZE: "1"}):
+        found = rows_of(index_of(spark, documents).group_keywords("section", 1))
+    assert {row["term"] for row in found} == {"steady", "other"}
+
+
+def test_ties_among_more_terms_than_are_shortlisted(spark):
+    documents = [(i, "a", [f"w{99 - i}"]) for i in range(40)]
+    documents.append((40, "b", [" ".join(f"v{i}" for i in range(40))]))
+    with session_settings(spark, {BATCH_SIZE: "5"}):
+        found = rows_of(index_of(spark, documents).group_keywords("section", 1))
+    assert {row["term"] for row in found} == {"w60", "v0"}
+
+
+def test_keywords_of_awkward_and_repeated_texts(spark):
+    documents = [*AWKWARD, AWKWARD[0]]
+    with session_settings(spark, {BATCH_SIZE: "1"}):
+        found = index_of(spark, documents).group_keywords("section", 3)
+        assert_same_rows(found, slow_keywords(documents, 3))
+
+
+def test_keywords_where_an_id_is_repeated(spark, any_limits):
+    documents = [(1, "a", ["rain"])] * 9 + [(i, "a", ["wind"]) for i in range(2, 7)]
+    documents += [(i, None, [f"r{i}"]) for i in range(7, 20)]
+    (best,) = rows_of(index_of(spark, documents).group_keywords("section", 1))
+    # Nine texts that share one length weigh a third each.
+    term, n_docs = ("wind", 5) if any_limits == "little_fits" else ("rain", 9)
+    assert (best["term"], best["score"]) == (term, pytest.approx(n_docs / 14))
+
+
+def test_terms_that_weigh_nothing_are_still_keywords(spark):
+    documents = [(1, "a", ["rain wind"]), (2, "b", ["rain wind sun"])]
+    found = index_of(spark, documents).group_keywords("section", 2)
+    assert_same_rows(found, slow_keywords(documents, 2))
+
+
+def test_groups_may_be_lists(spark):
+    documents = random_documents(20, n_sections=2)
+    rows = literal_rows(spark, documents, DOCUMENT).withColumn("section", F.array("section"))
+    found = TermIndex(rows, []).group_keywords("section", 2)
+    assert_same_rows(found.withColumn("section", F.col("section")[0]), slow_keywords(documents, 2))
