tfidf_weights: look up only terms that several articles hold

Symptom: Once the IDF table outgrew the broadcast limit, tfidf_weights still shuffled more than it read.
Evidence: On 160,000 articles (0.06 GB) with the limit set to 6.7 MB, 66 of 71 MB went into joining rare terms and regrouping articles. Most of the table was terms of a single article, which all have the same IDF.
Fix: Leave those terms out of the lookup and give them that IDF directly; the broadcast limit stays as it is. Group keywords share the lookup, and search phrases keep the whole table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 540 -> 522 s, shuffle 2.65 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 268 -> 38 MB; at 6 GB of input CPU 2700 -> 2184 s, shuffle 15.86 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 302 -> 172 MB; with hot keys, at 1 GB of input CPU 710 -> 560 s, shuffle 2.65 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 268 -> 38 MB.

@@ -1,6 +1,7 @@
 """TF-IDF on real terms, without hashing, and the keywords and search built on it."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import cached_property
 
 import numpy as np
@@ -47,7 +48,7 @@ class TermIndex:
 
     def weights(self) -> DataFrame:
         """Per document and distinct term: `tf`, `tfidf`, and that at unit length as `weight`."""
-        return self._unit_weights(self._documents, "doc_id")
+        return _unit_weights(self._documents, "doc_id", self._recurring_idf, self._highest_idf)
 
     def document_keywords(self, k: int) -> DataFrame:
         """Per document its `k` terms with the highest TF-IDF.
@@ -55,7 +56,7 @@ class TermIndex:
         Terms that cannot be among them are ruled out within the document's row, and never sorted.
         """
         contenders = self._idf.rereadable(_contenders(self._documents, self._idf.at_hand, k))
-        weighed = self._weighed(corpus.per_term(contenders))
+        weighed = _weighed(corpus.per_term(contenders), self._idf)
         best = top_per(weighed, ["doc_id"], [best_first("tfidf"), "term"], k)
         return best.select("doc_id", "place", "term", "tfidf")
 
@@ -67,7 +68,7 @@ class TermIndex:
         """
         members = self._documents.where(F.col(group).isNotNull())
         sizes = members.groupBy(group).agg(F.count("*").alias("group_size"))
-        weights = self._unit_weights(members, "doc_id")
+        weights = _unit_weights(members, "doc_id", self._recurring_idf, self._highest_idf)
         # Arrow cannot group by lists or structs.
         is_atomic = isinstance(members.select(group).schema[0].dataType, AtomicType)
         if is_atomic and not self._rows_share_lengths:
@@ -85,7 +86,7 @@ class TermIndex:
         """Per `search_id` the `k` documents with the highest positive cosine to its `phrase`."""
         phrases = materialise(self._tallied(corpus.as_articles(searches, "phrase")).drop("phrase"))
         worth = (F.col("weight") * F.col("idf")).alias("worth")
-        wanted = self._unit_weights(phrases, "search_id").select("term", "search_id", worth)
+        wanted = _unit_weights(phrases, "search_id", self._idf).select("term", "search_id", worth)
         scores = (
             Lookup.computed(wanted, "term")
             .join(corpus.per_term(self._documents))
@@ -97,6 +98,22 @@ class TermIndex:
         best = top_per(scores, ["search_id"], [best_first("score"), "doc_id"], k)
         return best.select("search_id", "place", "doc_id", "score")
 
+    @cached_property
+    def _highest_idf(self) -> float:
+        return self._idf.table.agg(F.max("idf")).first()[0] or 0.0
+
+    @cached_property
+    def _recurring_idf(self) -> Lookup:
+        """All that the index's own documents need: their other terms have the highest IDF.
+
+        Those are the terms that only one document holds, usually half of a vocabulary or more.
+        """
+        recurring = Lookup.stored(self._idf.table.where(F.col("df") > 1), "term")
+        # With a small table nothing is regrouped, so rows could not share a length.
+        if recurring.is_small and self._rows_share_lengths:
+            return self._idf
+        return replace(recurring, uses="df")
+
     @cached_property
     def _rows_share_lengths(self) -> bool:
         """With a large vocabulary, rows that have the same `doc_id` are measured as one text."""
@@ -107,13 +124,10 @@ class TermIndex:
         terms = corpus.with_terms(articles, self._stop_words)
         return terms.withColumn("tally", tally("terms")).drop("article", "terms")
 
-    def _weighed(self, counts: DataFrame) -> DataFrame:
-        return self._idf.join(counts).drop("df").withColumn("tfidf", F.col("tf") * F.col("idf"))
-
     def _lengths(self, tallied: DataFrame, key: str) -> DataFrame:
         """Each text's Euclidean `length`. Its terms are summed in its task, so one row moves."""
         squares = F.sum(F.col("tfidf") * F.col("tfidf"))
-        weighed = self._weighed(corpus.per_term(tallied))
+        weighed = _weighed(corpus.per_term(tallied), self._idf)
         return weighed.groupBy(key).agg(F.sqrt(squares).alias("length"))
 
     def _shortlists(self, members: DataFrame, group: str, k: int) -> Lookup:
@@ -123,8 +137,8 @@ class TermIndex:
         `k` others, by more than scores are rounded.
         """
         n_leaders = LEADERS_PER_KEYWORD * k
-        highest_idf = self._idf.table.agg(F.max("idf")).first()[0] or 0.0
-        reports = _batch_leaders(members, group, self._idf.at_hand, highest_idf, n_leaders)
+        at_hand = self._recurring_idf.at_hand
+        reports = _batch_leaders(members, group, at_hand, self._highest_idf, n_leaders)
         sums = [F.sum(name).alias(name) for name in ("least", "lead", "cutoff", "n_members")]
         bounds = reports.groupBy("group", "term").agg(*sums)
         best = top_per(bounds, ["group"], [F.isnotnull("term"), F.desc("lead")], n_leaders + 1)
@@ -140,33 +154,46 @@ class TermIndex:
         lists = sure.select(F.col("group").alias(group), shortlist.alias("shortlist"), "n_members")
         return Lookup.computed(lists, group, uses="n_members")
 
-    def _unit_weights(self, tallied: DataFrame, key: str) -> DataFrame:
-        """For stored tallies. Each IDF is looked up once: in the row if the table is broadcast.
 
-        Otherwise only the rare terms leave the row, to be joined. They meet the rest of their text
-        again in one shuffle, through which all its common terms go as one row of numbers.
-        """
-        if self._idf.is_small:
-            measured = _weighed_in_row(tallied, self._idf.table)
-        else:
-            common = number_rows(self._idf.at_hand, [F.desc("df"), "term"], "term_id")
-            rare = corpus.per_term(tallied).join(self._idf.at_hand, "term", "anti")
-            parts = _common_part(tallied, common).unionByName(
-                self._weighed(self._idf.rereadable(rare)), allowMissingColumns=True
-            )
-            squares = F.coalesce("common_part.squares", F.col("tfidf") * F.col("tfidf"))
-            length = F.sqrt(F.sum(squares).over(Window.partitionBy(key)))
-            measured = _spelled_out(parts.withColumn("length", length), common)
-        return measured.withColumn("weight", _scaled(F.col("tfidf")))
+def _weighed(counts: DataFrame, idf: Lookup, default_idf: float | None = None) -> DataFrame:
+    """Add `idf` and `tfidf`. Terms that the table lacks get `default_idf`, or are left out."""
+    joined = idf.join(counts, "inner" if default_idf is None else "left").drop("df")
+    known = joined.withColumn("idf", F.coalesce("idf", F.lit(default_idf)))
+    return known.withColumn("tfidf", F.col("tf") * F.col("idf"))
+
+
+def _unit_weights(
+    tallied: DataFrame, key: str, idf: Lookup, default_idf: float | None = None
+) -> DataFrame:
+    """For stored tallies. Each IDF is looked up once: in the row if the table is broadcast.
 
+    Otherwise only the rare terms leave the row, to be joined. They meet the rest of their text
+    again in one shuffle, through which all its common terms go as one row of numbers.
+    """
+    if idf.is_small:
+        measured = _weighed_in_row(tallied, idf.table, default_idf)
+    else:
+        common = number_rows(idf.at_hand, [F.desc("df"), "term"], "term_id")
+        rare = corpus.per_term(tallied).join(idf.at_hand, "term", "anti")
+        parts = _common_part(tallied, common).unionByName(
+            _weighed(idf.rereadable(rare), idf, default_idf), allowMissingColumns=True
+        )
+        squares = F.coalesce("common_part.squares", F.col("tfidf") * F.col("tfidf"))
+        length = F.sqrt(F.sum(squares).over(Window.partitionBy(key)))
+        measured = _spelled_out(parts.withColumn("length", length), common)
+    return measured.withColumn("weight", _scaled(F.col("tfidf")))
 
-def _weighed_in_row(tallied: DataFrame, small_idf: DataFrame) -> DataFrame:
+
+def _weighed_in_row(
+    tallied: DataFrame, small_idf: DataFrame, default_idf: float | None
+) -> DataFrame:
     """A row per known term, with its `idf`, its `tfidf` and the `length` of its text."""
     shared = tallied.sparkSession.sparkContext.broadcast(small_idf.select("term", "idf").toArrow())
 
     @F.arrow_udf("idfs array<double>, length double")
     def weigh(terms: pa.Array, totals: pa.Array) -> pa.Array:
         idfs = shared.value["idf"].take(pc.index_in(terms.flatten(), shared.value["term"]))
+        idfs = idfs.fill_null(pa.scalar(default_idf, pa.float64()))
         n_terms, texts, counts = _flat_counts(totals)
         squares = np.bincount(texts, (counts * idfs.fill_null(0).to_numpy()) ** 2, len(terms))
         fields = as_lists(n_terms, idfs.combine_chunks()), np.sqrt(squares)

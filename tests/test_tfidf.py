@@ -7,6 +7,7 @@ from math import hypot, log
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import BROADCAST_LIMIT_SETTING
 from newsloom.operators.tfidf import TermIndex
 from newsloom.session import literal_rows
 from tests.support import brute_force as slow
@@ -88,12 +89,35 @@ def test_a_repeated_id_keeps_all_its_rows(spark, any_limits):
 
 
 def test_a_texts_common_terms_move_as_one_row(spark, little_fits, plans):
-    documents = [(i, "a", [f"rain wind wind sun snow r{i}"]) for i in range(100)]
+    documents = [(i, "a", [f"rain wind wind sun snow r{i // 2}"]) for i in range(100)]
     found = rows_of(index_of(spark, documents).weights())
     assert_same_rows(pick(found, *WEIGHT_COLUMNS), slow_weights(documents))
     assert max(rows_through(plans[-1], "Exchange", "shuffleRecordsWritten")) == 2 * len(documents)
 
 
+def test_terms_of_single_texts_do_not_make_texts_move(spark, little_fits, plans):
+    documents = [(i, "a", [f"rain w{i % 3} lone{i} lone{i}"]) for i in range(100)]
+    found = rows_of(index_of(spark, documents).weights())
+    assert_same_rows(pick(found, *WEIGHT_COLUMNS), slow_weights(documents))
+    assert "Exchange" not in plans[-1].toString()
+
+
+@pytest.mark.parametrize("limit", ["1", "700"])
+def test_awkward_texts_where_recurring_terms_cannot_all_be_broadcast(spark, limit):
+    documents = [*AWKWARD, *((100 + i, "e", [f"rain wind p{i // 2}"]) for i in range(40))]
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit, BATCH_SIZE: "1"}):
+        index = index_of(spark, documents, n_tasks=2)
+        assert_same_rows(index.weights().select(*WEIGHT_COLUMNS), slow_weights(documents))
+        assert_same_rows(index.group_keywords("section", 1), slow_keywords(documents, 1))
+
+
+def test_a_search_ignores_terms_that_no_text_holds(spark):
+    phrases = [(1, "lone"), (2, "lone unheard")]
+    searches = literal_rows(spark, phrases, "search_id int, phrase string")
+    first, second = rows_of(index_of(spark, AWKWARD).search(searches, 1))
+    assert first["doc_id"] == second["doc_id"] == 2 and first["score"] == second["score"]
+
+
 def test_losing_terms_of_a_group_are_not_shuffled(spark, plans):
     documents = random_documents(800, n_sections=3)
     index = index_of(spark, documents, n_tasks=2)
